@@ -12,11 +12,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelaudit.operators import workout
-from panelaudit.plans import consistency, data_quality, revolving, scores, term, tracking
+from panelaudit.plans import consistency, data_quality, evidence, findings, revolving, runs, scores, term, tracking
+from panelaudit.sources import storage
 from panelaudit.sources.panel import load_panel, load_renamed, type_validation_report
-from panelaudit.sources.tables import read_dictionary
+from panelaudit.sources.tables import read_dictionary, read_table
+from panelaudit.streaming import record_counts
 
 TERM_PRODUCT = "TL01"
 REVOLVING_PRODUCT = "RC01"
@@ -170,3 +173,125 @@ censored_profile = on_panel(tracking.censored_profile)
 left_censoring = on_panel(tracking.left_censoring)
 post_default_coverage = on_panel(tracking.post_default_coverage)
 exit_classification = on_panel(tracking.exit_classification)
+approx_balance_quantiles = on_panel(consistency.approx_balance_quantiles)
+
+
+# Streaming
+def streaming_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per month of the term panel read as a stream of deliveries (checkpointed)."""
+    return record_counts.streaming_record_counts(spark, data_dir, TERM_PRODUCT)
+
+
+# Attestations, tags and names
+def attestation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High findings for products whose default definition or data quality nobody confirmed."""
+    return findings.attestation_findings(read_table(spark, data_dir, "attestations"),
+                                         read_table(spark, data_dir, "products"))
+
+
+def tag_downstream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attestation findings with their parameters followed by the variable's dictionary tags."""
+    dictionary = findings.dictionary_frame(spark, read_dictionary(spark, data_dir))
+    tagged = findings.tag_downstream(attestation_findings(spark, data_dir), dictionary)
+    return tagged.select("product_code", "check_id", "variable", "impact", "downstream")
+
+
+def display_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attestation findings with the display name of their variable."""
+    dictionary = findings.dictionary_frame(spark, read_dictionary(spark, data_dir))
+    named = findings.display_names(attestation_findings(spark, data_dir), dictionary)
+    return named.select("product_code", "check_id", "variable", "display_variable")
+
+
+# Category calls (gated checks included)
+def _category(categories: tuple[str, ...], product: str = TERM_PRODUCT) -> Job:
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return runs.category_findings(spark, data_dir, categories, product)
+    job.__doc__ = f"Findings of the {', '.join(categories)} checks on the panel of {product}."
+    return job
+
+
+data_quality_findings = _category(("data_quality",))
+consistency_findings = _category(("consistency",))
+score_alignment_findings = _category(("score_alignment",))
+account_tracking_findings = _category(("account_tracking",))
+trend_findings = _category(("trends",))
+term_product_findings = _category(("term",))
+revolving_product_findings = _category(("revolving",), REVOLVING_PRODUCT)
+
+
+# Full runs and their tables
+def term_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full validation of the term product, written to the shared folder; the ordered findings."""
+    return runs.validation_run(spark, data_dir, TERM_PRODUCT)
+
+
+def revolving_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full validation of the revolving product, written to the shared folder; the ordered findings."""
+    return runs.validation_run(spark, data_dir, REVOLVING_PRODUCT)
+
+
+def write_validation_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run and write both shipped products; one row per product and written table with its row count."""
+    spark_tables = []
+    for product in (TERM_PRODUCT, REVOLVING_PRODUCT):
+        out_dir = storage.run_dir(spark, f"results-{product}")
+        runs.validation_run(spark, data_dir, product, out_dir)
+        for table in ("findings", "issues", "summary", "metrics", "examples", "cases"):
+            path = f"{out_dir}/{table}"
+            counts = spark.read.parquet(path).groupBy("product").count()
+            spark_tables.append(counts.select("product", F.lit(table).alias("table"), F.lit(path).alias("path"),
+                                              F.col("count").alias("rows")))
+    out = spark_tables[0]
+    for t in spark_tables[1:]:
+        out = out.unionByName(t)
+    return out
+
+
+def _term_run_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.run_findings(spark, data_dir, TERM_PRODUCT)[1]
+
+
+def order_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The term run's findings with their report position."""
+    return _term_run_findings(spark, data_dir)
+
+
+def issue_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issues of the term run with tags joined as text."""
+    return findings.issue_log(_term_run_findings(spark, data_dir))
+
+
+def issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issue counts of the term run by joined tags and impact, with a total row."""
+    return findings.issue_summary(findings.issue_log(_term_run_findings(spark, data_dir)))
+
+
+def impact_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline High, Medium and Low counts of the term run."""
+    return findings.impact_totals(_term_run_findings(spark, data_dir))
+
+
+def high_impact_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Example rows of the term run's High issues."""
+    panel, final, dictionary = runs.run_findings(spark, data_dir, TERM_PRODUCT)
+    return runs.high_impact_examples(findings.issue_log(final), evidence.example_rows(panel, dictionary))
+
+
+def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series behind the term product's charts as one long metrics table."""
+    dictionary = read_dictionary(spark, data_dir)
+    panel = load_panel(spark, data_dir, TERM_PRODUCT, dictionary=dictionary)
+    return evidence.metric_series(panel, dictionary, TERM_PRODUCT, "term")
+
+
+def case_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole history of the first offending term account per check."""
+    dictionary = read_dictionary(spark, data_dir)
+    return evidence.case_histories(load_panel(spark, data_dir, TERM_PRODUCT, dictionary=dictionary), dictionary)
+
+
+def example_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First twenty hit rows in key order per example-giving check on the term panel."""
+    dictionary = read_dictionary(spark, data_dir)
+    return evidence.example_rows(load_panel(spark, data_dir, TERM_PRODUCT, dictionary=dictionary), dictionary)

@@ -369,3 +369,16 @@ def unflagged_term_change(panel: DataFrame) -> DataFrame:
     hits = per.filter((F.col("changes") > 0) & truthy(F.col("_restr") == 0))
     return attach_totals(hits, accounts).select(KEY, "changes", "accounts")
 
+
+
+def approx_balance_quantiles(panel: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Monthly balance count (exact) and approximate 10th, 50th and 90th percentiles.
+
+    One pass with a mergeable sketch per month: each returned value is a balance
+    of that month whose rank is within ``n / accuracy`` of the exact rank, for
+    panels too large for exact quantiles to be worth their second pass.
+    """
+    agg = by_month(panel, F.count("cur_amt").alias("n"),
+                   F.percentile_approx("cur_amt", [0.1, 0.5, 0.9], accuracy).alias("_q"))
+    return agg.select("month", "n", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"),
+                      F.col("_q")[2].alias("p90"))
