@@ -38,6 +38,8 @@ def count_true(condition: Column) -> Column:
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """``numerator / denominator`` as double, null when the denominator is 0 or null."""
+    if isinstance(numerator, str) and isinstance(denominator, str):
+        return F.expr(f"try_divide(CAST(`{numerator}` AS DOUBLE), CAST(`{denominator}` AS DOUBLE))")
     num = F.col(numerator) if isinstance(numerator, str) else numerator
     den = F.col(denominator) if isinstance(denominator, str) else denominator
     return F.try_divide(num.cast("double"), den.cast("double"))
@@ -55,33 +57,37 @@ def months_elapsed(start: Column | str, end: Column | str, rounded: bool = True)
     return F.round(months, 0) if rounded else months
 
 
-def month_from_yyyymm(c: Column) -> Column:
-    """First day of the month coded as the integer YYYYMM; null when the month is not 1-12."""
-    year = F.floor(c / 100)
-    month = c - year * 100
-    valid = (month >= 1) & (month <= 12) & (year >= 1) & (year <= 9999)
-    return F.when(valid, F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
+def month_from_yyyymm_sql(expr: str) -> str:
+    """SQL for the first day of the month coded as the integer YYYYMM in ``expr``; null unless 1 <= MM <= 12."""
+    year = f"floor(({expr}) / 100)"
+    mon = f"(({expr}) - {year} * 100)"
+    return (f"CASE WHEN {mon} BETWEEN 1 AND 12 AND {year} BETWEEN 1 AND 9999 "
+            f"THEN make_date(CAST({year} AS INT), CAST({mon} AS INT), 1) END")
 
 
-def normalize_month(c: Column, source_type: T.DataType) -> Column:
-    """Parse a reported-month column of any delivered type into a ``DateType`` month.
+def normalize_month_sql(name: str, source_type: T.DataType) -> str:
+    """SQL turning a reported-month column of any delivered type into a ``DateType`` month.
 
     Integers are YYYYMM; fractional numbers are rounded first; strings may be
     ``yyyyMM`` or ISO dates; dates and timestamps are kept as dates.  Anything
     unparseable becomes null.
     """
+    c = f"`{name}`"
     if isinstance(source_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return month_from_yyyymm(c.cast("long"))
+        return month_from_yyyymm_sql(f"CAST({c} AS BIGINT)")
     if isinstance(source_type, (T.FloatType, T.DoubleType, T.DecimalType)):
-        finite = c.cast("double")
-        whole = F.when(~F.isnan(finite), F.round(finite, 0)).cast("long")
-        return month_from_yyyymm(whole)
+        whole = f"CAST(CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN round(CAST({c} AS DOUBLE), 0) END AS BIGINT)"
+        return month_from_yyyymm_sql(whole)
     if isinstance(source_type, T.StringType):
-        text = F.trim(c)
-        return F.coalesce(
-            F.when(F.length(text) == 6, month_from_yyyymm(F.try_to_number(text, "000000").cast("long"))),
-            F.try_to_date(text, "yyyy-MM-dd"),
-        )
+        text = f"trim({c})"
+        digits = f"CAST(try_to_number({text}, '000000') AS BIGINT)"
+        return (f"coalesce(CASE WHEN length({text}) = 6 THEN {month_from_yyyymm_sql(digits)} END, "
+                f"try_to_date({text}, 'yyyy-MM-dd'))")
     if isinstance(source_type, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        return c.cast("date")
-    return F.lit(None).cast("date")
+        return f"CAST({c} AS DATE)"
+    return "CAST(NULL AS DATE)"
+
+
+def normalize_month(name: str, source_type: T.DataType) -> Column:
+    """Column form of :func:`normalize_month_sql` for the column called ``name``."""
+    return F.expr(normalize_month_sql(name, source_type))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelaudit.functions.columns import count_true, ratio, truthy
+from panelaudit.functions.columns import count_true, truthy
 
 
 def rule_counts(panel: DataFrame, hit: Column, scope: Column | None = None, key: str = "eid") -> DataFrame:
@@ -28,50 +28,48 @@ def rule_counts(panel: DataFrame, hit: Column, scope: Column | None = None, key:
         F.count_if(in_scope).alias("s"),
         F.count(F.lit(1)).alias("n"),
     )
-    known = F.col(key).isNotNull()
-    return per_account.agg(
-        F.coalesce(F.sum("h"), F.lit(0)).cast("bigint").alias("hits"),
-        F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("scope_rows"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.count_if(known & (F.col("h") > 0)).alias("accounts_hit"),
-        F.count_if(known & (F.col("s") > 0)).alias("scope_accounts"),
-        F.count_if(known).alias("accounts"),
+    return per_account.selectExpr(
+        "coalesce(sum(h), 0) AS hits",
+        "coalesce(sum(s), 0) AS scope_rows",
+        "coalesce(sum(n), 0) AS rows",
+        f"count_if(`{key}` IS NOT NULL AND h > 0) AS accounts_hit",
+        f"count_if(`{key}` IS NOT NULL AND s > 0) AS scope_accounts",
+        f"count_if(`{key}` IS NOT NULL) AS accounts",
     )
 
 
 def row_rule(panel: DataFrame, hit: Column, key: str = "eid") -> DataFrame:
     """hits, rate over all rows, accounts hit over all accounts, fired."""
-    c = rule_counts(panel, hit, key=key)
-    return c.select(
+    return rule_counts(panel, hit, key=key).selectExpr(
         "hits",
-        ratio("hits", "rows").alias("rate"),
+        "try_divide(CAST(hits AS DOUBLE), CAST(rows AS DOUBLE)) AS rate",
         "accounts_hit",
         "accounts",
-        ratio("accounts_hit", "accounts").alias("account_rate"),
-        (F.col("hits") > 0).alias("fired"),
+        "try_divide(CAST(accounts_hit AS DOUBLE), CAST(accounts AS DOUBLE)) AS account_rate",
+        "hits > 0 AS fired",
     )
 
 
 def scoped_rule(panel: DataFrame, hit: Column, scope: Column, scope_name: str = "scope_rows",
                 accounts_in_scope: bool = True, key: str = "eid") -> DataFrame:
     """hits, scope size, rate over the scope, accounts hit over scoped (or all) accounts, fired."""
-    c = rule_counts(panel, hit, scope, key=key)
-    accounts = F.col("scope_accounts" if accounts_in_scope else "accounts")
-    return c.select(
+    accounts = "scope_accounts" if accounts_in_scope else "accounts"
+    return rule_counts(panel, hit, scope, key=key).selectExpr(
         "hits",
-        F.col("scope_rows").alias(scope_name),
-        ratio("hits", "scope_rows").alias("rate"),
+        f"scope_rows AS `{scope_name}`",
+        "try_divide(CAST(hits AS DOUBLE), CAST(scope_rows AS DOUBLE)) AS rate",
         "accounts_hit",
-        accounts.alias("accounts"),
-        ratio(F.col("accounts_hit"), accounts).alias("account_rate"),
-        (F.col("hits") > 0).alias("fired"),
+        f"{accounts} AS accounts",
+        f"try_divide(CAST(accounts_hit AS DOUBLE), CAST({accounts} AS DOUBLE)) AS account_rate",
+        "hits > 0 AS fired",
     )
 
 
 def null_share(panel: DataFrame, column: str, threshold: float) -> DataFrame:
     """nulls, rate over all rows, fired above ``threshold``."""
-    return panel.agg(
-        F.count_if(F.col(column).isNull()).alias("nulls"),
-        F.count(F.lit(1)).alias("rows"),
-    ).select("nulls", ratio("nulls", "rows").alias("rate"),
-             truthy(ratio("nulls", "rows") > threshold).alias("fired"))
+    rate = "try_divide(CAST(count_if(`{0}` IS NULL) AS DOUBLE), CAST(count(1) AS DOUBLE))".format(column)
+    return panel.selectExpr(
+        f"count_if(`{column}` IS NULL) AS nulls",
+        f"{rate} AS rate",
+        f"coalesce({rate} > {threshold!r}, false) AS fired",
+    )

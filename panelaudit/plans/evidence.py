@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -161,48 +162,60 @@ def to_metrics(result: DataFrame, check_id: str, variable: str | None = None, va
         "check_id", "variable", "month", "bucket", "m.metric", "m.value")
 
 
-def metric_series(panel: DataFrame, dictionary: dict[str, Variable], product: str,
-                  product_type: str = "term") -> DataFrame:
-    """The series behind the charts of one product as one long metrics table."""
+# Series behind the charts: check id, columns it needs, how to compute it, and how it reads as metrics
+# (fixed variable, variable column, bucket column, month column).
+METRIC_SERIES = (
+    ("DQ3_TREND", {"rpt_mth"}, lambda p, d: D.record_count_trend(p), ("rpt_mth", None, None, "month")),
+    ("DQ1_HEATMAP", {"rpt_mth"}, lambda p, d: D.missing_matrix(p, d), (None, "variable", None, "month")),
+    ("AT2", {"rpt_mth"}, lambda p, d: K.attrition_trend(p), ("eid", None, None, "month")),
+    ("AT9", {"rpt_mth"}, lambda p, d: K.exit_classification(p), ("eid", None, "class", None)),
+    ("PL2", {"grp1"}, lambda p, d: C.level_mix(p), ("grp1", None, "level", "month")),
+    ("DF7", {"grp1", "grp2", "new_evt"}, lambda p, d: C.default_rate_trend(p), ("grp2", None, None, "month")),
+    ("DF1", {"past_d"}, lambda p, d: C.dpd_missing(p), ("past_d", None, None, "month")),
+    ("TE7", {"fl_close"}, lambda p, d: C.closure_trend(p), ("fl_close", None, None, "month")),
+    ("TE8", {"fl_wo"}, lambda p, d: C.chargeoff_trend(p), ("fl_wo", None, None, "month")),
+    ("LG6", {"rcv_amt"}, lambda p, d: C.recovery_trend(p), ("rcv_amt", None, None, "month")),
+    ("LG10", {"cur_amt"}, lambda p, d: C.balance_trend(p), ("cur_amt", None, None, "month")),
+    ("LG11", {"ann_rate"}, lambda p, d: C.interest_trend(p), ("ann_rate", None, None, "month")),
+    ("MD3", {"mos_to_evt"}, lambda p, d: C.time_to_default_trend(p), ("mos_to_evt", None, None, "month")),
+    ("LV3", {"face_val"}, lambda p, d: C.loan_value_trend(p), ("face_val", None, None, "month")),
+    ("RS1", {"fl_restr"}, lambda p, d: C.restructure_trend(p), ("fl_restr", None, None, "month")),
+    ("LG12", {"new_evt", "rcv_amt"}, lambda p, d: workout.workout_recovery(p), ("rcv_amt", None, "cohort", None)),
+    ("LG14", {"new_evt", "rcv_amt"}, lambda p, d: workout.recovery_pattern(p), ("rcv_amt", None, "cohort", None)),
+    ("SA3", {"grp2"}, lambda p, d: S.score_heatmap(p), (None, "score_name", "segment", "month")),
+    ("SA8", {"grp2"}, lambda p, d: S.segment_default_trend(p).drop("label"),
+     (None, "score_name", "segment", "month")),
+    ("TM5", {"tot_term"}, lambda p, d: T.term_distribution(p), ("tot_term", None, "bucket", None)),
+    ("RV4", {"max_lim", "cur_amt"}, lambda p, d: R.utilization_distribution(p), ("max_lim", None, "bucket", None)),
+)
+_PRODUCT_ONLY = {"TM5": "term", "RV4": "revolving"}
+
+
+def metric_series(panel: DataFrame, dictionary: dict[str, Variable], product: str, product_type: str = "term",
+                  precomputed: dict[str, DataFrame] | None = None, parallelism: int = 8) -> DataFrame:
+    """The series behind the charts of one product as one long metrics table.
+
+    ``precomputed`` holds check results a run already has (by check id); the
+    other series are computed concurrently.  Every series is a small table (one
+    row per month, bucket or cohort) and is brought back as such.
+    """
+    spark = panel.sparkSession
+    precomputed = precomputed or {}
     cols = set(panel.columns)
-    parts = [
-        to_metrics(D.record_count_trend(panel), "DQ3_TREND", "rpt_mth"),
-        to_metrics(D.missing_matrix(panel, dictionary), "DQ1_HEATMAP", variable_col="variable"),
-        to_metrics(K.attrition_trend(panel), "AT2", "eid"),
-        to_metrics(K.exit_classification(panel), "AT9", "eid", bucket_col="class", month_col=None),
-        to_metrics(C.level_mix(panel), "PL2", "grp1", bucket_col="level"),
-    ]
-    optional = [
-        ({"grp1", "grp2", "new_evt"}, lambda: to_metrics(C.default_rate_trend(panel), "DF7", "grp2")),
-        ({"past_d"}, lambda: to_metrics(C.dpd_missing(panel), "DF1", "past_d")),
-        ({"fl_close"}, lambda: to_metrics(C.closure_trend(panel), "TE7", "fl_close")),
-        ({"fl_wo"}, lambda: to_metrics(C.chargeoff_trend(panel), "TE8", "fl_wo")),
-        ({"rcv_amt"}, lambda: to_metrics(C.recovery_trend(panel), "LG6", "rcv_amt")),
-        ({"cur_amt"}, lambda: to_metrics(C.balance_trend(panel), "LG10", "cur_amt")),
-        ({"ann_rate"}, lambda: to_metrics(C.interest_trend(panel), "LG11", "ann_rate")),
-        ({"mos_to_evt"}, lambda: to_metrics(C.time_to_default_trend(panel), "MD3", "mos_to_evt")),
-        ({"face_val"}, lambda: to_metrics(C.loan_value_trend(panel), "LV3", "face_val")),
-        ({"fl_restr"}, lambda: to_metrics(C.restructure_trend(panel), "RS1", "fl_restr")),
-        ({"new_evt", "rcv_amt"}, lambda: to_metrics(workout.workout_recovery(panel), "LG12", "rcv_amt",
-                                                    bucket_col="cohort", month_col=None)),
-        ({"new_evt", "rcv_amt"}, lambda: to_metrics(workout.recovery_pattern(panel), "LG14", "rcv_amt",
-                                                    bucket_col="cohort", month_col=None)),
-        ({"grp2"}, lambda: to_metrics(S.score_heatmap(panel), "SA3", variable_col="score_name",
-                                      bucket_col="segment")),
-        ({"grp2"}, lambda: to_metrics(S.segment_default_trend(panel).drop("label"), "SA8",
-                                      variable_col="score_name", bucket_col="segment")),
-    ]
-    if product_type == "term":
-        optional.append(({"tot_term"}, lambda: to_metrics(T.term_distribution(panel), "TM5", "tot_term",
-                                                          bucket_col="bucket", month_col=None)))
-    if product_type == "revolving":
-        optional.append(({"max_lim", "cur_amt"}, lambda: to_metrics(R.utilization_distribution(panel), "RV4",
-                                                                    "max_lim", bucket_col="bucket",
-                                                                    month_col=None)))
-    for needs, build in optional:
-        if needs <= cols:
-            parts.append(build())
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    wanted = [m for m in METRIC_SERIES if m[1] <= cols and _PRODUCT_ONLY.get(m[0], product_type) == product_type]
+
+    def series(item):
+        check_id, _, build, (variable, variable_col, bucket_col, month_col) = item
+        result = precomputed.get(check_id)
+        if result is None:
+            result = build(panel, dictionary)
+        if check_id == "SA8" and "label" in result.columns:
+            result = result.drop("label")
+        long = to_metrics(result, check_id, variable, variable_col, bucket_col, month_col)
+        return long.collect()
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        parts = list(pool.map(series, wanted))
+    schema = "check_id string, variable string, month date, bucket string, metric string, value double"
+    out = spark.createDataFrame([r for part in parts for r in part], schema)
     return out.select(F.lit(product).alias("product"), "*")

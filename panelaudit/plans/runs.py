@@ -30,13 +30,16 @@ from panelaudit.sources.storage import run_dir
 from panelaudit.sources.tables import Variable, read_dictionary, read_product, read_table
 
 
-def validate(panel: DataFrame, dictionary: dict[str, Variable], product: str, product_type: str = "term",
-             categories: Iterable[str] = registry.CATEGORIES, run_date: dt.date | None = None,
-             enable: Iterable[str] = (), all_checks: bool = False, parallelism: int = 8) -> DataFrame:
-    """Findings of every enabled check of ``categories`` that the panel's columns allow.
-
-    Gated checks that ship switched off run when named in ``enable`` or when
-    ``all_checks`` is set.  Up to ``parallelism`` checks run as concurrent jobs.
+def validate_with_results(panel: DataFrame, dictionary: dict[str, Variable], product: str,
+                          product_type: str = "term", categories: Iterable[str] = registry.CATEGORIES,
+                          run_date: dt.date | None = None, enable: Iterable[str] = (), all_checks: bool = False,
+                          parallelism: int = 8) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Findings of the enabled checks, and the results of the checks whose results are small tables.
+
+    Results shaped by month, variable, segment or cohort are brought back once as
+    small local tables, so findings and the metric series read them without
+    running the check again.  Lists of offending accounts stay distributed and are
+    only counted.
     """
     spark = panel.sparkSession
     run_date = run_date or dt.date.today()
@@ -45,18 +48,34 @@ def validate(panel: DataFrame, dictionary: dict[str, Variable], product: str, pr
              if (s.enabled or all_checks or s.check_id in enable) and all(c in panel.columns for c in s.needs)]
     cached = panel.persist(StorageLevel.MEMORY_AND_DISK)
 
-    def run_one(spec: findings.CheckSpec) -> list:
-        return findings.result_findings(spec, spec.run(cached, dictionary), product, run_date).collect()
+    def run_one(spec: findings.CheckSpec):
+        result = spec.run(cached, dictionary)
+        if spec.shape != "list":
+            result = spark.createDataFrame(result.collect(), result.schema)
+        return spec, result, findings.result_findings(spec, result, product, run_date).collect()
 
     try:
         # Checks are independent Spark jobs over the cached panel; submitting several
         # at once keeps the cluster busy while each small job waits on its stages.
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            batches = list(pool.map(run_one, specs))
+            done = list(pool.map(run_one, specs))
     finally:
         cached.unpersist()
-    rows = [r for batch in batches for r in batch]
-    return spark.createDataFrame(rows, findings.FINDINGS_SCHEMA)
+    rows = [r for _, _, batch in done for r in batch]
+    results = {spec.check_id: result for spec, result, _ in done if spec.shape in ("rows", "group", "info")}
+    return spark.createDataFrame(rows, findings.FINDINGS_SCHEMA), results
+
+
+def validate(panel: DataFrame, dictionary: dict[str, Variable], product: str, product_type: str = "term",
+             categories: Iterable[str] = registry.CATEGORIES, run_date: dt.date | None = None,
+             enable: Iterable[str] = (), all_checks: bool = False, parallelism: int = 8) -> DataFrame:
+    """Findings of every enabled check of ``categories`` that the panel's columns allow.
+
+    Gated checks that ship switched off run when named in ``enable`` or when
+    ``all_checks`` is set.  Up to ``parallelism`` checks run as concurrent jobs.
+    """
+    return validate_with_results(panel, dictionary, product, product_type, categories, run_date, enable,
+                                 all_checks, parallelism)[0]
 
 
 def category_findings(spark: SparkSession, data_dir: str, categories: Iterable[str], product: str = "TL01",
@@ -86,13 +105,19 @@ def finalize(all_findings: DataFrame, dictionary_df: DataFrame) -> DataFrame:
 def run_findings(spark: SparkSession, data_dir: str, product: str, run_date: dt.date | None = None,
                  enable: Iterable[str] = ()) -> tuple[DataFrame, DataFrame, dict[str, Variable]]:
     """The panel and the final findings of a product's full run (before anything is written)."""
+    panel, final, dictionary, _ = _run(spark, data_dir, product, run_date, enable)
+    return panel, final, dictionary
+
+
+def _run(spark: SparkSession, data_dir: str, product: str, run_date: dt.date | None, enable: Iterable[str]):
     run_date = run_date or dt.date.today()
     prod = read_product(spark, data_dir, product)
     dictionary = read_dictionary(spark, data_dir)
     panel = load_panel(spark, data_dir, product, dictionary=dictionary)
-    own = validate(panel, dictionary, product, prod.product_type, run_date=run_date, enable=enable)
+    own, results = validate_with_results(panel, dictionary, product, prod.product_type, run_date=run_date,
+                                         enable=enable)
     merged = own.unionByName(external_findings(spark, data_dir, product, run_date))
-    return panel, finalize(merged, findings.dictionary_frame(spark, dictionary)), dictionary
+    return panel, finalize(merged, findings.dictionary_frame(spark, dictionary)), dictionary, results
 
 
 def high_impact_examples(issues: DataFrame, examples: DataFrame, n: int = 20) -> DataFrame:
@@ -117,14 +142,15 @@ def validation_run(spark: SparkSession, data_dir: str, product: str, out_dir: st
     """Full validation of one product, written under ``out_dir``; returns the written findings in order."""
     out_dir = out_dir or run_dir(spark, f"validation-{product}")
     prod = read_product(spark, data_dir, product)
-    panel, final, dictionary = run_findings(spark, data_dir, product, run_date)
+    panel, final, dictionary, results = _run(spark, data_dir, product, run_date, ())
+    final = spark.createDataFrame(final.collect(), final.schema)
     issues = findings.issue_log(final)
     examples = evidence.example_rows(panel, dictionary).withColumn("product", F.lit(product))
     tables = {
         "findings": final,
         "issues": issues,
         "summary": findings.issue_summary(issues).withColumn("product", F.lit(product)),
-        "metrics": evidence.metric_series(panel, dictionary, product, prod.product_type),
+        "metrics": evidence.metric_series(panel, dictionary, product, prod.product_type, results),
         "examples": examples,
         "cases": evidence.case_histories(panel, dictionary).withColumn("product", F.lit(product)),
     }

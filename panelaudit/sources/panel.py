@@ -7,7 +7,8 @@
    are dropped),
 2. validates the stored types against the dictionary and stops on an error,
 3. turns the reported month into a ``DateType`` month start,
-4. fills nulls with 0 in the nine indicator flags and in the recovery amount,
+4. treats NaN in numeric columns as missing, then fills nulls with 0 in the
+   nine indicator flags and in the recovery amount,
 5. drops the product's excluded months (rows with no month stay) and applies the
    optional performance-level filter.
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelaudit.functions.columns import normalize_month
+from panelaudit.functions.columns import normalize_month_sql
 from panelaudit.sources.tables import (
     Product,
     Variable,
@@ -68,7 +69,7 @@ def rename_to_canonical(raw: DataFrame, mapping: dict[str, str]) -> DataFrame:
     leading = [src for src in ordered if source_to_canonical[src] in (KEY, MONTH)]
     leading.sort(key=lambda s: (KEY, MONTH).index(source_to_canonical[s]))
     rest = [src for src in ordered if src not in leading]
-    return raw.select([F.col(f"`{src}`").alias(source_to_canonical[src]) for src in leading + rest])
+    return raw.selectExpr(*[f"`{src}` AS `{source_to_canonical[src]}`" for src in leading + rest])
 
 
 def type_name(dtype: T.DataType) -> str:
@@ -130,26 +131,36 @@ def type_validation_report(spark: SparkSession, renamed: DataFrame,
 
 
 def prepare_panel(renamed: DataFrame, product: Product) -> DataFrame:
-    """Month normalization, flag filling and the product's filters on a renamed panel."""
+    """Month normalization, NaN and flag handling and the product's filters on a renamed panel.
+
+    The excluded months are dropped on the stored month value first (so the
+    predicate can reach the Parquet scan), then every column is converted in one
+    projection.
+    """
+    types = {f.name: f.dataType for f in renamed.schema.fields}
     df = renamed
-    if MONTH in df.columns:
-        raw_month = F.col(MONTH)
-        if product.excluded_months:
-            months = list(product.excluded_months)
-            month_type = df.schema[MONTH].dataType
-            if isinstance(month_type, _INTEGER_TYPES):
-                # Filter on the stored YYYYMM value so the predicate reaches the Parquet scan.
-                df = df.filter(raw_month.isNull() | ~raw_month.isin(months))
-            else:
-                normalized = normalize_month(raw_month, month_type)
-                excluded = [F.make_date(F.lit(m // 100), F.lit(m % 100), F.lit(1)) for m in months]
-                df = df.filter(normalized.isNull() | ~normalized.isin(excluded))
-        df = df.withColumn(MONTH, normalize_month(F.col(MONTH), df.schema[MONTH].dataType))
-    fills = {c: F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType)) for c in FILLED_COLUMNS if c in df.columns}
-    if fills:
-        df = df.withColumns(fills)
-    if product.level_filter is not None and "grp1" in df.columns:
-        df = df.filter(F.col("grp1") == product.level_filter)
+    if MONTH in types and product.excluded_months:
+        months = ", ".join(str(int(m)) for m in product.excluded_months)
+        if isinstance(types[MONTH], _INTEGER_TYPES):
+            df = df.filter(f"`{MONTH}` IS NULL OR `{MONTH}` NOT IN ({months})")
+        else:
+            parsed = normalize_month_sql(MONTH, types[MONTH])
+            excluded = ", ".join(f"make_date({m // 100}, {m % 100}, 1)" for m in product.excluded_months)
+            df = df.filter(f"({parsed}) IS NULL OR ({parsed}) NOT IN ({excluded})")
+    exprs = []
+    for name, dtype in types.items():
+        c = f"`{name}`"
+        if name == MONTH:
+            c = normalize_month_sql(name, dtype)
+        elif isinstance(dtype, (T.FloatType, T.DoubleType)):
+            # A NaN is a missing value, never a number that compares greater than anything.
+            c = f"nanvl({c}, CAST(NULL AS {dtype.simpleString()}))"
+        if name in FILLED_COLUMNS:
+            c = f"coalesce({c}, CAST(0 AS {dtype.simpleString()}))"
+        exprs.append(f"{c} AS `{name}`")
+    df = df.selectExpr(*exprs)
+    if product.level_filter is not None and "grp1" in types:
+        df = df.filter(f"grp1 = {int(product.level_filter)}")
     return df
 
 

@@ -8,6 +8,7 @@ plain Python values; their size is checked, not assumed.
 
 from __future__ import annotations
 
+import functools
 import os
 from dataclasses import dataclass, field
 
@@ -27,12 +28,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_config_rows(spark: SparkSession, data_dir: str, name: str) -> list[dict]:
-    """Read a configuration table to the driver, refusing one that is not small."""
-    rows = read_table(spark, data_dir, name).limit(MAX_CONFIG_ROWS + 1).collect()
+def _version(path: str) -> float | None:
+    """Modification time of a local table, used to notice a replaced configuration file."""
+    try:
+        return os.path.getmtime(path)
+    except OSError:
+        return None
+
+
+@functools.lru_cache(maxsize=256)
+def _config_rows(spark: SparkSession, path: str, version: float | None) -> tuple:
+    rows = spark.read.parquet(path).limit(MAX_CONFIG_ROWS + 1).collect()
     if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"configuration table {name} has more than {MAX_CONFIG_ROWS} rows")
-    return [r.asDict(recursive=True) for r in rows]
+        raise ValueError(f"configuration table {path} has more than {MAX_CONFIG_ROWS} rows")
+    return tuple(r.asDict(recursive=True) for r in rows)
+
+
+def read_config_rows(spark: SparkSession, data_dir: str, name: str) -> list[dict]:
+    """Read a configuration table to the driver, refusing one that is not small.
+
+    The rows are remembered per session and file version, so the many jobs of one
+    run read each configuration table once.
+    """
+    path = table_path(data_dir, name)
+    return [dict(r) for r in _config_rows(spark, path, _version(path))]
 
 
 @dataclass(frozen=True)

@@ -91,3 +91,37 @@ def assert_same_rows(spark_df, con, sql: str):
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)
+
+
+# Canonical columns of a loaded term panel and their types, for panels built inside tests.
+PANEL_SCHEMA = (
+    "eid bigint, rpt_mth date, past_d double, past_c double, rcv_amt double, cur_amt double, grp1 double, "
+    "grp2 double, fl_close double, fl_wo double, fl_evt double, lag_fl_evt double, new_evt double, "
+    "lag_fl_wo double, new_wo double, sc_orig double, sc_curr double, dt_start date, dt_end date, "
+    "tot_term double, rem_term double, mos_bk double, ann_rate double, face_val double, init_amt double, "
+    "fl_restr double, fwd_amt double, mos_to_evt double, max_lim double, fl_excl double, load_ts timestamp"
+)
+FILLED = ("fl_close", "fl_wo", "fl_evt", "fl_restr", "fl_excl", "new_evt", "new_wo", "lag_fl_evt", "lag_fl_wo",
+          "rcv_amt")
+
+
+def make_panel(spark, rows: list[dict], drop: tuple[str, ...] = ()):
+    """A loaded panel from a few hand-written rows; absent values are null, flags and recoveries 0.
+
+    Rows without ``load_ts`` get one that follows their position, so the order of
+    rows within a month is the order they are written in.
+    """
+    names = [c.split()[0] for c in PANEL_SCHEMA.split(", ")]
+    base = dt.datetime(2030, 1, 1)
+    full = []
+    for i, r in enumerate(rows):
+        row = {c: (0.0 if c in FILLED else None) for c in names}
+        row["load_ts"] = base + dt.timedelta(minutes=i)
+        row.update(r)
+        full.append(tuple(row[c] for c in names))
+    df = spark.createDataFrame(full, PANEL_SCHEMA)
+    return df.drop(*drop) if drop else df
+
+
+def month(y: int, m: int) -> dt.date:
+    return dt.date(y, m, 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from panelaudit import jobs
@@ -11,7 +13,7 @@ from panelaudit.plans import scores_sql as S
 from panelaudit.plans import term_sql as T
 from panelaudit.plans import tracking_sql as K
 from panelaudit.sources import panel_sql
-from tests.conftest import assert_same_rows, duck
+from tests.conftest import assert_same_rows, data_root, duck
 
 CASES = {
     "load_panel": (jobs.load_term_panel, panel_sql.LOAD_PANEL_SQL),
@@ -104,7 +106,9 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_reference_sql(spark, folder, name):
+    data = os.path.join(data_root(), folder)
     job, sql = CASES[name]
-    assert_same_rows(job(spark, sf001), duck(sf001), sql)
+    assert_same_rows(job(spark, data), duck(data), sql)
