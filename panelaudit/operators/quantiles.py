@@ -19,20 +19,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
 
 
-def _widen(bound, direction: int):
-    """Move a bracket bound outwards by a relative 1e-9.
-
-    The input is scanned twice; a value derived from a floating-point sum can
-    differ in its last bits between the scans, and must not fall out of its own
-    bracket because of that.
-    """
-    return bound + F.lit(direction * 1e-9) * F.greatest(F.abs(bound), F.lit(1.0))
+def _q(name: str) -> str:
+    return f"`{name}`"
 
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
@@ -49,29 +43,32 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seq
     keys = list(keys)
     names = list(names) if names is not None else [f"p{p}" for p in probs]
     margin = 4.0 / accuracy
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    kq = [_q(k) for k in keys]
+    part = ", ".join(kq + ["pid"])
+    vals = df.selectExpr(*kq, f"CAST({_q(value)} AS DOUBLE) AS _v").filter("_v IS NOT NULL")
 
     bracket_probs = []
     for p in probs:
         bracket_probs += [max(0.0, p - margin), min(1.0, p + margin)]
     stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", bracket_probs, accuracy).alias("_b"),
-    )
-    spec = F.array(*[
-        F.struct(F.lit(i).alias("pid"), F.lit(float(p)).alias("p"),
-                 _widen(F.col("_b")[2 * i], -1).alias("lo_v"), _widen(F.col("_b")[2 * i + 1], 1).alias("hi_v"))
-        for i, p in enumerate(probs)
-    ])
-    brackets = (stats.select(*keys, "n", F.explode(spec).alias("s"))
-                .select(*keys, "n", "s.*")
-                # Snap positions that float noise moved off an integer, so that
-                # an edge equal to a data value stays equal to it.
-                .withColumn("_raw", F.col("p") * (F.col("n") - 1))
-                .withColumn("pos", F.when(F.abs(F.col("_raw") - F.round("_raw")) < 1e-9, F.round("_raw"))
-                            .otherwise(F.col("_raw")))
-                .withColumn("lo_i", F.floor("pos"))
-                .withColumn("hi_i", F.ceil("pos")))
+        F.expr("count(1)").alias("n"),
+        F.expr(f"percentile_approx(_v, array({', '.join(repr(float(b)) for b in bracket_probs)}), {accuracy})")
+        .alias("_b"))
+    # The input is scanned twice; a value derived from a floating-point sum can differ
+    # in its last bits between scans, so each bound moves outwards by a relative 1e-9.
+    spec = ", ".join(
+        f"named_struct('pid', {i}, 'p', CAST({float(p)!r} AS DOUBLE), "
+        f"'lo_v', _b[{2 * i}] - 1e-9 * greatest(abs(_b[{2 * i}]), 1.0), "
+        f"'hi_v', _b[{2 * i + 1}] + 1e-9 * greatest(abs(_b[{2 * i + 1}]), 1.0))"
+        for i, p in enumerate(probs))
+    raw_pos = "s.p * (n - 1)"
+    brackets = (stats.selectExpr(*kq, "n", f"explode(array({spec})) AS s")
+                # Positions that float noise moved off an integer are snapped back, so
+                # that an edge equal to a data value stays equal to it.
+                .selectExpr(*kq, "n", "s.pid AS pid", "s.lo_v AS lo_v", "s.hi_v AS hi_v",
+                            f"CASE WHEN abs({raw_pos} - round({raw_pos})) < 1e-9 THEN round({raw_pos}) "
+                            f"ELSE {raw_pos} END AS pos")
+                .selectExpr("*", "floor(pos) AS lo_i", "ceil(pos) AS hi_i"))
 
     side = F.broadcast(brackets) if few_groups else brackets
     joined = vals.join(side, keys) if keys else vals.crossJoin(side)
@@ -79,40 +76,36 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seq
     # every distinct value keeps its multiplicity; below and above keep only their
     # count and their value nearest the bracket, which is the order statistic when
     # a wanted position sits just outside it (GK brackets are exact for small n).
-    side_of = (F.when(F.col("_v") < F.col("lo_v"), F.lit(0))
-               .when(F.col("_v") <= F.col("hi_v"), F.lit(1)).otherwise(F.lit(2)))
-    cells = (joined.withColumn("_side", side_of)
-             .groupBy(*keys, "pid", "n", "pos", "lo_i", "hi_i", "_side",
-                      F.when(F.col("_side") == 1, F.col("_v")).alias("bv"))
-             .agg(F.count(F.lit(1)).alias("c"), F.max("_v").alias("_mx"), F.min("_v").alias("_mn")))
-    part = keys + ["pid"]
-    w_all = Window.partitionBy(*part)
-    w_cum = Window.partitionBy(*part).orderBy("bv").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (cells
-              .withColumn("below", F.coalesce(F.sum(F.when(F.col("_side") == 0, F.col("c"))).over(w_all), F.lit(0)))
-              .withColumn("inside", F.coalesce(F.sum(F.when(F.col("_side") == 1, F.col("c"))).over(w_all), F.lit(0)))
-              .withColumn("next_below", F.max(F.when(F.col("_side") == 0, F.col("_mx"))).over(w_all))
-              .withColumn("next_above", F.min(F.when(F.col("_side") == 2, F.col("_mn"))).over(w_all))
-              .filter(F.col("_side") == 1)
-              .withColumn("end", F.col("below") + F.sum("c").over(w_cum))
-              .withColumn("start", F.col("end") - F.col("c")))
-
-    def covering(idx: str):
-        inside = F.min(F.when((F.col("start") <= F.col(idx)) & (F.col(idx) < F.col("end")), F.col("bv")))
-        return F.coalesce(
-            inside,
-            F.max(F.when(F.col(idx) == F.col("below") - 1, F.col("next_below"))),
-            F.max(F.when(F.col(idx) == F.col("below") + F.col("inside"), F.col("next_above"))))
+    cells = (joined.selectExpr(*kq, "pid", "n", "pos", "lo_i", "hi_i", "_v",
+                               "CASE WHEN _v < lo_v THEN 0 WHEN _v <= hi_v THEN 1 ELSE 2 END AS _side")
+             .selectExpr("*", "CASE WHEN _side = 1 THEN _v END AS bv")
+             .groupBy(*keys, "pid", "n", "pos", "lo_i", "hi_i", "_side", "bv")
+             .agg(F.expr("count(1)").alias("c"), F.expr("max(_v)").alias("_mx"), F.expr("min(_v)").alias("_mn")))
+    over_all = f"OVER (PARTITION BY {part})"
+    ranked = (cells.selectExpr(
+        "*",
+        f"coalesce(sum(CASE WHEN _side = 0 THEN c END) {over_all}, 0) AS below",
+        f"coalesce(sum(CASE WHEN _side = 1 THEN c END) {over_all}, 0) AS inside",
+        f"max(CASE WHEN _side = 0 THEN _mx END) {over_all} AS next_below",
+        f"min(CASE WHEN _side = 2 THEN _mn END) {over_all} AS next_above")
+        .filter("_side = 1")
+        .selectExpr("*", f"below + sum(c) OVER (PARTITION BY {part} ORDER BY bv "
+                         f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS `end`")
+        .selectExpr("*", "`end` - c AS start"))
+
+    def covering(idx: str) -> str:
+        return (f"coalesce(min(CASE WHEN start <= {idx} AND {idx} < `end` THEN bv END), "
+                f"max(CASE WHEN {idx} = below - 1 THEN next_below END), "
+                f"max(CASE WHEN {idx} = below + inside THEN next_above END))")
 
     picked = ranked.groupBy(*keys, "pid", "n", "pos", "lo_i", "hi_i").agg(
-        covering("lo_i").alias("x_lo"), covering("hi_i").alias("x_hi"))
-    missed = F.col("x_lo").isNull() | F.col("x_hi").isNull()
-    exact = F.when(missed, F.raise_error(F.lit("quantile bracket missed its rank"))).otherwise(
-        F.col("x_lo") + (F.col("pos") - F.col("lo_i")) * (F.col("x_hi") - F.col("x_lo")))
-    picked = picked.withColumn("q", exact.cast("double"))
+        F.expr(covering("lo_i")).alias("x_lo"), F.expr(covering("hi_i")).alias("x_hi"))
+    picked = picked.selectExpr(
+        *kq, "pid", "n",
+        "CAST(CASE WHEN x_lo IS NULL OR x_hi IS NULL THEN raise_error('quantile bracket missed its rank') "
+        "ELSE x_lo + (pos - lo_i) * (x_hi - x_lo) END AS DOUBLE) AS q")
     return picked.groupBy(*keys, "n").agg(*[
-        F.max(F.when(F.col("pid") == i, F.col("q"))).alias(name) for i, name in enumerate(names)
-    ])
+        F.expr(f"max(CASE WHEN pid = {i} THEN q END)").alias(name) for i, name in enumerate(names)])
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median",

@@ -15,7 +15,7 @@ are ordinary DataFrame transformations without any tuning.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -90,65 +90,69 @@ class CheckSpec:
     extra: dict = field(default_factory=dict)
 
 
-def _stats(df: DataFrame, exclude: Sequence[str] = ()) -> Column:
-    """Map of every numeric or boolean column of ``df`` (as double), keyed by column name."""
-    cols = [f.name for f in df.schema.fields if isinstance(f.dataType, _NUMERIC) and f.name not in exclude]
-    if not cols:
-        return F.create_map().cast("map<string,double>")
-    pairs = []
-    for c in cols:
-        pairs += [F.lit(c), F.col(c).cast("double")]
-    return F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull())
+def _numeric_columns(schema: T.StructType, booleans: bool = True) -> list[str]:
+    kinds = _NUMERIC if booleans else tuple(k for k in _NUMERIC if k is not T.BooleanType)
+    return [f.name for f in schema.fields if isinstance(f.dataType, kinds)]
 
 
-def _message(description: str) -> Column:
+def _as_float(v) -> float | None:
+    return None if v is None else float(v)
+
+
+def _message(description: str, stats: dict[str, float]) -> str:
     """Readable message: the check's description followed by its main statistics."""
-    shown = F.transform(F.map_entries("stats"),
-                        lambda e: F.concat(e["key"], F.lit("="), F.format_string("%.6g", e["value"])))
-    return F.concat_ws(": ", F.lit(description), F.array_join(shown, ", "))
-
-
-def result_findings(spec: CheckSpec, result: DataFrame, product: str, run_date: dt.date) -> DataFrame:
-    """The findings of one check result (small: at most one row per result row)."""
-    var = F.col(spec.variable_col).cast("string") if spec.variable_col else F.lit(spec.variable)
-    month = F.col(spec.month_col).cast("date") if spec.month_col else F.lit(None).cast("date")
-    ref = F.lit(spec.reference_only or spec.shape == "info")
-    if spec.shape in ("row", "rows"):
-        keep = result if spec.fired is None else result.filter(F.coalesce(F.col(spec.fired), F.lit(False)))
-        if spec.reference_only_col:
-            ref = ~F.coalesce(F.col(spec.reference_only_col), F.lit(False))
-            keep = result
-        base = keep.select(var.alias("variable"), month.alias("month"), ref.alias("reference_only"),
-                           _stats(keep, exclude=[c for c in (spec.fired,) if c]).alias("stats"))
-    elif spec.shape == "group":
-        numeric = [f.name for f in result.schema.fields
-                   if isinstance(f.dataType, _NUMERIC) and not isinstance(f.dataType, T.BooleanType)]
-        fired = F.coalesce(F.col(spec.fired), F.lit(False)) if spec.fired else F.lit(True)
-        grouped = result.groupBy(var.alias("variable")).agg(
-            F.max(fired.cast("int")).alias("_fired"), F.count(F.lit(1)).alias("group_rows"),
-            *[F.max(c).alias(c) for c in numeric if c not in (spec.variable_col, "group_rows")])
-        keep = grouped.filter(F.col("_fired") == 1).drop("_fired")
-        base = keep.select("variable", F.lit(None).cast("date").alias("month"), ref.alias("reference_only"),
-                           _stats(keep.drop("variable")).alias("stats"))
-    elif spec.shape == "list":
-        agg = result.agg(F.count(F.lit(1)).alias("entries"))
-        base = agg.filter(F.col("entries") > 0).select(
-            var.alias("variable"), month.alias("month"), ref.alias("reference_only"), _stats(agg).alias("stats"))
-    elif spec.shape == "info":
-        agg = result.agg(F.count(F.lit(1)).alias("rows"))
-        base = agg.select(var.alias("variable"), month.alias("month"), F.lit(True).alias("reference_only"),
-                          _stats(agg).alias("stats"))
+    shown = ", ".join(f"{k}={v:.6g}" for k, v in stats.items())
+    return f"{description}: {shown}" if shown else description
+
+
+def result_findings(spec: CheckSpec, result: DataFrame, product: str, run_date: dt.date) -> list[tuple]:
+    """The findings of one check result, as rows of ``FINDINGS_SCHEMA``.
+
+    Results shaped by month, variable, segment or cohort are small and are read
+    once; a list of offenders (``shape="list"``) is only counted on the cluster.
+    """
+    found: list[tuple[str, dt.date | None, bool, dict]] = []
+    if spec.shape == "list":
+        entries = result.count()
+        if entries:
+            found.append((spec.variable, None, spec.reference_only, {"entries": float(entries)}))
     else:
-        raise ValueError(f"unknown finding shape {spec.shape!r}")
-    out = base.select(
-        F.lit(product).alias("product"), F.lit(spec.check_id).alias("check_id"), "variable", "month",
-        F.lit(spec.impact).alias("impact"),
-        F.array(*[F.lit(p) for p in spec.parameters]).cast("array<string>").alias("parameters"),
-        F.array(*[F.lit(p) for p in spec.parameters]).cast("array<string>").alias("downstream"),
-        F.lit(spec.section).alias("section"), "reference_only", "stats",
-        F.lit(run_date).cast("date").alias("run_date"))
-    out = out.withColumn("message", _message(spec.description or spec.check_id))
-    return out.select(*FINDINGS_SCHEMA.fieldNames())
+        rows = result.collect()
+        numeric = _numeric_columns(result.schema)
+        if spec.shape == "info":
+            found.append((spec.variable, None, True, {"rows": float(len(rows))}))
+        elif spec.shape in ("row", "rows"):
+            for r in rows:
+                if spec.reference_only_col:
+                    ref = not bool(r[spec.reference_only_col])
+                elif spec.fired is not None and not r[spec.fired]:
+                    continue
+                else:
+                    ref = spec.reference_only
+                stats = {c: _as_float(r[c]) for c in numeric if c != spec.fired and r[c] is not None}
+                var = str(r[spec.variable_col]) if spec.variable_col else spec.variable
+                month = r[spec.month_col] if spec.month_col else None
+                found.append((var, month, ref, stats))
+        elif spec.shape == "group":
+            values = [c for c in _numeric_columns(result.schema, booleans=False) if c != spec.variable_col]
+            groups: dict[str, list] = {}
+            for r in rows:
+                groups.setdefault(str(r[spec.variable_col]), []).append(r)
+            for var, members in groups.items():
+                if spec.fired is not None and not any(m[spec.fired] for m in members):
+                    continue
+                stats = {"group_rows": float(len(members))}
+                for c in values:
+                    present = [m[c] for m in members if m[c] is not None]
+                    if present:
+                        stats[c] = float(max(present))
+                found.append((var, None, spec.reference_only, stats))
+        else:
+            raise ValueError(f"unknown finding shape {spec.shape!r}")
+    tags = list(spec.parameters)
+    return [(product, spec.check_id, var, month, spec.impact, tags, tags, spec.section, ref,
+             _message(spec.description or spec.check_id, stats), stats, run_date)
+            for var, month, ref, stats in found]
 
 
 def empty_findings(spark: SparkSession) -> DataFrame:

@@ -52,7 +52,7 @@ def validate_with_results(panel: DataFrame, dictionary: dict[str, Variable], pro
         result = spec.run(cached, dictionary)
         if spec.shape != "list":
             result = spark.createDataFrame(result.collect(), result.schema)
-        return spec, result, findings.result_findings(spec, result, product, run_date).collect()
+        return spec, result, findings.result_findings(spec, result, product, run_date)
 
     try:
         # Checks are independent Spark jobs over the cached panel; submitting several
