@@ -9,6 +9,9 @@ aggregate collapses a hot account inside each map task before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,3 +76,71 @@ def null_share(panel: DataFrame, column: str, threshold: float) -> DataFrame:
         f"{rate} AS rate",
         f"coalesce({rate} > {threshold!r}, false) AS fired",
     )
+
+
+@dataclass(frozen=True)
+class RowRule:
+    """A row predicate with its denominator.
+
+    Without ``scope`` the rate is over all rows and the account share over all
+    accounts.  With ``scope`` the rate is over the scope rows (reported under
+    ``scope_name``) and, when ``accounts_in_scope``, the account share is over
+    accounts with a scope row.
+    """
+
+    hit: Callable[[], Column]
+    scope: Callable[[], Column] | None = None
+    scope_name: str = "scope_rows"
+    accounts_in_scope: bool = True
+
+
+def apply_rule(panel: DataFrame, rule: RowRule, key: str = "eid") -> DataFrame:
+    """The result table of one rule on its own."""
+    if rule.scope is None:
+        return row_rule(panel, rule.hit(), key=key)
+    return scoped_rule(panel, rule.hit(), rule.scope(), rule.scope_name, rule.accounts_in_scope, key=key)
+
+
+def _div(a, b) -> float | None:
+    return None if not b else float(a) / float(b)
+
+
+def rule_outcome(rule: RowRule, counts: dict) -> dict:
+    """The result row of ``apply_rule`` computed from the rule's counts (same columns, same order)."""
+    if rule.scope is None:
+        return {"hits": counts["hits"], "rate": _div(counts["hits"], counts["rows"]),
+                "accounts_hit": counts["accounts_hit"], "accounts": counts["accounts"],
+                "account_rate": _div(counts["accounts_hit"], counts["accounts"]), "fired": counts["hits"] > 0}
+    accounts = counts["scope_accounts"] if rule.accounts_in_scope else counts["accounts"]
+    return {"hits": counts["hits"], rule.scope_name: counts["scope_rows"],
+            "rate": _div(counts["hits"], counts["scope_rows"]), "accounts_hit": counts["accounts_hit"],
+            "accounts": accounts, "account_rate": _div(counts["accounts_hit"], accounts),
+            "fired": counts["hits"] > 0}
+
+
+def fused_rule_counts(panel: DataFrame, rules: dict[str, RowRule], key: str = "eid") -> dict[str, dict]:
+    """Counts of many rules in one pass over the panel.
+
+    One ``groupBy`` on the account (partially aggregated in each task, so a hot
+    account collapses before the shuffle) gives every rule's hits and scope rows
+    per account; one global aggregate then gives the totals.  The result is one
+    small row, read on the driver.
+    """
+    names = list(rules)
+    per_account = []
+    for i, name in enumerate(names):
+        rule = rules[name]
+        in_scope = truthy(rule.scope()) if rule.scope is not None else F.lit(True)
+        per_account += [count_true(in_scope & truthy(rule.hit())).alias(f"h{i}"), F.count_if(in_scope).alias(f"s{i}")]
+    per = panel.groupBy(key).agg(*per_account, F.count(F.lit(1)).alias("n"))
+    known = f"`{key}` IS NOT NULL"
+    totals = ["coalesce(sum(n), 0) AS rows", f"count_if({known}) AS accounts"]
+    for i in range(len(names)):
+        totals += [f"coalesce(sum(h{i}), 0) AS hits{i}", f"coalesce(sum(s{i}), 0) AS scope_rows{i}",
+                   f"count_if({known} AND h{i} > 0) AS accounts_hit{i}",
+                   f"count_if({known} AND s{i} > 0) AS scope_accounts{i}"]
+    row = per.selectExpr(*totals).first()
+    return {name: {"hits": row[f"hits{i}"], "scope_rows": row[f"scope_rows{i}"], "rows": row["rows"],
+                   "accounts_hit": row[f"accounts_hit{i}"], "scope_accounts": row[f"scope_accounts{i}"],
+                   "accounts": row["accounts"]}
+            for i, name in enumerate(names)}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panelaudit.functions.columns import count_true, is_one, ratio, truthy
 from panelaudit.operators.profiles import attach_totals, by_month, series_zscores
 from panelaudit.operators.quantiles import exact_median
-from panelaudit.operators.rules import null_share, row_rule, rule_counts, scoped_rule
+from panelaudit.operators.rules import RowRule, apply_rule, null_share, rule_counts, scoped_rule
 from panelaudit.operators.sequence import with_previous
 
 KEY = "eid"
@@ -45,9 +45,12 @@ def dpd_missing(panel: DataFrame, overall_threshold: float = 0.05, jump: float =
                       "overall_rate", truthy(F.col("overall_rate") > overall_threshold).alias("overall_fired"))
 
 
+DPD_MISSING_AT_CHARGEOFF = RowRule(lambda: F.col("past_d").isNull() & is_one("fl_wo"))
+
+
 def dpd_missing_at_chargeoff(panel: DataFrame) -> DataFrame:
     """Charged-off rows whose days past due are missing."""
-    return row_rule(panel, F.col("past_d").isNull() & is_one("fl_wo"))
+    return apply_rule(panel, DPD_MISSING_AT_CHARGEOFF)
 
 
 def repeat_defaults(panel: DataFrame) -> DataFrame:
@@ -69,11 +72,14 @@ def default_rate_trend(panel: DataFrame) -> DataFrame:
                     F.avg(F.col("new_evt").cast("double")).alias("new_default_rate"))
 
 
+CYCLE_DPD_MISMATCH = RowRule(
+    lambda: (F.col("past_d") > 0) & (F.col("past_c") != F.ceil(F.col("past_d") / 30)),
+    lambda: F.col("past_d").isNotNull() & F.col("past_c").isNotNull())
+
+
 def cycle_dpd_mismatch(panel: DataFrame) -> DataFrame:
     """Rows whose cycles past due differ from ceil(days past due / 30)."""
-    hit = (F.col("past_d") > 0) & (F.col("past_c") != F.ceil(F.col("past_d") / 30))
-    scope = F.col("past_d").isNotNull() & F.col("past_c").isNotNull()
-    return scoped_rule(panel, hit, scope)
+    return apply_rule(panel, CYCLE_DPD_MISMATCH)
 
 
 # --- performance level and open date ----------------------------------------------
@@ -113,9 +119,12 @@ def open_date_missing(panel: DataFrame, threshold: float = 0.01) -> DataFrame:
     return null_share(panel, "dt_start", threshold)
 
 
+OPENED_AFTER_OBSERVATION = RowRule(lambda: F.trunc("dt_start", "month") > F.trunc(MONTH, "month"))
+
+
 def opened_after_observation(panel: DataFrame) -> DataFrame:
     """Rows whose opening month is later than the observation month."""
-    return row_rule(panel, F.trunc("dt_start", "month") > F.trunc(MONTH, "month"))
+    return apply_rule(panel, OPENED_AFTER_OBSERVATION)
 
 
 def negative_age(panel: DataFrame) -> DataFrame:
@@ -145,10 +154,13 @@ def chargeoff_reversal(panel: DataFrame) -> DataFrame:
     return flag_reversal(panel, "fl_wo")
 
 
+CLOSED_WITH_BALANCE = RowRule(lambda: F.col("cur_amt") > 0, lambda: is_one("fl_close"), "closed_rows",
+                              accounts_in_scope=False)
+
+
 def closed_with_balance(panel: DataFrame) -> DataFrame:
     """Closed rows that still carry a positive balance; rate over closed rows."""
-    closed = is_one("fl_close")
-    return scoped_rule(panel, closed & (F.col("cur_amt") > 0), closed, "closed_rows", accounts_in_scope=False)
+    return apply_rule(panel, CLOSED_WITH_BALANCE)
 
 
 def chargeoff_after_closure(panel: DataFrame) -> DataFrame:
@@ -160,14 +172,20 @@ def chargeoff_after_closure(panel: DataFrame) -> DataFrame:
     return per.filter(truthy(F.col("first_chargeoff") > F.col("first_close")))
 
 
+CHARGEOFF_NOT_CLOSED = RowRule(lambda: is_one("fl_wo") & (F.col("fl_close") == 0))
+
+
 def chargeoff_not_closed(panel: DataFrame) -> DataFrame:
     """Charged-off rows not flagged closed."""
-    return row_rule(panel, is_one("fl_wo") & (F.col("fl_close") == 0))
+    return apply_rule(panel, CHARGEOFF_NOT_CLOSED)
+
+
+CHARGEOFF_BEFORE_OPEN = RowRule(lambda: is_one("fl_wo") & (F.col(MONTH) < F.col("dt_start")))
 
 
 def chargeoff_before_open(panel: DataFrame) -> DataFrame:
     """Charged-off rows observed before the open date (dates, not months)."""
-    return row_rule(panel, is_one("fl_wo") & (F.col(MONTH) < F.col("dt_start")))
+    return apply_rule(panel, CHARGEOFF_BEFORE_OPEN)
 
 
 def flag_trend(panel: DataFrame, flag: str) -> DataFrame:
@@ -190,20 +208,29 @@ def chargeoff_trend(panel: DataFrame) -> DataFrame:
 
 # --- balance, recovery and rate ----------------------------------------------------
 
+NEGATIVE_BALANCE = RowRule(lambda: F.col("cur_amt") < 0)
+
+
 def negative_balance(panel: DataFrame) -> DataFrame:
     """Rows with a negative balance."""
-    return row_rule(panel, F.col("cur_amt") < 0)
+    return apply_rule(panel, NEGATIVE_BALANCE)
+
+
+DELINQUENT_ZERO_BALANCE = RowRule(lambda: (F.col("cur_amt") == 0) & (F.col("past_d") > 0))
 
 
 def delinquent_zero_balance(panel: DataFrame) -> DataFrame:
     """Rows past due whose balance is exactly zero."""
-    return row_rule(panel, (F.col("cur_amt") == 0) & (F.col("past_d") > 0))
+    return apply_rule(panel, DELINQUENT_ZERO_BALANCE)
+
+
+DEFAULT_BALANCE_MISSING = RowRule(lambda: F.col("cur_amt").isNull(), lambda: is_one("fl_evt"), "default_rows",
+                                  accounts_in_scope=False)
 
 
 def default_balance_missing(panel: DataFrame) -> DataFrame:
     """Defaulted rows with no balance; rate over defaulted rows."""
-    dft = is_one("fl_evt")
-    return scoped_rule(panel, dft & F.col("cur_amt").isNull(), dft, "default_rows", accounts_in_scope=False)
+    return apply_rule(panel, DEFAULT_BALANCE_MISSING)
 
 
 def negative_recovery(panel: DataFrame) -> DataFrame:
@@ -221,9 +248,12 @@ def recovery_trend(panel: DataFrame) -> DataFrame:
                     F.count("rcv_amt").alias("n"))
 
 
+RECOVERY_WITHOUT_DEFAULT = RowRule(lambda: (F.col("rcv_amt") > 0) & (F.col("fl_evt") == 0) & (F.col("fl_wo") == 0))
+
+
 def recovery_without_default(panel: DataFrame) -> DataFrame:
     """Positive recoveries on rows neither in default nor charged off."""
-    return row_rule(panel, (F.col("rcv_amt") > 0) & (F.col("fl_evt") == 0) & (F.col("fl_wo") == 0))
+    return apply_rule(panel, RECOVERY_WITHOUT_DEFAULT)
 
 
 def zero_interest(panel: DataFrame) -> DataFrame:
@@ -232,9 +262,12 @@ def zero_interest(panel: DataFrame) -> DataFrame:
     return agg.select("hits", "present", ratio("hits", "present").alias("rate"), (F.col("hits") > 0).alias("fired"))
 
 
+EXTREME_INTEREST = RowRule(lambda: (F.col("ann_rate") > 0.5) | (F.col("ann_rate") < 0))
+
+
 def extreme_interest(panel: DataFrame) -> DataFrame:
     """Rows with an interest rate above one half or below zero."""
-    return row_rule(panel, (F.col("ann_rate") > 0.5) | (F.col("ann_rate") < 0))
+    return apply_rule(panel, EXTREME_INTEREST)
 
 
 def balance_trend(panel: DataFrame) -> DataFrame:
@@ -261,9 +294,12 @@ def low_recovery_months(panel: DataFrame, z: float = -1.5, min_months: int = 6)
 
 # --- default balance and time to default -------------------------------------------
 
+NEGATIVE_DEFAULT_BALANCE = RowRule(lambda: F.col("fwd_amt") < 0)
+
+
 def negative_default_balance(panel: DataFrame) -> DataFrame:
     """Rows with a negative balance at default."""
-    return row_rule(panel, F.col("fwd_amt") < 0)
+    return apply_rule(panel, NEGATIVE_DEFAULT_BALANCE)
 
 
 def default_balance_gap(panel: DataFrame, tolerance: float = 0.1) -> DataFrame:
@@ -280,9 +316,12 @@ def default_balance_gap(panel: DataFrame, tolerance: float = 0.1) -> DataFrame:
                       "account_rate", "fired")
 
 
+ZERO_DEFAULT_BALANCE = RowRule(lambda: (F.col("fwd_amt") == 0) & is_one("fl_evt"))
+
+
 def zero_default_balance(panel: DataFrame) -> DataFrame:
     """Defaulted rows whose balance at default is exactly zero."""
-    return row_rule(panel, (F.col("fwd_amt") == 0) & is_one("fl_evt"))
+    return apply_rule(panel, ZERO_DEFAULT_BALANCE)
 
 
 def time_to_default_missing(panel: DataFrame) -> DataFrame:
@@ -297,9 +336,12 @@ def time_to_default_missing(panel: DataFrame) -> DataFrame:
     return agg.select("missing", "rows", ratio("missing", "rows").alias("rate"), (F.col("missing") > 0).alias("fired"))
 
 
+NEGATIVE_TIME_TO_DEFAULT = RowRule(lambda: F.col("mos_to_evt") < 0)
+
+
 def negative_time_to_default(panel: DataFrame) -> DataFrame:
     """Rows with negative months to default."""
-    return row_rule(panel, F.col("mos_to_evt") < 0)
+    return apply_rule(panel, NEGATIVE_TIME_TO_DEFAULT)
 
 
 def time_to_default_trend(panel: DataFrame, min_rows: int = 100) -> DataFrame:
@@ -313,10 +355,14 @@ def time_to_default_trend(panel: DataFrame, min_rows: int = 100) -> DataFrame:
 
 # --- origination and restructuring -------------------------------------------------
 
-def balance_over_loan_value(panel: DataFrame, tolerance: float = 1.1) -> DataFrame:
+BALANCE_OVER_LOAN_VALUE = RowRule(
+    lambda: F.col("cur_amt") > F.col("face_val") * 1.1,
+    lambda: F.col("face_val").isNotNull() & F.col("cur_amt").isNotNull() & (F.col("face_val") > 0))
+
+
+def balance_over_loan_value(panel: DataFrame) -> DataFrame:
     """Rows whose balance exceeds the original loan value by more than ten percent."""
-    scope = F.col("face_val").isNotNull() & F.col("cur_amt").isNotNull() & (F.col("face_val") > 0)
-    return scoped_rule(panel, F.col("cur_amt") > F.col("face_val") * tolerance, scope)
+    return apply_rule(panel, BALANCE_OVER_LOAN_VALUE)
 
 
 def value_changes(panel: DataFrame, column: str, tolerance: float = 0.001) -> DataFrame:
@@ -345,11 +391,15 @@ def booked_amount_changes(panel: DataFrame) -> DataFrame:
     return value_changes(panel, "init_amt")
 
 
-def booked_vs_loan_value(panel: DataFrame, tolerance: float = 0.01) -> DataFrame:
+BOOKED_VS_LOAN_VALUE = RowRule(
+    lambda: F.abs(F.col("init_amt") - F.col("face_val")) / F.col("face_val") > 0.01,
+    lambda: F.col("init_amt").isNotNull() & F.col("face_val").isNotNull() & (F.col("face_val") > 0),
+    accounts_in_scope=False)
+
+
+def booked_vs_loan_value(panel: DataFrame) -> DataFrame:
     """Rows whose booked amount differs from the loan value by more than one percent."""
-    scope = F.col("init_amt").isNotNull() & F.col("face_val").isNotNull() & (F.col("face_val") > 0)
-    hit = F.abs(F.col("init_amt") - F.col("face_val")) / F.col("face_val") > tolerance
-    return scoped_rule(panel, hit, scope, accounts_in_scope=False)
+    return apply_rule(panel, BOOKED_VS_LOAN_VALUE)
 
 
 def restructure_trend(panel: DataFrame) -> DataFrame:

@@ -16,12 +16,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelaudit.operators.rules import RowRule
 from panelaudit.sources.tables import Variable
 
 FINDINGS_SCHEMA = T.StructType([
@@ -70,6 +71,9 @@ class CheckSpec:
       when it is not empty, with the number of entries.
     * ``"info"``: informational; one reference-only finding whenever the check
       could run, with the number of result rows.
+
+    A check with a ``rule`` is a row rule; a run evaluates all such rules in one
+    pass over the panel instead of running each ``run`` separately.
     """
 
     check_id: str
@@ -87,7 +91,7 @@ class CheckSpec:
     description: str = ""
     reference_only: bool = False
     reference_only_col: str | None = None
-    extra: dict = field(default_factory=dict)
+    rule: RowRule | None = None
 
 
 def _numeric_columns(schema: T.StructType, booleans: bool = True) -> list[str]:
@@ -111,44 +115,57 @@ def result_findings(spec: CheckSpec, result: DataFrame, product: str, run_date:
     Results shaped by month, variable, segment or cohort are small and are read
     once; a list of offenders (``shape="list"``) is only counted on the cluster.
     """
-    found: list[tuple[str, dt.date | None, bool, dict]] = []
     if spec.shape == "list":
         entries = result.count()
-        if entries:
-            found.append((spec.variable, None, spec.reference_only, {"entries": float(entries)}))
+        found = [(spec.variable, None, spec.reference_only, {"entries": float(entries)})] if entries else []
+        return _as_findings(spec, found, product, run_date)
+    numeric = _numeric_columns(result.schema)
+    booleans = tuple(c for c in numeric if c not in _numeric_columns(result.schema, booleans=False))
+    return rows_findings(spec, result.collect(), numeric, product, run_date, booleans)
+
+
+def rows_findings(spec: CheckSpec, rows: list, numeric: list[str], product: str, run_date: dt.date,
+                  booleans: tuple[str, ...] = ()) -> list[tuple]:
+    """Findings from the (few) result rows of a check.
+
+    ``numeric`` names the measurement columns, ``booleans`` those among them that
+    are flags (left out of a group's maxima).
+    """
+    found: list[tuple[str, dt.date | None, bool, dict]] = []
+    if spec.shape == "info":
+        found.append((spec.variable, None, True, {"rows": float(len(rows))}))
+    elif spec.shape in ("row", "rows"):
+        for r in rows:
+            if spec.reference_only_col:
+                ref = not bool(r[spec.reference_only_col])
+            elif spec.fired is not None and not r[spec.fired]:
+                continue
+            else:
+                ref = spec.reference_only
+            stats = {c: _as_float(r[c]) for c in numeric if c != spec.fired and r[c] is not None}
+            var = str(r[spec.variable_col]) if spec.variable_col else spec.variable
+            month = r[spec.month_col] if spec.month_col else None
+            found.append((var, month, ref, stats))
+    elif spec.shape == "group":
+        values = [c for c in numeric if c not in booleans and c != spec.variable_col]
+        groups: dict[str, list] = {}
+        for r in rows:
+            groups.setdefault(str(r[spec.variable_col]), []).append(r)
+        for var, members in groups.items():
+            if spec.fired is not None and not any(m[spec.fired] for m in members):
+                continue
+            stats = {"group_rows": float(len(members))}
+            for c in values:
+                present = [m[c] for m in members if m[c] is not None]
+                if present:
+                    stats[c] = float(max(present))
+            found.append((var, None, spec.reference_only, stats))
     else:
-        rows = result.collect()
-        numeric = _numeric_columns(result.schema)
-        if spec.shape == "info":
-            found.append((spec.variable, None, True, {"rows": float(len(rows))}))
-        elif spec.shape in ("row", "rows"):
-            for r in rows:
-                if spec.reference_only_col:
-                    ref = not bool(r[spec.reference_only_col])
-                elif spec.fired is not None and not r[spec.fired]:
-                    continue
-                else:
-                    ref = spec.reference_only
-                stats = {c: _as_float(r[c]) for c in numeric if c != spec.fired and r[c] is not None}
-                var = str(r[spec.variable_col]) if spec.variable_col else spec.variable
-                month = r[spec.month_col] if spec.month_col else None
-                found.append((var, month, ref, stats))
-        elif spec.shape == "group":
-            values = [c for c in _numeric_columns(result.schema, booleans=False) if c != spec.variable_col]
-            groups: dict[str, list] = {}
-            for r in rows:
-                groups.setdefault(str(r[spec.variable_col]), []).append(r)
-            for var, members in groups.items():
-                if spec.fired is not None and not any(m[spec.fired] for m in members):
-                    continue
-                stats = {"group_rows": float(len(members))}
-                for c in values:
-                    present = [m[c] for m in members if m[c] is not None]
-                    if present:
-                        stats[c] = float(max(present))
-                found.append((var, None, spec.reference_only, stats))
-        else:
-            raise ValueError(f"unknown finding shape {spec.shape!r}")
+        raise ValueError(f"unknown finding shape {spec.shape!r}")
+    return _as_findings(spec, found, product, run_date)
+
+
+def _as_findings(spec: CheckSpec, found: list, product: str, run_date: dt.date) -> list[tuple]:
     tags = list(spec.parameters)
     return [(product, spec.check_id, var, month, spec.impact, tags, tags, spec.section, ref,
              _message(spec.description or spec.check_id, stats), stats, run_date)

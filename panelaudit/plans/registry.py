@@ -100,13 +100,13 @@ CHECKS: tuple[CheckSpec, ...] = (
     _spec("DF1", CO, _p(C.dpd_missing), "past_d", "Medium", DATA, shape="rows", fired="jump", month_col="month",
           needs=("past_d", "rpt_mth"), description="Missing days past due moved by more than 10 points"),
     _spec("DF2", CO, _p(C.dpd_missing_at_chargeoff), "past_d", "Low", ("PD", "Data"), needs=("past_d", "fl_wo"),
-          description="Charged off with days past due missing"),
+          rule=C.DPD_MISSING_AT_CHARGEOFF, description="Charged off with days past due missing"),
     _spec("DF6", CO, _p(C.repeat_defaults), "new_evt", "Low", PD, shape="list", needs=("new_evt",),
           description="Accounts entering default more than once"),
     _spec("DF7", CO, _p(C.default_rate_trend), "grp2", "Low", PD, shape="info", needs=("grp1", "grp2", "new_evt"),
           description="Monthly forward and new default rates"),
     _spec("DF9", CO, _p(C.cycle_dpd_mismatch), "past_c", "Low", DATA, needs=("past_c", "past_d"),
-          description="Cycles past due disagree with days past due"),
+          rule=C.CYCLE_DPD_MISMATCH, description="Cycles past due disagree with days past due"),
     _spec("PL2", CO, _p(C.level_mix), "grp1", "Low", DATA, shape="info", needs=("grp1",),
           description="Performance level mix by month"),
     _spec("PL3", CO, _p(C.functional_share), "grp1", "Low", DATA, needs=("grp1",),
@@ -114,7 +114,7 @@ CHECKS: tuple[CheckSpec, ...] = (
     _spec("DO1", CO, _p(C.open_date_missing), "dt_start", "Low", DATA, needs=("dt_start",),
           description="Open date missing on more than 1% of rows"),
     _spec("DO2", CO, _p(C.opened_after_observation), "dt_start", "Low", DATA, needs=("dt_start",),
-          description="Opened after the observation month"),
+          rule=C.OPENED_AFTER_OBSERVATION, description="Opened after the observation month"),
     _spec("DO3", CO, _p(C.negative_age), "mos_bk", "Low", DATA, needs=("mos_bk",),
           description="Negative months on book"),
     # terminal events
@@ -123,34 +123,34 @@ CHECKS: tuple[CheckSpec, ...] = (
     _spec("TE2", CO, _p(C.chargeoff_reversal), "fl_wo", "Low", LGD, shape="list", needs=("fl_wo",),
           description="Charge-off flag reverts"),
     _spec("TE3", CO, _p(C.closed_with_balance), "fl_close", "Low", LGD, needs=("fl_close", "cur_amt"),
-          description="Closed rows with a positive balance"),
+          rule=C.CLOSED_WITH_BALANCE, description="Closed rows with a positive balance"),
     _spec("TE4", CO, _p(C.chargeoff_after_closure), "fl_wo", "Low", ("LGD", "ERL"), shape="list",
           needs=("fl_wo", "fl_close"), description="Charged off after closure"),
     _spec("TE5", CO, _p(C.chargeoff_not_closed), "fl_wo", "Low", ("LGD", "ERL"), enabled=False,
-          needs=("fl_wo", "fl_close"), description="Charged off but not closed"),
+          needs=("fl_wo", "fl_close"), rule=C.CHARGEOFF_NOT_CLOSED, description="Charged off but not closed"),
     _spec("TE6", CO, _p(C.chargeoff_before_open), "fl_wo", "Low", DATA, needs=("fl_wo", "dt_start"),
-          description="Charged off before the open date"),
+          rule=C.CHARGEOFF_BEFORE_OPEN, description="Charged off before the open date"),
     _spec("TE7", CO, _p(C.closure_trend), "fl_close", "Low", DATA, shape="info", needs=("fl_close",),
           description="Closed flags by month"),
     _spec("TE8", CO, _p(C.chargeoff_trend), "fl_wo", "Low", DATA, shape="info", needs=("fl_wo",),
           description="Charge-off flags by month"),
     # balance, recovery, rate
     _spec("LG1", CO, _p(C.negative_balance), "cur_amt", "Low", LGD, needs=("cur_amt",),
-          description="Negative balances"),
+          rule=C.NEGATIVE_BALANCE, description="Negative balances"),
     _spec("LG2", CO, _p(C.delinquent_zero_balance), "cur_amt", "Low", LGD, needs=("cur_amt", "past_d"),
-          description="Zero balance while past due"),
+          rule=C.DELINQUENT_ZERO_BALANCE, description="Zero balance while past due"),
     _spec("LG3", CO, _p(C.default_balance_missing), "cur_amt", "Low", LGD, needs=("cur_amt", "fl_evt"),
-          description="Defaulted rows without a balance"),
+          rule=C.DEFAULT_BALANCE_MISSING, description="Defaulted rows without a balance"),
     _spec("LG4", CO, _p(C.negative_recovery), "rcv_amt", "Low", LGD, shape="list", needs=("rcv_amt",),
           description="Months with negative recoveries"),
     _spec("LG6", CO, _p(C.recovery_trend), "rcv_amt", "Medium", LGD, shape="info", needs=("rcv_amt",),
           description="Monthly recoveries"),
     _spec("LG7", CO, _p(C.recovery_without_default), "rcv_amt", "Low", LGD, needs=("rcv_amt", "fl_evt", "fl_wo"),
-          description="Recoveries without default or charge-off"),
+          rule=C.RECOVERY_WITHOUT_DEFAULT, description="Recoveries without default or charge-off"),
     _spec("LG8", CO, _p(C.zero_interest), "ann_rate", "Low", LGD, needs=("ann_rate",),
           description="Zero interest rates"),
     _spec("LG9", CO, _p(C.extreme_interest), "ann_rate", "Low", LGD, needs=("ann_rate",),
-          description="Interest rates above 0.5 or below 0"),
+          rule=C.EXTREME_INTEREST, description="Interest rates above 0.5 or below 0"),
     _spec("LG10", CO, _p(C.balance_trend), "cur_amt", "Low", DATA, shape="info", needs=("cur_amt",),
           description="Monthly balance profile"),
     _spec("LG11", CO, _p(C.interest_trend), "ann_rate", "Low", LGD, shape="info", needs=("ann_rate",),
@@ -165,20 +165,20 @@ CHECKS: tuple[CheckSpec, ...] = (
           description="Months with unusually low recoveries"),
     # default balance and time to default
     _spec("NB2", CO, _p(C.negative_default_balance), "fwd_amt", "Low", LGD, needs=("fwd_amt",),
-          description="Negative balance at default"),
+          rule=C.NEGATIVE_DEFAULT_BALANCE, description="Negative balance at default"),
     _spec("NB3", CO, _p(C.default_balance_gap), "fwd_amt", "Low", LGD, needs=("fwd_amt", "cur_amt", "new_evt"),
           description="Default balance differs from the balance by more than 10%"),
     _spec("NB4", CO, _p(C.zero_default_balance), "fwd_amt", "Medium", LGD, needs=("fwd_amt", "fl_evt"),
-          description="Zero balance at default"),
+          rule=C.ZERO_DEFAULT_BALANCE, description="Zero balance at default"),
     _spec("MD1", CO, _p(C.time_to_default_missing), "mos_to_evt", "Low", PD, needs=("mos_to_evt", "new_evt"),
           description="Months to default missing on defaulting accounts"),
     _spec("MD2", CO, _p(C.negative_time_to_default), "mos_to_evt", "Low", PD, needs=("mos_to_evt",),
-          description="Negative months to default"),
+          rule=C.NEGATIVE_TIME_TO_DEFAULT, description="Negative months to default"),
     _spec("MD3", CO, _p(C.time_to_default_trend), "mos_to_evt", "Low", PD, shape="info", needs=("mos_to_evt",),
           description="Monthly months-to-default profile"),
     # origination and restructuring
     _spec("LV1", CO, _p(C.balance_over_loan_value), "face_val", "Low", EAD, needs=("face_val", "cur_amt"),
-          description="Balance above 110% of the loan value"),
+          rule=C.BALANCE_OVER_LOAN_VALUE, description="Balance above 110% of the loan value"),
     _spec("LV2", CO, _p(C.loan_value_changes), "face_val", "Low", EAD, shape="list", needs=("face_val",),
           description="Loan value changes over the account history"),
     _spec("LV3", CO, _p(C.loan_value_trend), "face_val", "Low", EAD, shape="info", needs=("face_val",),
@@ -186,7 +186,7 @@ CHECKS: tuple[CheckSpec, ...] = (
     _spec("BA1", CO, _p(C.booked_amount_changes), "init_amt", "Low", DATA, shape="list", needs=("init_amt",),
           description="Booked amount changes over the account history"),
     _spec("BA2", CO, _p(C.booked_vs_loan_value), "init_amt", "Low", DATA, needs=("init_amt", "face_val"),
-          description="Booked amount differs from the loan value by more than 1%"),
+          rule=C.BOOKED_VS_LOAN_VALUE, description="Booked amount differs from the loan value by more than 1%"),
     _spec("RS1", CO, _p(C.restructure_trend), "fl_restr", "Low", ("Score_Alignment",), shape="info",
           needs=("fl_restr",), description="Restructured share by month"),
     _spec("RS2", CO, _p(C.unflagged_term_change), "tot_term", "Low", ("Score_Alignment",), shape="list",
@@ -236,9 +236,9 @@ CHECKS: tuple[CheckSpec, ...] = (
     _spec("TM1", TM, _p(T.maturity_missing), "dt_end", "Low", ("DF", "ERL"), needs=("dt_end",),
           description="Maturity date missing on more than 5% of rows"),
     _spec("TM2", TM, _p(T.maturity_before_open), "dt_end", "Low", ("DF", "ERL"), needs=("dt_end", "dt_start"),
-          description="Maturity before the open date"),
+          rule=T.MATURITY_BEFORE_OPEN, description="Maturity before the open date"),
     _spec("TM3", TM, _p(T.matured_but_open), "dt_end", "Low", ("ERL",), needs=("dt_end", "fl_close", "grp1"),
-          description="Functional rows past maturity not closed"),
+          rule=T.MATURED_BUT_OPEN, description="Functional rows past maturity not closed"),
     _spec("TM4", TM, _p(T.maturity_changes), "dt_end", "Medium", ("DF",), shape="list", enabled=False,
           needs=("dt_end",), description="Maturity changes on never-restructured accounts"),
     _spec("TM5", TM, _p(T.term_distribution), "tot_term", "Medium", ("DF", "ERL"), shape="info",
@@ -246,17 +246,17 @@ CHECKS: tuple[CheckSpec, ...] = (
     _spec("TM6", TM, _p(T.term_growth), "tot_term", "High", ("ERL",), shape="list", enabled=False,
           needs=("tot_term",), description="Term grows without a restructure flag"),
     _spec("TM7", TM, _p(T.negative_remaining_term), "rem_term", "Low", ("DF",), needs=("rem_term",),
-          description="Negative remaining term"),
+          rule=T.NEGATIVE_REMAINING_TERM, description="Negative remaining term"),
     _spec("TM8", TM, _p(T.term_identity), "rem_term", "Low", ("DF",), needs=("rem_term", "mos_bk", "tot_term"),
-          description="Months on book plus remaining term differ from the term"),
+          rule=T.TERM_IDENTITY, description="Months on book plus remaining term differ from the term"),
     _spec("TM9", TM, _p(T.remaining_vs_maturity), "rem_term", "Low", ("DF", "ERL"), needs=("rem_term", "dt_end"),
-          description="Remaining term disagrees with the time to maturity"),
+          rule=T.REMAINING_VS_MATURITY, description="Remaining term disagrees with the time to maturity"),
     # revolving products
     _spec("RV0", RV, _limit_absent, "max_lim", "Low", EAD, description="Credit limit column absent"),
     _spec("RV1", RV, _p(R.limit_missing), "max_lim", "Low", EAD, needs=("max_lim",),
           description="Credit limit missing on more than 1% of rows"),
     _spec("RV2", RV, _p(R.limit_not_positive), "max_lim", "Low", EAD, needs=("max_lim",),
-          description="Credit limit zero or negative"),
+          rule=R.LIMIT_NOT_POSITIVE, description="Credit limit zero or negative"),
     _spec("RV3", RV, _p(R.limit_extreme), "max_lim", "Low", EAD, needs=("max_lim",),
           description="Credit limits above the 99.9th percentile"),
     _spec("RV4", RV, _p(R.utilization_distribution), "max_lim", "Low", EAD, shape="info",

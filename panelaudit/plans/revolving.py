@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelaudit.functions.columns import count_true, not_one, ratio, truthy
 from panelaudit.operators.profiles import attach_totals, by_month
 from panelaudit.operators.quantiles import exact_median, exact_percentiles
-from panelaudit.operators.rules import row_rule
+from panelaudit.operators.rules import RowRule, apply_rule
 from panelaudit.operators.sequence import with_previous
 
 KEY = "eid"
@@ -34,9 +34,12 @@ def limit_missing(panel: DataFrame, threshold: float = 0.01) -> DataFrame:
                       F.lit(False).alias("absent"))
 
 
+LIMIT_NOT_POSITIVE = RowRule(lambda: F.col(LIMIT) <= 0)
+
+
 def limit_not_positive(panel: DataFrame) -> DataFrame:
     """Rows whose credit limit is zero or negative."""
-    return row_rule(panel, F.col(LIMIT) <= 0)
+    return apply_rule(panel, LIMIT_NOT_POSITIVE)
 
 
 def limit_extreme(panel: DataFrame, quantile: float = 0.999) -> DataFrame:

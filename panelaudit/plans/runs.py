@@ -24,6 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelaudit.operators.rules import fused_rule_counts, rule_outcome
 from panelaudit.plans import evidence, findings, registry
 from panelaudit.sources.panel import load_panel
 from panelaudit.sources.storage import run_dir
@@ -46,6 +47,8 @@ def validate_with_results(panel: DataFrame, dictionary: dict[str, Variable], pro
     enable = set(enable)
     specs = [s for s in registry.checks_for(list(categories), product_type)
              if (s.enabled or all_checks or s.check_id in enable) and all(c in panel.columns for c in s.needs)]
+    rules = [s for s in specs if s.rule is not None]
+    others = [s for s in specs if s.rule is None]
     cached = panel.persist(StorageLevel.MEMORY_AND_DISK)
 
     def run_one(spec: findings.CheckSpec):
@@ -54,14 +57,26 @@ def validate_with_results(panel: DataFrame, dictionary: dict[str, Variable], pro
             result = spark.createDataFrame(result.collect(), result.schema)
         return spec, result, findings.result_findings(spec, result, product, run_date)
 
+    def run_rules():
+        # Every row rule in one pass: one partial aggregate per account, one total.
+        counts = fused_rule_counts(cached, {s.check_id: s.rule for s in rules})
+        out = []
+        for s in rules:
+            outcome = rule_outcome(s.rule, counts[s.check_id])
+            numeric = [k for k in outcome if k != "fired"]
+            out += findings.rows_findings(s, [outcome], numeric, product, run_date)
+        return out
+
     try:
         # Checks are independent Spark jobs over the cached panel; submitting several
         # at once keeps the cluster busy while each small job waits on its stages.
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            done = list(pool.map(run_one, specs))
+            fused = pool.submit(run_rules) if rules else None
+            done = list(pool.map(run_one, others))
+            rule_rows = fused.result() if fused is not None else []
     finally:
         cached.unpersist()
-    rows = [r for _, _, batch in done for r in batch]
+    rows = rule_rows + [r for _, _, batch in done for r in batch]
     results = {spec.check_id: result for spec, result, _ in done if spec.shape in ("rows", "group", "info")}
     return spark.createDataFrame(rows, findings.FINDINGS_SCHEMA), results
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelaudit.functions.columns import is_one, months_elapsed, not_one, ratio, truthy
 from panelaudit.operators.profiles import attach_totals
-from panelaudit.operators.rules import null_share, row_rule, scoped_rule
+from panelaudit.operators.rules import RowRule, apply_rule, null_share
 from panelaudit.operators.sequence import with_previous
 
 KEY = "eid"
@@ -19,15 +19,20 @@ def maturity_missing(panel: DataFrame, threshold: float = 0.05) -> DataFrame:
     return null_share(panel, "dt_end", threshold)
 
 
+MATURITY_BEFORE_OPEN = RowRule(lambda: F.col("dt_end") < F.col("dt_start"))
+
+
 def maturity_before_open(panel: DataFrame) -> DataFrame:
     """Rows whose maturity date precedes the open date."""
-    return row_rule(panel, F.col("dt_end") < F.col("dt_start"))
+    return apply_rule(panel, MATURITY_BEFORE_OPEN)
+
+
+MATURED_BUT_OPEN = RowRule(lambda: (F.col("grp1") == 0) & (F.col("dt_end") < F.col(MONTH)) & (F.col("fl_close") == 0))
 
 
 def matured_but_open(panel: DataFrame) -> DataFrame:
     """Functional rows observed after maturity that are not flagged closed."""
-    hit = (F.col("grp1") == 0) & (F.col("dt_end") < F.col(MONTH)) & (F.col("fl_close") == 0)
-    return row_rule(panel, hit)
+    return apply_rule(panel, MATURED_BUT_OPEN)
 
 
 def maturity_changes(panel: DataFrame) -> DataFrame:
@@ -73,20 +78,31 @@ def term_growth(panel: DataFrame) -> DataFrame:
     return per.filter(F.col("growths") > 0)
 
 
+NEGATIVE_REMAINING_TERM = RowRule(lambda: F.col("rem_term") < 0)
+
+
 def negative_remaining_term(panel: DataFrame) -> DataFrame:
     """Rows with negative remaining term."""
-    return row_rule(panel, F.col("rem_term") < 0)
+    return apply_rule(panel, NEGATIVE_REMAINING_TERM)
+
+
+TERM_IDENTITY = RowRule(
+    lambda: F.col("mos_bk") + F.col("rem_term") != F.col("tot_term"),
+    lambda: F.col("mos_bk").isNotNull() & F.col("rem_term").isNotNull() & F.col("tot_term").isNotNull(),
+    "complete_rows", accounts_in_scope=False)
 
 
 def term_identity(panel: DataFrame) -> DataFrame:
     """Rows where months on book plus remaining term differ from the term (no tolerance)."""
-    scope = F.col("mos_bk").isNotNull() & F.col("rem_term").isNotNull() & F.col("tot_term").isNotNull()
-    hit = F.col("mos_bk") + F.col("rem_term") != F.col("tot_term")
-    return scoped_rule(panel, hit, scope, "complete_rows", accounts_in_scope=False)
+    return apply_rule(panel, TERM_IDENTITY)
+
+
+REMAINING_VS_MATURITY = RowRule(
+    lambda: F.abs(F.col("rem_term") - months_elapsed(MONTH, "dt_end")) > 2,
+    lambda: F.col("rem_term").isNotNull() & F.col("dt_end").isNotNull() & F.col(MONTH).isNotNull(),
+    "complete_rows")
 
 
-def remaining_vs_maturity(panel: DataFrame, tolerance: float = 2.0) -> DataFrame:
-    """Rows whose remaining term differs by over ``tolerance`` months from the time left to maturity."""
-    scope = F.col("rem_term").isNotNull() & F.col("dt_end").isNotNull() & F.col(MONTH).isNotNull()
-    hit = F.abs(F.col("rem_term") - months_elapsed(MONTH, "dt_end")) > tolerance
-    return scoped_rule(panel, hit, scope, "complete_rows")
+def remaining_vs_maturity(panel: DataFrame) -> DataFrame:
+    """Rows whose remaining term differs by more than two months from the time left to maturity."""
+    return apply_rule(panel, REMAINING_VS_MATURITY)

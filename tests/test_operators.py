@@ -92,3 +92,15 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
         a = normalized(tuple(r) for r in check(panel).collect())
         b = normalized(tuple(r) for r in check(shuffled).collect())
         assert a == b, check.__name__
+
+
+def test_fused_rules_equal_rules_run_alone(spark, sf001):
+    from panelaudit.operators.rules import apply_rule, fused_rule_counts, rule_outcome
+    from panelaudit.plans import registry
+    from panelaudit.sources.panel import load_panel
+    panel = load_panel(spark, sf001)
+    rules = {s.check_id: s.rule for s in registry.CHECKS if s.rule is not None and s.section != "revolving"}
+    counts = fused_rule_counts(panel, rules)
+    for cid, rule in rules.items():
+        alone = apply_rule(panel, rule).first().asDict()
+        assert rule_outcome(rule, counts[cid]) == pytest.approx(alone), cid
