@@ -15,6 +15,7 @@ broadcast (one small array per score column).
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -73,7 +74,7 @@ def score_plans(population: DataFrame, min_valid: int = 100) -> dict[str, ScoreP
 
 
 def _edges(valid: DataFrame, bins: dict[str, int]) -> DataFrame:
-    """score_name, edges: distinct i/k quantiles of each score's valid values."""
+    """score_name, edges: distinct i/k quantiles of each score's valid values (one small row per score)."""
     probs = sorted({i / k for k in bins.values() for i in range(k + 1)})
     names = [f"q{j}" for j in range(len(probs))]
     q = exact_percentiles(valid, ["score_name"], "score", probs, names)
@@ -85,13 +86,41 @@ def _edges(valid: DataFrame, bins: dict[str, int]) -> DataFrame:
     return q.select("score_name", F.array_distinct(edges).alias("edges"))
 
 
-def assign_segments(population: DataFrame, plans: dict[str, ScorePlan], max_bins: int = 10) -> DataFrame:
+_MEMO_LOCK = threading.Lock()
+
+
+def _segmentation(panel: DataFrame, min_valid: int, max_bins: int):
+    """Population, plans and quantile edges of a panel, computed once per panel object.
+
+    The edges are one small row per score column and are kept as a local table,
+    so the several score checks of a run segment their rows without recomputing
+    the percentiles.  The memo lives on the DataFrame object itself, so it goes
+    away with it.
+    """
+    with _MEMO_LOCK:
+        memo = panel.__dict__.setdefault("_score_segmentation", {})
+        key = (min_valid, max_bins)
+        if key not in memo:
+            pop = score_population(panel)
+            plans = score_plans(pop, min_valid)
+            edges = None
+            if plans:
+                bins = {s: min(p.bins(), max_bins) for s, p in plans.items()}
+                valid = pop.filter(F.col("valid") & F.col("score_name").isin(list(plans)))
+                computed = _edges(valid, bins)
+                edges = panel.sparkSession.createDataFrame(computed.collect(), computed.schema)
+            memo[key] = (pop, plans, edges)
+        return memo[key]
+
+
+def assign_segments(population: DataFrame, plans: dict[str, ScorePlan], max_bins: int = 10,
+                    edges: DataFrame | None = None) -> DataFrame:
     """Valid rows of planned scores with their quantile segment (0-based)."""
     valid = population.filter(F.col("valid") & F.col("score_name").isin(list(plans))) if plans else population.limit(0)
     if not plans:
         return valid.select("score_name", KEY, MONTH, "score", "target", F.lit(0).alias("segment"))
-    bins = {s: min(p.bins(), max_bins) for s, p in plans.items()}
-    edges = _edges(valid, bins)
+    if edges is None:
+        edges = _edges(valid, {s: min(p.bins(), max_bins) for s, p in plans.items()})
     joined = valid.join(F.broadcast(edges), "score_name")
     below = F.size(F.filter("edges", lambda e: e < F.col("score")))
     return joined.select("score_name", KEY, MONTH, "score", "target",
@@ -100,14 +129,14 @@ def assign_segments(population: DataFrame, plans: dict[str, ScorePlan], max_bins
 
 def score_segments(panel: DataFrame, min_valid: int = 100) -> DataFrame:
     """Each valid scored functional row with its quantile segment (up to 10 bins)."""
-    pop = score_population(panel)
-    return assign_segments(pop, score_plans(pop, min_valid))
+    pop, plans, edges = _segmentation(panel, min_valid, 10)
+    return assign_segments(pop, plans, 10, edges)
 
 
 def coarse_segments(panel: DataFrame, min_valid: int = 100, max_bins: int = 5) -> DataFrame:
     """As ``score_segments`` but with at most ``max_bins`` bins, for month-by-segment views."""
-    pop = score_population(panel)
-    return assign_segments(pop, score_plans(pop, min_valid), max_bins)
+    pop, plans, edges = _segmentation(panel, min_valid, max_bins)
+    return assign_segments(pop, plans, max_bins, edges)
 
 
 def score_monotonicity(panel: DataFrame, tolerance: int = 1) -> DataFrame:
