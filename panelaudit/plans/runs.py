@@ -34,13 +34,15 @@ from panelaudit.sources.tables import Variable, read_dictionary, read_product, r
 def validate_with_results(panel: DataFrame, dictionary: dict[str, Variable], product: str,
                           product_type: str = "term", categories: Iterable[str] = registry.CATEGORIES,
                           run_date: dt.date | None = None, enable: Iterable[str] = (), all_checks: bool = False,
-                          parallelism: int = 8) -> tuple[DataFrame, dict[str, DataFrame]]:
+                          parallelism: int = 8, cache_panel: bool = True) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Findings of the enabled checks, and the results of the checks whose results are small tables.
 
     Results shaped by month, variable, segment or cohort are brought back once as
     small local tables, so findings and the metric series read them without
     running the check again.  Lists of offending accounts stay distributed and are
-    only counted.
+    only counted.  With ``cache_panel`` the loaded panel is persisted (memory and
+    disk) for the run; a panel larger than the cluster's cache budget is better
+    left uncached, each check then reading only its columns from Parquet.
     """
     spark = panel.sparkSession
     run_date = run_date or dt.date.today()
@@ -49,7 +51,7 @@ def validate_with_results(panel: DataFrame, dictionary: dict[str, Variable], pro
              if (s.enabled or all_checks or s.check_id in enable) and all(c in panel.columns for c in s.needs)]
     rules = [s for s in specs if s.rule is not None]
     others = [s for s in specs if s.rule is None]
-    cached = panel.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = panel.persist(StorageLevel.MEMORY_AND_DISK) if cache_panel else panel
 
     def run_one(spec: findings.CheckSpec):
         result = spec.run(cached, dictionary)
@@ -75,7 +77,8 @@ def validate_with_results(panel: DataFrame, dictionary: dict[str, Variable], pro
             done = list(pool.map(run_one, others))
             rule_rows = fused.result() if fused is not None else []
     finally:
-        cached.unpersist()
+        if cache_panel:
+            cached.unpersist()
     rows = rule_rows + [r for _, _, batch in done for r in batch]
     results = {spec.check_id: result for spec, result, _ in done if spec.shape in ("rows", "group", "info")}
     return spark.createDataFrame(rows, findings.FINDINGS_SCHEMA), results
