@@ -6,7 +6,8 @@
    simultaneous; mappings naming absent columns are ignored, unmapped columns
    are dropped),
 2. validates the stored types against the dictionary and stops on an error,
-3. turns the reported month into a ``DateType`` month start,
+3. turns the reported month into a ``DateType`` month start and parses open and
+   maturity dates delivered as text (CSV) into dates,
 4. treats NaN in numeric columns as missing, then fills nulls with 0 in the
    nine indicator flags and in the recovery amount,
 5. drops the product's excluded months (rows with no month stay) and applies the
@@ -42,6 +43,9 @@ FILLED_COLUMNS = (
     "new_evt", "new_wo", "lag_fl_evt", "lag_fl_wo", "rcv_amt",
 )
 
+# Date columns that a text delivery carries as strings; parsed at load so the date checks see them.
+DATE_COLUMNS = ("dt_start", "dt_end")
+
 _INTEGER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL_TYPES = (T.FloatType, T.DoubleType, T.DecimalType)
 _DATETIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -152,6 +156,8 @@ def prepare_panel(renamed: DataFrame, product: Product) -> DataFrame:
         c = f"`{name}`"
         if name == MONTH:
             c = normalize_month_sql(name, dtype)
+        elif name in DATE_COLUMNS and isinstance(dtype, T.StringType):
+            c = f"try_to_date(trim({c}))"
         elif isinstance(dtype, (T.FloatType, T.DoubleType)):
             # A NaN is a missing value, never a number that compares greater than anything.
             c = f"nanvl({c}, CAST(NULL AS {dtype.simpleString()}))"
@@ -165,12 +171,18 @@ def prepare_panel(renamed: DataFrame, product: Product) -> DataFrame:
 
 
 def load_panel(spark: SparkSession, data_dir: str, product: str = "TL01",
-               dictionary: dict[str, Variable] | None = None, validate: bool = True) -> DataFrame:
-    """Read and prepare the panel of ``product`` (the input ``P`` of every check)."""
+               dictionary: dict[str, Variable] | None = None, validate: bool = True,
+               source_format: str = "parquet", schema: T.StructType | str | None = None) -> DataFrame:
+    """Read and prepare the panel of ``product`` (the input ``P`` of every check).
+
+    ``source_format`` is ``parquet`` or ``csv`` (``<panel_table>.csv`` with a
+    header row); ``schema`` fixes the source column types of a CSV delivery
+    instead of inferring them.
+    """
     prod = read_product(spark, data_dir, product)
     if prod.panel_table is None:
         raise ValueError(f"product {product} has no delivered panel")
-    raw = read_table(spark, data_dir, prod.panel_table)
+    raw = read_table(spark, data_dir, prod.panel_table, source_format, schema)
     renamed = rename_to_canonical(raw, prod.mapping)
     if validate:
         dictionary = dictionary if dictionary is not None else read_dictionary(spark, data_dir)
@@ -181,7 +193,9 @@ def load_panel(spark: SparkSession, data_dir: str, product: str = "TL01",
     return prepare_panel(renamed, prod)
 
 
-def load_renamed(spark: SparkSession, data_dir: str, product: str = "TL01") -> DataFrame:
+def load_renamed(spark: SparkSession, data_dir: str, product: str = "TL01",
+                 source_format: str = "parquet", schema: T.StructType | str | None = None) -> DataFrame:
     """The product's panel renamed to canonical columns, before any conversion."""
     prod = read_product(spark, data_dir, product)
-    return rename_to_canonical(read_table(spark, data_dir, prod.panel_table), prod.mapping)
+    raw = read_table(spark, data_dir, prod.panel_table, source_format, schema)
+    return rename_to_canonical(raw, prod.mapping)

@@ -13,19 +13,37 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Configuration tables are expected to be tiny; anything larger is a delivery error.
 MAX_CONFIG_ROWS = 10_000
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of table ``name`` inside a data folder (one Parquet file or folder per table)."""
-    return os.path.join(data_dir, f"{name}.parquet")
+# Formats a delivered panel may arrive in; configuration tables are always Parquet.
+TABLE_FORMATS = ("parquet", "csv")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one delivered table."""
-    return spark.read.parquet(table_path(data_dir, name))
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Location of table ``name`` inside a data folder (one file or folder per table, named by format)."""
+    if fmt not in TABLE_FORMATS:
+        raise ValueError(f"unsupported table format {fmt!r}; use one of {TABLE_FORMATS}")
+    return os.path.join(data_dir, f"{name}.{fmt}")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet",
+               schema: StructType | str | None = None) -> DataFrame:
+    """Read one delivered table.
+
+    CSV files have a header row.  Without ``schema`` the column types are
+    inferred, which costs one extra pass over the files; on a large delivery pass
+    the schema (for example that of an earlier Parquet delivery) instead.
+    """
+    path = table_path(data_dir, name, fmt)
+    if fmt == "csv":
+        reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+        reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+        return reader.csv(path)
+    return spark.read.parquet(path)
 
 
 def _version(path: str) -> float | None:
