@@ -62,6 +62,9 @@ def term_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Panel profile
 panel_profile = on_panel_with_dictionary(data_quality.panel_profile)
 duplicate_keys = on_panel(data_quality.duplicate_keys)
+revolving_panel_profile = on_panel_with_dictionary(data_quality.panel_profile, REVOLVING_PRODUCT)
+revolving_duplicate_keys = on_panel(data_quality.duplicate_keys, REVOLVING_PRODUCT)
+term_suspense_share = on_panel(data_quality.suspense_share)
 
 # Column quality
 required_columns = on_panel_with_dictionary(data_quality.required_columns)
@@ -189,6 +192,11 @@ def attestation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
                                          read_table(spark, data_dir, "products"))
 
 
+def latest_attestation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest answer per product and question, and whether any answer confirmed."""
+    return findings.latest_attestations(read_table(spark, data_dir, "attestations"))
+
+
 def tag_downstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attestation findings with their parameters followed by the variable's dictionary tags."""
     dictionary = findings.dictionary_frame(spark, read_dictionary(spark, data_dir))
@@ -278,6 +286,13 @@ def high_impact_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.high_impact_examples(findings.issue_log(final), evidence.example_rows(panel, dictionary))
 
 
+def high_impact_examples_with_override(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Example rows of the term run's High issues, with every example-giving row rule configured as High."""
+    impacts = {check_id: "High" for check_id in evidence.EXAMPLE_CHECKS}
+    panel, final, dictionary = runs.run_findings(spark, data_dir, TERM_PRODUCT, impacts=impacts)
+    return runs.high_impact_examples(findings.issue_log(final), evidence.example_rows(panel, dictionary))
+
+
 def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series behind the term product's charts as one long metrics table."""
     dictionary = read_dictionary(spark, data_dir)

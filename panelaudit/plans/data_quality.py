@@ -201,3 +201,34 @@ def duplicate_keys(panel: DataFrame) -> DataFrame:
         F.sum("_copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
         F.min("load_ts").alias("first_load"), F.max("load_ts").alias("last_load"))
     return per.filter(F.col("rows") >= 2)
+
+
+def largest_account(panel: DataFrame) -> DataFrame:
+    """One row, one column ``eid``: the account holding the most rows (lowest id on a tie).
+
+    Rows are counted per account with a map-side partial count, so even an
+    account holding a third of the panel costs one small row per task.
+    """
+    counts = panel.filter(F.col("eid").isNotNull()).groupBy("eid").agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.agg(F.max_by("eid", F.struct("_rows", (-F.col("eid")).alias("_lower_id"))).alias("eid"))
+
+
+def suspense_share(panel: DataFrame, account: int | None = None) -> DataFrame:
+    """Rows and balance held by the suspense account in each month, against the month's totals.
+
+    A suspense account collects records that matched no real account, so its rows
+    and balances enter every monthly rate.  ``account`` names it; by default it
+    is the account holding the most rows of the panel, found by a scalar
+    subquery that Spark evaluates once.  Rows without a month are left out; an
+    all-null balance sums to 0.
+    """
+    suspense = F.lit(account).cast("bigint") if account is not None else largest_account(panel).scalar()
+    held = truthy(F.col("eid") == suspense)
+    per = by_month(panel,
+                   F.count(F.lit(1)).alias("rows"),
+                   F.count_if(held).alias("account_rows"),
+                   F.coalesce(F.sum("cur_amt"), F.lit(0.0)).alias("balance"),
+                   F.coalesce(F.sum(F.when(held, F.col("cur_amt"))), F.lit(0.0)).alias("account_balance"))
+    return per.select("month", suspense.alias("account"), "rows", "account_rows",
+                      ratio("account_rows", "rows").alias("row_share"), "balance", "account_balance",
+                      ratio("account_balance", "balance").alias("balance_share"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from panelaudit.plans.rules_sql import ratio
+from panelaudit.sources.panel_sql import LOADED_REVOLVING_PANEL_SQL as R
 from panelaudit.sources.panel_sql import LOADED_TERM_PANEL_SQL as P
 
 # Columns of the loaded term panel, in order.
@@ -12,6 +13,12 @@ TERM_PANEL_COLUMNS = (
     "rem_term", "mos_bk", "ann_rate", "face_val", "init_amt", "fl_restr", "fwd_amt", "mos_to_evt", "fl_excl",
     "load_ts",
 )
+# Columns of the loaded revolving panel, in order.
+REVOLVING_PANEL_COLUMNS = (
+    "eid", "rpt_mth", "past_d", "past_c", "rcv_amt", "cur_amt", "grp1", "grp2", "fl_close", "fl_wo", "fl_evt",
+    "lag_fl_evt", "new_evt", "lag_fl_wo", "new_wo", "sc_orig", "sc_curr", "dt_start", "mos_bk", "ann_rate",
+    "fl_restr", "fwd_amt", "mos_to_evt", "max_lim", "fl_excl", "load_ts",
+)
 _NON_NUMERIC = ("eid", "rpt_mth", "dt_start", "dt_end", "load_ts")
 _NUMERIC = tuple(c for c in TERM_PANEL_COLUMNS if c not in _NON_NUMERIC)
 _PROFILED = tuple(c for c in TERM_PANEL_COLUMNS if c not in ("fwd_amt", "mos_to_evt"))
@@ -93,22 +100,43 @@ SELECT l.variable, l.month, l.mean, (l.mean - s.m) / s.sd AS z
 FROM l JOIN s ON s.variable = l.variable
 WHERE s.k >= 4 AND s.sd > 0 AND abs((l.mean - s.m) / s.sd) > 2.5"""
 
-PANEL_PROFILE_SQL = P + f"""
-SELECT CAST(count(*) AS BIGINT) AS rows, CAST({len(TERM_PANEL_COLUMNS)} AS BIGINT) AS columns,
+def _panel_profile_sql(loaded: str, columns: tuple[str, ...]) -> str:
+    names = ", ".join(f"'{c}'" for c in columns)
+    return loaded + f"""
+SELECT CAST(count(*) AS BIGINT) AS rows, CAST({len(columns)} AS BIGINT) AS columns,
        CAST(count(DISTINCT rpt_mth) AS BIGINT) AS months, CAST(count(DISTINCT eid) AS BIGINT) AS accounts,
-       (SELECT CAST(count(*) AS BIGINT) FROM variable_dictionary
-          WHERE variable IN ({", ".join(f"'{c}'" for c in TERM_PANEL_COLUMNS)})) AS mapped,
-       (SELECT CAST(count(*) AS BIGINT) FROM variable_dictionary
-          WHERE variable NOT IN ({", ".join(f"'{c}'" for c in TERM_PANEL_COLUMNS)})) AS missing,
+       (SELECT CAST(count(*) AS BIGINT) FROM variable_dictionary WHERE variable IN ({names})) AS mapped,
+       (SELECT CAST(count(*) AS BIGINT) FROM variable_dictionary WHERE variable NOT IN ({names})) AS missing,
        (SELECT CAST(count(*) AS BIGINT) FROM (SELECT eid, rpt_mth FROM p WHERE rpt_mth IS NOT NULL
           GROUP BY eid, rpt_mth HAVING count(*) > 1)) AS duplicate_keys,
        CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM p)) AS BIGINT) AS duplicate_rows
 FROM p"""
 
-DUPLICATE_KEYS_SQL = P + """
+
+def _duplicate_keys_sql(loaded: str) -> str:
+    return loaded + """
 , k AS (SELECT eid, rpt_mth, count(*) AS rows, min(load_ts) AS first_load, max(load_ts) AS last_load
         FROM p WHERE rpt_mth IS NOT NULL GROUP BY eid, rpt_mth HAVING count(*) >= 2),
 d AS (SELECT eid, rpt_mth, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM p) GROUP BY eid, rpt_mth)
 SELECT k.eid, k.rpt_mth, CAST(k.rows AS BIGINT) AS rows, CAST(d.distinct_rows AS BIGINT) AS distinct_rows,
        k.first_load, k.last_load
 FROM k JOIN d ON d.eid = k.eid AND d.rpt_mth = k.rpt_mth"""
+
+
+PANEL_PROFILE_SQL = _panel_profile_sql(P, TERM_PANEL_COLUMNS)
+DUPLICATE_KEYS_SQL = _duplicate_keys_sql(P)
+REVOLVING_PANEL_PROFILE_SQL = _panel_profile_sql(R, REVOLVING_PANEL_COLUMNS)
+REVOLVING_DUPLICATE_KEYS_SQL = _duplicate_keys_sql(R)
+
+# Monthly rows and balance of the account holding the most rows (lowest id on a tie).
+SUSPENSE_SHARE_SQL = P + f"""
+, s AS (SELECT eid FROM p WHERE eid IS NOT NULL GROUP BY eid ORDER BY count(*) DESC, eid ASC LIMIT 1),
+m AS (SELECT rpt_mth AS month, count(*) AS rows,
+             count(*) FILTER (WHERE eid = (SELECT eid FROM s)) AS account_rows,
+             coalesce(sum(cur_amt), 0) AS balance,
+             coalesce(sum(cur_amt) FILTER (WHERE eid = (SELECT eid FROM s)), 0) AS account_balance
+      FROM p WHERE rpt_mth IS NOT NULL GROUP BY rpt_mth)
+SELECT month, (SELECT eid FROM s) AS account, CAST(rows AS BIGINT) AS rows, CAST(account_rows AS BIGINT) AS account_rows,
+       {ratio("account_rows", "rows")} AS row_share, CAST(balance AS DOUBLE) AS balance,
+       CAST(account_balance AS DOUBLE) AS account_balance, {ratio("account_balance", "balance")} AS balance_share
+FROM m"""

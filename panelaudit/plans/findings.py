@@ -185,11 +185,22 @@ ATTESTATION_QUESTIONS = (
 )
 
 
+# Characters trimmed from both ends of an answer: all whitespace, non-breaking spaces included
+# (ASCII whitespace, Unicode space separators, the information separators 0x1C-0x1F and NEL).
+ANSWER_WHITESPACE = r"[\s\p{Z}\x{1c}-\x{1f}\x{85}]"
+
+
+def confirms(answer: Column) -> Column:
+    """True where an answer, trimmed of surrounding whitespace and ignoring case, is 'yes'; null is false."""
+    trimmed = F.regexp_replace(answer, f"^{ANSWER_WHITESPACE}+|{ANSWER_WHITESPACE}+$", "")
+    return F.coalesce(F.lower(trimmed) == "yes", F.lit(False))
+
+
 def attestation_findings(attestations: DataFrame, products: DataFrame) -> DataFrame:
     """A High finding per product and question that no owner confirmed with 'yes'.
 
-    An answer confirms when, trimmed of leading and trailing spaces and ignoring
-    case, it equals 'yes'.  Repeated rows change nothing; attestations for
+    An answer confirms when, trimmed of leading and trailing whitespace (a
+    non-breaking space included) and ignoring    case, it equals 'yes'.  Repeated rows change nothing; attestations for
     unknown products are ignored (the anti join starts from the products).
     """
     questions = F.array(*[
@@ -197,13 +208,32 @@ def attestation_findings(attestations: DataFrame, products: DataFrame) -> DataFr
                  F.array(*[F.lit(t) for t in tags]).alias("parameters"))
         for q, c, v, tags in ATTESTATION_QUESTIONS])
     grid = products.select("product_code", F.explode(questions).alias("q")).select("product_code", "q.*")
-    confirmed = (attestations.filter(F.coalesce(F.lower(F.trim(F.col("answer"))) == "yes", F.lit(False)))
+    confirmed = (attestations.filter(confirms(F.col("answer")))
                  .select("product_code", "question").distinct())
     open_items = grid.join(F.broadcast(confirmed), ["product_code", "question"], "left_anti")
     return open_items.select("product_code", "check_id", "variable", F.lit("High").alias("impact"),
                              F.col("parameters").cast("array<string>").alias("parameters"))
 
 
+def latest_attestations(attestations: DataFrame) -> DataFrame:
+    """The latest answer per product and question, and whether any answer confirmed.
+
+    Latest is by ``answered_at``, then the higher attestation id, then the answer
+    text; answers without a time count as older than any timed answer.  A
+    finding is closed by any confirming answer (see ``attestation_findings``), so
+    ``any_confirmed`` next to the latest answer shows when a later answer has
+    withdrawn an earlier sign-off.  One aggregate with a map-side partial max.
+    """
+    latest = attestations.groupBy("product_code", "question").agg(
+        F.max(F.struct("answered_at", "attestation_id", "answer")).alias("_latest"),
+        F.count(F.lit(1)).alias("answers"),
+        F.max(confirms(F.col("answer"))).alias("any_confirmed"))
+    return latest.select(
+        "product_code", "question", "_latest.attestation_id", "_latest.answer", "_latest.answered_at",
+        confirms(F.col("_latest.answer")).alias("confirmed"),
+        "any_confirmed", "answers")
+
+
 def attestations_as_findings(open_items: DataFrame, product: str, run_date: dt.date) -> DataFrame:
     """Attestation rows of one product in the findings schema."""
     rows = open_items.filter(F.col("product_code") == product)

@@ -15,9 +15,10 @@ partitioned by product.  It returns the written findings, read back.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -30,11 +31,15 @@ from panelaudit.sources.panel import load_panel
 from panelaudit.sources.storage import run_dir
 from panelaudit.sources.tables import Variable, read_dictionary, read_product, read_table
 
+# Impacts a check may be configured with.
+IMPACTS = ("High", "Medium", "Low")
+
 
 def validate_with_results(panel: DataFrame, dictionary: dict[str, Variable], product: str,
                           product_type: str = "term", categories: Iterable[str] = registry.CATEGORIES,
                           run_date: dt.date | None = None, enable: Iterable[str] = (), all_checks: bool = False,
-                          parallelism: int = 8, cache_panel: bool = True) -> tuple[DataFrame, dict[str, DataFrame]]:
+                          parallelism: int = 8, cache_panel: bool = True,
+                          impacts: Mapping[str, str] | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Findings of the enabled checks, and the results of the checks whose results are small tables.
 
     Results shaped by month, variable, segment or cohort are brought back once as
@@ -43,11 +48,12 @@ def validate_with_results(panel: DataFrame, dictionary: dict[str, Variable], pro
     only counted.  With ``cache_panel`` the loaded panel is persisted (memory and
     disk) for the run; a panel larger than the cluster's cache budget is better
     left uncached, each check then reading only its columns from Parquet.
+    ``impacts`` overrides the configured impact of the named checks.
     """
     spark = panel.sparkSession
     run_date = run_date or dt.date.today()
     enable = set(enable)
-    specs = [s for s in registry.checks_for(list(categories), product_type)
+    specs = [with_impact(s, impacts) for s in registry.checks_for(list(categories), product_type)
              if (s.enabled or all_checks or s.check_id in enable) and all(c in panel.columns for c in s.needs)]
     rules = [s for s in specs if s.rule is not None]
     others = [s for s in specs if s.rule is None]
@@ -84,6 +90,16 @@ def validate_with_results(panel: DataFrame, dictionary: dict[str, Variable], pro
     return spark.createDataFrame(rows, findings.FINDINGS_SCHEMA), results
 
 
+def with_impact(spec: findings.CheckSpec, impacts: Mapping[str, str] | None) -> findings.CheckSpec:
+    """The check with its impact replaced when ``impacts`` names it."""
+    if not impacts or spec.check_id not in impacts:
+        return spec
+    impact = impacts[spec.check_id]
+    if impact not in IMPACTS:
+        raise ValueError(f"unknown impact {impact!r} for {spec.check_id}; use one of {IMPACTS}")
+    return dataclasses.replace(spec, impact=impact)
+
+
 def validate(panel: DataFrame, dictionary: dict[str, Variable], product: str, product_type: str = "term",
              categories: Iterable[str] = registry.CATEGORIES, run_date: dt.date | None = None,
              enable: Iterable[str] = (), all_checks: bool = False, parallelism: int = 8) -> DataFrame:
@@ -121,19 +137,21 @@ def finalize(all_findings: DataFrame, dictionary_df: DataFrame) -> DataFrame:
 
 
 def run_findings(spark: SparkSession, data_dir: str, product: str, run_date: dt.date | None = None,
-                 enable: Iterable[str] = ()) -> tuple[DataFrame, DataFrame, dict[str, Variable]]:
+                 enable: Iterable[str] = (), impacts: Mapping[str, str] | None = None
+                 ) -> tuple[DataFrame, DataFrame, dict[str, Variable]]:
     """The panel and the final findings of a product's full run (before anything is written)."""
-    panel, final, dictionary, _ = _run(spark, data_dir, product, run_date, enable)
+    panel, final, dictionary, _ = _run(spark, data_dir, product, run_date, enable, impacts)
     return panel, final, dictionary
 
 
-def _run(spark: SparkSession, data_dir: str, product: str, run_date: dt.date | None, enable: Iterable[str]):
+def _run(spark: SparkSession, data_dir: str, product: str, run_date: dt.date | None, enable: Iterable[str],
+         impacts: Mapping[str, str] | None = None):
     run_date = run_date or dt.date.today()
     prod = read_product(spark, data_dir, product)
     dictionary = read_dictionary(spark, data_dir)
     panel = load_panel(spark, data_dir, product, dictionary=dictionary)
     own, results = validate_with_results(panel, dictionary, product, prod.product_type, run_date=run_date,
-                                         enable=enable)
+                                         enable=enable, impacts=impacts)
     merged = own.unionByName(external_findings(spark, data_dir, product, run_date))
     return panel, finalize(merged, findings.dictionary_frame(spark, dictionary)), dictionary, results
 

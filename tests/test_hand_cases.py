@@ -211,16 +211,32 @@ def test_issue_summary_keys_on_joined_tags(spark):
 
 
 def test_attestation_answers(spark):
-    products = spark.createDataFrame([("A",), ("B",), ("C",)], "product_code string")
-    # Made-up sign-off answers typed the way people type them.
+    products = spark.createDataFrame([("A",), ("B",), ("C",), ("D",)], "product_code string")
+    # Made-up sign-off answers typed the way people type them (one pasted with a non-breaking space).
     answers = spark.createDataFrame([
         ("A", "default_definition", "  YES "), ("A", "data_quality", "Yes, confirmed"),
         ("B", "default_definition", ""), ("B", "data_quality", None), ("B", "data_quality", "y"),
         ("C", "default_definition", "yes"), ("C", "default_definition", "yes"), ("C", "data_quality", "yes"),
+        ("D", "default_definition", "yes\u00a0"), ("D", "data_quality", "ye s"),
         ("Z", "default_definition", "no"),
     ], "product_code string, question string, answer string")
     got = {(r.product_code, r.check_id) for r in FN.attestation_findings(answers, products).collect()}
-    assert got == {("A", "DQ_ATT"), ("B", "SA0"), ("B", "DQ_ATT")}
+    assert got == {("A", "DQ_ATT"), ("B", "SA0"), ("B", "DQ_ATT"), ("D", "DQ_ATT")}
+
+
+def test_latest_attestation_prefers_timed_and_later_answers(spark):
+    t = dt.datetime
+    # Made-up answers: a withdrawn sign-off, an untimed answer, and a tie in time broken by the id.
+    answers = spark.createDataFrame([
+        (1, "A", "default_definition", "yes", t(2024, 1, 1)), (2, "A", "default_definition", "no", t(2024, 2, 1)),
+        (3, "A", "data_quality", "yes", None), (4, "A", "data_quality", "No", t(2023, 1, 1)),
+        (5, "B", "default_definition", "no", t(2024, 3, 1)), (6, "B", "default_definition", " Yes", t(2024, 3, 1)),
+        (6, "B", "default_definition", " Yes", t(2024, 3, 1)),
+    ], "attestation_id bigint, product_code string, question string, answer string, answered_at timestamp")
+    got = {(r.product_code, r.question): (r.attestation_id, r.confirmed, r.any_confirmed, r.answers)
+           for r in FN.latest_attestations(answers).collect()}
+    assert got == {("A", "default_definition"): (2, False, True, 2), ("A", "data_quality"): (4, False, True, 2),
+                   ("B", "default_definition"): (6, True, True, 3)}
 
 
 def test_order_puts_trends_after_their_check(spark):
@@ -230,3 +246,20 @@ def test_order_puts_trends_after_their_check(spark):
         "month", F.lit(None).cast("date"))
     got = [r.check_id for r in FN.order_findings(df).orderBy("position").collect()]
     assert got == ["DQ2", "DQ3", "DQ3_TREND", "DQ10", "SA1", "TM2", "XX1"]
+
+
+def test_suspense_share_takes_the_largest_account_and_lowest_id_on_a_tie(spark):
+    m1, m2 = month(2024, 1), month(2024, 2)
+    panel = make_panel(spark, [
+        {"eid": 7, "rpt_mth": m1, "cur_amt": 10.0}, {"eid": 7, "rpt_mth": m2, "cur_amt": None},
+        {"eid": 5, "rpt_mth": m1, "cur_amt": 30.0}, {"eid": 5, "rpt_mth": m2, "cur_amt": 20.0},
+        {"eid": 9, "rpt_mth": m1, "cur_amt": 60.0}, {"eid": 5, "rpt_mth": None, "cur_amt": 1.0},
+        {"eid": 7, "rpt_mth": None, "cur_amt": 1.0},
+    ])
+    got = {r.month: r for r in D.suspense_share(panel).collect()}
+    assert {r.account for r in got.values()} == {5}
+    assert (got[m1].rows, got[m1].account_rows, got[m1].balance, got[m1].account_balance) == (3, 1, 100.0, 30.0)
+    assert got[m1].row_share == pytest.approx(1 / 3) and got[m1].balance_share == pytest.approx(0.3)
+    assert (got[m2].rows, got[m2].account_rows, got[m2].balance_share) == (2, 1, 1.0)
+    named = {r.month: r.account_rows for r in D.suspense_share(panel, account=9).collect()}
+    assert named == {m1: 1, m2: 0}

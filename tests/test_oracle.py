@@ -9,6 +9,7 @@ import pytest
 from panelaudit import jobs
 from panelaudit.plans import consistency_sql as C
 from panelaudit.plans import data_quality_sql as D
+from panelaudit.plans import findings_sql as F
 from panelaudit.plans import scores_sql as S
 from panelaudit.plans import term_sql as T
 from panelaudit.plans import tracking_sql as K
@@ -19,6 +20,10 @@ CASES = {
     "load_panel": (jobs.load_term_panel, panel_sql.LOAD_PANEL_SQL),
     "panel_profile": (jobs.panel_profile, D.PANEL_PROFILE_SQL),
     "duplicate_keys": (jobs.duplicate_keys, D.DUPLICATE_KEYS_SQL),
+    "revolving_panel_profile": (jobs.revolving_panel_profile, D.REVOLVING_PANEL_PROFILE_SQL),
+    "revolving_duplicate_keys": (jobs.revolving_duplicate_keys, D.REVOLVING_DUPLICATE_KEYS_SQL),
+    "term_suspense_share": (jobs.term_suspense_share, D.SUSPENSE_SHARE_SQL),
+    "latest_attestation": (jobs.latest_attestation, F.LATEST_ATTESTATION_SQL),
     "missing_rate": (jobs.missing_rate, D.MISSING_RATE_SQL),
     "missing_matrix": (jobs.missing_matrix, D.MISSING_MATRIX_SQL),
     "below_minimum": (jobs.below_minimum, D.BELOW_MINIMUM_SQL),

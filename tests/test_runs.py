@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from panelaudit import jobs
-from panelaudit.plans import findings, registry, runs
+from panelaudit.plans import evidence, findings, registry, runs
 from panelaudit.sources.panel import load_panel
 from panelaudit.sources.tables import read_dictionary
 from panelaudit.streaming import record_counts
@@ -66,3 +66,15 @@ def test_revolving_run_has_limit_checks_and_no_term_checks(spark, sf0001):
     prefixes = {r.check_id[:2] for r in got.collect()}
     assert "TM" not in prefixes
     assert "RV" in prefixes
+
+
+def test_impact_override_raises_example_checks_to_high(spark, sf0001):
+    got = jobs.high_impact_examples_with_override(spark, sf0001)
+    checks = {r.check_id for r in got.select("check_id").distinct().collect()}
+    assert checks and checks <= set(evidence.EXAMPLE_CHECKS)
+    # Every fired example-giving rule of the run is now a High issue with its examples kept.
+    final = runs.run_findings(spark, sf0001, "TL01", impacts={c: "High" for c in evidence.EXAMPLE_CHECKS})[1]
+    high = {r.check_id for r in findings.issue_log(final).filter(F.col("impact") == "High").collect()}
+    assert checks == high & set(evidence.EXAMPLE_CHECKS)
+    assert got.groupBy("check_id", "variable").count().agg(F.max("count")).first()[0] <= 20
+    assert jobs.high_impact_examples(spark, sf0001).count() == 0
