@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from panelaudit.operators.rules import fused_rule_counts, rule_outcome
 from panelaudit.plans import evidence, findings, registry
-from panelaudit.sources.panel import load_panel
+from panelaudit.sources.panel import load_panel, spread_rows
 from panelaudit.sources.storage import run_dir
 from panelaudit.sources.tables import Variable, read_dictionary, read_product, read_table
 
@@ -57,7 +57,7 @@ def validate_with_results(panel: DataFrame, dictionary: dict[str, Variable], pro
              if (s.enabled or all_checks or s.check_id in enable) and all(c in panel.columns for c in s.needs)]
     rules = [s for s in specs if s.rule is not None]
     others = [s for s in specs if s.rule is None]
-    cached = panel.persist(StorageLevel.MEMORY_AND_DISK) if cache_panel else panel
+    cached = spread_rows(panel).persist(StorageLevel.MEMORY_AND_DISK) if cache_panel else panel
 
     def run_one(spec: findings.CheckSpec):
         result = spec.run(cached, dictionary)
@@ -145,13 +145,13 @@ def run_findings(spark: SparkSession, data_dir: str, product: str, run_date: dt.
 
 
 def _run(spark: SparkSession, data_dir: str, product: str, run_date: dt.date | None, enable: Iterable[str],
-         impacts: Mapping[str, str] | None = None):
+         impacts: Mapping[str, str] | None = None, panel: DataFrame | None = None, cache_panel: bool = True):
     run_date = run_date or dt.date.today()
     prod = read_product(spark, data_dir, product)
     dictionary = read_dictionary(spark, data_dir)
-    panel = load_panel(spark, data_dir, product, dictionary=dictionary)
+    panel = panel if panel is not None else load_panel(spark, data_dir, product, dictionary=dictionary)
     own, results = validate_with_results(panel, dictionary, product, prod.product_type, run_date=run_date,
-                                         enable=enable, impacts=impacts)
+                                         enable=enable, impacts=impacts, cache_panel=cache_panel)
     merged = own.unionByName(external_findings(spark, data_dir, product, run_date))
     return panel, finalize(merged, findings.dictionary_frame(spark, dictionary)), dictionary, results
 
@@ -175,20 +175,30 @@ def write_results(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
 
 def validation_run(spark: SparkSession, data_dir: str, product: str, out_dir: str | None = None,
                    run_date: dt.date | None = None) -> DataFrame:
-    """Full validation of one product, written under ``out_dir``; returns the written findings in order."""
+    """Full validation of one product, written under ``out_dir``; returns the written findings in order.
+
+    The loaded panel is persisted once for the checks and the evidence tables
+    that follow them, and released when the results are written.
+    """
     out_dir = out_dir or run_dir(spark, f"validation-{product}")
     prod = read_product(spark, data_dir, product)
-    panel, final, dictionary, results = _run(spark, data_dir, product, run_date, ())
-    final = spark.createDataFrame(final.collect(), final.schema)
-    issues = findings.issue_log(final)
-    examples = evidence.example_rows(panel, dictionary).withColumn("product", F.lit(product))
-    tables = {
-        "findings": final,
-        "issues": issues,
-        "summary": findings.issue_summary(issues).withColumn("product", F.lit(product)),
-        "metrics": evidence.metric_series(panel, dictionary, product, prod.product_type, results),
-        "examples": examples,
-        "cases": evidence.case_histories(panel, dictionary).withColumn("product", F.lit(product)),
-    }
-    write_results(tables, out_dir)
+    dictionary = read_dictionary(spark, data_dir)
+    panel = spread_rows(load_panel(spark, data_dir, product, dictionary=dictionary))
+    panel = panel.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _, final, _, results = _run(spark, data_dir, product, run_date, (), panel=panel, cache_panel=False)
+        final = spark.createDataFrame(final.collect(), final.schema)
+        issues = findings.issue_log(final)
+        examples = evidence.example_rows(panel, dictionary).withColumn("product", F.lit(product))
+        tables = {
+            "findings": final,
+            "issues": issues,
+            "summary": findings.issue_summary(issues).withColumn("product", F.lit(product)),
+            "metrics": evidence.metric_series(panel, dictionary, product, prod.product_type, results),
+            "examples": examples,
+            "cases": evidence.case_histories(panel, dictionary).withColumn("product", F.lit(product)),
+        }
+        write_results(tables, out_dir)
+    finally:
+        panel.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "findings")).select(*final.columns).orderBy("position")
