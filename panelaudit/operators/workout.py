@@ -112,7 +112,8 @@ def workout_recovery(panel: DataFrame, months: int = 36, low: float = -0.5, high
 def imputed_cash_flow(window: DataFrame) -> DataFrame:
     """Add ``cash``: the recovery when positive, else the balance reduction since the previous window row."""
     ordered = window.withColumn("_order", F.struct("dft_month", "_row_ts", "_event_ts", "dft_bal"))
-    seq = with_previous(ordered, ["cur_amt"], key=KEY, month="month", order="_order")
+    # Rows of one account-month are cut by their default event, the leading field of the order.
+    seq = with_previous(ordered, ["cur_amt"], key=KEY, month="month", order="_order", segment=F.col("dft_month"))
     reduction = F.coalesce(F.greatest(F.col("prev_cur_amt") - F.col("cur_amt"), F.lit(0.0)), F.lit(0.0))
     cash = F.when(F.col("rcv_amt") > 0, F.col("rcv_amt")).otherwise(reduction)
     return seq.withColumn("cash", cash)

@@ -104,3 +104,30 @@ def test_fused_rules_equal_rules_run_alone(spark, sf001):
     for cid, rule in rules.items():
         alone = apply_rule(panel, rule).first().asDict()
         assert rule_outcome(rule, counts[cid]) == pytest.approx(alone), cid
+
+
+def test_previous_value_across_load_days_matches_account_window(spark):
+    rng = random.Random(11)
+    rows = []
+    for eid in range(12):
+        hot = eid == 0
+        for m in range(1, 7):
+            n = rng.randint(20, 40) if hot else rng.randint(0, 3)
+            for i in range(n):
+                # The busy account is loaded on many days of each month, one row without a load time.
+                ts = None if hot and i == 0 else dt.datetime(2023, m, 1) + dt.timedelta(days=rng.randint(0, 40),
+                                                                                       seconds=rng.randint(0, 86399))
+                rows.append({"eid": eid, "rpt_mth": month(2023, m), "load_ts": ts,
+                             "tot_term": rng.choice([None, 6.0, 12.0, 24.0])})
+    panel = make_panel(spark, rows).select("eid", "rpt_mth", "load_ts", "tot_term")
+    w = Window.partitionBy("eid").orderBy("rpt_mth", "load_ts")
+    naive = panel.select("eid", "rpt_mth", "load_ts", "tot_term", F.lag("tot_term").over(w).alias("adj"),
+                         F.last("tot_term", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+                         .alias("skip"))
+    got = with_previous(with_previous(panel, ["tot_term"], prefix="adj_"), ["tot_term"], ignore_nulls=True,
+                        prefix="skip_").withColumnsRenamed({"adj_tot_term": "adj2", "skip_tot_term": "skip2"})
+    joined = naive.join(got, [naive.eid == got.eid, naive.rpt_mth == got.rpt_mth,
+                              naive.load_ts.eqNullSafe(got.load_ts)])
+    assert joined.count() == len(rows)
+    bad = joined.filter(~F.col("adj").eqNullSafe(F.col("adj2")) | ~F.col("skip").eqNullSafe(F.col("skip2")))
+    assert bad.count() == 0
