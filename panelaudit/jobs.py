@@ -65,6 +65,7 @@ duplicate_keys = on_panel(data_quality.duplicate_keys)
 revolving_panel_profile = on_panel_with_dictionary(data_quality.panel_profile, REVOLVING_PRODUCT)
 revolving_duplicate_keys = on_panel(data_quality.duplicate_keys, REVOLVING_PRODUCT)
 term_suspense_share = on_panel(data_quality.suspense_share)
+late_arrivals = on_panel(data_quality.late_arrivals)
 
 # Column quality
 required_columns = on_panel_with_dictionary(data_quality.required_columns)

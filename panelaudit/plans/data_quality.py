@@ -232,3 +232,24 @@ def suspense_share(panel: DataFrame, account: int | None = None) -> DataFrame:
     return per.select("month", suspense.alias("account"), "rows", "account_rows",
                       ratio("account_rows", "rows").alias("row_share"), "balance", "account_balance",
                       ratio("account_balance", "balance").alias("balance_share"))
+
+
+def late_arrivals(panel: DataFrame, expected_lag: int = 1) -> DataFrame:
+    """Rows per reported month by when they were loaded, against the usual delivery lag.
+
+    A row is normally extracted ``expected_lag`` calendar months after the month
+    it reports; later rows arrived late (and change that month's counts after it
+    was first validated), earlier ones were loaded before their month closed.
+    Rows without a load time are counted as unknown.  One aggregate per month.
+    """
+    loaded = F.year("load_ts") * 12 + F.month("load_ts")
+    delay = loaded - (F.year("rpt_mth") * 12 + F.month("rpt_mth")) - F.lit(expected_lag)
+    per = by_month(panel.select("rpt_mth", delay.alias("_late_by")),
+                   F.count(F.lit(1)).alias("rows"),
+                   F.count_if(F.col("_late_by") == 0).alias("on_time"),
+                   F.count_if(F.col("_late_by") > 0).alias("late_rows"),
+                   F.count_if(F.col("_late_by") < 0).alias("early_rows"),
+                   F.count_if(F.col("_late_by").isNull()).alias("unknown_rows"),
+                   F.max(F.when(F.col("_late_by") > 0, F.col("_late_by"))).alias("max_months_late"))
+    return per.select("month", "rows", "on_time", "late_rows", "early_rows", "unknown_rows",
+                      ratio("late_rows", "rows").alias("late_share"), "max_months_late")

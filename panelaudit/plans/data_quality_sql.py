@@ -140,3 +140,14 @@ SELECT month, (SELECT eid FROM s) AS account, CAST(rows AS BIGINT) AS rows, CAST
        {ratio("account_rows", "rows")} AS row_share, CAST(balance AS DOUBLE) AS balance,
        CAST(account_balance AS DOUBLE) AS account_balance, {ratio("account_balance", "balance")} AS balance_share
 FROM m"""
+
+# Rows per reported month by months between the reported month and the load month, against a lag of one.
+LATE_ARRIVALS_SQL = P + f"""
+, d AS (SELECT rpt_mth, (year(load_ts) * 12 + month(load_ts)) - (year(rpt_mth) * 12 + month(rpt_mth)) - 1 AS late_by
+        FROM p WHERE rpt_mth IS NOT NULL)
+SELECT rpt_mth AS month, CAST(count(*) AS BIGINT) AS rows, CAST(count_if(late_by = 0) AS BIGINT) AS on_time,
+       CAST(count_if(late_by > 0) AS BIGINT) AS late_rows, CAST(count_if(late_by < 0) AS BIGINT) AS early_rows,
+       CAST(count_if(late_by IS NULL) AS BIGINT) AS unknown_rows,
+       {ratio("count_if(late_by > 0)", "count(*)")} AS late_share,
+       CAST(max(CASE WHEN late_by > 0 THEN late_by END) AS INT) AS max_months_late
+FROM d GROUP BY rpt_mth"""

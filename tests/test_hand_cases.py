@@ -263,3 +263,18 @@ def test_suspense_share_takes_the_largest_account_and_lowest_id_on_a_tie(spark):
     assert (got[m2].rows, got[m2].account_rows, got[m2].balance_share) == (2, 1, 1.0)
     named = {r.month: r.account_rows for r in D.suspense_share(panel, account=9).collect()}
     assert named == {m1: 1, m2: 0}
+
+
+def test_late_arrivals_count_months_past_the_usual_lag(spark):
+    m1 = month(2024, 1)
+    t = dt.datetime
+    panel = make_panel(spark, [
+        {"eid": 1, "rpt_mth": m1, "load_ts": t(2024, 2, 3)}, {"eid": 2, "rpt_mth": m1, "load_ts": t(2024, 4, 30)},
+        {"eid": 3, "rpt_mth": m1, "load_ts": t(2023, 12, 31, 23)}, {"eid": 4, "rpt_mth": m1, "load_ts": None},
+        {"eid": 5, "rpt_mth": None, "load_ts": t(2024, 9, 1)},
+    ])
+    (r,) = D.late_arrivals(panel).collect()
+    assert (r.month, r.rows, r.on_time, r.late_rows, r.early_rows, r.unknown_rows, r.max_months_late) == \
+        (m1, 4, 1, 1, 1, 1, 2)
+    assert r.late_share == pytest.approx(0.25)
+    assert D.late_arrivals(panel, expected_lag=0).first().on_time == 0

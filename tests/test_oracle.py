@@ -23,6 +23,7 @@ CASES = {
     "revolving_panel_profile": (jobs.revolving_panel_profile, D.REVOLVING_PANEL_PROFILE_SQL),
     "revolving_duplicate_keys": (jobs.revolving_duplicate_keys, D.REVOLVING_DUPLICATE_KEYS_SQL),
     "term_suspense_share": (jobs.term_suspense_share, D.SUSPENSE_SHARE_SQL),
+    "late_arrivals": (jobs.late_arrivals, D.LATE_ARRIVALS_SQL),
     "latest_attestation": (jobs.latest_attestation, F.LATEST_ATTESTATION_SQL),
     "missing_rate": (jobs.missing_rate, D.MISSING_RATE_SQL),
     "missing_matrix": (jobs.missing_matrix, D.MISSING_MATRIX_SQL),
