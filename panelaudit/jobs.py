@@ -283,15 +283,13 @@ def impact_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_impact_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Example rows of the term run's High issues."""
-    panel, final, dictionary = runs.run_findings(spark, data_dir, TERM_PRODUCT)
-    return runs.high_impact_examples(findings.issue_log(final), evidence.example_rows(panel, dictionary))
+    return runs.run_high_impact_examples(spark, data_dir, TERM_PRODUCT)
 
 
 def high_impact_examples_with_override(spark: SparkSession, data_dir: str) -> DataFrame:
     """Example rows of the term run's High issues, with every example-giving row rule configured as High."""
     impacts = {check_id: "High" for check_id in evidence.EXAMPLE_CHECKS}
-    panel, final, dictionary = runs.run_findings(spark, data_dir, TERM_PRODUCT, impacts=impacts)
-    return runs.high_impact_examples(findings.issue_log(final), evidence.example_rows(panel, dictionary))
+    return runs.run_high_impact_examples(spark, data_dir, TERM_PRODUCT, impacts)
 
 
 def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ def validate_with_results(panel: DataFrame, dictionary: dict[str, Variable], pro
                           product_type: str = "term", categories: Iterable[str] = registry.CATEGORIES,
                           run_date: dt.date | None = None, enable: Iterable[str] = (), all_checks: bool = False,
                           parallelism: int = 8, cache_panel: bool = True,
-                          impacts: Mapping[str, str] | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+                          impacts: Mapping[str, str] | None = None,
+                          checks: Iterable[str] | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Findings of the enabled checks, and the results of the checks whose results are small tables.
 
     Results shaped by month, variable, segment or cohort are brought back once as
@@ -48,13 +49,16 @@ def validate_with_results(panel: DataFrame, dictionary: dict[str, Variable], pro
     only counted.  With ``cache_panel`` the loaded panel is persisted (memory and
     disk) for the run; a panel larger than the cluster's cache budget is better
     left uncached, each check then reading only its columns from Parquet.
-    ``impacts`` overrides the configured impact of the named checks.
+    ``impacts`` overrides the configured impact of the named checks; ``checks``,
+    when given, keeps only the named checks.
     """
     spark = panel.sparkSession
     run_date = run_date or dt.date.today()
     enable = set(enable)
+    only = set(checks) if checks is not None else None
     specs = [with_impact(s, impacts) for s in registry.checks_for(list(categories), product_type)
-             if (s.enabled or all_checks or s.check_id in enable) and all(c in panel.columns for c in s.needs)]
+             if (s.enabled or all_checks or s.check_id in enable) and all(c in panel.columns for c in s.needs)
+             and (only is None or s.check_id in only)]
     rules = [s for s in specs if s.rule is not None]
     others = [s for s in specs if s.rule is None]
     cached = spread_rows(panel).persist(StorageLevel.MEMORY_AND_DISK) if cache_panel else panel
@@ -162,6 +166,23 @@ def high_impact_examples(issues: DataFrame, examples: DataFrame, n: int = 20) ->
     return examples.join(F.broadcast(high), ["check_id", "variable"], "left_semi").filter(F.col("rank") <= n)
 
 
+def run_high_impact_examples(spark: SparkSession, data_dir: str, product: str,
+                             impacts: Mapping[str, str] | None = None, n: int = 20) -> DataFrame:
+    """Example rows of a product's High issues, as its full run would report them.
+
+    Only row rules that give examples can contribute rows, so only those checks
+    (with the run's gates and any impact overrides) are evaluated, in one fused
+    pass, instead of the whole run.
+    """
+    prod = read_product(spark, data_dir, product)
+    dictionary = read_dictionary(spark, data_dir)
+    panel = load_panel(spark, data_dir, product, dictionary=dictionary)
+    own, _ = validate_with_results(panel, dictionary, product, prod.product_type, impacts=impacts,
+                                   checks=evidence.EXAMPLE_CHECKS, cache_panel=False)
+    issues = findings.issue_log(finalize(own, findings.dictionary_frame(spark, dictionary)))
+    return high_impact_examples(issues, evidence.example_rows(panel, dictionary), n)
+
+
 def write_results(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each table as Parquet partitioned by product; returns (table, path, rows) as read back."""
     spark = next(iter(tables.values())).sparkSession

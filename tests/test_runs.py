@@ -72,9 +72,13 @@ def test_impact_override_raises_example_checks_to_high(spark, sf0001):
     got = jobs.high_impact_examples_with_override(spark, sf0001)
     checks = {r.check_id for r in got.select("check_id").distinct().collect()}
     assert checks and checks <= set(evidence.EXAMPLE_CHECKS)
-    # Every fired example-giving rule of the run is now a High issue with its examples kept.
-    final = runs.run_findings(spark, sf0001, "TL01", impacts={c: "High" for c in evidence.EXAMPLE_CHECKS})[1]
+    # Every fired example-giving rule of the run is now a High issue with its examples kept, exactly as
+    # the whole run reports them.
+    panel, final, dictionary = runs.run_findings(spark, sf0001, "TL01",
+                                                 impacts={c: "High" for c in evidence.EXAMPLE_CHECKS})
     high = {r.check_id for r in findings.issue_log(final).filter(F.col("impact") == "High").collect()}
     assert checks == high & set(evidence.EXAMPLE_CHECKS)
+    whole = runs.high_impact_examples(findings.issue_log(final), evidence.example_rows(panel, dictionary))
+    assert sorted(map(str, got.collect())) == sorted(map(str, whole.collect()))
     assert got.groupBy("check_id", "variable").count().agg(F.max("count")).first()[0] <= 20
     assert jobs.high_impact_examples(spark, sf0001).count() == 0
