@@ -52,8 +52,10 @@ def series_zscores(series: DataFrame, value: str, by: Sequence[str] = (), min_po
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Append the columns of a one-row aggregate (``totals``) to every row of ``df``.
 
-    ``totals`` must be a global aggregate, so it has exactly one row and is
-    broadcast; no row of ``df`` is duplicated.
+    ``totals`` must be a global aggregate, so it has exactly one row.  Its columns
+    travel as one struct-valued scalar subquery, evaluated once and read as a
+    constant by every task: no join, and no row of ``df`` is duplicated.
     """
-    return df.join(F.broadcast(totals), how="cross")
+    packed = totals.select(F.struct(*totals.columns).alias("_totals")).scalar()
+    return df.select("*", packed.alias("_totals")).select(*df.columns, "_totals.*")
 

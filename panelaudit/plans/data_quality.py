@@ -124,7 +124,7 @@ def outliers_iqr(panel: DataFrame, dictionary: dict[str, Variable], k: float = 3
                .groupBy("variable").agg(
                    F.count_if((F.col("x") < F.col("lower")) | (F.col("x") > F.col("upper"))).alias("count"),
                    F.min("x").alias("min"), F.max("x").alias("max")))
-    out = bounds.join(counted, "variable").crossJoin(rows)
+    out = attach_totals(bounds.join(counted, "variable"), rows)
     rate = ratio("count", "_rows")
     return out.select("variable", "q1", "q3", "lower", "upper", "count", rate.alias("rate"),
                       "min", "max", truthy(rate >= threshold).alias("fired"))
@@ -142,7 +142,7 @@ def outliers_zscore(panel: DataFrame, dictionary: dict[str, Variable], z: float
     counted = (long.join(F.broadcast(stats.select("variable", "mean", "sd")), "variable")
                .groupBy("variable").agg(
                    F.count_if(F.abs((F.col("x") - F.col("mean")) / F.col("sd")) > z).alias("count")))
-    out = stats.join(counted, "variable").crossJoin(rows)
+    out = attach_totals(stats.join(counted, "variable"), rows)
     rate = ratio("count", "_rows")
     return out.select("variable", "mean", "sd", "count", rate.alias("rate"),
                       truthy(rate >= threshold).alias("fired"))

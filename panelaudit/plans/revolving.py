@@ -45,7 +45,7 @@ def limit_not_positive(panel: DataFrame) -> DataFrame:
 def limit_extreme(panel: DataFrame, quantile: float = 0.999) -> DataFrame:
     """Rows strictly above the interpolated 99.9th percentile of the limit."""
     p = exact_percentiles(panel, [], LIMIT, [quantile], ["p999"])
-    counted = panel.select(LIMIT).join(F.broadcast(p.select("p999")), how="cross").agg(
+    counted = attach_totals(panel.select(LIMIT), p.select("p999")).agg(
         F.first("p999", ignorenulls=True).alias("p999"),
         count_true(F.col(LIMIT) > F.col("p999")).alias("hits"),
         F.max(LIMIT).alias("max"),

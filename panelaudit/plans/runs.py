@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from panelaudit.operators.rules import fused_rule_counts, rule_outcome
 from panelaudit.plans import evidence, findings, registry
-from panelaudit.sources.panel import load_panel, spread_rows
+from panelaudit.sources.panel import load_panel
 from panelaudit.sources.storage import run_dir
 from panelaudit.sources.tables import Variable, read_dictionary, read_product, read_table
 
@@ -61,7 +61,7 @@ def validate_with_results(panel: DataFrame, dictionary: dict[str, Variable], pro
              and (only is None or s.check_id in only)]
     rules = [s for s in specs if s.rule is not None]
     others = [s for s in specs if s.rule is None]
-    cached = spread_rows(panel).persist(StorageLevel.MEMORY_AND_DISK) if cache_panel else panel
+    cached = panel.persist(StorageLevel.MEMORY_AND_DISK) if cache_panel else panel
 
     def run_one(spec: findings.CheckSpec):
         result = spec.run(cached, dictionary)
@@ -204,8 +204,7 @@ def validation_run(spark: SparkSession, data_dir: str, product: str, out_dir: st
     out_dir = out_dir or run_dir(spark, f"validation-{product}")
     prod = read_product(spark, data_dir, product)
     dictionary = read_dictionary(spark, data_dir)
-    panel = spread_rows(load_panel(spark, data_dir, product, dictionary=dictionary))
-    panel = panel.persist(StorageLevel.MEMORY_AND_DISK)
+    panel = load_panel(spark, data_dir, product, dictionary=dictionary).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _, final, _, results = _run(spark, data_dir, product, run_date, (), panel=panel, cache_panel=False)
         final = spark.createDataFrame(final.collect(), final.schema)

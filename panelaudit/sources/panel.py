@@ -193,20 +193,6 @@ def load_panel(spark: SparkSession, data_dir: str, product: str = "TL01",
     return prepare_panel(renamed, prod)
 
 
-def spread_rows(panel: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """The panel over at least ``min_partitions`` partitions (default: the cluster's parallelism).
-
-    A delivery of few large row groups scans as few tasks, leaving most cores
-    idle in every check that reads the panel.  Only then are the rows dealt
-    round-robin (one shuffle, evenly sized partitions whatever the key skew);
-    a large delivery already scans as many tasks and is returned unchanged.
-    """
-    target = min_partitions or panel.sparkSession.sparkContext.defaultParallelism
-    if panel.rdd.getNumPartitions() >= target:
-        return panel
-    return panel.repartition(target)
-
-
 def load_renamed(spark: SparkSession, data_dir: str, product: str = "TL01",
                  source_format: str = "parquet", schema: T.StructType | str | None = None) -> DataFrame:
     """The product's panel renamed to canonical columns, before any conversion."""
