@@ -17,3 +17,12 @@ WITH ranked AS (
   FROM attestations)
 SELECT product_code, question, attestation_id, answer, answered_at, {_CONFIRMS} AS confirmed, any_confirmed, answers
 FROM ranked WHERE pos = 1"""
+
+# A High finding per product and question that no answer confirmed.
+ATTESTATION_FINDINGS_SQL = f"""
+WITH q AS (SELECT * FROM (VALUES ('default_definition', 'SA0', 'sc_orig', ['Score_Alignment', 'PD']),
+                                 ('data_quality', 'DQ_ATT', 'ALL', ['Data'])) t(question, check_id, variable, parameters)),
+c AS (SELECT DISTINCT product_code, question FROM attestations WHERE {_CONFIRMS})
+SELECT p.product_code, q.check_id, q.variable, 'High' AS impact, q.parameters
+FROM products p, q
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.product_code = p.product_code AND c.question = q.question)"""

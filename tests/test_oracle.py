@@ -25,6 +25,7 @@ CASES = {
     "term_suspense_share": (jobs.term_suspense_share, D.SUSPENSE_SHARE_SQL),
     "late_arrivals": (jobs.late_arrivals, D.LATE_ARRIVALS_SQL),
     "latest_attestation": (jobs.latest_attestation, F.LATEST_ATTESTATION_SQL),
+    "attestation_findings": (jobs.attestation_findings, F.ATTESTATION_FINDINGS_SQL),
     "missing_rate": (jobs.missing_rate, D.MISSING_RATE_SQL),
     "missing_matrix": (jobs.missing_matrix, D.MISSING_MATRIX_SQL),
     "below_minimum": (jobs.below_minimum, D.BELOW_MINIMUM_SQL),
