@@ -29,7 +29,9 @@ def stream_panel(spark: SparkSession, data_dir: str, product: str = "TL01",
     schema = spark.read.parquet(path).schema
     source = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files_per_trigger))
-    if os.path.isdir(path):
+    # On distributed storage (a URI such as s3a:// or hdfs://) a table is a folder of part files;
+    # a plain local path may also be one delivered file.
+    if "://" in path or os.path.isdir(path):
         raw = source.parquet(path)
     else:
         # A single delivered file: watch its folder, admitting only files with its name.
