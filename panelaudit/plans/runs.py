@@ -24,6 +24,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelaudit.operators.rules import fused_rule_counts, rule_outcome
 from panelaudit.plans import evidence, findings, registry
@@ -183,23 +184,49 @@ def run_high_impact_examples(spark: SparkSession, data_dir: str, product: str,
     return high_impact_examples(issues, evidence.example_rows(panel, dictionary), n)
 
 
-def write_results(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write each table as Parquet partitioned by product; returns (table, path, rows) as read back."""
+def flat_columns(df: DataFrame) -> DataFrame:
+    """The table with text in place of nested values: lists joined with ", ", maps and structs as JSON."""
+    out = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.ArrayType):
+            out.append(F.array_join(F.col(f.name).cast("array<string>"), ", ").alias(f.name))
+        elif isinstance(f.dataType, (T.MapType, T.StructType)):
+            out.append(F.to_json(f.name).alias(f.name))
+        else:
+            out.append(F.col(f.name))
+    return df.select(*out)
+
+
+def write_results(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Write each table partitioned by product; returns (table, path, rows) as read back.
+
+    ``fmt`` is ``parquet`` or ``csv``; CSV files have a header row and carry
+    nested values as text (see ``flat_columns``).
+    """
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unsupported result format {fmt!r}; use parquet or csv")
     spark = next(iter(tables.values())).sparkSession
     written = []
     for name, df in tables.items():
         path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").partitionBy("product").parquet(path)
-        written.append((name, path, spark.read.parquet(path).count()))
+        if fmt == "csv":
+            flat_columns(df).write.mode("overwrite").partitionBy("product").option("header", True).csv(path)
+            rows = spark.read.option("header", True).csv(path).count()
+        else:
+            df.write.mode("overwrite").partitionBy("product").parquet(path)
+            rows = spark.read.parquet(path).count()
+        written.append((name, path, rows))
     return spark.createDataFrame(written, "table string, path string, rows bigint")
 
 
 def validation_run(spark: SparkSession, data_dir: str, product: str, out_dir: str | None = None,
-                   run_date: dt.date | None = None) -> DataFrame:
+                   run_date: dt.date | None = None, fmt: str = "parquet") -> DataFrame:
     """Full validation of one product, written under ``out_dir``; returns the written findings in order.
 
     The loaded panel is persisted once for the checks and the evidence tables
-    that follow them, and released when the results are written.
+    that follow them, and released when the results are written.  With
+    ``fmt="csv"`` the tables are written as CSV and the findings are returned
+    as computed (CSV keeps no types to read them back with).
     """
     out_dir = out_dir or run_dir(spark, f"validation-{product}")
     prod = read_product(spark, data_dir, product)
@@ -218,7 +245,9 @@ def validation_run(spark: SparkSession, data_dir: str, product: str, out_dir: st
             "examples": examples,
             "cases": evidence.case_histories(panel, dictionary).withColumn("product", F.lit(product)),
         }
-        write_results(tables, out_dir)
+        write_results(tables, out_dir, fmt)
     finally:
         panel.unpersist()
+    if fmt == "csv":
+        return final.orderBy("position")
     return spark.read.parquet(os.path.join(out_dir, "findings")).select(*final.columns).orderBy("position")

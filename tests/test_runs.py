@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelaudit import jobs
@@ -82,3 +83,20 @@ def test_impact_override_raises_example_checks_to_high(spark, sf0001):
     assert sorted(map(str, got.collect())) == sorted(map(str, whole.collect()))
     assert got.groupBy("check_id", "variable").count().agg(F.max("count")).first()[0] <= 20
     assert jobs.high_impact_examples(spark, sf0001).count() == 0
+
+
+def test_results_written_as_csv_carry_nested_values_as_text(spark):
+    out = tempfile.mkdtemp(prefix="results-csv-")
+    table = spark.createDataFrame(
+        [("TL01", "LG1", ["LGD", "Data"], {"hits": 3.0}), ("TL01", "DQ0", [], {}), ("RC01", "RV2", None, None)],
+        "product string, check_id string, parameters array<string>, stats map<string,double>")
+    written = {r.table: r.rows for r in runs.write_results({"issues": table}, out, fmt="csv").collect()}
+    assert written == {"issues": 3}
+    back = {r.check_id: (r.product, r.parameters, r.stats) for r in
+            spark.read.option("header", True).csv(os.path.join(out, "issues")).collect()}
+    assert back["LG1"] == ("TL01", "LGD, Data", '{"hits":3.0}')
+    assert back["RV2"] == ("RC01", None, None)
+    parquet = tempfile.mkdtemp(prefix="results-parquet-")
+    assert runs.write_results({"issues": table}, parquet).first().rows == 3
+    with pytest.raises(ValueError):
+        runs.write_results({"issues": table}, out, fmt="xlsx")
