@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelaudit.llm import byte_pairs, packing
+from panelaudit.llm import byte_pairs, packing, quality
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +21,11 @@ def _vocabulary(name: str, tokenizer_dir: str | None) -> byte_pairs.Vocabulary:
     return byte_pairs.Vocabulary.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name))
 
 
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word statistics and the quality verdict of every document."""
+    return quality.judge(_table(spark, data_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document cut into training sequences of power-of-two lengths."""
     return packing.packing_digests(_table(spark, data_dir, "documents"), _vocabulary("word_bpe_49k.json", tokenizer_dir))
