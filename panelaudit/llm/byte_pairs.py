@@ -289,7 +289,7 @@ def map_rows(df: DataFrame, kept: list[str], schema: str, work: Callable) -> Dat
                 at = pa.array(rows)
                 yield pa.RecordBatch.from_arrays([*(batch.column(c).take(at) for c in kept), *columns.values()], [*kept, *columns])
 
-    own = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name in kept)
+    own = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in kept)
     return df.mapInArrow(batches, f"{own}, {schema}")
 
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelaudit.llm import byte_pairs, packing, quality
+from panelaudit.llm import byte_pairs, inner_products, lattice, licences, packing, quality, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,3 +40,24 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The training sequences of ``docs`` with their token ids."""
     return packing.pack(docs, _vocabulary("word_bpe_49k.json", tokenizer_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    return inner_products.top_products(_table(spark, data_dir, "embeddings"), F.col("id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archives and read back, repeated payloads stored once."""
+    return warc.archive_pages(_table(spark, data_dir, "pages"))
+
+
+def page_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence each page declares or inherits from its directories."""
+    return licences.scan(_table(spark, data_dir, "pages"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The log probability of every document under the subword lattice and under single words."""
+    pieces = lattice.Lattice.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return lattice.score_documents(_table(spark, data_dir, "documents"), pieces)
