@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -31,3 +31,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job under the shared folder."""
     return os.path.join(shared_dir(spark), "panelaudit", purpose, uuid.uuid4().hex)
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back, so later steps neither recompute nor lose it."""
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
