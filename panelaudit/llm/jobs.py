@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelaudit.llm import byte_pairs, inner_products, lattice, licences, packing, quality, warc
+from panelaudit.llm import byte_pairs, inner_products, lattice, licences, packing, quality, repeated_passages, similar_sets, suffix_repeats, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,20 @@ def document_likelihoods(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """The log probability of every document under the subword lattice and under single words."""
     pieces = lattice.Lattice.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return lattice.score_documents(_table(spark, data_dir, "documents"), pieces)
+
+
+def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the byte strings that repeat anywhere, as counts and a digest."""
+    found = suffix_repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def unrepeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the word passages that repeat anywhere, as counts and a digest."""
+    found = repeated_passages.remove_repeats(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return similar_sets.near_duplicates(_table(spark, data_dir, "documents"))

@@ -218,21 +218,35 @@ def perplexity_bands(measured: DataFrame, width: float = BAND_WIDTH) -> tuple[di
     return {r.lang: band(r.q) for r in own}, band(everything.q)
 
 
+class Judge:
+    """The symbol model of a corpus and the perplexity bands of its languages."""
+
+    def __init__(self, documents: DataFrame, width: float = BAND_WIDTH):
+        runs = count_runs(documents).toPandas().sort_values("run")  # at most 32**4 rows
+        counts = (runs["run"].to_numpy(), runs["count"].to_numpy()) if len(runs) else (np.zeros(1, np.int64), np.ones(1, np.int64))
+        self.model = RunModel.estimate(*counts)
+        self.measured = written(measure(documents, self.model, ["doc_id", "lang"]), "quality")
+        self.bands, self.other = perplexity_bands(self.measured, width)
+
+    def kept(self) -> F.Column:
+        """Whether a measured row passes the base rules and lies in its language's band."""
+        middle, half = map(F.lit, self.other)
+        if self.bands:
+            table = [F.create_map(*[F.lit(x) for lang, b in self.bands.items() for x in (lang, b[i])])[F.col("lang")] for i in (0, 1)]
+            middle, half = F.coalesce(table[0], middle), F.coalesce(table[1], half)
+        allowed = half * F.sqrt(1 + SHORT_TEXT / F.col("n_runs"))
+        return ~base_failed() & F.coalesce(F.abs(F.col("log_perplexity") - middle) <= allowed, F.lit(False))
+
+
 def judge(documents: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
-    """Per document: word statistics, ``base_failed``, ``log_perplexity`` and ``kept``."""
-    runs = count_runs(documents).toPandas().sort_values("run")  # at most 32**4 rows
-    if runs.empty:
-        model = RunModel.estimate(np.zeros(1, np.int64), np.ones(1, np.int64))
-    else:
-        model = RunModel.estimate(runs["run"].to_numpy(), runs["count"].to_numpy())
-    measured = written(measure(documents, model, ["doc_id", "lang"]), "quality")
-    bands, other = perplexity_bands(measured, width)
-    middle, half = map(F.lit, other)
-    if bands:
-        table = [F.create_map(*[F.lit(x) for lang, b in bands.items() for x in (lang, b[i])])[F.col("lang")] for i in (0, 1)]
-        middle, half = F.coalesce(table[0], middle), F.coalesce(table[1], half)
-    failed = base_failed()
-    allowed = half * F.sqrt(1 + SHORT_TEXT / F.col("n_runs"))
-    inside = F.coalesce(F.abs(F.col("log_perplexity") - middle) <= allowed, F.lit(False))
-    return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                           failed.alias("base_failed"), (~failed & inside).alias("kept"), "log_perplexity")
+    """Per document: word statistics, ``base_failed``, ``kept`` and ``log_perplexity``."""
+    judged = Judge(documents, width)
+    return judged.measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                  base_failed().alias("base_failed"), judged.kept().alias("kept"), "log_perplexity")
+
+
+def keep_good(documents: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
+    """The documents that pass, with all their columns."""
+    judged = Judge(documents, width)
+    rows = documents.select(F.struct("*").alias("row"), "text", "lang")
+    return measure(rows, judged.model, ["row", "lang"]).filter(judged.kept()).select("row.*")

@@ -207,3 +207,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     named = written(named.join(lowest, "root").select("signature", "component"), "components")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
     return docs.join(named, "signature", "left").select("doc_id", "n_shingles", component.alias("component_id"))
+
+
+def one_per_group(documents: DataFrame) -> DataFrame:
+    """``documents`` with only the document of the smallest id left of each group of near duplicates; repeated rows stay once."""
+    first = near_duplicates(documents).filter("component_id <=> doc_id").select(F.col("doc_id").alias("__first"))
+    rows = documents.withColumn("__key", F.xxhash64("doc_id", "text"))
+    return rows.join(written(first, "first"), F.col("doc_id").eqNullSafe(F.col("__first")), "left_semi").dropDuplicates(["__key", "doc_id"]).drop("__key")

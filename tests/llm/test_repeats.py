@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from panelaudit.llm import repeated_passages
+from panelaudit.llm import repeated_passages, suffix_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -38,3 +38,38 @@ def test_repeated_words_go(spark):
 
 def test_empty_table(spark):
     assert repeated_passages.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def byte_corpus():
+    rng = random.Random(12)
+    text = lambda n: "".join(rng.choice("abcdefghij é\n") for _ in range(n))
+    shared, line = text(700), text(150)
+    docs = [text(rng.randint(0, 900)) for _ in range(25)] + [None, "", "z" * 450, text(90) + "z" * 210, "ab" * 300]
+    docs += [text(77) + shared + text(31), shared[100:400] + text(300), text(5) + shared[:330] + "!" + shared[331:], shared[300:498]]
+    docs += [text(rng.randint(0, 99)) + line + text(200) for _ in range(12)] + [text(k) + shared[200:420] + text(k) for k in range(12)]
+    return docs + [docs[4], docs[5] + "x", docs[6]]
+
+
+def check_bytes(spark, **options):
+    rows = [(i, t, 1) for i, t in enumerate(byte_corpus())]
+    df = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, core int").repartition(3)
+    got = sorted(tuple(r[:4]) + (bytes(r[4]),) for r in suffix_repeats.remove_repeats(df, **options).collect())
+    data = [(i, (t or "").encode()) for i, t, _ in rows + rows[:1]]
+    counts = Counter(d[s:s + 200] for _, d in data for s in range(len(d) - 199))
+    want = []
+    for i, d in data:
+        gone = {j for s in range(len(d) - 199) if counts[d[s:s + 200]] > 1 for j in range(s, s + 200)}
+        want.append((i, len(d), len(gone), sum(j - 1 not in gone for j in gone), bytes(x for j, x in enumerate(d) if j not in gone)))
+    assert got == sorted(want)
+
+
+def test_repeated_bytes_go(spark):
+    check_bytes(spark)
+
+
+def test_large_groups_are_split(spark):
+    check_bytes(spark, large_group=3)
+
+
+def test_no_bytes(spark):
+    assert suffix_repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
