@@ -243,13 +243,13 @@ def revolving_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_validation_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run and write both shipped products; one row per product and written table with its row count."""
     spark_tables = []
+    out_dir = storage.run_dir(spark, "results")
     for product in (TERM_PRODUCT, REVOLVING_PRODUCT):
-        out_dir = storage.run_dir(spark, f"results-{product}")
         runs.validation_run(spark, data_dir, product, out_dir)
         for table in ("findings", "issues", "summary", "metrics", "examples", "cases"):
             path = f"{out_dir}/{table}"
-            counts = spark.read.parquet(path).groupBy("product").count()
-            spark_tables.append(counts.select("product", F.lit(table).alias("table"), F.lit(path).alias("path"),
+            rows = spark.read.parquet(f"{path}/product={product}").agg(F.count("*").alias("count"))
+            spark_tables.append(rows.select(F.lit(product).alias("product"), F.lit(table).alias("table"), F.lit(path).alias("path"),
                                               F.col("count").alias("rows")))
     out = spark_tables[0]
     for t in spark_tables[1:]:

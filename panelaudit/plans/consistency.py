@@ -84,27 +84,18 @@ def cycle_dpd_mismatch(panel: DataFrame) -> DataFrame:
 
 # --- performance level and open date ----------------------------------------------
 
-def performance_levels(panel: DataFrame, limit: int = 1000) -> list[float]:
-    """Distinct non-null performance levels (a small coded set, size-checked)."""
-    rows = panel.select("grp1").filter(F.col("grp1").isNotNull()).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError("grp1 has more distinct values than a coded performance level can")
-    return sorted(r[0] for r in rows)
-
-
 def level_mix(panel: DataFrame) -> DataFrame:
     """Share of each performance level among each month's rows with a level; absent levels are 0."""
-    levels = performance_levels(panel)
-    names = [f"l{i}" for i in range(len(levels))]
-    wide = by_month(panel, F.count("grp1").alias("_known"),
-                    *[F.count_if(F.col("grp1") == lv).alias(nm) for lv, nm in zip(levels, names)])
-    if not levels:
-        return wide.select("month", F.lit(None).cast("double").alias("level"),
-                           F.lit(None).cast("double").alias("share")).limit(0)
-    level_of = F.create_map(*[x for lv, nm in zip(levels, names) for x in (F.lit(nm), F.lit(float(lv)))])
-    long = wide.unpivot(["month", "_known"], names, "_name", "_count")
-    share = F.when(F.col("_count") == 0, F.lit(0.0)).otherwise(ratio("_count", "_known"))
-    return long.select("month", level_of[F.col("_name")].alias("level"), share.alias("share"))
+    level = F.col("grp1").cast("double")
+    counts = panel.filter(F.col("rpt_mth").isNotNull()).groupBy(F.col("rpt_mth").alias("month"), level.alias("level")).count()
+    known = F.col("level").isNotNull()
+    months = counts.groupBy("month").agg(
+        F.sum(F.when(known, F.col("count"))).alias("_known"),
+        F.map_from_entries(F.collect_list(F.when(known, F.struct("level", "count")))).alias("_counts"))
+    levels = panel.agg(F.collect_set(level)).scalar()
+    grid = months.withColumn("_levels", levels).withColumn("level", F.explode("_levels"))
+    count = F.try_element_at("_counts", F.col("level"))
+    return grid.select("month", "level", F.coalesce(count / F.col("_known"), F.lit(0.0)).alias("share"))
 
 
 def functional_share(panel: DataFrame, threshold: float = 0.5) -> DataFrame:

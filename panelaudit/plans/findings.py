@@ -185,14 +185,13 @@ ATTESTATION_QUESTIONS = (
 )
 
 
-# Characters trimmed from both ends of an answer: all whitespace, non-breaking spaces included
-# (ASCII whitespace, Unicode space separators, the information separators 0x1C-0x1F and NEL).
-ANSWER_WHITESPACE = r"[\s\p{Z}\x{1c}-\x{1f}\x{85}]"
+# Characters trimmed from both ends of an answer: spaces, non-breaking ones included.
+ANSWER_SPACE = r"\p{Zs}"
 
 
 def confirms(answer: Column) -> Column:
-    """True where an answer, trimmed of surrounding whitespace and ignoring case, is 'yes'; null is false."""
-    trimmed = F.regexp_replace(answer, f"^{ANSWER_WHITESPACE}+|{ANSWER_WHITESPACE}+$", "")
+    """True where an answer, trimmed of surrounding spaces and ignoring case, is 'yes'; null is false."""
+    trimmed = F.regexp_replace(answer, f"^{ANSWER_SPACE}+|{ANSWER_SPACE}+$", "")
     return F.coalesce(F.lower(trimmed) == "yes", F.lit(False))
 
 
@@ -279,7 +278,8 @@ def order_keys(check_id: Column) -> list[Column]:
     section = F.coalesce(F.create_map(*[x for k, v in SECTION_ORDER.items() for x in (F.lit(k), F.lit(v))])[prefix],
                          F.lit(99))
     trailing = check_id.endswith("_HEATMAP") | check_id.endswith("_TREND")
-    return [section, prefix, F.coalesce(number, F.lit(0)), trailing.cast("int")]
+    place = F.create_map(*[x for i, k in enumerate(SECTION_ORDER) for x in (F.lit(k), F.lit(i))])[prefix]
+    return [section, F.coalesce(place, F.lit(len(SECTION_ORDER))), prefix, F.coalesce(number, F.lit(0)), trailing.cast("int")]
 
 
 def order_findings(findings: DataFrame) -> DataFrame:

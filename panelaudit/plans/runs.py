@@ -197,11 +197,13 @@ def flat_columns(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def write_results(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> DataFrame:
+def write_results(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet", product: str | None = None) -> DataFrame:
     """Write each table partitioned by product; returns (table, path, rows) as read back.
 
-    ``fmt`` is ``parquet`` or ``csv``; CSV files have a header row and carry
-    nested values as text (see ``flat_columns``).
+    Products share the tables: with ``product``, only its partition is replaced, also by an
+    empty result; without it, the partitions of the products in each table are.  ``fmt`` is
+    ``parquet`` or ``csv``; CSV files have a header row and carry nested values as text
+    (see ``flat_columns``).
     """
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"unsupported result format {fmt!r}; use parquet or csv")
@@ -209,16 +211,25 @@ def write_results(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parque
     written = []
     for name, df in tables.items():
         path = os.path.join(out_dir, name)
-        if fmt == "csv":
-            flat_columns(df).write.mode("overwrite").partitionBy("product").option("header", True).csv(path)
-            rows = spark.read.option("header", True).csv(path).count()
+        rows = flat_columns(df) if fmt == "csv" else df
+        if product is None:
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True).partitionBy("product").format(fmt).save(path)
+            back = read_results(spark, path, df, fmt)
         else:
-            df.write.mode("overwrite").partitionBy("product").parquet(path)
-            rows = spark.read.parquet(path).count()
-        written.append((name, path, rows))
+            own = os.path.join(path, f"product={product}")
+            rows.drop("product").write.mode("overwrite").option("header", True).format(fmt).save(own)
+            back = read_results(spark, path, df, fmt).filter(F.col("product") == product)
+        written.append((name, path, back.count()))
     return spark.createDataFrame(written, "table string, path string, rows bigint")
 
 
+def read_results(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parquet") -> DataFrame:
+    """A written table with the columns of ``like``, which an empty table needs to be read at all."""
+    schema = (flat_columns(like) if fmt == "csv" else like).schema
+    parts = [f for f in schema if f.name != "product"] + [f for f in schema if f.name == "product"]
+    return spark.read.schema(T.StructType(parts)).option("header", True).format(fmt).load(path)
+
+
 def validation_run(spark: SparkSession, data_dir: str, product: str, out_dir: str | None = None,
                    run_date: dt.date | None = None, fmt: str = "parquet") -> DataFrame:
     """Full validation of one product, written under ``out_dir``; returns the written findings in order.
@@ -245,9 +256,10 @@ def validation_run(spark: SparkSession, data_dir: str, product: str, out_dir: st
             "examples": examples,
             "cases": evidence.case_histories(panel, dictionary).withColumn("product", F.lit(product)),
         }
-        write_results(tables, out_dir, fmt)
+        write_results(tables, out_dir, fmt, product)
     finally:
         panel.unpersist()
     if fmt == "csv":
         return final.orderBy("position")
-    return spark.read.parquet(os.path.join(out_dir, "findings")).select(*final.columns).orderBy("position")
+    found = read_results(spark, os.path.join(out_dir, "findings"), final).filter(F.col("product") == product)
+    return found.select(*final.columns).orderBy("position")

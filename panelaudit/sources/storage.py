@@ -22,6 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getConf().get(CHECKPOINT_SETTING, None)
     if configured:
         return configured
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="panelaudit-")
     spark.conf.set(CHECKPOINT_SETTING, local)
     spark.sparkContext.setCheckpointDir(local)

@@ -15,8 +15,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Configuration tables are expected to be tiny; anything larger is a delivery error.
-MAX_CONFIG_ROWS = 10_000
 
 
 # Formats a delivered panel may arrive in; configuration tables are always Parquet.
@@ -46,30 +44,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     return spark.read.parquet(path)
 
 
-def _version(path: str) -> float | None:
-    """Modification time of a local table, used to notice a replaced configuration file."""
-    try:
-        return os.path.getmtime(path)
-    except OSError:
-        return None
+def _version(spark: SparkSession, path: str) -> int | None:
+    """Modification time of a table on any storage, used to notice a replaced configuration file."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    storage = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return storage.getFileStatus(target).getModificationTime() if storage.exists(target) else None
 
 
 @functools.lru_cache(maxsize=256)
-def _config_rows(spark: SparkSession, path: str, version: float | None) -> tuple:
-    rows = spark.read.parquet(path).limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"configuration table {path} has more than {MAX_CONFIG_ROWS} rows")
-    return tuple(r.asDict(recursive=True) for r in rows)
+def _config_rows(spark: SparkSession, path: str, version: int | None) -> tuple:
+    return tuple(r.asDict(recursive=True) for r in spark.read.parquet(path).collect())
 
 
 def read_config_rows(spark: SparkSession, data_dir: str, name: str) -> list[dict]:
-    """Read a configuration table to the driver, refusing one that is not small.
+    """Read a configuration table to the driver.
 
     The rows are remembered per session and file version, so the many jobs of one
     run read each configuration table once.
     """
     path = table_path(data_dir, name)
-    return [dict(r) for r in _config_rows(spark, path, _version(path))]
+    return [dict(r) for r in _config_rows(spark, path, _version(spark, path))]
 
 
 @dataclass(frozen=True)

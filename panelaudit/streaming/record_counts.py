@@ -22,7 +22,7 @@ from panelaudit.sources.tables import read_product, table_path
 
 
 def stream_panel(spark: SparkSession, data_dir: str, product: str = "TL01",
-                 max_files_per_trigger: int = 1) -> DataFrame:
+                 max_files_per_trigger: int = 1000) -> DataFrame:
     """The product's panel files as a stream of loaded rows."""
     prod = read_product(spark, data_dir, product)
     path = table_path(data_dir, prod.panel_table)

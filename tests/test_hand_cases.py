@@ -278,3 +278,28 @@ def test_late_arrivals_count_months_past_the_usual_lag(spark):
         (m1, 4, 1, 1, 1, 1, 2)
     assert r.late_share == pytest.approx(0.25)
     assert D.late_arrivals(panel, expected_lag=0).first().on_time == 0
+
+
+def test_level_mix_takes_any_number_of_levels(spark):
+    from panelaudit.plans.consistency import level_mix
+
+    rows = [{"eid": i, "rpt_mth": month(2021, 1), "grp1": float(i)} for i in range(1001)]
+    rows += [{"eid": 1, "rpt_mth": month(2021, 2), "grp1": 5.0}, {"eid": 2, "rpt_mth": month(2021, 3)}]
+    got = {(r.month, r.level): r.share for r in level_mix(make_panel(spark, rows)).collect()}
+    assert len(got) == 3 * 1001
+    assert got[month(2021, 1), 7.0] == 1 / 1001
+    assert (got[month(2021, 2), 5.0], got[month(2021, 2), 7.0], got[month(2021, 3), 5.0]) == (1.0, 0.0, 0.0)
+
+
+def test_products_share_written_tables(spark, tmp_path):
+    from panelaudit.plans.runs import write_results
+
+    schema = "product string, check_id string, tags array<string>"
+    table = lambda product, n: {"issues": spark.createDataFrame([(product, f"DQ{i}", ["a"]) for i in range(n)], schema)}
+    for fmt in ("parquet", "csv"):
+        out = str(tmp_path / fmt)
+        assert write_results(table("TL01", 3), out, fmt, "TL01").first().rows == 3
+        assert write_results(table("RC01", 2), out, fmt, "RC01").first().rows == 2
+        assert write_results(table("TL01", 0), out, fmt, "TL01").first().rows == 0  # a clean panel clears its own rows
+        left = spark.read.option("header", True).format(fmt).load(out + "/issues/product=RC01")
+        assert left.count() == 2
