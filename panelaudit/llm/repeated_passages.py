@@ -15,7 +15,6 @@ A null text has no words.  Repeated rows remove each other's passages, as copies
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from panelaudit.llm import filters
 from panelaudit.llm.byte_pairs import binary_column, map_rows
-from panelaudit.llm.text_arrays import Slice, mix, range_hashes, runs_of, slices
+from panelaudit.llm.text_arrays import Slice, range_hashes, runs_of, slices
 from panelaudit.sources.storage import written
 
 WINDOW = 35
