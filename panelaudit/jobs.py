@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelaudit.operators import workout
-from panelaudit.plans import consistency, data_quality, evidence, findings, revolving, runs, scores, term, tracking
+from panelaudit.plans import affected_accounts, consistency, data_quality, evidence, findings, model_panel, revolving, runs, scores, term, tracking
 from panelaudit.sources import storage
-from panelaudit.sources.panel import load_panel, load_renamed, type_validation_report
-from panelaudit.sources.tables import read_dictionary, read_table
+from panelaudit.sources.panel import load_panel, load_renamed, prepare_panel, rename_to_canonical, type_validation_report
+from panelaudit.sources.tables import read_dictionary, read_product, read_table
 from panelaudit.streaming import record_counts
 
 TERM_PRODUCT = "TL01"
@@ -67,6 +67,24 @@ revolving_duplicate_keys = on_panel(data_quality.duplicate_keys, REVOLVING_PRODU
 term_suspense_share = on_panel(data_quality.suspense_share)
 late_arrivals = on_panel(data_quality.late_arrivals)
 
+
+def revolving_suspense_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the revolving product's records and balance that matched no account, by month."""
+    product = read_product(spark, data_dir, REVOLVING_PRODUCT)
+    unmatched = prepare_panel(rename_to_canonical(read_table(spark, data_dir, "revolving_suspense"), product.mapping), product)
+    return data_quality.unmatched_share(load_panel(spark, data_dir, REVOLVING_PRODUCT), unmatched)
+
+
+# Model-ready panel
+model_ready_panel = on_panel(model_panel.model_ready_panel)
+target_reconciliation = on_panel(model_panel.target_reconciliation)
+default_vintages = on_panel(model_panel.default_vintages)
+delinquency_migration = on_panel(model_panel.delinquency_migration)
+
+# Accounts at fault
+account_impact = on_panel(affected_accounts.account_impact)
+example_histories = on_panel(affected_accounts.example_histories)
+
 # Column quality
 required_columns = on_panel_with_dictionary(data_quality.required_columns)
 missing_rate = on_panel_with_dictionary(data_quality.missing_rate)
@@ -162,6 +180,7 @@ score_heatmap = on_panel(scores.score_heatmap)
 score_extremes = on_panel(scores.score_extremes)
 score_missing = on_panel(scores.score_missing)
 score_drift = on_panel(scores.score_drift)
+score_discrimination = on_panel(scores.score_discrimination)
 segment_default_trend = on_panel(scores.segment_default_trend)
 segment_crossings = on_panel(scores.segment_crossings)
 

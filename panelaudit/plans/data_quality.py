@@ -234,6 +234,17 @@ def suspense_share(panel: DataFrame, account: int | None = None) -> DataFrame:
                       ratio("account_balance", "balance").alias("balance_share"))
 
 
+def unmatched_share(panel: DataFrame, unmatched: DataFrame) -> DataFrame:
+    """Rows and balance of records delivered apart because they matched no account, against all, by month."""
+    both = panel.select("rpt_mth", "cur_amt", F.lit(False).alias("_apart")).unionByName(
+        unmatched.select("rpt_mth", "cur_amt", F.lit(True).alias("_apart")))
+    per = by_month(both, F.count_if("_apart").alias("suspense_rows"), F.count(F.lit(1)).alias("total_rows"),
+                   F.coalesce(F.sum(F.when(F.col("_apart"), F.col("cur_amt"))), F.lit(0.0)).alias("suspense_balance"),
+                   F.coalesce(F.sum("cur_amt"), F.lit(0.0)).alias("total_balance"))
+    return per.select("month", "suspense_rows", "total_rows", ratio("suspense_rows", "total_rows").alias("row_share"),
+                      "suspense_balance", "total_balance", ratio("suspense_balance", "total_balance").alias("balance_share"))
+
+
 def late_arrivals(panel: DataFrame, expected_lag: int = 1) -> DataFrame:
     """Rows per reported month by when they were loaded, against the usual delivery lag.
 

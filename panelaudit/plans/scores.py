@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from panelaudit.functions.columns import count_true, ratio, truthy
 from panelaudit.operators.profiles import series_zscores
 from panelaudit.operators.quantiles import exact_percentiles
+from panelaudit.operators.running import running_totals
 
 SCORES = ("sc_orig", "sc_curr")
 ORIGINATION_SCORE = "sc_orig"
@@ -251,3 +252,25 @@ def segment_crossings(panel: DataFrame, max_segments: int = 5) -> DataFrame:
     return per_pair.select("score_name", "low", "high", "months", "crossings",
                            F.sum("crossings").over(w_s).cast("bigint").alias("total"),
                            (F.row_number().over(w_rank) == 1).alias("worst"))
+
+
+def score_discrimination(panel: DataFrame) -> DataFrame:
+    """How well each score separates later defaulters from the rest, by month and overall (month null).
+
+    Rows are counted per score value first; the area under the curve and the largest gap
+    between the two distributions follow from running totals over those values.
+    """
+    pop = score_population(panel)
+    valid = pop.filter(F.col("valid") & F.col("score_name").isin(list(score_plans(pop)) or [""]))
+    overall = F.lit(None).cast("date")
+    months = F.when(F.col(MONTH).isNull(), F.array(overall)).otherwise(F.array(F.col(MONTH), overall))
+    counts = valid.select("score_name", F.explode(months).alias("month"), "score", "target").groupBy("score_name", "month", "score").agg(
+        F.count_if(F.col("target") == 1).alias("bads"), F.count_if(F.col("target") == 0).alias("goods"))
+    running = running_totals(counts, ["score_name", "month"], "score", ["bads", "goods"])
+    bad_share, good_share = ratio("bads", "bads_total"), ratio("goods", "goods_total")
+    good_above = ratio(F.col("goods_total") - F.col("goods_so_far"), F.col("goods_total"))
+    gap = F.abs(ratio("bads_so_far", "bads_total") - ratio("goods_so_far", "goods_total"))
+    return running.groupBy("score_name", "month").agg(
+        F.sum("bads").alias("bads"), F.sum("goods").alias("goods"),
+        F.sum(bad_share * (good_above + good_share / 2)).alias("auc"), F.max(gap).alias("ks")).select(
+        "score_name", "month", "bads", "goods", "auc", (2 * F.col("auc") - 1).alias("gini"), "ks")
