@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelaudit.operators import workout
-from panelaudit.plans import affected_accounts, consistency, data_quality, evidence, findings, model_panel, revolving, runs, scores, term, tracking
+from panelaudit.plans import affected_accounts, consistency, data_quality, evidence, findings, model_panel, portfolio, revolving, runs, scores, term, tracking
 from panelaudit.sources import storage
 from panelaudit.sources.panel import load_panel, load_renamed, prepare_panel, rename_to_canonical, type_validation_report
 from panelaudit.sources.tables import read_dictionary, read_product, read_table
@@ -259,6 +259,11 @@ def revolving_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.validation_run(spark, data_dir, REVOLVING_PRODUCT)
 
 
+def portfolio_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full validation of every delivered product into one store; one status row per product."""
+    return portfolio.portfolio_validation_run(spark, data_dir)
+
+
 def write_validation_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run and write both shipped products; one row per product and written table with its row count."""
     spark_tables = []

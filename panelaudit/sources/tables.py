@@ -51,6 +51,11 @@ def _version(spark: SparkSession, path: str) -> int | None:
     return storage.getFileStatus(target).getModificationTime() if storage.exists(target) else None
 
 
+def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a table has been delivered, on any storage."""
+    return _version(spark, table_path(data_dir, name)) is not None
+
+
 @functools.lru_cache(maxsize=256)
 def _config_rows(spark: SparkSession, path: str, version: int | None) -> tuple:
     return tuple(r.asDict(recursive=True) for r in spark.read.parquet(path).collect())
