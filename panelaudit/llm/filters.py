@@ -19,9 +19,9 @@ def build(hashes: DataFrame) -> np.ndarray:
     """The filter of a table with one ``long`` column named ``hash``."""
     slot = F.pmod("hash", F.lit(SLOTS))
     words = hashes.select(slot.alias("s")).groupBy(F.shiftright("s", 6).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(s % 64 as int))")).alias("bits")).toPandas()  # at most SLOTS / 64 rows
+        F.bit_or(F.expr("shiftleft(1L, cast(s % 64 as int))")).alias("bits")).toArrow()  # at most SLOTS / 64 rows
     out = np.zeros(SLOTS // 64, np.uint64)
-    out[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    out[words["at"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return out
 
 

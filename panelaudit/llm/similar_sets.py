@@ -5,17 +5,16 @@ when their sets share at least three quarters of their union, so sets of sizes a
 differ in at most (a + b) / 7 shingles.
 
 1. Documents with equal sets count as one from here on.
-2. A quarter of a set at most may be missing from a partner.  Spark counts the shingles in
-   a fixed part of the hash range; a document with too many shingles there that occur
-   nowhere else has no partner and is left out.
+2. Spark counts the shingles that occur in one document only.  Two sets differ by all such
+   shingles of both, which leaves most sets without a possible partner.
 3. Shingles are dealt to parts, and each part keeps the exclusive-or of its shingles'
    hashes.  Each shingle by which two sets differ changes one part, so the number of parts
    that differ is at most the number of shingles that do.  Each size band has more parts
-   than partners may differ in, hence linked documents agree in a part: the parts are the
-   keys of an equi-join.
-4. In each group of a key, members are first compared with one of them only.  Verified
-   links form components; only groups that still span several components are compared
-   further, and only across components.
+   than partners may differ in, hence linked documents agree in several parts: the parts are
+   the keys of an equi-join, and each set leaves out its most frequent ones.
+4. Each set is first compared with one head, a set from the middle of its group.  Verified
+   links form components.  What may still link them is compared in blocks among the sets of
+   one head, and by shared keys among those of different heads.
 
 A null text or one without words has an empty set and no links.
 """
@@ -27,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelaudit.llm import filters
@@ -36,7 +35,9 @@ from panelaudit.llm.text_arrays import Slice, mix, range_hashes, runs_of, slices
 from panelaudit.sources.storage import written
 
 WORDS = 5
-COUNTED = np.uint64(int(0.3 * 2**64))  # shingles below are counted: a little more than the quarter that may be missing
+COLUMNS = 4096  # shingles that are compared at once
+SPREAD_SHINGLES, SPREAD_BLOCKS = 1 << 14, 32  # a head's sets go to a block for so many shingles, up to so many blocks
+BLOCK_SHINGLES, BLOCK_SETS = 1 << 22, 1000  # beyond those, a block holds about so many at most
 BAND = 4 / 3  # ratio of a size band, the most that linked sets may differ in size
 
 
@@ -73,52 +74,63 @@ def _bands(n: int) -> list[tuple[int, int]]:
     return found
 
 
-def part_keys(hashes: np.ndarray) -> np.ndarray:
-    """The join keys of one set: the parts of its parity sketch in each band."""
-    keys = []
+def part_keys(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The join keys of one set, which are the parts of its parity sketch in each band, and how many of a key's band are spare.
+
+    A key's lowest six bits hold its band.  Of ``present`` parts at most ``most`` differ from a partner's,
+    so the two share ``present - most`` keys at least, and one of them remains when each set
+    leaves out ``present - most - 1`` keys that come first in an order common to all sets.
+    """
+    keys, spare = [], []
     for band, most in _bands(len(hashes)):
         parts = most + most // 4 + 1
         part = (mix(hashes + np.uint64(99)) % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         present, begin = np.unique(part[order], return_index=True)
         parity = np.bitwise_xor.reduceat(hashes[order], begin)
+        left_out = max(len(present) - most - 1, 0)
         if len(present) <= most:  # partners might agree in empty parts only
             empty = np.setdiff1d(np.arange(parts), present)
             present, parity = np.concatenate([present, empty]), np.concatenate([parity, np.zeros(len(empty), np.uint64)])
-        keys.append(mix(parity ^ mix((present + (band << 40)).astype(np.uint64) + np.uint64(1))))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        key = mix(parity ^ mix((present + (band << 40)).astype(np.uint64) + np.uint64(1)))
+        keys.append(key & ~np.uint64(63) | np.uint64(band))
+        spare.append(np.full(len(key), left_out, np.int32))
+    return (np.concatenate(keys), np.concatenate(spare)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int32))
 
 
 def _common_shingles(documents: DataFrame) -> np.ndarray:
-    """A filter of the counted shingles that occur in two documents or more."""
+    """A filter of the shingles that occur in two documents or more."""
     def tasks(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
             found = [shingle_sets(part)[0] for part in slices(batch.column(0))]
             hashes = np.concatenate(found or [np.zeros(0, np.uint64)])
-            hashes, counts = np.unique(hashes[hashes < COUNTED], return_counts=True)
+            hashes, counts = np.unique(hashes, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.minimum(counts, 2).astype(np.int32))], ["hash", "n"])
 
     return filters.build(documents.select("text").mapInArrow(tasks, "hash long, n int").groupBy("hash").agg(F.sum("n").alias("n")).filter("n > 1").select("hash"))
 
 
 def _candidates(documents: DataFrame, common: np.ndarray) -> DataFrame:
-    """``signature``, ``n``, packed ``shingles`` (five bytes each) and ``keys`` of each set that may have a partner."""
+    """``signature``, ``n``, packed ``shingles`` (five bytes each), ``keys`` and their ``spare`` of each set that may have a partner."""
     def tasks(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
             for part in slices(batch.column(0)):
                 hashes, offsets = shingle_sets(part)
-                alone = np.concatenate([[0], np.cumsum((hashes < COUNTED) & ~filters.holds(common, hashes))])
+                alone = np.concatenate([[0], np.cumsum(~filters.holds(common, hashes))])
                 n = np.diff(offsets)
                 signatures = _signatures(hashes, offsets)
-                may = np.flatnonzero((n > 0) & (4 * np.diff(alone[offsets]) <= n))
+                alone = np.diff(alone[offsets])
+                may = np.flatnonzero((n > 0) & (4 * alone <= n))
                 may = may[np.unique(signatures[may], return_index=True)[1]]
                 keys = [part_keys(hashes[offsets[i]:offsets[i + 1]]) for i in may]
                 packed = hashes[runs_of(n[may], offsets[:-1][may])].view(np.uint8).reshape(-1, 8)[:, 3:].reshape(-1)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(signatures[may]), pa.array(n[may]), binary_column(packed, 5 * np.concatenate([[0], np.cumsum(n[may])])),
-                    binary_column(np.concatenate(keys or [np.zeros(0, np.uint64)]), np.cumsum([0, *map(len, keys)]))], ["signature", "n", "shingles", "keys"])
+                    pa.array(signatures[may]), pa.array(n[may]), pa.array(7 * alone[may] - n[may]), binary_column(packed, 5 * np.concatenate([[0], np.cumsum(n[may])])),
+                    binary_column(np.concatenate([k for k, _ in keys] or [np.zeros(0, np.uint64)]), np.cumsum([0, *(len(k) for k, _ in keys)])),
+                    binary_column(np.concatenate([s for _, s in keys] or [np.zeros(0, np.int32)]), np.cumsum([0, *(len(s) for _, s in keys)]))],
+                    ["signature", "n", "excess", "shingles", "keys", "spare"])
 
-    return documents.select("text").mapInArrow(tasks, "signature long, n long, shingles binary, keys binary")
+    return documents.select("text").mapInArrow(tasks, "signature long, n long, excess long, shingles binary, keys binary, spare binary")
 
 
 def _unpacked_keys(sets: DataFrame) -> DataFrame:
@@ -126,9 +138,24 @@ def _unpacked_keys(sets: DataFrame) -> DataFrame:
         for batch in stream:
             keys = [np.frombuffer(k, np.int64) for k in batch.column(1).to_pylist()]
             if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.repeat(batch.column(0).to_numpy(), [*map(len, keys)]))], ["key", "signature"])
+                spare = np.concatenate([np.frombuffer(s, np.int32) for s in batch.column(2).to_pylist()])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.repeat(batch.column(0).to_numpy(), [*map(len, keys)])), pa.array(spare)], ["key", "signature", "spare"])
+
+    return sets.select("signature", "keys", "spare").mapInArrow(tasks, "key long, signature long, spare int")
+
 
-    return sets.select("signature", "keys").mapInArrow(tasks, "key long, signature long")
+def _rare_keys(sets: DataFrame) -> DataFrame:
+    """``key``, ``signature`` and ``weight`` of the shared keys left when each set leaves out its most frequent ones.
+
+    The weight adds up how many sets share the keys of a set: it is highest in the middle of a group.
+    """
+    keys = _unpacked_keys(sets)
+    shared = written(keys.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1"), "keys")
+    band = Window.partitionBy("signature", F.col("key").bitwiseAND(63))
+    ranked = keys.join(shared, "key").select(
+        "key", "signature", "spare", F.sum("members").over(band).alias("weight"),
+        F.row_number().over(band.orderBy(F.desc("members"), "key")).alias("place"))
+    return ranked.filter("place > spare").select("key", "signature", "weight")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -168,24 +195,83 @@ def components(edges: DataFrame) -> DataFrame:
             return roots
 
 
+def _connected(hashes: np.ndarray, rows: np.ndarray, sizes: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """For each set the first one that links reach from it; only links between different roots are looked at.
+
+    ``hashes`` holds the shingles of all sets and ``rows`` the set of each.
+    """
+    n = len(sizes)
+    values, column, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    order = np.argsort(column, kind="stable")
+    order = order[counts[column[order]] > 1]  # a shingle of one set adds to no intersection
+    rows, column = rows[order], (np.cumsum(counts > 1) - 1)[column[order]]
+    shared = np.zeros((n, n), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [first, first + COLUMNS])
+        held = np.zeros((n, COLUMNS), np.float32)
+        held[rows[a:b], column[a:b] - first] = 1
+        shared += held @ held.T
+    linked = 100 * shared.astype(np.int64) >= 75 * (sizes[:, None] + sizes - shared.astype(np.int64))
+    linked &= roots[:, None] != roots
+    a, b = np.nonzero(linked)
+    label = np.arange(n)
+    while True:
+        low = label.copy()
+        np.minimum.at(low, a, label[b])
+        low = low[low]
+        if (low == label).all():
+            return label
+        label = low
+
+
+def _links_under_heads(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Connections (``a``, ``b``) between sets of one head that different roots hold so far.
+
+    A head's sets are dealt to blocks, and every two blocks meet in one task.  A block's size is
+    bounded, and each task returns one connection per set at most, however many sets link.
+    """
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        sizes, names = group["n"].to_numpy(), group["signature"].to_numpy()
+        label = _connected(_wide(b"".join(group["shingles"])), np.repeat(np.arange(len(sizes)), sizes), sizes, group["root"].to_numpy())
+        moved = label != np.arange(len(label))
+        return pd.DataFrame({"a": names[moved], "b": names[label[moved]]})
+
+    spread = F.least(F.ceil(F.col("shingles") / SPREAD_SHINGLES), F.lit(SPREAD_BLOCKS))
+    blocks = F.greatest(spread, F.ceil(F.col("shingles") / BLOCK_SHINGLES), F.ceil(F.col("members") / BLOCK_SETS))
+    heads = placed.groupBy("head").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.sum("n").alias("shingles"), F.count("*").alias("members"))
+    heads = heads.filter("low < high").select("head", blocks.alias("blocks"))
+    dealt = placed.join(heads, "head").withColumn("own", F.pmod(F.xxhash64("signature"), "blocks"))
+    dealt = dealt.join(sets.select("signature", "shingles"), "signature").withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    dealt = dealt.select("head", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "signature", "root", "n", "shingles")
+    return dealt.groupBy("head", "i", "j").applyInPandas(compare, "a long, b long")
+
+
+def _pairs_across_heads(members: DataFrame, placed: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of sets that share a key but neither head nor root, and that their own shingles leave room to link."""
+    held = members.select("key", "signature").join(placed, "signature")
+    open_keys = held.groupBy("key").agg(*(f(c).alias(f"{c}_{f.__name__}") for c in ("root", "head") for f in (F.min, F.max)))
+    open_keys = open_keys.filter("root_min < root_max and head_min < head_max").select("key")
+    held = written(held.join(open_keys, "key"), "open-groups").select("key", "signature", "head", "root", "n", "excess")
+    a, b = held.toDF("key", "a", "head_a", "root_a", "n_a", "excess_a"), held.toDF("key", "b", "head_b", "root_b", "n_b", "excess_b")
+    near = "excess_a + excess_b <= 0 and 4 * n_a >= 3 * n_b and 4 * n_b >= 3 * n_a"
+    return a.join(b, "key").filter(f"a < b and head_a != head_b and root_a != root_b and {near}").select("a", "b").distinct()
+
+
 def link_groups(documents: DataFrame) -> DataFrame:
     """``signature`` and ``root`` of every set that links with a different one."""
     sets = written(_candidates(documents, _common_shingles(documents)).groupBy("signature").agg(
-        F.first("n").alias("n"), F.first("shingles").alias("shingles"), F.first("keys").alias("keys")), "sets")
-    keys = _unpacked_keys(sets)
-    heads = written(keys.groupBy("key").agg(F.min("signature").alias("head"), F.max("signature").alias("other")).filter("head < other").select("key", "head"), "keys")
-    shared = written(keys.join(heads, "key"), "shared-keys")
+        *(F.first(c).alias(c) for c in ("n", "excess", "shingles", "keys", "spare"))), "sets")
+    members = written(_rare_keys(sets), "shared-keys")
+    heads = members.groupBy("key").agg(F.max_by("signature", F.struct("weight", "signature")).alias("head"))
     # each set first meets the head with which it shares most parts
-    best = (shared.filter("signature != head").groupBy("signature", "head").count()
-            .groupBy("signature").agg(F.max_by("head", F.struct("count", "head")).alias("head")))
+    best = written(members.join(heads, "key").filter("signature != head").groupBy("signature", "head").count()
+                   .groupBy("signature").agg(F.max_by("head", F.struct("count", "head")).alias("head")), "heads")
     first = written(_linked(best.select(F.col("signature").alias("a"), F.col("head").alias("b")), sets), "links")
-    known = components(first)
-    rooted = shared.join(known.withColumnRenamed("node", "signature"), "signature", "left").select("key", "signature", F.coalesce("root", "signature").alias("root"))
-    open_keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("key")
-    rest = written(rooted.join(written(open_keys, "open-keys"), "key", "left_semi"), "open-groups")
-    a, b = rest.toDF("key", "a", "root_a"), rest.toDF("key", "b", "root_b")
-    across = a.join(b, "key").filter("root_a < root_b").select("a", "b").distinct()
-    return components(first.union(written(_linked(across, sets), "links")))
+    known = components(first).withColumnRenamed("node", "signature")
+    placed = written(sets.select("signature", "n", "excess").join(best, "signature", "left").join(known, "signature", "left").select(
+        "signature", "n", "excess", F.coalesce("head", "signature").alias("head"), F.coalesce("root", "signature").alias("root")), "placed")
+    across = written(_linked(_pairs_across_heads(members, placed), sets), "links")
+    return components(first.union(written(_links_under_heads(placed, sets), "links")).union(across))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:

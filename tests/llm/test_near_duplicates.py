@@ -62,7 +62,24 @@ def test_linked_sets_agree_in_a_part():
         x, y = pool[:a], np.concatenate([pool[:shared], pool[a:a + int(rng.integers(0, most + 1))]]) if most >= 0 else pool[:a]
         union = len(np.union1d(x, y))
         if 4 * len(np.intersect1d(x, y)) >= 3 * union:
-            assert len(np.intersect1d(similar_sets.part_keys(x), similar_sets.part_keys(y))), (len(x), len(y))
+            assert len(np.intersect1d(similar_sets.part_keys(x)[0], similar_sets.part_keys(y)[0])), (len(x), len(y))
+
+
+def test_many_edits_of_one_text(spark):
+    """Edits of one text that link with it, with each other only, or with nothing, in more than one block."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for _ in range(260):
+        words = list(base)
+        for _ in range(rng.randint(2, 9)):
+            words[rng.randrange(len(words))] = f"x{rng.randrange(40)}"
+        texts.append(" ".join(words))
+        if rng.random() < 0.2:  # a second edit of the edited text
+            words[rng.randrange(len(words))] = "y"
+            texts.append(" ".join(words))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(tuple(r) for r in similar_sets.near_duplicates(df).collect()) == groups(texts)
 
 
 def test_empty_table(spark):
