@@ -9,8 +9,10 @@ its language's band: the language's median plus or minus a number of robust stan
 deviations of the log perplexity, more for short texts, whose perplexity varies more.
 Text that repeats itself falls below the band, and text of unusual signs above it.
 
-Languages with fewer than ``MIN_LANGUAGE_SHARE`` of the documents, and null ones, share
-the band of all documents.  A null text counts as empty; it fails the base rules.
+Documents without a language form a group with a band of its own.  Where fewer than
+``MIN_BAND_DOCUMENTS`` documents of a language pass the base rules, there is no band to
+hold them against, and those that pass are kept.  A null text counts as empty; it fails
+the base rules.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ REPEATED_WINDOW = 8
 MAX_REPEATED_PERCENT = 30
 BAND_WIDTH = 5.0  # robust standard deviations on either side of a language's median
 SHORT_TEXT = 1000  # symbols at which a text's own variation doubles the variance between texts
-MIN_LANGUAGE_SHARE = 0.001  # so at most 1,000 languages have a band of their own
+MIN_BAND_DOCUMENTS = 50  # fewer don't show how far a language's perplexity spreads
 SYMBOLS = b"#*$%&|<>"
 
 
@@ -203,19 +205,12 @@ def base_failed() -> F.Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
-def perplexity_bands(measured: DataFrame, width: float = BAND_WIDTH) -> tuple[dict[str, tuple[float, float]], tuple[float, float]]:
-    """Median log perplexity and half the band's width, by common language and for all documents that pass the base rules."""
+def perplexity_bands(measured: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
+    """``band_lang``, the ``middle`` of its log perplexity and ``half`` the band's width, from the documents that pass the base rules."""
     rows = measured.filter(~base_failed() & F.col("log_perplexity").isNotNull())
-    quartiles = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000).alias("q")
-
-    def band(q: list[float]) -> tuple[float, float]:
-        return q[1], width * max(q[2] - q[0], 1e-3) / 1.349  # the quartiles of a normal distribution lie that far apart
-
-    everything = rows.agg(quartiles, F.count("*").alias("n")).first()
-    if not everything.n:
-        return {}, (0.0, 0.0)
-    own = rows.filter("lang is not null").groupBy("lang").agg(quartiles, F.count("*").alias("n")).filter(F.col("n") >= MIN_LANGUAGE_SHARE * everything.n).collect()
-    return {r.lang: band(r.q) for r in own}, band(everything.q)
+    bands = rows.groupBy(F.col("lang").alias("band_lang")).agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000).alias("q"), F.count("*").alias("n"))
+    spread = F.greatest(F.col("q")[2] - F.col("q")[0], F.lit(1e-3)) / 1.349  # the quartiles of a normal distribution lie that far apart
+    return bands.filter(F.col("n") >= MIN_BAND_DOCUMENTS).select("band_lang", F.col("q")[1].alias("middle"), (width * spread).alias("half"))
 
 
 class Judge:
@@ -226,27 +221,25 @@ class Judge:
         counts = (runs["run"].to_numpy(), runs["count"].to_numpy()) if len(runs) else (np.zeros(1, np.int64), np.ones(1, np.int64))
         self.model = RunModel.estimate(*counts)
         self.measured = written(measure(documents, self.model, ["doc_id", "lang"]), "quality")
-        self.bands, self.other = perplexity_bands(self.measured, width)
+        self.bands = written(perplexity_bands(self.measured, width), "quality-bands")
 
-    def kept(self) -> F.Column:
-        """Whether a measured row passes the base rules and lies in its language's band."""
-        middle, half = map(F.lit, self.other)
-        if self.bands:
-            table = [F.create_map(*[F.lit(x) for lang, b in self.bands.items() for x in (lang, b[i])])[F.col("lang")] for i in (0, 1)]
-            middle, half = F.coalesce(table[0], middle), F.coalesce(table[1], half)
-        allowed = half * F.sqrt(1 + SHORT_TEXT / F.col("n_runs"))
-        return ~base_failed() & F.coalesce(F.abs(F.col("log_perplexity") - middle) <= allowed, F.lit(False))
+    def verdicts(self, measured: DataFrame) -> DataFrame:
+        """Measured rows with ``kept``: whether they pass the base rules and lie in their language's band, if it has one."""
+        allowed = F.col("half") * F.sqrt(1 + SHORT_TEXT / F.col("n_runs"))
+        inside = F.col("half").isNull() | (F.abs(F.col("log_perplexity") - F.col("middle")) <= allowed)
+        joined = measured.join(self.bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
+        return joined.withColumn("kept", ~base_failed() & F.coalesce(inside, F.lit(False)))
 
 
 def judge(documents: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
     """Per document: word statistics, ``base_failed``, ``kept`` and ``log_perplexity``."""
     judged = Judge(documents, width)
-    return judged.measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                                  base_failed().alias("base_failed"), judged.kept().alias("kept"), "log_perplexity")
+    return judged.verdicts(judged.measured).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                                   base_failed().alias("base_failed"), "kept", "log_perplexity")
 
 
 def keep_good(documents: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
     """The documents that pass, with all their columns."""
     judged = Judge(documents, width)
     rows = documents.select(F.struct("*").alias("row"), "text", "lang")
-    return measure(rows, judged.model, ["row", "lang"]).filter(judged.kept()).select("row.*")
+    return judged.verdicts(measure(rows, judged.model, ["row", "lang"])).filter("kept").select("row.*")

@@ -48,6 +48,22 @@ def test_statistics_and_verdicts(spark):
     assert not got[len(rows) - 1].base_failed and not got[len(rows) - 1].kept  # signs and numbers go
 
 
+def test_rare_languages_stay(spark):
+    # texts made up for the test: 3,000 in one language, 60 and 2 in others with letters and perplexity of their own
+    rng = random.Random(8)
+    words = {"en": "the house river stone walks slowly green quiet morning letter".split(), "pl": "żółć gęś łódź źdźbło świt chrząszcz trzcina książka wąż jeż".split(),
+             "ru": "дом река камень утро письмо тихо зелёный идёт медленно дождь".split()}
+    langs = ["en"] * 3000 + ["pl"] * 60 + ["ru"] * 2
+    rows = [(i, " ".join(rng.choice(words[lang]) for _ in range(150)), lang) for i, lang in enumerate(langs)]
+    signs = " ".join(f"{rng.randrange(10**9)}#$%" for _ in range(150))
+    rows += [(len(rows), signs, "pl"), (len(rows) + 1, "short", "ru")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in quality.judge(df).filter("kept").collect()}
+    assert len(kept & set(range(3000, 3060))) >= 59 and set(range(3060, 3062)) <= kept
+    assert not {3062, 3063} & kept
+    assert {r.doc_id for r in quality.keep_good(df).collect()} == kept
+
+
 def test_empty_table(spark):
     assert quality.judge(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
 
