@@ -33,8 +33,8 @@ ORDER = 4
 MIN_WORDS = 20
 REPEATED_WINDOW = 8
 MAX_REPEATED_PERCENT = 30
-BAND_WIDTH = 5.0  # robust standard deviations on either side of a language's median
-SHORT_TEXT = 1000  # symbols at which a text's own variation doubles the variance between texts
+BAND_WIDTH = 1.25  # robust standard deviations on either side of a language's median
+SHORT_TEXT = 8000  # symbols at which a text's own variation doubles the variance between texts
 MIN_BAND_DOCUMENTS = 50  # fewer don't show how far a language's perplexity spreads
 SYMBOLS = b"#*$%&|<>"
 

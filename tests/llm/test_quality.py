@@ -64,6 +64,13 @@ def test_rare_languages_stay(spark):
     assert {r.doc_id for r in quality.keep_good(df).collect()} == kept
 
 
+def test_labelled_documents(spark, sf001):
+    judged = quality.judge(spark.read.parquet(f"{sf001}/documents.parquet")).filter("not base_failed")
+    rows = judged.join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").filter("quality is not null").select("quality", "kept").collect()
+    bad, good = ([r.kept for r in rows if r.quality == q] for q in (0, 1))
+    assert sum(bad) < 0.3 * len(bad) and sum(good) >= 0.99 * len(good)
+
+
 def test_empty_table(spark):
     assert quality.judge(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
 
