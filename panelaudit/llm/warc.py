@@ -1,7 +1,8 @@
 """Web archives (WARC): records written from pages, and a reader that salvages damaged files.
 
 The writer stores each payload of at least ``MIN_REVISIT_BYTES`` once; further records
-with the same payload are revisits that name it.  The reader checks every record's
+with the same payload are revisits that name it.  Each record is a gzip member of its
+own, so damage to one leaves the others readable.  The reader checks every record's
 length, end and payload digest.  Where a check fails it looks for the next gzip member
 or version line that begins a valid record, goes on from there, and reports the bytes
 it skipped as a gap.
@@ -11,6 +12,7 @@ A null page counts as empty.  Rows equal in id and payload are written each for
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
@@ -41,8 +43,31 @@ def plan_records(pages: DataFrame, key: str = "page_id", body: str = "html") ->
     return joined.select("id", "url", "payload", "digest", "size", F.when(F.col("stored") != F.col("id"), F.col("stored")).alias("refers_to"))
 
 
+def _open_member(record: bytes) -> bytes:
+    """A record as a gzip member without its last byte, which is always zero.
+
+    A member ends in its content's length, lowest byte first, so only contents of
+    16 MiB and more can end otherwise; an empty member after them ends in zero again.
+    """
+    member = gzip.compress(record, 6, mtime=0)
+    return (member if member[-1] == 0 else member + gzip.compress(b"", mtime=0))[:-1]
+
+
+def _compressed(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in stream:
+        members, size = [], 0
+        for record in batch.column(0):
+            members.append(_open_member(record.as_py()))
+            size += len(members[-1])
+            if size > 4 << 20:
+                yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["value"])
+                members, size = [], 0
+        if members:
+            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["value"])
+
+
 def write_archives(records: DataFrame, path: str) -> None:
-    """Write planned records as gzip-compressed WARC files."""
+    """Write planned records as WARC files, each record a gzip member; Spark names the files ``.txt``."""
     line = F.lit("\r\n")
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size").cast("string"), F.lit("\r\n\r\n"))
@@ -54,8 +79,10 @@ def write_archives(records: DataFrame, path: str) -> None:
         F.coalesce(F.concat(F.lit("WARC-Refers-To: "), record_id(F.col("refers_to")), F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest\r\n")), F.lit("")),
         F.lit("WARC-Payload-Digest: sha1:"), F.col("digest"), line, F.lit("Content-Type: application/http; msgtype=response\r\nContent-Length: "),
         (F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("size"))).cast("string"), F.lit("\r\n\r\n"))
-    text = F.concat(head, http, F.when(revisit, "").otherwise(F.col("payload")))
-    records.select(text.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression="gzip")
+    text = F.concat(head, http, F.when(revisit, "").otherwise(F.col("payload")), F.lit("\r\n\r\n"))
+    members = records.select(text.cast("binary").alias("value")).mapInArrow(_compressed, "value binary")
+    # the separator is the zero byte that each member lacks
+    members.select(F.col("value").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -108,13 +135,16 @@ def parse_records(data: bytes) -> Iterator[tuple]:
 
 def _inflate(data: bytes, at: int) -> tuple[bytes, int, bool]:
     """What the gzip member at ``at`` holds, where it ends, and whether it is whole; a damaged one gives what comes before the damage."""
-    stream, parts, read = zlib.decompressobj(31), [], at
-    try:
-        while not stream.eof and read < len(data):
-            parts.append(stream.decompress(data[read:read + 65536]))
-            read += 65536
-    except zlib.error:
-        return b"".join(parts), at, False
+    stream, parts, read, step = zlib.decompressobj(31), [], at, 65536
+    while not stream.eof and read < len(data):
+        before = stream.copy()
+        try:
+            parts.append(stream.decompress(data[read:read + step]))
+            read += step
+        except zlib.error:
+            if step == 1:
+                return b"".join(parts), at, False
+            stream, step = before, step // 16  # an error discards what its input held before the damage
     return b"".join(parts), min(read, len(data)) - len(stream.unused_data), stream.eof
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
 
 from panelaudit.llm import warc
 
@@ -39,6 +40,30 @@ def test_salvage_of_gzip_members():
     assert [r[:2] for r in found if r[2]] == [(len(parts[0]), len(parts[1]))]
 
 
+def test_salvage_before_damage_in_one_member():
+    rng = random.Random(4)
+    records = [record(i, rng.randbytes(2000)) for i in range(12)]
+    data = bytearray(gzip.compress(b"".join(records)))
+    data[-8] ^= 0xFF  # the checksum, damaged for the test
+    assert len(ids(warc.parse_archive(bytes(data)))) == 12
+
+
+def test_salvage_of_written_archives(spark, tmp_path):
+    rng = random.Random(6)
+    pages = [(i, f"http://a/{i}", rng.randbytes(400).hex()) for i in range(40)] + [(40, "http://a/zeros", "0" * (17 << 20))]
+    path = str(tmp_path / "archives")
+    warc.write_archives(warc.plan_records(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)), path)
+    whole = {f: f.read_bytes() for f in (tmp_path / "archives").glob("part-*")}
+    assert all(gzip.decompress(data).startswith(b"WARC/1.0") for data in whole.values())
+    file, data = max(whole.items(), key=lambda x: len(x[1]))
+    before = ids(warc.parse_archive(data))
+    damaged = bytearray(data)
+    damaged[len(data) // 3:len(data) // 3 + 4] = b"\xff\xff\xff\xff"  # damaged for the test
+    after = ids(warc.parse_archive(bytes(damaged)))
+    assert len(before) > 3 and len(after) >= len(before) - 2 and after[-1] == before[-1]
+    assert sum(len(ids(warc.parse_archive(x))) for x in whole.values()) == len(pages)
+
+
 def test_pages_round_trip(spark):
     long, longest = "é" * 600, "WARC/1.0\r\n\r\n" * 300
     bodies = [long, None, "", long, "short", "short", longest, long, longest]
