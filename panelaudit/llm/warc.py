@@ -7,7 +7,8 @@ length, end and payload digest.  Where a check fails it looks for the next gzip
 or version line that begins a valid record, goes on from there, and reports the bytes
 it skipped as a gap.
 
-A null page counts as empty.  Rows equal in id and payload are written each for itself.
+A null page counts as empty.  A page without an id gets a random record id, keeps its own
+payload, and comes back without an id.  Rows equal in id and payload are written each for itself.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def plan_records(pages: DataFrame, key: str = "page_id", body: str = "html") ->
     copies = (records.filter(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest")
               .agg(F.max("id").alias("stored"), F.count("*").alias("n")).filter("n > 1").select("digest", "stored"))
     joined = records.join(written(copies, "warc-copies"), "digest", "left")
-    return joined.select("id", "url", "payload", "digest", "size", F.when(F.col("stored") != F.col("id"), F.col("stored")).alias("refers_to"))
+    return joined.select("id", "url", "payload", "digest", "size", F.when(F.col("id").isNotNull() & (F.col("stored") != F.col("id")), F.col("stored")).alias("refers_to"))
 
 
 def _open_member(record: bytes) -> bytes:
@@ -74,7 +75,7 @@ def write_archives(records: DataFrame, path: str) -> None:
     record_id = lambda c: F.concat(F.lit("<urn:record:"), c.cast("string"), F.lit(">"))
     head = F.concat(
         F.lit("WARC/1.0\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"), line,
-        F.lit("WARC-Record-ID: "), record_id(F.col("id")), line, F.lit(f"WARC-Date: {DATE}\r\n"),
+        F.lit("WARC-Record-ID: "), F.coalesce(record_id(F.col("id")), F.expr("concat('<urn:uuid:', uuid(), '>')")), line, F.lit(f"WARC-Date: {DATE}\r\n"),
         F.coalesce(F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"\s", ""), line), F.lit("")),
         F.coalesce(F.concat(F.lit("WARC-Refers-To: "), record_id(F.col("refers_to")), F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest\r\n")), F.lit("")),
         F.lit("WARC-Payload-Digest: sha1:"), F.col("digest"), line, F.lit("Content-Type: application/http; msgtype=response\r\nContent-Length: "),

@@ -78,5 +78,11 @@ def test_pages_round_trip(spark):
         assert (got[i].record_type, got[i].refers_to) == (("revisit", last) if revisit else ("response", None))
 
 
+def test_pages_without_id(spark):
+    rows = [(1, None, "a" * 2000), (None, None, "a" * 2000), (None, None, "b" * 2000), (None, "http://a/", "b" * 2000), (None, None, None)]
+    got = warc.archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type) for r in got) == [(0, 0, "response")] + [(0, 2000, "response")] * 3 + [(1, 2000, "response")]
+
+
 def test_no_pages(spark):
     assert warc.archive_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
