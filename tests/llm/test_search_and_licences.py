@@ -40,3 +40,16 @@ def test_licences_match_and_inherit(spark):
     assert got == {1: ("MIT", "own"), 2: ("Apache-2.0", "h/a"), 3: (None, None), 4: ("GPL-3.0", "own"), 5: ("Apache-2.0", "own"),
                    6: ("Apache-2.0", "h/a"), 7: (None, None)}
     assert licences.scan(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_whole_texts_variants_and_versions(spark):
+    texts = {r.licence: r.text for r in licences.licence_texts(spark).collect()}
+    whole = [(name, texts[name].replace("Benjamin Peterson", "A Person")) for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "Apache-2.0")]
+    header = ("/*\n * This library is free software; you can redistribute it and/or modify it under the\n * terms of the GNU Lesser General Public License as published by the"
+              " Free Software\n * Foundation; either version 2.1 of the License, or any later version.\n */\n\nint x;")
+    notices = [("GPL-2.0", "Licensed under the GNU General Public License, version 2"), ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
+               ("CC-BY-SA-4.0", "<p>This work is licensed under a <a href='x'>Creative Commons Attribution-ShareAlike 4.0 International License</a>.</p>"),
+               ("CC-BY-NC-4.0", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"), ("LGPL-2.1", header)]
+    rows = [(i, f"http://h/{i}/LICENSE", t) for i, (_, t) in enumerate(whole)] + [(100 + i, f"http://g/{i}/x.c", t) for i, (_, t) in enumerate(notices)] + [(50, "http://h/0/a.c", "int x;")]
+    got = {r.page_id: r.licence for r in licences.scan(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: n for i, (n, _) in enumerate(whole)} | {100 + i: n for i, (n, _) in enumerate(notices)} | {50: "MIT"}
