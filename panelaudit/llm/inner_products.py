@@ -9,7 +9,7 @@ vectors of all candidates) plus the product of the lengths that remain.  The exa
 integer score is computed for the rest.
 
 Null vectors and those with null or non-finite components take no part; shorter
-vectors count as ending in zeros.  Ties go to the smaller id.
+vectors count as ending in zeros.  Rows equal in id and integer vector count once.  Ties go to the smaller id.
 """
 
 from __future__ import annotations
@@ -105,7 +105,7 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, bounds: np.ndarray,
 def top_products(df: DataFrame, query: F.Column, k: int = 5, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the k best other rows for each row that meets ``query``, a condition on ``id``."""
     schema = "query_id long, rank int, vec_id long, score long"
-    vectors = written(integer_vectors(df, key, vector), "vectors")
+    vectors = written(integer_vectors(df, key, vector).dropDuplicates(["id", "v"]), "vectors")
     width, rows = vectors.agg(F.max(F.size("v")), F.count("*")).first()
     if not width:
         return df.sparkSession.createDataFrame([], schema)

@@ -25,6 +25,13 @@ def test_top_products_equal_brute_force(spark):
     assert got == sorted(want)
 
 
+def test_repeated_rows_count_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(9)]
+    search = lambda rows: sorted(tuple(r) for r in inner_products.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") == 0).collect())
+    once = search(rows)
+    assert len({r[2] for r in once}) == 5 and search([*rows, rows[0], rows[8]]) == once
+
+
 def test_few_or_no_vectors(spark):
     df = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in inner_products.top_products(df, F.col("id") % 50 == 0).collect()] == [(0, 1, 1, 256 * 512)]
