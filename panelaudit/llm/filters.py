@@ -1,6 +1,6 @@
-"""Fixed-size filters of hashes, built by Spark and carried by its tasks.
+"""Filters of hashes with a bounded size, built by Spark and carried by its tasks.
 
-A filter has ``SLOTS`` bits whatever the corpus size, so it may travel with a task.  It
+A filter has ``SLOTS`` bits unless its maker asks for another number, so it may travel with a task.  It
 answers "perhaps there" or "surely not there"; operators use it only to leave out work
 that can't matter, never to decide a result.  A larger corpus fills it and lets more
 through.
@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 SLOTS = 1 << 26
 
 
-def build(hashes: DataFrame) -> np.ndarray:
-    """The filter of a table with one ``long`` column named ``hash``."""
-    slot = F.pmod("hash", F.lit(SLOTS))
+def build(hashes: DataFrame, slots: int = SLOTS) -> np.ndarray:
+    """The filter of a table with one ``long`` column named ``hash``; ``slots`` is a power of two from 64 up."""
+    slot = F.pmod("hash", F.lit(slots))
     words = hashes.select(slot.alias("s")).groupBy(F.shiftright("s", 6).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(s % 64 as int))")).alias("bits")).toArrow()  # at most SLOTS / 64 rows
-    out = np.zeros(SLOTS // 64, np.uint64)
+        F.bit_or(F.expr("shiftleft(1L, cast(s % 64 as int))")).alias("bits")).toArrow()  # at most slots / 64 rows
+    out = np.zeros(slots // 64, np.uint64)
     out[words["at"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return out
 
 
 def holds(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each hash may be in the filter."""
-    slot = hashes.view(np.uint64) & np.uint64(SLOTS - 1)
+    slot = hashes.view(np.uint64) & np.uint64(64 * len(table) - 1)
     return (table[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) > 0

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelaudit.llm import byte_pairs, inner_products, lattice, licences, packing, quality, repeated_passages, similar_sets, suffix_repeats, warc
+from panelaudit.llm import byte_pairs, collocations, inner_products, lattice, licences, packing, quality, repeated_passages, secret_scan, similar_sets, suffix_repeats, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +78,13 @@ def unrepeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return similar_sets.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in every document, as counts, a digest and a list of places."""
+    return secret_scan.secret_digests(_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language in the documents."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))

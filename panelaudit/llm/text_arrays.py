@@ -60,12 +60,12 @@ class Slice:
     def __init__(self, first: int, last: int, data: np.ndarray, offsets: np.ndarray):
         self.first, self.last, self.data, self.offsets = first, last, data, offsets
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def words(self, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end of each word, and the index of each row's first word (one more entry than rows)."""
         n = len(self.data)
         if not n:
             return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(self.offsets), np.int64)
-        space = _SPACE[self.data]
+        space = separators[self.data]
         before, after = np.ones(n, bool), np.ones(n, bool)
         before[1:], after[:-1] = space[:-1], space[1:]
         inner = self.offsets[(self.offsets > 0) & (self.offsets < n)]
