@@ -4,11 +4,11 @@ Only the longest windows are counted: each word with up to four that follow it i
 piece of text, padded with nulls.  A ``ROLLUP`` over the five word columns then sums
 those counts to every shorter phrase, so no text is cut into phrases of each length.
 
-A phrase can be frequent only if its words and neighbouring pairs are.  Those are counted
-first, as hashes, and a window ends where the next pair isn't frequent.  No frequent
-phrase loses an occurrence that way.  The frequent hashes travel as a filter that grows
-with their number up to ``MOST_SLOTS`` bits; a fuller filter lets more windows grow long,
-which costs time and changes no result.
+A phrase can be frequent only if its words, pairs and triples are.  Those are counted
+first, as hashes, and a window ends before the first word that would make an infrequent
+one.  No frequent phrase loses an occurrence that way.  The frequent hashes travel as
+filters that grow with their number up to ``MOST_SLOTS`` bits; a fuller filter lets more
+windows grow long, which costs time and changes no result.
 
 A null text has no words and a null language counts as ``und``.  Repeated rows count each
 time.  An empty table has no phrases.
@@ -17,7 +17,7 @@ time.  An empty table has no phrases.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -54,9 +54,16 @@ class _Words:
         stops = np.cumsum(_STOPS[part.data])[self.starts]
         self.joined = (stops[1:] == stops[:-1]) & (self.rows[1:] == self.rows[:-1])
 
-    def pairs(self) -> np.ndarray:
-        """A hash of each word with the next one."""
-        return mix(self.hashes[:-1] * _NEXT + self.hashes[1:])
+    def runs(self, size: int) -> np.ndarray:
+        """A hash of each run of ``size`` words."""
+        out = self.hashes
+        for k in range(1, size):
+            out = mix(out[:-1] * _NEXT + self.hashes[k:])
+        return out
+
+    def linked(self, known: np.ndarray) -> np.ndarray:
+        """Whether each word and the next one are a frequent pair of one piece."""
+        return self.joined & filters.holds(known, self.runs(2))
 
     def texts(self) -> pa.DictionaryArray:
         """The words with A-Z lower-cased, each distinct one stored once."""
@@ -72,12 +79,12 @@ def _words_of(batch: pa.RecordBatch) -> Iterator[tuple[_Words, pa.Array]]:
         yield _Words(part, own), own
 
 
-def frequent_hashes(documents: DataFrame, least: int) -> np.ndarray:
-    """A filter of the words and neighbouring pairs that occur ``least`` times or more in their language."""
+def _frequent(documents: DataFrame, least: int, hashes_of: Callable[[_Words], np.ndarray]) -> np.ndarray:
+    """A filter of the hashes that occur ``least`` times or more."""
     def tally(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
             for words, _ in _words_of(batch):
-                hashes, counts = np.unique(np.concatenate([words.hashes, words.pairs()[words.joined]]), return_counts=True)
+                hashes, counts = np.unique(hashes_of(words), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["hash", "n"])
 
     counted = documents.select("text", "lang").mapInArrow(tally, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
@@ -85,25 +92,37 @@ def frequent_hashes(documents: DataFrame, least: int) -> np.ndarray:
     return filters.build(found, min(MOST_SLOTS, max(1 << 16, 1 << (32 * found.count()).bit_length())))
 
 
+def _shifted(values: np.ndarray, by: int, length: int, fill: int) -> np.ndarray:
+    """``values`` moved ``by`` places to the front, padded to ``length``."""
+    return np.concatenate([values[by:], np.full(length, fill, values.dtype)])[:length]
+
+
 def phrase_counts(documents: DataFrame, least: int) -> DataFrame:
     """``lang``, ``phrase``, ``size`` in words and ``n``: each frequent phrase, and per language all words as size 0."""
-    known = frequent_hashes(documents, least)
+    short = _frequent(documents, least, lambda words: np.concatenate([words.hashes, words.runs(2)[words.joined]]))
+
+    def triples(words: _Words) -> np.ndarray:
+        linked = words.linked(short)
+        return words.runs(3)[linked[:-1] & linked[1:]]
+
+    known = _frequent(documents, least, triples)
 
     def windows(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
             for words, languages in _words_of(batch):
-                texts = words.texts()
-                ids = np.where(filters.holds(known, words.hashes), texts.indices.to_numpy(), -1).astype(np.int32)
-                more = np.append(words.joined & filters.holds(known, words.pairs()), False) if len(ids) else np.zeros(0, bool)
-                columns, open_, language = [ids], ids >= 0, languages.dictionary_encode()
+                texts, count = words.texts(), len(words.hashes)
+                ids = np.where(filters.holds(short, words.hashes), texts.indices.to_numpy(), -1).astype(np.int32)
+                pair = words.linked(short)
+                triple = pair[:-1] & pair[1:] & filters.holds(known, words.runs(3))
+                columns, grows, language = [ids], np.ones(count, bool), languages.dictionary_encode()
                 for k in range(1, LONGEST):
-                    open_ = open_ & np.append(more[k - 1:], np.zeros(k - 1, bool))[:len(ids)]
-                    columns.append(np.where(open_, np.append(ids[k:], np.full(k, -1, np.int32))[:len(ids)], -1).astype(np.int32))
+                    grows = grows & (_shifted(pair, 0, count, 0) if k == 1 else _shifted(triple, k - 2, count, 0))
+                    columns.append(np.where(grows, _shifted(ids, k, count, -1), np.int32(-1)))
                 table = pa.table([language.indices.to_numpy()[words.rows], *columns], ["lang", *_PARTS])
-                distinct = table.group_by(table.column_names).aggregate([([], "count_all")])
+                distinct = table.group_by(table.column_names).aggregate([([], "count_all")]).combine_chunks()
                 yield pa.RecordBatch.from_arrays(
                     [language.dictionary.take(distinct["lang"].combine_chunks()),
-                     *(texts.dictionary.take(pc.replace_with_mask(c := distinct[p].combine_chunks(), pc.less(c, 0), pa.scalar(None, pa.int32()))) for p in _PARTS),
+                     *(texts.dictionary.take(pc.if_else(pc.less(distinct[p], 0), None, distinct[p]).combine_chunks()) for p in _PARTS),
                      distinct["count_all"].combine_chunks()], ["lang", *_PARTS, "n"])
 
     schema = "lang string, " + "".join(f"{p} string, " for p in _PARTS) + "n long"
