@@ -332,4 +332,5 @@ def case_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 def example_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """First twenty hit rows in key order per example-giving check on the term panel."""
     dictionary = read_dictionary(spark, data_dir)
-    return evidence.example_rows(load_panel(spark, data_dir, TERM_PRODUCT, dictionary=dictionary), dictionary)
+    panel = load_panel(spark, data_dir, TERM_PRODUCT, dictionary=dictionary)
+    return evidence.example_rows(panel, dictionary, outliers=data_quality.outliers_iqr(panel, dictionary))

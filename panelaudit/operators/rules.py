@@ -68,16 +68,6 @@ def scoped_rule(panel: DataFrame, hit: Column, scope: Column, scope_name: str =
     )
 
 
-def null_share(panel: DataFrame, column: str, threshold: float) -> DataFrame:
-    """nulls, rate over all rows, fired above ``threshold``."""
-    rate = "try_divide(CAST(count_if(`{0}` IS NULL) AS DOUBLE), CAST(count(1) AS DOUBLE))".format(column)
-    return panel.selectExpr(
-        f"count_if(`{column}` IS NULL) AS nulls",
-        f"{rate} AS rate",
-        f"coalesce({rate} > {threshold!r}, false) AS fired",
-    )
-
-
 @dataclass(frozen=True)
 class RowRule:
     """A row predicate with its denominator.
@@ -118,29 +108,17 @@ def rule_outcome(rule: RowRule, counts: dict) -> dict:
             "fired": counts["hits"] > 0}
 
 
-def fused_rule_counts(panel: DataFrame, rules: dict[str, RowRule], key: str = "eid") -> dict[str, dict]:
-    """Counts of many rules in one pass over the panel.
+def counts_of_rules(accounts: DataFrame, names: list[str], key: str = "eid") -> dict[str, dict]:
+    """Counts of many rules from one row per account with ``hits_<name>`` and ``scope_<name>`` (``by_account``).
 
-    One ``groupBy`` on the account (partially aggregated in each task, so a hot
-    account collapses before the shuffle) gives every rule's hits and scope rows
-    per account; one global aggregate then gives the totals.  The result is one
-    small row, read on the driver.
+    One global aggregate gives the totals; the result is one small row, read on the driver.
     """
-    names = list(rules)
-    per_account = []
-    for i, name in enumerate(names):
-        rule = rules[name]
-        in_scope = truthy(rule.scope()) if rule.scope is not None else F.lit(True)
-        per_account += [count_true(in_scope & truthy(rule.hit())).alias(f"h{i}"), F.count_if(in_scope).alias(f"s{i}")]
-    per = panel.groupBy(key).agg(*per_account, F.count(F.lit(1)).alias("n"))
     known = f"`{key}` IS NOT NULL"
-    totals = ["coalesce(sum(n), 0) AS rows", f"count_if({known}) AS accounts"]
-    for i in range(len(names)):
-        totals += [f"coalesce(sum(h{i}), 0) AS hits{i}", f"coalesce(sum(s{i}), 0) AS scope_rows{i}",
-                   f"count_if({known} AND h{i} > 0) AS accounts_hit{i}",
-                   f"count_if({known} AND s{i} > 0) AS scope_accounts{i}"]
-    row = per.selectExpr(*totals).first()
-    return {name: {"hits": row[f"hits{i}"], "scope_rows": row[f"scope_rows{i}"], "rows": row["rows"],
-                   "accounts_hit": row[f"accounts_hit{i}"], "scope_accounts": row[f"scope_accounts{i}"],
-                   "accounts": row["accounts"]}
-            for i, name in enumerate(names)}
+    totals = ["coalesce(sum(_account_rows), 0) AS rows", f"count_if({known}) AS accounts"]
+    for name in names:
+        totals += [f"coalesce(sum(hits_{name}), 0) AS hits_{name}", f"coalesce(sum(scope_{name}), 0) AS scope_rows_{name}",
+                   f"count_if({known} AND hits_{name} > 0) AS accounts_hit_{name}",
+                   f"count_if({known} AND scope_{name} > 0) AS scope_accounts_{name}"]
+    row = accounts.selectExpr(*totals).first()
+    return {name: {"rows": row["rows"], "accounts": row["accounts"],
+                   **{part: row[f"{part}_{name}"] for part in ("hits", "scope_rows", "accounts_hit", "scope_accounts")}} for name in names}

@@ -6,96 +6,55 @@ ordered by month and then load time.  A window partitioned by account alone puts
 an account's whole history in one task; a suspense account that collects a large
 share of all rows would then stall the job.
 
-``with_previous`` splits the work into segments instead: the account's months,
-each cut further by a value that never decreases along the ordering (by default
-the calendar day of the load time, so a suspense account that receives many rows
-a month is spread over its load days):
-
-* inside an (account, month, segment) group the previous row comes from a
-  window over that group, ordered by load time;
-* the first row of a segment takes the last row (or the last non-null value) of
-  the account's preceding segment, found on a per-segment aggregate (one row per
-  account, month and segment, produced with a map-side partial aggregate) and a
-  window over those small rows, whose number per account is bounded by the
-  calendar;
-* the two are joined on (account, month, segment), unique on the aggregate side.
-
-The largest task therefore holds one account's rows of one month and load day,
-not one account.
+``with_previous`` scans ranges of rows instead.  All rows are dealt out by ranges of
+account, month and order, so even a single busy day of one account spreads over
+several ranges.  Each range finds previous values among its own rows, and the last
+value of every account is carried from range to range on a table with one row per
+account and range.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Segment of rows whose load time is missing: before every load day, as a null load time sorts first.
-_NO_DAY = "DATE'0001-01-01'"
 
-
-def load_day(order: str) -> Column:
-    """Calendar day of a timestamp ordering column; rows without one come first."""
-    return F.coalesce(F.to_date(F.col(order)), F.expr(_NO_DAY))
+from panelaudit.sources.storage import written
 
 
 def with_previous(df: DataFrame, columns: Sequence[str], key: str = "eid", month: str = "rpt_mth",
-                  order: str = "load_ts", ignore_nulls: bool = False, prefix: str = "prev_",
-                  segment: Column | None = None) -> DataFrame:
+                  order: Sequence[str] = ("load_ts",), ignore_nulls: bool = False, prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<c>`` for each column: its value on the account's previous row.
 
-    Rows are ordered by ``month`` then ``order`` within ``key``; rows with a null
-    month must be removed by the caller.  With ``ignore_nulls`` the previous
+    Rows are ordered by ``month`` then ``order`` within ``key``, nulls first; rows with
+    a null month must be removed by the caller.  With ``ignore_nulls`` the previous
     value is the last non-null value on any earlier row.  Rows equal in month and
     order must be identical in the compared columns (exact copies).
 
-    ``segment`` cuts an account-month into parts; it must be non-null and never
-    decrease along ``order``.  By default it is the load day when ``order`` is a
-    timestamp, else the whole month is one segment.
+    The ranged rows are written once, because the bounds of ranges are sampled and could
+    differ if a lost task were computed again.
     """
-    if segment is None:
-        timed = isinstance(df.schema[order].dataType, (T.TimestampType, T.TimestampNTZType))
-        segment = load_day(order) if timed else F.lit(0)
-    df = df.withColumn("_seg", segment)
-    w_in = Window.partitionBy(key, month, "_seg").orderBy(order)
-    w_before = w_in.rowsBetween(Window.unboundedPreceding, -1)
-    df = df.withColumn("_seq", F.row_number().over(w_in))
-    in_month = {}
-    for c in columns:
-        if ignore_nulls:
-            in_month[f"_in_{c}"] = F.last(c, ignorenulls=True).over(w_before)
-        else:
-            in_month[f"_in_{c}"] = F.lag(c).over(w_in)
-    df = df.withColumns(in_month)
-
-    # Last row (or last non-null value) of every account-month segment.
-    last_aggs = []
-    # The ordering is wrapped in a struct so rows without a load time still take part (max_by skips null orderings).
-    for c in columns:
-        ordering = F.when(F.col(c).isNotNull(), F.struct(order)) if ignore_nulls else F.struct(order)
-        last_aggs.append(F.max_by(c, ordering).alias(f"_last_{c}"))
-    months = df.groupBy(key, month, "_seg").agg(*last_aggs)
-    w_m = Window.partitionBy(key).orderBy(month, "_seg")
-    carried = {}
-    for c in columns:
-        if ignore_nulls:
-            carried[f"_carry_{c}"] = F.last(f"_last_{c}", ignorenulls=True).over(
-                w_m.rowsBetween(Window.unboundedPreceding, -1))
-        else:
-            carried[f"_carry_{c}"] = F.lag(f"_last_{c}").over(w_m)
-    months = months.withColumns(carried).select(key, month, "_seg", *carried.keys())
-
-    out = df.join(months, [key, month, "_seg"], "left")
-    prev = {}
-    for c in columns:
-        if ignore_nulls:
-            prev[f"{prefix}{c}"] = F.coalesce(F.col(f"_in_{c}"), F.col(f"_carry_{c}"))
-        else:
-            prev[f"{prefix}{c}"] = F.when(F.col("_seq") > 1, F.col(f"_in_{c}")).otherwise(F.col(f"_carry_{c}"))
-    drop = ["_seq", "_seg"] + list(in_month) + list(carried)
-    return out.withColumns(prev).drop(*drop)
+    places = [month, *order, "_copy"]  # the last one also splits a long run of copies
+    numbered = df.withColumn("_copy", F.monotonically_increasing_id())
+    ranged = written(numbered.repartitionByRange(key, *places).withColumn("_range", F.spark_partition_id()), "histories")
+    own = Window.partitionBy(key, "_range").orderBy(*places)
+    earlier = own.rowsBetween(Window.unboundedPreceding, -1)
+    found = {f"_own_{c}": F.last(c, ignorenulls=True).over(earlier) if ignore_nulls else F.lag(c).over(own) for c in columns}
+    rows = ranged.withColumns({"_first": F.row_number().over(own) == 1, **found})
+
+    # A struct as the ordering lets rows without a load time take part (max_by skips null orderings).
+    place = F.struct(*places)
+    ranges = ranged.groupBy(F.col(key).alias("_of"), F.col("_range").alias("_of_range")).agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), place) if ignore_nulls else place).alias(c) for c in columns])
+    before = Window.partitionBy("_of").orderBy("_of_range")
+    carried = ranges.select("_of", "_of_range", *[
+        (F.last(c, ignorenulls=True).over(before.rowsBetween(Window.unboundedPreceding, -1)) if ignore_nulls else F.lag(c).over(before)).alias(f"_carried_{c}")
+        for c in columns])
+    joined = rows.join(carried, F.col(key).eqNullSafe(F.col("_of")) & (F.col("_range") == F.col("_of_range")))
+    previous = {c: F.coalesce(f"_own_{c}", f"_carried_{c}") if ignore_nulls else F.when(F.col("_first"), F.col(f"_carried_{c}")).otherwise(F.col(f"_own_{c}"))
+                for c in columns}
+    return joined.select(*df.columns, *[value.alias(f"{prefix}{c}") for c, value in previous.items()])
 
 
 def previous_month(df: DataFrame, key: str = "eid", month: str = "rpt_mth") -> DataFrame:

@@ -10,6 +10,10 @@ is written as an equi-join on (account, month): each event is expanded to its
 candidate month starts, and the exact ``t = round(days / 30.44)`` then filters
 the matches.  Keying on the month as well as the account spreads an account
 with many rows over many tasks, and AQE can split any skewed key further.
+
+Recoveries join default *months* instead: an account's events of one month become one
+row with their number, so a row meets at most ``months + 1`` of them, however many
+events a suspense account collects.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from panelaudit.functions.columns import is_one, months_elapsed, truthy
 from panelaudit.operators.profiles import attach_totals
 from panelaudit.operators.quantiles import exact_percentiles
 from panelaudit.operators.sequence import with_previous
+from panelaudit.sources.storage import written
 
 KEY = "eid"
 MONTH = "rpt_mth"
@@ -40,55 +45,63 @@ def default_events(panel: DataFrame) -> DataFrame:
                     ts.alias("_event_ts")))
 
 
-def workout_rows(panel: DataFrame, months: int = 36, keep_order: bool = False) -> DataFrame:
-    """Every default event paired with the account's rows in the following ``months`` months.
+def default_months(panel: DataFrame) -> DataFrame:
+    """eid, dft_month, events (their number) and _earliest (load time and balance of the first one)."""
+    return default_events(panel).groupBy(KEY, "dft_month").agg(
+        F.count(F.lit(1)).alias("events"), F.min(F.struct("_event_ts", "dft_bal")).alias("_earliest"))
 
-    With ``keep_order`` the paired row's load time and the event's load time are
-    kept (``_row_ts``, ``_event_ts``) so callers can order rows deterministically.
-    """
-    events = default_events(panel)
+
+def dated_rows(panel: DataFrame) -> DataFrame:
+    """The panel's rows with a month, as the workout reads them."""
+    rate = F.col("ann_rate") if "ann_rate" in panel.columns else F.lit(None).cast("double")
+    ts = F.col("load_ts") if "load_ts" in panel.columns else F.lit(None).cast("timestamp")
+    return panel.filter(F.col(MONTH).isNotNull()).select(
+        KEY, F.col(MONTH).alias("month"), rate.alias("_rate"), "rcv_amt", "cur_amt", ts.alias("_row_ts"))
+
+
+def in_window(events: DataFrame, rows: DataFrame, months: int, rated: bool) -> DataFrame:
+    """Pairs of an event and a later row of its account, with ``t`` and ``discount`` (1 for an unrated panel)."""
     # Month starts k = -1 .. months + 1 after the default month; the exact t filter below
     # keeps only 0 <= t <= months, the margin covers rounding at month boundaries.
     offsets = F.sequence(F.lit(-1), F.lit(months + 1))
     expanded = events.select("*", F.explode(offsets).alias("_k")).withColumn(
         "_month_start", F.add_months(F.trunc("dft_month", "month"), F.col("_k"))).drop("_k")
-    rate = F.col("ann_rate") if "ann_rate" in panel.columns else F.lit(None).cast("double")
-    ts = F.col("load_ts") if "load_ts" in panel.columns else F.lit(None).cast("timestamp")
-    rows = (panel.filter(F.col(MONTH).isNotNull())
-            .select(KEY, F.col(MONTH).alias("month"), F.trunc(MONTH, "month").alias("_month_start"),
-                    rate.alias("_rate"), "rcv_amt", "cur_amt", ts.alias("_row_ts")))
-    paired = expanded.join(rows, [KEY, "_month_start"])
-    t = months_elapsed("dft_month", "month").cast("int")
-    paired = paired.withColumn("t", t).filter((F.col("month") >= F.col("dft_month"))
-                                              & (F.col("t") >= 0) & (F.col("t") <= months))
+    paired = expanded.join(rows.withColumn("_month_start", F.trunc("month", "month")), [KEY, "_month_start"])
+    paired = paired.withColumn("t", months_elapsed("dft_month", "month").cast("int")).filter(
+        (F.col("month") >= F.col("dft_month")) & (F.col("t") >= 0) & (F.col("t") <= months))
     growth = F.lit(1.0) + F.greatest(F.col("_rate"), F.lit(0.0)) / 12
-    if "ann_rate" in panel.columns:
-        discount = (F.when(F.col("t") == 0, F.lit(1.0))
-                    .when(F.col("_rate").isNotNull(), F.pow(growth, F.col("t"))))
-    else:
-        discount = F.lit(1.0)
-    out = paired.withColumn("discount", discount.cast("double"))
-    cols = list(WINDOW_COLUMNS) + (["_row_ts", "_event_ts"] if keep_order else [])
-    return out.select(*cols)
+    discount = (F.when(F.col("t") == 0, F.lit(1.0)).when(F.col("_rate").isNotNull(), F.pow(growth, F.col("t")))
+                if rated else F.lit(1.0))
+    return paired.withColumn("discount", discount.cast("double"))
 
 
 def workout_window(panel: DataFrame, months: int = 36) -> DataFrame:
     """The workout window rows (one per event and paired row)."""
-    return workout_rows(panel, months)
+    return in_window(default_events(panel), dated_rows(panel), months, "ann_rate" in panel.columns).select(*WINDOW_COLUMNS)
+
+
+def _grouped_window(panel: DataFrame, months: int) -> DataFrame:
+    """Default months paired with an account's recoveries, summed by month and rate before the join."""
+    r = F.col("rcv_amt")
+    rows = dated_rows(panel).groupBy(KEY, "month", "_rate").agg(
+        F.sum(r).alias("cash"), F.count(F.lit(1)).alias("rows"),
+        F.count_if(truthy(r > 0)).alias("positive"), F.count_if(truthy(r < 0)).alias("negative"))
+    return in_window(default_months(panel), rows, months, "ann_rate" in panel.columns).withColumn("cash", F.col("cash") * F.col("events"))
 
 
-def _recovery_rates(window: DataFrame, cash: str, low: float, high: float) -> DataFrame:
+def _recovery_rates(window: DataFrame, low: float, high: float) -> DataFrame:
     """eid, cohort, rate = sum(cash / discount) / first event's balance, trimmed to [low, high]."""
     pv = window.groupBy(KEY).agg(
-        F.sum(F.when(F.col("discount").isNotNull(), F.col(cash) / F.col("discount"))).alias("pv"),
-        F.min(F.struct("dft_month", "_event_ts", "dft_bal")).alias("_first"))
+        F.sum(F.when(F.col("discount").isNotNull(), F.col("cash") / F.col("discount"))).alias("pv"),
+        F.min(F.struct("dft_month", "_earliest")).alias("_first"))
     rates = pv.select(KEY, F.col("_first.dft_month").alias("cohort"),
-                      (F.col("pv") / F.col("_first.dft_bal")).alias("rate"))
+                      (F.col("pv") / F.col("_first._earliest.dft_bal")).alias("rate"))
     return rates.filter(truthy(F.col("rate").between(low, high)))
 
 
 def summarize_rates(rates: DataFrame) -> DataFrame:
     """Per-cohort account count and mean rate, plus an overall row (cohort null) with percentiles."""
+    rates = written(rates, "recovery-rates")  # one row per defaulted account, read several times
     cohorts = rates.groupBy("cohort").agg(F.count(F.lit(1)).alias("accounts"), F.avg("rate").alias("mean_rate"))
     cohorts = cohorts.select("cohort", "accounts", "mean_rate", *[
         F.lit(None).cast("double").alias(c) for c in ("median_rate", "p10", "p25", "p75", "p90")])
@@ -105,39 +118,38 @@ def summarize_rates(rates: DataFrame) -> DataFrame:
 
 def workout_recovery(panel: DataFrame, months: int = 36, low: float = -0.5, high: float = 2.0) -> DataFrame:
     """Discounted post-default recovery rate per account, summarized by cohort and overall."""
-    window = workout_rows(panel, months, keep_order=True)
-    return summarize_rates(_recovery_rates(window, "rcv_amt", low, high))
+    return summarize_rates(_recovery_rates(_grouped_window(panel, months), low, high))
 
 
 def imputed_cash_flow(window: DataFrame) -> DataFrame:
-    """Add ``cash``: the recovery when positive, else the balance reduction since the previous window row."""
-    ordered = window.withColumn("_order", F.struct("dft_month", "_row_ts", "_event_ts", "dft_bal"))
-    # Rows of one account-month are cut by their default event, the leading field of the order.
-    seq = with_previous(ordered, ["cur_amt"], key=KEY, month="month", order="_order", segment=F.col("dft_month"))
+    """Add ``cash``: the recovery when positive, else the balance reduction since the account's previous window row.
+
+    Rows follow each other by month, default month, load time, balance, recovery and rate.
+    The other events of a default month repeat a row right behind itself, so they add its
+    recovery again but no reduction.
+    """
+    seq = with_previous(window, ["cur_amt"], month="month", order=["dft_month", "_row_ts", "cur_amt", "rcv_amt", "_rate"])
     reduction = F.coalesce(F.greatest(F.col("prev_cur_amt") - F.col("cur_amt"), F.lit(0.0)), F.lit(0.0))
-    cash = F.when(F.col("rcv_amt") > 0, F.col("rcv_amt")).otherwise(reduction)
-    return seq.withColumn("cash", cash)
+    return seq.withColumn("cash", F.when(F.col("rcv_amt") > 0, F.col("rcv_amt") * F.col("events")).otherwise(reduction))
 
 
 def workout_recovery_imputed(panel: DataFrame, months: int = 36, low: float = -0.5, high: float = 2.0) -> DataFrame:
     """Recovery rate where missing recoveries are imputed from balance reductions."""
-    window = imputed_cash_flow(workout_rows(panel, months, keep_order=True))
-    return summarize_rates(_recovery_rates(window, "cash", low, high))
+    window = in_window(default_months(panel), dated_rows(panel), months, "ann_rate" in panel.columns)
+    return summarize_rates(_recovery_rates(imputed_cash_flow(window), low, high))
 
 
 def recovery_pattern(panel: DataFrame, months: int = 36) -> DataFrame:
     """Share of workout months with positive, zero (or missing) and negative recoveries, by cohort."""
-    window = workout_rows(panel, months, keep_order=True)
-    r = F.col("rcv_amt")
-    per = window.groupBy(KEY).agg(
-        F.avg(truthy(r > 0).cast("double")).alias("positive"),
-        F.avg((r.isNull() | truthy(r == 0)).cast("double")).alias("zero"),
-        F.avg(truthy(r < 0).cast("double")).alias("negative"),
-        F.min(F.struct("dft_month", "_event_ts", "dft_bal")).alias("_first"))
-    per = per.withColumn("cohort", F.col("_first.dft_month"))
+    events = F.col("events")
+    per = _grouped_window(panel, months).groupBy(KEY).agg(
+        F.min("dft_month").alias("cohort"), F.sum(events * F.col("rows")).cast("double").alias("_rows"),
+        F.sum(events * F.col("positive")).alias("positive"), F.sum(events * F.col("negative")).alias("negative"))
+    zero = F.col("_rows") - F.col("positive") - F.col("negative")
+    per = per.select("cohort", *[(share / F.col("_rows")).alias(name) for name, share in
+                                 (("positive", F.col("positive")), ("zero", zero), ("negative", F.col("negative")))])
     shares = [F.avg(c).alias(c) for c in ("positive", "zero", "negative")]
     cohorts = per.groupBy("cohort").agg(*shares, F.count(F.lit(1)).alias("accounts"))
     overall = per.agg(*shares, F.count(F.lit(1)).alias("accounts")).select(
         F.lit(None).cast("date").alias("cohort"), "positive", "zero", "negative", "accounts")
     return cohorts.unionByName(overall)
-

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from panelaudit.functions.columns import count_true, is_one, ratio, truthy
 from panelaudit.operators.profiles import attach_totals, by_month, series_zscores
 from panelaudit.operators.quantiles import exact_median
-from panelaudit.operators.rules import RowRule, apply_rule, null_share, rule_counts, scoped_rule
+from panelaudit.operators.rules import RowRule, apply_rule, rule_counts
 from panelaudit.operators.sequence import with_previous
+from panelaudit.operators.summaries import ACCOUNT_ROWS, ROWS, by_account, dated, merged, monthly, monthly_median
 
 KEY = "eid"
 MONTH = "rpt_mth"
@@ -25,22 +26,29 @@ def _dated(panel: DataFrame) -> DataFrame:
     return panel.filter(F.col(MONTH).isNotNull())
 
 
-def _with_median(summary: DataFrame, values: DataFrame, column: str, name: str = "median") -> DataFrame:
-    """Join an exact per-month median of ``column`` (over ``values``) onto a monthly summary."""
-    med = exact_median(values.filter(F.col(MONTH).isNotNull()).withColumnRenamed(MONTH, "month"),
-                       ["month"], column, name)
-    return summary.join(med.select("month", name), "month", "left")
+def null_share(panel: DataFrame, column: str, threshold: float) -> DataFrame:
+    """nulls, rate over all rows, fired above ``threshold``."""
+    nulls = merged(monthly(panel, [column])).select((F.col(ROWS) - F.col(f"n_{column}")).alias("nulls"), ROWS)
+    return nulls.select("nulls", ratio("nulls", ROWS).alias("rate"), truthy(ratio("nulls", ROWS) > threshold).alias("fired"))
+
+
+def histories(panel: DataFrame, columns: tuple[str, ...] = ("fl_close", "fl_wo", "tot_term")) -> DataFrame:
+    """Dated rows with the ``columns`` of the account's previous row, shared by the checks of transitions."""
+    if "_history" in panel.columns:
+        return panel
+    columns = [c for c in columns if c in panel.columns]
+    kept = dict.fromkeys([KEY, MONTH, "load_ts", *columns, *(["fl_restr"] if "fl_restr" in panel.columns else [])])
+    return with_previous(_dated(panel).select(*kept), columns).withColumn("_history", F.lit(True))
 
 
 # --- default logic -----------------------------------------------------------------
 
 def dpd_missing(panel: DataFrame, overall_threshold: float = 0.05, jump: float = 0.10) -> DataFrame:
     """Overall and monthly null rate of days past due, with month-to-month jumps."""
-    overall = panel.agg(ratio(F.count_if(F.col("past_d").isNull()), F.count(F.lit(1))).alias("overall_rate"))
-    monthly = by_month(panel, ratio(F.count_if(F.col("past_d").isNull()), F.count(F.lit(1))).alias("rate"))
+    months, rate = monthly(panel, ["past_d"]), ratio(F.col(ROWS) - F.col("n_past_d"), F.col(ROWS))
     w = Window.partitionBy(F.lit(0)).orderBy("month")
-    monthly = monthly.withColumn("change", F.col("rate") - F.lag("rate").over(w))
-    out = attach_totals(monthly, overall)
+    rates = dated(months).select("month", rate.alias("rate")).withColumn("change", F.col("rate") - F.lag("rate").over(w))
+    out = attach_totals(rates, merged(months).select(rate.alias("overall_rate")))
     return out.select("month", "rate", "change", truthy(F.abs("change") > jump).alias("jump"),
                       "overall_rate", truthy(F.col("overall_rate") > overall_threshold).alias("overall_fired"))
 
@@ -55,21 +63,16 @@ def dpd_missing_at_chargeoff(panel: DataFrame) -> DataFrame:
 
 def repeat_defaults(panel: DataFrame) -> DataFrame:
     """Accounts with more than one row entering default."""
-    new = is_one("new_evt")
-    per = panel.groupBy(KEY).agg(
-        F.count_if(new).alias("events"),
-        F.min(F.when(new, F.col(MONTH))).alias("first_event"),
-        F.max(F.when(new, F.col(MONTH))).alias("last_event"),
-    )
-    return per.filter(F.col("events") > 1)
+    found = ["events", "first_event", "last_event"]
+    return by_account(panel, found).filter(F.col("events") > 1).select(KEY, *found)
 
 
 def default_rate_trend(panel: DataFrame) -> DataFrame:
     """Monthly forward default rate and new-default rate on functional rows."""
-    functional = panel.filter(truthy(F.col("grp1") == 0))
-    return by_month(functional, F.count(F.lit(1)).alias("rows"),
-                    F.avg(F.col("grp2").cast("double")).alias("forward_rate"),
-                    F.avg(F.col("new_evt").cast("double")).alias("new_default_rate"))
+    months = monthly(panel, measures=["functional_rows", *(f"functional_{m}_{c}" for c in ("grp2", "new_evt") for m in ("n", "sum"))])
+    return dated(months).filter("functional_rows > 0").select(
+        "month", F.col("functional_rows").alias("rows"), ratio("functional_sum_grp2", "functional_n_grp2").alias("forward_rate"),
+        ratio("functional_sum_new_evt", "functional_n_new_evt").alias("new_default_rate"))
 
 
 CYCLE_DPD_MISMATCH = RowRule(
@@ -86,13 +89,12 @@ def cycle_dpd_mismatch(panel: DataFrame) -> DataFrame:
 
 def level_mix(panel: DataFrame) -> DataFrame:
     """Share of each performance level among each month's rows with a level; absent levels are 0."""
-    level = F.col("grp1").cast("double")
-    counts = panel.filter(F.col("rpt_mth").isNotNull()).groupBy(F.col("rpt_mth").alias("month"), level.alias("level")).count()
+    counts = monthly(panel, levels=True).select("month", "level", F.col(ROWS).alias("count"))
     known = F.col("level").isNotNull()
-    months = counts.groupBy("month").agg(
+    months = dated(counts).groupBy("month").agg(
         F.sum(F.when(known, F.col("count"))).alias("_known"),
         F.map_from_entries(F.collect_list(F.when(known, F.struct("level", "count")))).alias("_counts"))
-    levels = panel.agg(F.collect_set(level)).scalar()
+    levels = counts.agg(F.collect_set("level")).scalar()
     grid = months.withColumn("_levels", levels).withColumn("level", F.explode("_levels"))
     count = F.try_element_at("_counts", F.col("level"))
     return grid.select("month", "level", F.coalesce(count / F.col("_known"), F.lit(0.0)).alias("share"))
@@ -100,7 +102,7 @@ def level_mix(panel: DataFrame) -> DataFrame:
 
 def functional_share(panel: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Share of functional rows (grp1 = 0) among all rows; fired below ``threshold``."""
-    agg = panel.agg(count_true(F.col("grp1") == 0).alias("functional"), F.count(F.lit(1)).alias("rows"))
+    agg = merged(monthly(panel, measures=["functional_rows"])).select(F.col("functional_rows").alias("functional"), F.col(ROWS).alias("rows"))
     rate = ratio("functional", "rows")
     return agg.select("functional", "rows", rate.alias("rate"), truthy(rate < threshold).alias("fired"))
 
@@ -120,7 +122,7 @@ def opened_after_observation(panel: DataFrame) -> DataFrame:
 
 def negative_age(panel: DataFrame) -> DataFrame:
     """Rows with negative months on book."""
-    agg = panel.agg(count_true(F.col("mos_bk") < 0).alias("hits"), F.count(F.lit(1)).alias("rows"))
+    agg = merged(monthly(panel, measures=["negative_mos_bk"])).select(F.col("negative_mos_bk").alias("hits"), F.col(ROWS).alias("rows"))
     return agg.select("hits", ratio("hits", "rows").alias("rate"), (F.col("hits") > 0).alias("fired"))
 
 
@@ -128,7 +130,7 @@ def negative_age(panel: DataFrame) -> DataFrame:
 
 def flag_reversal(panel: DataFrame, flag: str) -> DataFrame:
     """Accounts whose ``flag`` goes from 1 on one row to 0 on the next (adjacent rows, gaps ignored)."""
-    seq = with_previous(_dated(panel).select(KEY, MONTH, "load_ts", flag), [flag])
+    seq = histories(panel, (flag,))
     hit = truthy((F.col(flag) == 0) & (F.col(f"prev_{flag}") == 1))
     per = seq.groupBy(KEY).agg(F.count_if(hit).alias("reversals"),
                                F.min(F.when(hit, F.col(MONTH))).alias("first_reversal"))
@@ -156,11 +158,8 @@ def closed_with_balance(panel: DataFrame) -> DataFrame:
 
 def chargeoff_after_closure(panel: DataFrame) -> DataFrame:
     """Accounts first charged off strictly after they were first closed."""
-    per = _dated(panel).groupBy(KEY).agg(
-        F.min(F.when(is_one("fl_close"), F.col(MONTH))).alias("first_close"),
-        F.min(F.when(is_one("fl_wo"), F.col(MONTH))).alias("first_chargeoff"),
-    )
-    return per.filter(truthy(F.col("first_chargeoff") > F.col("first_close")))
+    found = ["first_close", "first_chargeoff"]
+    return by_account(panel, found).filter(truthy(F.col("first_chargeoff") > F.col("first_close"))).select(KEY, *found)
 
 
 CHARGEOFF_NOT_CLOSED = RowRule(lambda: is_one("fl_wo") & (F.col("fl_close") == 0))
@@ -181,8 +180,7 @@ def chargeoff_before_open(panel: DataFrame) -> DataFrame:
 
 def flag_trend(panel: DataFrame, flag: str) -> DataFrame:
     """Monthly counts of ones and zeros of a 0/1 flag."""
-    agg = by_month(panel, F.count(flag).alias("n"),
-                   F.coalesce(F.sum(F.col(flag).cast("double")), F.lit(0.0)).alias("ones"))
+    agg = dated(monthly(panel, [flag])).select("month", F.col(f"n_{flag}").alias("n"), F.coalesce(f"sum_{flag}", F.lit(0.0)).alias("ones"))
     return agg.select("month", (F.col("n") - F.col("ones")).alias("zeros"), "ones", "n",
                       ratio("ones", "n").alias("rate"))
 
@@ -224,9 +222,12 @@ def default_balance_missing(panel: DataFrame) -> DataFrame:
     return apply_rule(panel, DEFAULT_BALANCE_MISSING)
 
 
+NEGATIVE_RECOVERY = RowRule(lambda: F.col("rcv_amt") < 0)
+
+
 def negative_recovery(panel: DataFrame) -> DataFrame:
     """Months with negative recoveries, with panel-wide hit and account totals."""
-    hit = F.col("rcv_amt") < 0
+    hit = NEGATIVE_RECOVERY.hit()
     totals = rule_counts(panel, hit).select(F.col("hits").alias("total_hits"), "accounts_hit", "accounts")
     monthly = by_month(panel, count_true(hit).alias("hits")).filter(F.col("hits") > 0)
     return attach_totals(monthly, totals).select("month", "hits", "total_hits", "accounts_hit", "accounts")
@@ -234,9 +235,8 @@ def negative_recovery(panel: DataFrame) -> DataFrame:
 
 def recovery_trend(panel: DataFrame) -> DataFrame:
     """Monthly mean, sum and count of recoveries (missing recoveries were filled with 0)."""
-    return by_month(panel, F.avg("rcv_amt").alias("mean"),
-                    F.coalesce(F.sum("rcv_amt"), F.lit(0.0)).alias("sum"),
-                    F.count("rcv_amt").alias("n"))
+    return dated(monthly(panel, ["rcv_amt"])).select(
+        "month", ratio("sum_rcv_amt", "n_rcv_amt").alias("mean"), F.coalesce("sum_rcv_amt", F.lit(0.0)).alias("sum"), F.col("n_rcv_amt").alias("n"))
 
 
 RECOVERY_WITHOUT_DEFAULT = RowRule(lambda: (F.col("rcv_amt") > 0) & (F.col("fl_evt") == 0) & (F.col("fl_wo") == 0))
@@ -249,7 +249,7 @@ def recovery_without_default(panel: DataFrame) -> DataFrame:
 
 def zero_interest(panel: DataFrame) -> DataFrame:
     """Rows with a zero interest rate, over rows with a rate."""
-    agg = panel.agg(count_true(F.col("ann_rate") == 0).alias("hits"), F.count("ann_rate").alias("present"))
+    agg = merged(monthly(panel, ["ann_rate"], ["zero_ann_rate"])).select(F.col("zero_ann_rate").alias("hits"), F.col("n_ann_rate").alias("present"))
     return agg.select("hits", "present", ratio("hits", "present").alias("rate"), (F.col("hits") > 0).alias("fired"))
 
 
@@ -263,14 +263,15 @@ def extreme_interest(panel: DataFrame) -> DataFrame:
 
 def balance_trend(panel: DataFrame) -> DataFrame:
     """Monthly sum, mean and exact median of balances."""
-    summary = by_month(panel, F.coalesce(F.sum("cur_amt"), F.lit(0.0)).alias("sum"), F.avg("cur_amt").alias("mean"))
-    return _with_median(summary, panel.select(MONTH, "cur_amt"), "cur_amt").select("month", "sum", "mean", "median")
+    summary = dated(monthly(panel, ["cur_amt"])).select(
+        "month", F.coalesce("sum_cur_amt", F.lit(0.0)).alias("sum"), ratio("sum_cur_amt", "n_cur_amt").alias("mean"))
+    return summary.join(monthly_median(panel, "cur_amt"), "month", "left").select("month", "sum", "mean", "median")
 
 
 def interest_trend(panel: DataFrame) -> DataFrame:
     """Monthly mean and exact median interest rate."""
-    summary = by_month(panel, F.avg("ann_rate").alias("mean"))
-    return _with_median(summary, panel.select(MONTH, "ann_rate"), "ann_rate").select("month", "mean", "median")
+    summary = dated(monthly(panel, ["ann_rate"])).select("month", ratio("sum_ann_rate", "n_ann_rate").alias("mean"))
+    return summary.join(monthly_median(panel, "ann_rate"), "month", "left").select("month", "mean", "median")
 
 
 def low_recovery_months(panel: DataFrame, z: float = -1.5, min_months: int = 6) -> DataFrame:
@@ -293,12 +294,18 @@ def negative_default_balance(panel: DataFrame) -> DataFrame:
     return apply_rule(panel, NEGATIVE_DEFAULT_BALANCE)
 
 
-def default_balance_gap(panel: DataFrame, tolerance: float = 0.1) -> DataFrame:
-    """New defaults whose recorded default balance differs from the current balance by over ``tolerance``."""
-    scope = is_one("new_evt") & F.col("fwd_amt").isNotNull() & F.col("cur_amt").isNotNull()
-    gap = F.abs(F.col("fwd_amt") - F.col("cur_amt")) / F.greatest(F.abs(F.col("cur_amt")), F.lit(1.0))
-    base = scoped_rule(panel, gap > tolerance, scope)
-    gaps = panel.filter(scope).select(gap.alias("gap"))
+def _balance_gap():
+    return F.abs(F.col("fwd_amt") - F.col("cur_amt")) / F.greatest(F.abs(F.col("cur_amt")), F.lit(1.0))
+
+
+DEFAULT_BALANCE_GAP = RowRule(lambda: _balance_gap() > 0.1,
+                              lambda: is_one("new_evt") & F.col("fwd_amt").isNotNull() & F.col("cur_amt").isNotNull())
+
+
+def default_balance_gap(panel: DataFrame) -> DataFrame:
+    """New defaults whose recorded default balance differs from the current balance by more than a tenth."""
+    base = apply_rule(panel, DEFAULT_BALANCE_GAP)
+    gaps = panel.filter(DEFAULT_BALANCE_GAP.scope()).select(_balance_gap().alias("gap"))
     med = exact_median(gaps, [], "gap", "median_gap").select("median_gap")
     med = med.unionByName(med.sparkSession.createDataFrame([(None,)], "median_gap double")).agg(
         F.max("median_gap").alias("median_gap"))
@@ -317,13 +324,9 @@ def zero_default_balance(panel: DataFrame) -> DataFrame:
 
 def time_to_default_missing(panel: DataFrame) -> DataFrame:
     """Missing months-to-default over all rows of accounts that ever enter default."""
-    per = panel.groupBy(KEY).agg(
-        F.max(is_one("new_evt").cast("int")).alias("defaulting"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("mos_to_evt").isNull()).alias("missing"),
-    ).filter(F.col("defaulting") == 1)
-    agg = per.agg(F.coalesce(F.sum("missing"), F.lit(0)).cast("bigint").alias("missing"),
-                  F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"))
+    per = by_account(panel, ["events", "no_time_to_default"]).filter("events > 0")
+    agg = per.agg(F.coalesce(F.sum("no_time_to_default"), F.lit(0)).cast("bigint").alias("missing"),
+                  F.coalesce(F.sum(ACCOUNT_ROWS), F.lit(0)).cast("bigint").alias("rows"))
     return agg.select("missing", "rows", ratio("missing", "rows").alias("rate"), (F.col("missing") > 0).alias("fired"))
 
 
@@ -337,11 +340,11 @@ def negative_time_to_default(panel: DataFrame) -> DataFrame:
 
 def time_to_default_trend(panel: DataFrame, min_rows: int = 100) -> DataFrame:
     """Monthly mean, median and count of non-negative months to default (needs over ``min_rows`` values)."""
-    values = panel.filter(F.col("mos_to_evt") >= 0).select(MONTH, "mos_to_evt")
-    summary = by_month(values, F.avg("mos_to_evt").alias("mean"), F.count("mos_to_evt").alias("n"))
-    total = values.agg(F.count(F.lit(1)).alias("_total"))
-    out = _with_median(summary, values, "mos_to_evt")
-    return attach_totals(out, total).filter(F.col("_total") > min_rows).select("month", "mean", "median", "n")
+    n, total = F.col("known_n_mos_to_evt"), F.col("known_sum_mos_to_evt")
+    months = monthly(panel, measures=["known_n_mos_to_evt", "known_sum_mos_to_evt"])
+    summary = dated(months).filter(n > 0).select("month", ratio(total, n).alias("mean"), n.alias("n"))
+    out = summary.join(monthly_median(panel, "mos_to_evt"), "month", "left")
+    return attach_totals(out, merged(months).select(n.alias("_total"))).filter(F.col("_total") > min_rows).select("month", "mean", "median", "n")
 
 
 # --- origination and restructuring -------------------------------------------------
@@ -358,7 +361,7 @@ def balance_over_loan_value(panel: DataFrame) -> DataFrame:
 
 def value_changes(panel: DataFrame, column: str, tolerance: float = 0.001) -> DataFrame:
     """Accounts whose ``column`` varies over their history by more than ``tolerance`` of its maximum."""
-    per = panel.groupBy(KEY).agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
+    per = by_account(panel, [f"lo_{column}", f"hi_{column}"]).select(KEY, F.col(f"lo_{column}").alias("lo"), F.col(f"hi_{column}").alias("hi"))
     change = (F.col("hi") - F.col("lo")) / F.col("hi")
     return (per.filter(truthy(F.col("hi") > 0))
             .withColumn("change", change)
@@ -372,9 +375,10 @@ def loan_value_changes(panel: DataFrame) -> DataFrame:
 
 def loan_value_trend(panel: DataFrame) -> DataFrame:
     """Monthly mean, exact median and count of positive loan values."""
-    values = panel.filter(F.col("face_val") > 0).select(MONTH, "face_val")
-    summary = by_month(values, F.avg("face_val").alias("mean"), F.count("face_val").alias("n"))
-    return _with_median(summary, values, "face_val").select("month", "mean", "median", "n")
+    n, total = F.col("positive_n_face_val"), F.col("positive_sum_face_val")
+    months = dated(monthly(panel, measures=["positive_n_face_val", "positive_sum_face_val"])).filter(n > 0)
+    summary = months.select("month", ratio(total, n).alias("mean"), n.alias("n"))
+    return summary.join(monthly_median(panel, "face_val"), "month", "left").select("month", "mean", "median", "n")
 
 
 def booked_amount_changes(panel: DataFrame) -> DataFrame:
@@ -395,15 +399,13 @@ def booked_vs_loan_value(panel: DataFrame) -> DataFrame:
 
 def restructure_trend(panel: DataFrame) -> DataFrame:
     """Share of restructured rows per month, plus an overall row with a null month."""
-    agg = panel.rollup(MONTH).agg(F.avg(F.col("fl_restr").cast("double")).alias("rate"),
-                                  F.grouping(MONTH).alias("_total"))
-    keep = (F.col("_total") == 1) | F.col(MONTH).isNotNull()
-    return agg.filter(keep).select(F.col(MONTH).alias("month"), "rate")
+    months, rate = monthly(panel, ["fl_restr"]), ratio("sum_fl_restr", "n_fl_restr").alias("rate")
+    return dated(months).select("month", rate).unionByName(merged(months).select(F.lit(None).cast("date").alias("month"), rate))
 
 
 def unflagged_term_change(panel: DataFrame) -> DataFrame:
     """Never-restructured accounts whose term differs between adjacent rows."""
-    seq = with_previous(_dated(panel).select(KEY, MONTH, "load_ts", "tot_term", "fl_restr"), ["tot_term"])
+    seq = histories(panel, ("tot_term",))
     change = truthy(F.col("tot_term") != F.col("prev_tot_term"))
     per = seq.groupBy(KEY).agg(F.count_if(change).alias("changes"), F.max("fl_restr").alias("_restr"))
     accounts = panel.agg(F.count_distinct(KEY).alias("accounts"))

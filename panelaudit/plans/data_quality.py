@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from panelaudit.functions.columns import ratio, truthy
 from panelaudit.operators.profiles import attach_totals, by_month, series_zscores, unpivot_wide
 from panelaudit.operators.quantiles import exact_percentiles
+from panelaudit.operators.summaries import ROWS, dated, is_monthly, merged, monthly, panel_columns
 from panelaudit.sources.tables import Variable
 
 # Columns whose nulls are expected (only defaulting accounts carry them).
@@ -43,47 +44,51 @@ def required_columns(panel: DataFrame, dictionary: dict[str, Variable]) -> DataF
 
 def profiled_variables(panel: DataFrame, dictionary: dict[str, Variable]) -> list[str]:
     """Panel columns that are dictionary variables, minus those whose nulls are expected."""
-    return [c for c in panel.columns if c in dictionary and c not in MISSING_RATE_SKIPPED]
+    return [c for c in panel_columns(panel) if c in dictionary and c not in MISSING_RATE_SKIPPED]
+
+
+def _nulls(summary: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """Long form of a monthly or merged summary: keys, rows, variable and its nulls."""
+    wide = summary.select(*keys, F.col(ROWS).alias("rows"), *[(F.col(ROWS) - F.col(f"n_{c}")).alias(c) for c in cols])
+    return unpivot_wide(wide, [*keys, "rows"], cols, "variable", "nulls")
 
 
 def missing_rate(panel: DataFrame, dictionary: dict[str, Variable], threshold: float = 0.05) -> DataFrame:
     """Null count and rate of each variable over all rows; fired above ``threshold``."""
     cols = profiled_variables(panel, dictionary)
-    wide = panel.agg(F.count(F.lit(1)).alias("_rows"),
-                     *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    long = unpivot_wide(wide, ["_rows"], cols, "variable", "nulls")
-    rate = ratio("nulls", "_rows")
-    return long.select("variable", F.col("nulls").cast("bigint"), rate.alias("rate"),
-                       truthy(rate > threshold).alias("fired"))
+    rate = ratio("nulls", "rows")
+    return _nulls(merged(monthly(panel, cols)), [], cols).select(
+        "variable", F.col("nulls").cast("bigint"), rate.alias("rate"), truthy(rate > threshold).alias("fired"))
 
 
 def missing_matrix(panel: DataFrame, dictionary: dict[str, Variable]) -> DataFrame:
     """Null rate of every profiled variable in every month (the heat-map data)."""
     cols = profiled_variables(panel, dictionary)
-    wide = by_month(panel, F.count(F.lit(1)).alias("rows"),
-                    *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    long = unpivot_wide(wide, ["month", "rows"], cols, "variable", "nulls")
+    long = _nulls(dated(monthly(panel, cols)), ["month"], cols)
     return long.select("variable", "month", "rows", ratio("nulls", "rows").alias("rate"))
 
 
+def declared_minima(panel: DataFrame, dictionary: dict[str, Variable]) -> dict[str, float]:
+    """Minimum of each numeric panel variable whose declared minimum is 0 or more."""
+    return {c: float(dictionary[c].min_value) for c in panel.columns
+            if c in dictionary and dictionary[c].min_value is not None and dictionary[c].min_value >= 0 and _is_numeric(panel, c)}
+
+
 def below_minimum(panel: DataFrame, dictionary: dict[str, Variable]) -> DataFrame:
     """Values under the declared minimum, for numeric variables whose minimum is 0 or more."""
-    cols = [c for c in panel.columns
-            if c in dictionary and dictionary[c].min_value is not None and dictionary[c].min_value >= 0
-            and _is_numeric(panel, c)]
-    wide = panel.agg(F.count(F.lit(1)).alias("_rows"),
-                     *[F.count_if(F.col(c) < F.lit(float(dictionary[c].min_value))).alias(c) for c in cols])
-    long = unpivot_wide(wide, ["_rows"], cols, "variable", "count")
-    minima = _spark(panel).createDataFrame([(c, float(dictionary[c].min_value)) for c in cols],
-                                           "variable string, min_value double")
+    cols = [c[4:] for c in panel.columns if c.startswith("low_")] if is_monthly(panel) else list(declared_minima(panel, dictionary))
+    least = {c: float(dictionary[c].min_value) for c in cols}
+    wide = merged(monthly(panel, minima=least)).select(ROWS, *[F.col(f"low_{c}").alias(c) for c in cols])
+    long = unpivot_wide(wide, [ROWS], cols, "variable", "count")
+    minima = _spark(panel).createDataFrame(list(least.items()), "variable string, min_value double")
     return (long.join(F.broadcast(minima), "variable")
             .select("variable", "min_value", F.col("count").cast("bigint"),
-                    ratio("count", "_rows").alias("rate"), (F.col("count") > 0).alias("fired")))
+                    ratio("count", ROWS).alias("rate"), (F.col("count") > 0).alias("fired")))
 
 
 def record_count_trend(panel: DataFrame) -> DataFrame:
     """Rows per observed month, repeated rows counted each time."""
-    return by_month(panel, F.count(F.lit(1)).alias("rows"))
+    return dated(monthly(panel)).select("month", F.col(ROWS).alias("rows"))
 
 
 def record_count_drop(panel: DataFrame, threshold: float = 0.10) -> DataFrame:
@@ -165,8 +170,8 @@ def type_mismatch(panel: DataFrame, dictionary: dict[str, Variable]) -> DataFram
 
 def series_anomaly(panel: DataFrame, variables=SERIES_VARIABLES, z: float = 2.5, min_months: int = 4) -> DataFrame:
     """Months whose mean of a monitored variable is more than ``z`` deviations from the mean of monthly means."""
-    cols = [c for c in variables if c in panel.columns]
-    wide = by_month(panel, *[F.avg(F.col(c).cast("double")).alias(c) for c in cols])
+    cols = [c for c in variables if c in panel_columns(panel)]
+    wide = dated(monthly(panel, cols)).select("month", *[ratio(f"sum_{c}", f"n_{c}").alias(c) for c in cols])
     long = unpivot_wide(wide, ["month"], cols, "variable", "mean").filter(F.col("mean").isNotNull())
     scored = series_zscores(long, "mean", by=["variable"], min_points=min_months)
     return (scored.filter(truthy(F.abs("z") > z))

@@ -6,8 +6,8 @@
   partial top-``n`` per rule before the shuffle, so no rule's hits gather in one
   task.
 * Case histories: the whole history of the first (lowest) offending account of
-  each check.  The offenders are one small row per check and are broadcast into
-  a single join with the panel.
+  each check.  The offenders come from the summaries that the checks read; they are
+  one small row per check and are broadcast into a single join with the panel.
 * Metric series: the monthly and bucketed results of the informational checks
   as one long table.
 """
@@ -17,13 +17,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelaudit.functions.columns import is_one, months_elapsed, truthy
+from panelaudit.functions.columns import truthy
 from panelaudit.operators import workout
+from panelaudit.operators.rules import RowRule
 from panelaudit.plans import consistency as C
 from panelaudit.plans import data_quality as D
+from panelaudit.plans import registry
 from panelaudit.plans import revolving as R
 from panelaudit.plans import scores as S
 from panelaudit.plans import term as T
@@ -32,53 +34,39 @@ from panelaudit.sources.tables import Variable
 
 KEY_ORDER = ("eid", "rpt_mth", "load_ts")
 
-
-def _col(name: str) -> Column:
-    return F.col(name)
-
-
-# Row rules that give examples and cases: check id -> (variable, predicate, case columns).
-ROW_EVIDENCE: dict[str, tuple[str, Callable[[], Column], tuple[str, ...]]] = {
-    "DF2": ("past_d", lambda: _col("past_d").isNull() & is_one("fl_wo"), ("past_d", "fl_wo", "fl_evt")),
-    "DF9": ("past_c", lambda: (_col("past_d") > 0) & (_col("past_c") != F.ceil(_col("past_d") / 30)),
-            ("past_c", "past_d")),
-    "TE3": ("fl_close", lambda: is_one("fl_close") & (_col("cur_amt") > 0), ("fl_close", "past_d", "cur_amt")),
-    "TE6": ("fl_wo", lambda: is_one("fl_wo") & (_col("rpt_mth") < _col("dt_start")), ("fl_wo", "dt_start")),
-    "LG1": ("cur_amt", lambda: _col("cur_amt") < 0, ("cur_amt", "past_d", "fl_evt")),
-    "LG2": ("cur_amt", lambda: (_col("cur_amt") == 0) & (_col("past_d") > 0), ("cur_amt", "past_d", "fl_evt")),
-    "LG3": ("cur_amt", lambda: is_one("fl_evt") & _col("cur_amt").isNull(), ("cur_amt", "fl_evt", "rcv_amt")),
-    "LG4": ("rcv_amt", lambda: _col("rcv_amt") < 0, ("rcv_amt", "cur_amt", "fl_evt", "fl_wo")),
-    "LG7": ("rcv_amt", lambda: (_col("rcv_amt") > 0) & (_col("fl_evt") == 0) & (_col("fl_wo") == 0),
-            ("rcv_amt", "cur_amt", "fl_evt", "fl_wo")),
-    "LG9": ("ann_rate", lambda: (_col("ann_rate") > 0.5) | (_col("ann_rate") < 0), ("ann_rate", "cur_amt")),
-    "NB2": ("fwd_amt", lambda: _col("fwd_amt") < 0, ("fwd_amt", "cur_amt", "fl_evt")),
-    "NB3": ("fwd_amt", lambda: is_one("new_evt") & (F.abs(_col("fwd_amt") - _col("cur_amt"))
-                                                    / F.greatest(F.abs(_col("cur_amt")), F.lit(1.0)) > 0.1),
-            ("fwd_amt", "cur_amt", "new_evt", "fl_evt")),
-    "NB4": ("fwd_amt", lambda: (_col("fwd_amt") == 0) & is_one("fl_evt"), ("fwd_amt", "cur_amt", "fl_evt")),
-    "MD2": ("mos_to_evt", lambda: _col("mos_to_evt") < 0, ("mos_to_evt", "fl_evt", "new_evt", "mos_bk")),
-    "DO2": ("dt_start", lambda: F.trunc("dt_start", "month") > F.trunc("rpt_mth", "month"), ("dt_start", "mos_bk")),
-    "LV1": ("face_val", lambda: (_col("face_val") > 0) & (_col("cur_amt") > _col("face_val") * 1.1),
-            ("face_val", "cur_amt")),
-    "BA2": ("init_amt", lambda: (_col("face_val") > 0)
-            & (F.abs(_col("init_amt") - _col("face_val")) / _col("face_val") > 0.01), ("init_amt", "face_val")),
-    "TM2": ("dt_end", lambda: _col("dt_end") < _col("dt_start"), ("dt_end", "dt_start", "tot_term")),
-    "TM3": ("dt_end", lambda: (_col("grp1") == 0) & (_col("dt_end") < _col("rpt_mth")) & (_col("fl_close") == 0),
-            ("dt_end", "fl_close", "cur_amt", "rem_term")),
-    "TM7": ("rem_term", lambda: _col("rem_term") < 0, ("rem_term", "tot_term", "mos_bk", "dt_end")),
-    "TM8": ("rem_term", lambda: _col("mos_bk") + _col("rem_term") != _col("tot_term"),
-            ("rem_term", "tot_term", "mos_bk")),
-    "TM9": ("rem_term", lambda: F.abs(_col("rem_term") - months_elapsed("rpt_mth", "dt_end")) > 2,
-            ("rem_term", "dt_end", "mos_bk")),
-    "RV2": ("max_lim", lambda: _col("max_lim") <= 0, ("max_lim", "cur_amt")),
+# Row rules that give a case, with the columns that show it; the first one is the checked variable.
+ROW_CASES: dict[str, tuple[str, ...]] = {
+    "DF2": ("past_d", "fl_wo", "fl_evt"),
+    "DF9": ("past_c", "past_d"),
+    "TE3": ("fl_close", "past_d", "cur_amt"),
+    "TE6": ("fl_wo", "dt_start"),
+    "LG1": ("cur_amt", "past_d", "fl_evt"),
+    "LG2": ("cur_amt", "past_d", "fl_evt"),
+    "LG3": ("cur_amt", "fl_evt", "rcv_amt"),
+    "LG4": ("rcv_amt", "cur_amt", "fl_evt", "fl_wo"),
+    "LG7": ("rcv_amt", "cur_amt", "fl_evt", "fl_wo"),
+    "LG9": ("ann_rate", "cur_amt"),
+    "NB2": ("fwd_amt", "cur_amt", "fl_evt"),
+    "NB3": ("fwd_amt", "cur_amt", "new_evt", "fl_evt"),
+    "NB4": ("fwd_amt", "cur_amt", "fl_evt"),
+    "MD2": ("mos_to_evt", "fl_evt", "new_evt", "mos_bk"),
+    "DO2": ("dt_start", "mos_bk"),
+    "LV1": ("face_val", "cur_amt"),
+    "BA2": ("init_amt", "face_val"),
+    "TM2": ("dt_end", "dt_start", "tot_term"),
+    "TM3": ("dt_end", "fl_close", "cur_amt", "rem_term"),
+    "TM7": ("rem_term", "tot_term", "mos_bk", "dt_end"),
+    "TM8": ("rem_term", "tot_term", "mos_bk"),
+    "TM9": ("rem_term", "dt_end", "mos_bk"),
+    "RV2": ("max_lim", "cur_amt"),
 }
-# Columns a rule's predicate reads beyond its variable and case columns.
-RULE_EXTRA_COLUMNS = {"TE6": ("rpt_mth",), "DO2": ("rpt_mth",), "TM3": ("grp1", "rpt_mth"), "TM9": ("rpt_mth",)}
 # Row rules that also list example rows (the others only give a case history).
 EXAMPLE_CHECKS = ("DF2", "DF9", "TE3", "TE6", "LG1", "LG9", "NB2", "MD2", "DO2", "TM2", "TM3", "RV2")
+# Conditions of checks that report more than the counts of a rule.
+_OWN_RULES = {"LG4": C.NEGATIVE_RECOVERY, "NB3": C.DEFAULT_BALANCE_GAP}
 
-# Account-level checks: check id -> (variable, offenders of the loaded panel, case columns).
-ACCOUNT_EVIDENCE: dict[str, tuple[str, Callable[[DataFrame], DataFrame], tuple[str, ...]]] = {
+# Account-level checks: check id -> (variable, offenders found in the summary that the check reads, case columns).
+ACCOUNT_CASES: dict[str, tuple[str, Callable[[DataFrame], DataFrame], tuple[str, ...]]] = {
     "DF6": ("new_evt", C.repeat_defaults, ("fl_evt", "new_evt", "past_d", "grp1")),
     "TE1": ("fl_close", C.closure_reversal, ("fl_close", "past_d", "cur_amt")),
     "TE2": ("fl_wo", C.chargeoff_reversal, ("fl_wo", "fl_close", "past_d", "cur_amt")),
@@ -87,33 +75,45 @@ ACCOUNT_EVIDENCE: dict[str, tuple[str, Callable[[DataFrame], DataFrame], tuple[s
     "BA1": ("init_amt", C.booked_amount_changes, ("init_amt", "face_val")),
     "RS2": ("tot_term", C.unflagged_term_change, ("fl_restr", "tot_term", "dt_end")),
     "TM4": ("dt_end", T.maturity_changes, ("fl_restr", "tot_term", "dt_end")),
+    "AT4": ("eid", lambda months: K.gaps_by_account(months).filter("gaps > 0"), ("rpt_mth", "fl_close", "fl_wo", "cur_amt")),
+    "RV5": ("max_lim", lambda limits: R.limit_changes(limits).filter("jumped"), ("max_lim", "fl_restr", "cur_amt")),
 }
 
 
-def _applicable_rules(panel: DataFrame, dictionary: dict[str, Variable], only: tuple[str, ...] | None):
-    """(check_id, variable, predicate, case columns) of the rules whose columns the panel has."""
-    rules = []
-    for cid, (var, pred, case_cols) in ROW_EVIDENCE.items():
-        if only is not None and cid not in only:
-            continue
-        needed = set(case_cols) | {var} | set(RULE_EXTRA_COLUMNS.get(cid, ()))
-        if not needed <= set(panel.columns):
-            continue
-        rules.append((cid, var, pred(), case_cols))
-    if only is None or "DQ2" in only:
-        for name, v in dictionary.items():
-            if name in panel.columns and v.min_value is not None and v.min_value >= 0 \
-                    and dict(panel.dtypes)[name] in ("double", "float", "int", "bigint", "smallint", "tinyint"):
-                rules.append(("DQ2", name, F.col(name) < float(v.min_value), (name,)))
-    return rules
-
-
-def example_rows(panel: DataFrame, dictionary: dict[str, Variable], n: int = 20) -> DataFrame:
-    """First ``n`` hit rows in key order for each check and variable that gives examples."""
-    rules = _applicable_rules(panel, dictionary, EXAMPLE_CHECKS + ("DQ2",))
+def case_rules(panel: DataFrame, dictionary: dict[str, Variable]) -> dict[str, RowRule]:
+    """The row rules with cases that the panel's columns allow; ``DQ2_<variable>`` for values below a minimum."""
+    specs = {s.check_id: s for s in registry.CHECKS}
+    rules = {c: _OWN_RULES.get(c) or specs[c].rule for c, shown in ROW_CASES.items() if {*shown, *specs[c].needs, "rpt_mth"} <= set(panel.columns)}
+    minima = D.declared_minima(panel, dictionary)
+    return rules | {f"DQ2_{c}": RowRule(lambda c=c, least=least: F.col(c) < least) for c, least in minima.items()}
+
+
+def _labels(name: str) -> tuple[str, str, tuple[str, ...]]:
+    """Check id, variable and case columns of a case rule."""
+    check, _, variable = name.partition("_")
+    return check, variable or ROW_CASES[check][0], (variable,) if variable else ROW_CASES[check]
+
+
+def outlier_rules(outliers: DataFrame) -> dict[str, RowRule]:
+    """A rule per variable with extreme values, from the limits that ``outliers_iqr`` computed."""
+    limits = outliers.filter("fired").select("variable", "lower", "upper").collect()  # at most one row per variable
+    return {f"DQ4_{v}": RowRule(lambda v=v, lo=lo, hi=hi: (F.col(v) < lo) | (F.col(v) > hi)) for v, lo, hi in limits}
+
+
+def example_rows(panel: DataFrame, dictionary: dict[str, Variable], n: int = 20, outliers: DataFrame | None = None) -> DataFrame:
+    """First ``n`` hit rows in key order for each check and variable that gives examples.
+
+    Extreme values have examples when ``outliers`` brings the result of ``outliers_iqr``.
+    """
+    rules = {c: r for c, r in case_rules(panel, dictionary).items() if _labels(c)[0] in (*EXAMPLE_CHECKS, "DQ2")}
+    rules |= outlier_rules(outliers) if outliers is not None else {}
+
+    def hit(rule: RowRule) -> F.Column:
+        return truthy(rule.hit()) & (truthy(rule.scope()) if rule.scope is not None else F.lit(True))
+
     tags = F.filter(F.array(*[
-        F.when(truthy(p), F.struct(F.lit(cid).alias("check_id"), F.lit(var).alias("variable")))
-        for cid, var, p, _ in rules]), lambda x: x.isNotNull())
+        F.when(hit(rule), F.struct(F.lit(_labels(name)[0]).alias("check_id"), F.lit(_labels(name)[1]).alias("variable")))
+        for name, rule in rules.items()]), lambda x: x.isNotNull())
     hits = panel.select(F.explode(tags).alias("_rule"), *panel.columns).select("_rule.*", *panel.columns)
     order = [c for c in KEY_ORDER if c in panel.columns]
     w = Window.partitionBy("check_id", "variable").orderBy(*order)
@@ -121,26 +121,31 @@ def example_rows(panel: DataFrame, dictionary: dict[str, Variable], n: int = 20)
     return ranked.select("check_id", "variable", "rank", *panel.columns)
 
 
-def case_histories(panel: DataFrame, dictionary: dict[str, Variable]) -> DataFrame:
-    """Whole history of the first offending account per check and variable, with its case columns."""
-    rules = _applicable_rules(panel, dictionary, None)
-    firsts = panel.agg(*[F.min(F.when(truthy(p), F.col("eid"))).alias(f"r{i}") for i, (_, _, p, _) in enumerate(rules)])
-    offenders = firsts.select(F.explode(F.array(*[
-        F.struct(F.lit(cid).alias("check_id"), F.lit(var).alias("variable"), F.col(f"r{i}").alias("eid"),
-                 F.array(*[F.lit(c) for c in cols]).alias("case_columns"))
-        for i, (cid, var, _, cols) in enumerate(rules)])).alias("o")).select("o.*")
-    for cid, (var, offenders_of, cols) in ACCOUNT_EVIDENCE.items():
-        needed = [c for c in cols if c not in panel.columns]
-        if needed or var not in panel.columns:
-            continue
-        first = offenders_of(panel).agg(F.min("eid").alias("eid")).select(
-            F.lit(cid).alias("check_id"), F.lit(var).alias("variable"), "eid",
-            F.array(*[F.lit(c) for c in cols]).alias("case_columns"))
-        offenders = offenders.unionByName(first)
-    offenders = offenders.filter(F.col("eid").isNotNull())
-    # One row per check: bounded by the number of checks, so it is broadcast.
-    cases = panel.join(F.broadcast(offenders), "eid")
-    return cases.select("check_id", "variable", "case_columns", *panel.columns)
+def case_histories(panel: DataFrame, dictionary: dict[str, Variable], summaries: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Whole history of the first offending account per check and variable.
+
+    ``case_columns`` names the columns that show the case and ``display_columns`` the
+    dictionary's names for them.  ``summaries`` are those of a run that counted the case
+    rules by account; without them they are computed here.
+    """
+    spark, rules = panel.sparkSession, case_rules(panel, dictionary)
+    checks = {c: case for c, case in ACCOUNT_CASES.items() if {case[0], *case[2]} <= set(panel.columns)}
+    if summaries is None:
+        summaries = registry.shared_summaries(panel, dictionary, checks, rules)
+    lowest = summaries["accounts"].agg(*[F.min(F.when(F.col(f"hits_{name}") > 0, F.col("eid"))).alias(name) for name in rules]).first()
+    cases = [(*_labels(name), lowest[name]) for name in rules]
+
+    def first(check: str) -> tuple:
+        variable, offenders, shown = checks[check]
+        return check, variable, shown, offenders(summaries[registry.READS[check]]).agg(F.min("eid")).first()[0]
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        cases += pool.map(first, [c for c in checks if registry.READS[c] in summaries])
+    rows = [(check, variable, list(shown), [dictionary[c].display_name if c in dictionary else c for c in shown], eid)
+            for check, variable, shown, eid in cases if eid is not None]
+    # One row per check and variable, so it is broadcast.
+    offenders = spark.createDataFrame(rows, "check_id string, variable string, case_columns array<string>, display_columns array<string>, eid long")
+    return panel.join(F.broadcast(offenders), "eid").select("check_id", "variable", "case_columns", "display_columns", *panel.columns)
 
 
 # --- metric series ---------------------------------------------------------------------
@@ -185,30 +190,41 @@ METRIC_SERIES = (
     ("SA3", {"grp2"}, lambda p, d: S.score_heatmap(p), (None, "score_name", "segment", "month")),
     ("SA8", {"grp2"}, lambda p, d: S.segment_default_trend(p).drop("label"),
      (None, "score_name", "segment", "month")),
+    ("SA1", {"grp2"}, lambda p, d: S.score_monotonicity(p), (None, "score_name", "segment", None)),
+    ("SA5", {"grp2", "sc_orig"}, lambda p, d: S.score_missing(p).filter("score_name = 'sc_orig'"), (None, "score_name", None, "month")),
+    ("SA6", {"grp2", "sc_curr"}, lambda p, d: S.score_missing(p).filter("score_name = 'sc_curr'"), (None, "score_name", None, "month")),
+    ("SA7", {"grp2"}, lambda p, d: S.score_drift(p), (None, "score_name", None, "month")),
+    ("LG13", {"new_evt", "rcv_amt", "cur_amt"}, lambda p, d: workout.workout_recovery_imputed(p), ("rcv_amt", None, "cohort", None)),
+    ("RV5", {"max_lim"}, lambda p, d: R.limit_jumps(p), ("max_lim", None, None, "month")),
     ("TM5", {"tot_term"}, lambda p, d: T.term_distribution(p), ("tot_term", None, "bucket", None)),
     ("RV4", {"max_lim", "cur_amt"}, lambda p, d: R.utilization_distribution(p), ("max_lim", None, "bucket", None)),
 )
-_PRODUCT_ONLY = {"TM5": "term", "RV4": "revolving"}
+_PRODUCT_ONLY = {"TM5": "term", "RV4": "revolving", "RV5": "revolving"}
+# Series whose check reports only an overall row.
+_MORE_THAN_CHECKED = ("SA5", "SA6", "RV5")
 
 
 def metric_series(panel: DataFrame, dictionary: dict[str, Variable], product: str, product_type: str = "term",
-                  precomputed: dict[str, DataFrame] | None = None, parallelism: int = 8) -> DataFrame:
+                  precomputed: dict[str, DataFrame] | None = None, summaries: dict[str, DataFrame] | None = None,
+                  parallelism: int = 8) -> DataFrame:
     """The series behind the charts of one product as one long metrics table.
 
-    ``precomputed`` holds check results a run already has (by check id); the
-    other series are computed concurrently.  Every series is a small table (one
+    ``precomputed`` holds check results a run already has (by check id) and ``summaries``
+    those that its checks read; the other series are computed concurrently.  Every series is a small table (one
     row per month, bucket or cohort) and is brought back as such.
     """
     spark = panel.sparkSession
-    precomputed = precomputed or {}
+    precomputed = {c: result for c, result in (precomputed or {}).items() if c not in _MORE_THAN_CHECKED}
     cols = set(panel.columns)
     wanted = [m for m in METRIC_SERIES if m[1] <= cols and _PRODUCT_ONLY.get(m[0], product_type) == product_type]
+    if summaries is None:
+        summaries = registry.shared_summaries(panel, dictionary, [m[0] for m in wanted if m[0] not in precomputed], {}, parallelism)
 
     def series(item):
         check_id, _, build, (variable, variable_col, bucket_col, month_col) = item
         result = precomputed.get(check_id)
         if result is None:
-            result = build(panel, dictionary)
+            result = build(summaries.get(registry.READS.get(check_id, "panel"), panel), dictionary)
         if check_id == "SA8" and "label" in result.columns:
             result = result.drop("label")
         long = to_metrics(result, check_id, variable, variable_col, bucket_col, month_col)

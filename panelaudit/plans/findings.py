@@ -109,15 +109,20 @@ def _message(description: str, stats: dict[str, float]) -> str:
     return f"{description}: {shown}" if shown else description
 
 
-def result_findings(spec: CheckSpec, result: DataFrame, product: str, run_date: dt.date) -> list[tuple]:
+def result_findings(spec: CheckSpec, result: DataFrame, product: str, run_date: dt.date, accounts: int | None = None) -> list[tuple]:
     """The findings of one check result, as rows of ``FINDINGS_SCHEMA``.
 
     Results shaped by month, variable, segment or cohort are small and are read
-    once; a list of offenders (``shape="list"``) is only counted on the cluster.
+    once; a list of offenders (``shape="list"``) is only counted on the cluster.  A
+    list of accounts is also set against ``accounts``, the number of all accounts.
     """
     if spec.shape == "list":
-        entries = result.count()
-        found = [(spec.variable, None, spec.reference_only, {"entries": float(entries)})] if entries else []
+        by_account = "eid" in result.columns
+        entries, affected = result.agg(F.count(F.lit(1)), F.count("eid") if by_account else F.lit(0)).first()
+        stats = {"entries": float(entries)}
+        if by_account and accounts:
+            stats |= {"accounts_hit": float(affected), "accounts": float(accounts), "account_rate": affected / accounts}
+        found = [(spec.variable, None, spec.reference_only, stats)] if entries else []
         return _as_findings(spec, found, product, run_date)
     numeric = _numeric_columns(result.schema)
     booleans = tuple(c for c in numeric if c not in _numeric_columns(result.schema, booleans=False))
@@ -185,12 +190,12 @@ ATTESTATION_QUESTIONS = (
 )
 
 
-# Characters trimmed from both ends of an answer: spaces, non-breaking ones included.
-ANSWER_SPACE = r"\p{Zs}"
+# Characters trimmed from both ends of an answer: all white space of Unicode (spaces, tabs, line breaks).
+ANSWER_SPACE = r"\p{IsWhite_Space}"
 
 
 def confirms(answer: Column) -> Column:
-    """True where an answer, trimmed of surrounding spaces and ignoring case, is 'yes'; null is false."""
+    """True where an answer, trimmed of surrounding white space and ignoring case, is 'yes'; null is false."""
     trimmed = F.regexp_replace(answer, f"^{ANSWER_SPACE}+|{ANSWER_SPACE}+$", "")
     return F.coalesce(F.lower(trimmed) == "yes", F.lit(False))
 
@@ -199,7 +204,7 @@ def attestation_findings(attestations: DataFrame, products: DataFrame) -> DataFr
     """A High finding per product and question that no owner confirmed with 'yes'.
 
     An answer confirms when, trimmed of leading and trailing whitespace (a
-    non-breaking space included) and ignoring    case, it equals 'yes'.  Repeated rows change nothing; attestations for
+    non-breaking space included) and ignoring case, it equals 'yes'.  Repeated rows change nothing; attestations for
     unknown products are ignored (the anti join starts from the products).
     """
     questions = F.array(*[

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-# An answer confirms when, stripped of surrounding whitespace (non-breaking spaces too), it is 'yes' in any case.
-_WHITESPACE = r"[\s\x{0b}\p{Z}\x{1c}-\x{1f}\x{85}]"
+# An answer confirms when, stripped of surrounding white space, it is 'yes' in any case.
+_WHITESPACE = r"[\x{09}-\x{0d}\p{Z}\x{85}]"
 _CONFIRMS = f"coalesce(lower(regexp_replace(answer, '^{_WHITESPACE}+|{_WHITESPACE}+$', '', 'g')) = 'yes', false)"
 
 # Latest answer per product and question (time, then id, then text; untimed answers are oldest).

@@ -8,10 +8,15 @@ maturity checks.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelaudit.operators import workout
+from panelaudit.operators.rules import RowRule
+from panelaudit.operators.summaries import account_months, account_summary, month_summary
 from panelaudit.plans import consistency as C
 from panelaudit.plans import data_quality as D
 from panelaudit.plans import revolving as R
@@ -19,6 +24,8 @@ from panelaudit.plans import scores as S
 from panelaudit.plans import term as T
 from panelaudit.plans import tracking as K
 from panelaudit.plans.findings import CheckSpec
+from panelaudit.sources.storage import written
+from panelaudit.sources.tables import Variable
 
 DATA = ("Data",)
 LGD = ("LGD",)
@@ -266,6 +273,42 @@ CHECKS: tuple[CheckSpec, ...] = (
 )
 
 
+# Checks that read a summary shared by a run instead of the panel.
+READS = {check: summary for summary, checks in {
+    "months": ("DQ1", "DQ1_HEATMAP", "DQ2", "DQ3", "DQ3_TREND", "TS1", "DF1", "DF7", "PL3", "DO1", "DO3", "TE7", "TE8", "LG6", "LG8",
+               "LG10", "LG11", "LG15", "MD3", "LV3", "RS1", "TM1", "RV1"),
+    "levels": ("PL2",),
+    "accounts": ("DF6", "TE4", "MD1", "LV2", "BA1", "AT1", "AT3", "AT6", "AT8", "AT9", "TM4"),
+    "account_months": ("AT2", "AT4", "AT5", "AT10"),
+    "histories": ("TE1", "TE2", "RS2"),
+    "limits": ("RV5",),
+    "scores": ("SA1", "SA3", "SA4", "SA5", "SA6", "SA7", "SA8", "SA9"),
+}.items() for check in checks}
+
+
+def shared_summaries(panel: DataFrame, dictionary: dict[str, Variable], checks: Iterable[str], rules: Mapping[str, RowRule],
+                     parallelism: int = 8) -> dict[str, DataFrame]:
+    """The summaries that the ``checks`` read, each from one pass over the panel, and the panel itself.
+
+    Summaries by month are small and become local tables; the others are written once.
+    ``rules`` are counted by account.
+    """
+    wanted = {READS.get(check, "panel") for check in checks} | ({"accounts"} if rules else set())
+    build = {
+        "accounts": lambda: {"accounts": written(account_summary(panel, rules), "accounts")},
+        "account_months": lambda: {"account_months": written(account_months(panel), "account-months")},
+        "histories": lambda: {"histories": written(C.histories(panel), "transitions")},
+        "scores": lambda: {"scores": written(S.score_counts(panel), "scores")},
+        "limits": lambda: {"limits": written(R.limit_changes(panel), "limits")},
+        "months": lambda: dict(zip(("months", "levels"), month_summary(panel, D.declared_minima(panel, dictionary)))),
+    }
+    if "levels" in wanted:
+        wanted.add("months")
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        parts = list(pool.map(lambda name: build[name](), [name for name in build if name in wanted]))
+    return {"panel": panel} | {name: table for part in parts for name, table in part.items()}
+
+
 def checks_for(categories, product_type: str) -> list[CheckSpec]:
     """Checks of the given categories that apply to ``product_type``; unknown categories raise."""
     unknown = [c for c in categories if c not in CATEGORIES]

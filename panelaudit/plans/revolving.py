@@ -10,6 +10,8 @@ from panelaudit.operators.profiles import attach_totals, by_month
 from panelaudit.operators.quantiles import exact_median, exact_percentiles
 from panelaudit.operators.rules import RowRule, apply_rule
 from panelaudit.operators.sequence import with_previous
+from panelaudit.operators.summaries import panel_columns
+from panelaudit.plans.consistency import null_share
 
 KEY = "eid"
 MONTH = "rpt_mth"
@@ -25,13 +27,10 @@ OVER_LIMIT_BUCKET = "1.0+"
 
 def limit_missing(panel: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Null rate of the credit limit, or one ``absent`` row when the panel has no limit column."""
-    if LIMIT not in panel.columns:
+    if LIMIT not in panel_columns(panel):
         return panel.sparkSession.createDataFrame(
             [(None, None, True, True)], "nulls bigint, rate double, fired boolean, absent boolean")
-    agg = panel.agg(F.count_if(F.col(LIMIT).isNull()).alias("nulls"), F.count(F.lit(1)).alias("rows"))
-    rate = ratio("nulls", "rows")
-    return agg.select("nulls", rate.alias("rate"), truthy(rate > threshold).alias("fired"),
-                      F.lit(False).alias("absent"))
+    return null_share(panel, LIMIT, threshold).withColumn("absent", F.lit(False))
 
 
 LIMIT_NOT_POSITIVE = RowRule(lambda: F.col(LIMIT) <= 0)
@@ -77,15 +76,22 @@ def utilization_distribution(panel: DataFrame) -> DataFrame:
                       "mean", "median")
 
 
-def limit_jumps(panel: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Monthly count of limit changes above ``threshold`` on rows not flagged restructured."""
+def limit_changes(panel: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Dated rows with their limit and whether it ``jumped`` by more than ``threshold`` without a restructure flag."""
+    if "jumped" in panel.columns:
+        return panel
     dated = panel.filter(F.col(MONTH).isNotNull()).select(KEY, MONTH, "load_ts", LIMIT, "fl_restr")
     seq = with_previous(dated, [LIMIT], ignore_nulls=True)
     lim, prev = F.col(LIMIT), F.col(f"prev_{LIMIT}")
     jump = ((prev == 0) & (lim != 0)) | ((prev != 0) & (F.abs(lim - prev) / F.abs(prev) > threshold))
-    hit = lim.isNotNull() & not_one("fl_restr") & truthy(jump)
-    monthly = by_month(seq, F.count_if(hit).alias("hits"), F.avg(LIMIT).alias("mean"))
-    med = exact_median(dated.withColumnRenamed(MONTH, "month"), ["month"], LIMIT).select("month", "median")
+    return seq.select(KEY, MONTH, LIMIT, (lim.isNotNull() & not_one("fl_restr") & truthy(jump)).alias("jumped"))
+
+
+def limit_jumps(panel: DataFrame) -> DataFrame:
+    """Monthly count of limit jumps, with the monthly mean and median limit."""
+    rows = limit_changes(panel)
+    monthly = by_month(rows, F.count_if("jumped").alias("hits"), F.avg(LIMIT).alias("mean"))
+    med = exact_median(rows.withColumnRenamed(MONTH, "month"), ["month"], LIMIT).select("month", "median")
     total = monthly.agg(F.coalesce(F.sum("hits"), F.lit(0)).cast("bigint").alias("total_hits"))
     out = attach_totals(monthly.join(med, "month", "left"), total)
     return out.select("month", "hits", "mean", "median", "total_hits")

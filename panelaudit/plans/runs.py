@@ -1,11 +1,11 @@
 """Validation runs: check categories, a product's full run, and its written results.
 
 ``validate`` runs the enabled checks of the chosen categories on one loaded
-panel and gathers their findings.  The panel is persisted for the duration of
-the run, so the checks share one read of the delivered file; if an executor is
-lost, its cached blocks are recomputed from the Parquet scan.  Each check's
-findings are a handful of rows and are gathered on the driver as plain rows;
-only these small summaries ever leave the executors.
+panel and gathers their findings.  Most checks read summaries of the panel (by
+month, by account, by account and month) that a run computes once; the panel is
+never held in memory.  Each check's findings are a handful of rows and are
+gathered on the driver as plain rows; only these small results ever leave the
+executors.
 
 ``validation_run`` is the whole job for one product: load, validate, add the
 attestation findings, tag downstream uses, order, attach display names, build
@@ -21,12 +21,11 @@ import os
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelaudit.operators.rules import fused_rule_counts, rule_outcome
+from panelaudit.operators.rules import counts_of_rules, rule_outcome
 from panelaudit.plans import evidence, findings, registry
 from panelaudit.sources.panel import load_panel
 from panelaudit.sources.storage import run_dir
@@ -36,22 +35,29 @@ from panelaudit.sources.tables import Variable, read_dictionary, read_product, r
 IMPACTS = ("High", "Medium", "Low")
 
 
+@dataclasses.dataclass
+class Outcome:
+    """What a run found: its findings, the small results of its checks by id, and the summaries that the checks read."""
+
+    findings: DataFrame
+    results: dict[str, DataFrame]
+    summaries: dict[str, DataFrame]
+
+
 def validate_with_results(panel: DataFrame, dictionary: dict[str, Variable], product: str,
                           product_type: str = "term", categories: Iterable[str] = registry.CATEGORIES,
                           run_date: dt.date | None = None, enable: Iterable[str] = (), all_checks: bool = False,
-                          parallelism: int = 8, cache_panel: bool = True,
-                          impacts: Mapping[str, str] | None = None,
-                          checks: Iterable[str] | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Findings of the enabled checks, and the results of the checks whose results are small tables.
-
-    Results shaped by month, variable, segment or cohort are brought back once as
-    small local tables, so findings and the metric series read them without
-    running the check again.  Lists of offending accounts stay distributed and are
-    only counted.  With ``cache_panel`` the loaded panel is persisted (memory and
-    disk) for the run; a panel larger than the cluster's cache budget is better
-    left uncached, each check then reading only its columns from Parquet.
-    ``impacts`` overrides the configured impact of the named checks; ``checks``,
-    when given, keeps only the named checks.
+                          parallelism: int = 8, impacts: Mapping[str, str] | None = None,
+                          checks: Iterable[str] | None = None, with_cases: bool = False) -> Outcome:
+    """Findings of the enabled checks, with the results and summaries behind them.
+
+    The panel is read once per summary (``registry.READS``) and once by each check that
+    needs its rows.  Results shaped by month, variable, segment or cohort are brought
+    back once as small local tables, so findings and the metric series read them without
+    running the check again.  Lists of offending accounts stay distributed and are only
+    counted.  ``impacts`` overrides the configured impact of the named checks; ``checks``,
+    when given, keeps only the named checks.  ``with_cases`` also counts by account the
+    rules that only case histories need.
     """
     spark = panel.sparkSession
     run_date = run_date or dt.date.today()
@@ -60,39 +66,30 @@ def validate_with_results(panel: DataFrame, dictionary: dict[str, Variable], pro
     specs = [with_impact(s, impacts) for s in registry.checks_for(list(categories), product_type)
              if (s.enabled or all_checks or s.check_id in enable) and all(c in panel.columns for c in s.needs)
              and (only is None or s.check_id in only)]
-    rules = [s for s in specs if s.rule is not None]
+    rules = {s.check_id: s for s in specs if s.rule is not None}
     others = [s for s in specs if s.rule is None]
-    cached = panel.persist(StorageLevel.MEMORY_AND_DISK) if cache_panel else panel
+    counted = {name: s.rule for name, s in rules.items()} | (evidence.case_rules(panel, dictionary) if with_cases else {})
+    summaries = registry.shared_summaries(panel, dictionary, [s.check_id for s in others], counted, parallelism)
+    accounts = summaries["accounts"].agg(F.count("eid")).first()[0] if "accounts" in summaries else None
 
     def run_one(spec: findings.CheckSpec):
-        result = spec.run(cached, dictionary)
+        result = spec.run(summaries[registry.READS.get(spec.check_id, "panel")], dictionary)
         if spec.shape != "list":
             result = spark.createDataFrame(result.collect(), result.schema)
-        return spec, result, findings.result_findings(spec, result, product, run_date)
-
-    def run_rules():
-        # Every row rule in one pass: one partial aggregate per account, one total.
-        counts = fused_rule_counts(cached, {s.check_id: s.rule for s in rules})
-        out = []
-        for s in rules:
-            outcome = rule_outcome(s.rule, counts[s.check_id])
-            numeric = [k for k in outcome if k != "fired"]
-            out += findings.rows_findings(s, [outcome], numeric, product, run_date)
-        return out
-
-    try:
-        # Checks are independent Spark jobs over the cached panel; submitting several
-        # at once keeps the cluster busy while each small job waits on its stages.
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            fused = pool.submit(run_rules) if rules else None
-            done = list(pool.map(run_one, others))
-            rule_rows = fused.result() if fused is not None else []
-    finally:
-        if cache_panel:
-            cached.unpersist()
-    rows = rule_rows + [r for _, _, batch in done for r in batch]
+        return spec, result, findings.result_findings(spec, result, product, run_date, accounts)
+
+    # Checks are independent Spark jobs; submitting several at once keeps the cluster
+    # busy while each small job waits on its stages.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        done = list(pool.map(run_one, others))
+    rows = [r for _, _, batch in done for r in batch]
+    if rules:
+        counts = counts_of_rules(summaries["accounts"], list(rules))
+        for name, spec in rules.items():
+            outcome = rule_outcome(spec.rule, counts[name])
+            rows += findings.rows_findings(spec, [outcome], [k for k in outcome if k != "fired"], product, run_date)
     results = {spec.check_id: result for spec, result, _ in done if spec.shape in ("rows", "group", "info")}
-    return spark.createDataFrame(rows, findings.FINDINGS_SCHEMA), results
+    return Outcome(spark.createDataFrame(rows, findings.FINDINGS_SCHEMA), results, summaries)
 
 
 def with_impact(spec: findings.CheckSpec, impacts: Mapping[str, str] | None) -> findings.CheckSpec:
@@ -114,7 +111,7 @@ def validate(panel: DataFrame, dictionary: dict[str, Variable], product: str, pr
     ``all_checks`` is set.  Up to ``parallelism`` checks run as concurrent jobs.
     """
     return validate_with_results(panel, dictionary, product, product_type, categories, run_date, enable,
-                                 all_checks, parallelism)[0]
+                                 all_checks, parallelism).findings
 
 
 def category_findings(spark: SparkSession, data_dir: str, categories: Iterable[str], product: str = "TL01",
@@ -150,15 +147,14 @@ def run_findings(spark: SparkSession, data_dir: str, product: str, run_date: dt.
 
 
 def _run(spark: SparkSession, data_dir: str, product: str, run_date: dt.date | None, enable: Iterable[str],
-         impacts: Mapping[str, str] | None = None, panel: DataFrame | None = None, cache_panel: bool = True):
+         impacts: Mapping[str, str] | None = None, with_cases: bool = False) -> tuple[DataFrame, DataFrame, dict[str, Variable], Outcome]:
     run_date = run_date or dt.date.today()
     prod = read_product(spark, data_dir, product)
     dictionary = read_dictionary(spark, data_dir)
-    panel = panel if panel is not None else load_panel(spark, data_dir, product, dictionary=dictionary)
-    own, results = validate_with_results(panel, dictionary, product, prod.product_type, run_date=run_date,
-                                         enable=enable, impacts=impacts, cache_panel=cache_panel)
-    merged = own.unionByName(external_findings(spark, data_dir, product, run_date))
-    return panel, finalize(merged, findings.dictionary_frame(spark, dictionary)), dictionary, results
+    panel = load_panel(spark, data_dir, product, dictionary=dictionary)
+    own = validate_with_results(panel, dictionary, product, prod.product_type, run_date=run_date, enable=enable, impacts=impacts, with_cases=with_cases)
+    merged = own.findings.unionByName(external_findings(spark, data_dir, product, run_date))
+    return panel, finalize(merged, findings.dictionary_frame(spark, dictionary)), dictionary, own
 
 
 def high_impact_examples(issues: DataFrame, examples: DataFrame, n: int = 20) -> DataFrame:
@@ -178,9 +174,8 @@ def run_high_impact_examples(spark: SparkSession, data_dir: str, product: str,
     prod = read_product(spark, data_dir, product)
     dictionary = read_dictionary(spark, data_dir)
     panel = load_panel(spark, data_dir, product, dictionary=dictionary)
-    own, _ = validate_with_results(panel, dictionary, product, prod.product_type, impacts=impacts,
-                                   checks=evidence.EXAMPLE_CHECKS, cache_panel=False)
-    issues = findings.issue_log(finalize(own, findings.dictionary_frame(spark, dictionary)))
+    own = validate_with_results(panel, dictionary, product, prod.product_type, impacts=impacts, checks=evidence.EXAMPLE_CHECKS)
+    issues = findings.issue_log(finalize(own.findings, findings.dictionary_frame(spark, dictionary)))
     return high_impact_examples(issues, evidence.example_rows(panel, dictionary), n)
 
 
@@ -234,31 +229,24 @@ def validation_run(spark: SparkSession, data_dir: str, product: str, out_dir: st
                    run_date: dt.date | None = None, fmt: str = "parquet") -> DataFrame:
     """Full validation of one product, written under ``out_dir``; returns the written findings in order.
 
-    The loaded panel is persisted once for the checks and the evidence tables
-    that follow them, and released when the results are written.  With
+    The evidence tables are built from the summaries that the checks left.  With
     ``fmt="csv"`` the tables are written as CSV and the findings are returned
     as computed (CSV keeps no types to read them back with).
     """
     out_dir = out_dir or run_dir(spark, f"validation-{product}")
     prod = read_product(spark, data_dir, product)
-    dictionary = read_dictionary(spark, data_dir)
-    panel = load_panel(spark, data_dir, product, dictionary=dictionary).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _, final, _, results = _run(spark, data_dir, product, run_date, (), panel=panel, cache_panel=False)
-        final = spark.createDataFrame(final.collect(), final.schema)
-        issues = findings.issue_log(final)
-        examples = evidence.example_rows(panel, dictionary).withColumn("product", F.lit(product))
-        tables = {
-            "findings": final,
-            "issues": issues,
-            "summary": findings.issue_summary(issues).withColumn("product", F.lit(product)),
-            "metrics": evidence.metric_series(panel, dictionary, product, prod.product_type, results),
-            "examples": examples,
-            "cases": evidence.case_histories(panel, dictionary).withColumn("product", F.lit(product)),
-        }
-        write_results(tables, out_dir, fmt, product)
-    finally:
-        panel.unpersist()
+    panel, final, dictionary, own = _run(spark, data_dir, product, run_date, (), with_cases=True)
+    final = spark.createDataFrame(final.collect(), final.schema)
+    issues = findings.issue_log(final)
+    tables = {
+        "findings": final,
+        "issues": issues,
+        "summary": findings.issue_summary(issues).withColumn("product", F.lit(product)),
+        "metrics": evidence.metric_series(panel, dictionary, product, prod.product_type, own.results, own.summaries),
+        "examples": evidence.example_rows(panel, dictionary, outliers=own.results.get("DQ4")).withColumn("product", F.lit(product)),
+        "cases": evidence.case_histories(panel, dictionary, own.summaries).withColumn("product", F.lit(product)),
+    }
+    write_results(tables, out_dir, fmt, product)
     if fmt == "csv":
         return final.orderBy("position")
     found = read_results(spark, os.path.join(out_dir, "findings"), final).filter(F.col("product") == product)

@@ -6,24 +6,26 @@ restricted by months on book: origination scores are judged on young accounts
 *Valid* rows have both a score and a target.  A score with fewer than
 ``min_valid`` valid rows is skipped by every check.
 
+Rows are counted once by score value, month and target (``score_counts``); segment
+edges, default rates, drift and crossings all follow from that table.  A run computes
+it once and hands it to the checks in place of the panel.
+
 Segments are quantile bins with interpolated edges: ``k = min(n, max(3,
 distinct // 5))`` edges at ``i/k``, repeated edges kept once, right-closed bins
 with the lowest score in bin 0, so equal scores always share a bin (unlike
-``ntile``).  Edges are exact percentiles computed with bounded memory and then
-broadcast (one small array per score column).
+``ntile``).  The edges are one small array per score column.
 """
 
 from __future__ import annotations
 
-import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelaudit.functions.columns import count_true, ratio, truthy
+from panelaudit.functions.columns import ratio, truthy
 from panelaudit.operators.profiles import series_zscores
-from panelaudit.operators.quantiles import exact_percentiles
+from panelaudit.operators.quantiles import percentiles_of_cells
 from panelaudit.operators.running import running_totals
 
 SCORES = ("sc_orig", "sc_curr")
@@ -31,6 +33,7 @@ ORIGINATION_SCORE = "sc_orig"
 TARGET = "grp2"
 MONTH = "rpt_mth"
 KEY = "eid"
+COUNT = "score_rows"
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,7 @@ class ScorePlan:
 
 def score_population(panel: DataFrame, scores=SCORES, cutoff: float = 6, target: str = TARGET) -> DataFrame:
     """Long frame of population rows: score_name, eid, rpt_mth, score, target, valid."""
-    parts = []
+    entries = []
     for s in scores:
         if s not in panel.columns:
             continue
@@ -55,95 +58,74 @@ def score_population(panel: DataFrame, scores=SCORES, cutoff: float = 6, target:
         if "mos_bk" in panel.columns:
             age = F.col("mos_bk") < cutoff if s == ORIGINATION_SCORE else F.col("mos_bk") >= cutoff
             pop = pop & truthy(age)
-        parts.append(panel.filter(pop).select(
-            F.lit(s).alias("score_name"), KEY, MONTH,
-            F.col(s).cast("double").alias("score"), F.col(target).cast("double").alias("target")))
-    if not parts:
+        entries.append(F.when(pop, F.struct(F.lit(s).alias("score_name"), F.col(s).cast("double").alias("score"))))
+    if not entries:
         raise ValueError("panel has no score column")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("valid", F.col("score").isNotNull() & F.col("target").isNotNull())
+    long = panel.select(KEY, MONTH, F.col(target).cast("double").alias("target"), F.explode(F.array(*entries)).alias("_s"))
+    return long.filter(F.col("_s").isNotNull()).select(
+        "_s.score_name", KEY, MONTH, "_s.score", "target", (F.col("_s.score").isNotNull() & F.col("target").isNotNull()).alias("valid"))
 
 
-def score_plans(population: DataFrame, min_valid: int = 100) -> dict[str, ScorePlan]:
-    """Valid and distinct counts per score (one small row per score column); scores under ``min_valid`` are left out."""
-    rows = (population.filter("valid").groupBy("score_name")
-            .agg(F.count(F.lit(1)).alias("valid"), F.count_distinct("score").alias("distinct")).collect())
-    return {r["score_name"]: ScorePlan(r["score_name"], r["valid"], r["distinct"])
-            for r in rows if r["valid"] >= min_valid}
+def score_counts(panel: DataFrame) -> DataFrame:
+    """Population rows counted by score_name, month, score, target and valid."""
+    if COUNT in panel.columns:
+        return panel
+    return score_population(panel).groupBy("score_name", F.col(MONTH).alias("month"), "score", "target", "valid").agg(F.count(F.lit(1)).alias(COUNT))
 
 
-def _edges(valid: DataFrame, bins: dict[str, int]) -> DataFrame:
-    """score_name, edges: distinct i/k quantiles of each score's valid values (one small row per score)."""
-    probs = sorted({i / k for k in bins.values() for i in range(k + 1)})
-    names = [f"q{j}" for j in range(len(probs))]
-    q = exact_percentiles(valid, ["score_name"], "score", probs, names)
-    edges = None
-    for s, k in bins.items():
-        wanted = F.array(*[F.col(names[probs.index(i / k)]) for i in range(k + 1)])
-        edges = (F.when(F.col("score_name") == s, wanted) if edges is None
-                 else edges.when(F.col("score_name") == s, wanted))
-    return q.select("score_name", F.array_distinct(edges).alias("edges"))
+def score_plans(counts: DataFrame, min_valid: int = 100) -> dict[str, ScorePlan]:
+    """Valid and distinct counts per score (one small row per score column); scores under ``min_valid`` are left out."""
+    rows = counts.filter("valid").groupBy("score_name").agg(F.sum(COUNT).alias("valid"), F.count_distinct("score").alias("distinct")).collect()
+    return {r["score_name"]: ScorePlan(r["score_name"], r["valid"], r["distinct"]) for r in rows if r["valid"] >= min_valid}
 
 
-_MEMO_LOCK = threading.Lock()
+def _planned(counts: DataFrame, plans: dict[str, ScorePlan], valid: bool = True) -> DataFrame:
+    """The (valid) counts of the planned scores."""
+    kept = F.col("score_name").isin(list(plans) or [""])
+    return counts.filter(kept & F.col("valid") if valid else kept)
 
 
-def _segmentation(panel: DataFrame, min_valid: int, max_bins: int):
-    """Population, plans and quantile edges of a panel, computed once per panel object.
+def segment_edges(counts: DataFrame, plans: dict[str, ScorePlan], max_bins: int) -> dict[str, list[float]]:
+    """Distinct ``i/k`` quantiles of each planned score's valid values."""
+    edges = {}
+    for s, plan in plans.items():
+        values = counts.filter(F.col("valid") & (F.col("score_name") == s)).groupBy("score").agg(F.sum(COUNT).alias("c"))
+        cells = values.select(F.lit(plan.valid).alias("n"), "c", F.col("score").alias("_lo"), F.col("score").alias("_hi"))
+        k = plan.bins(max_bins)
+        found = percentiles_of_cells(cells, [], [i / k for i in range(k + 1)], [f"q{i}" for i in range(k + 1)], plan.distinct).first()
+        edges[s] = list(dict.fromkeys(found[1:]))
+    return edges
 
-    The edges are one small row per score column and are kept as a local table,
-    so the several score checks of a run segment their rows without recomputing
-    the percentiles.  The memo lives on the DataFrame object itself, so it goes
-    away with it.
-    """
-    with _MEMO_LOCK:
-        memo = panel.__dict__.setdefault("_score_segmentation", {})
-        key = (min_valid, max_bins)
-        if key not in memo:
-            pop = score_population(panel)
-            plans = score_plans(pop, min_valid)
-            edges = None
-            if plans:
-                bins = {s: min(p.bins(), max_bins) for s, p in plans.items()}
-                valid = pop.filter(F.col("valid") & F.col("score_name").isin(list(plans)))
-                computed = _edges(valid, bins)
-                edges = panel.sparkSession.createDataFrame(computed.collect(), computed.schema)
-            memo[key] = (pop, plans, edges)
-        return memo[key]
-
-
-def assign_segments(population: DataFrame, plans: dict[str, ScorePlan], max_bins: int = 10,
-                    edges: DataFrame | None = None) -> DataFrame:
-    """Valid rows of planned scores with their quantile segment (0-based)."""
-    valid = population.filter(F.col("valid") & F.col("score_name").isin(list(plans))) if plans else population.limit(0)
-    if not plans:
-        return valid.select("score_name", KEY, MONTH, "score", "target", F.lit(0).alias("segment"))
-    if edges is None:
-        edges = _edges(valid, {s: min(p.bins(), max_bins) for s, p in plans.items()})
-    joined = valid.join(F.broadcast(edges), "score_name")
-    below = F.size(F.filter("edges", lambda e: e < F.col("score")))
-    return joined.select("score_name", KEY, MONTH, "score", "target",
-                         F.greatest(below - 1, F.lit(0)).cast("int").alias("segment"))
+
+def assign_segments(scored: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
+    """Rows with ``score_name`` and ``score``, and their quantile ``segment`` (0-based)."""
+    arrays = F.create_map(*[x for s, found in edges.items() for x in (F.lit(s), F.array(*map(F.lit, found)))]) if edges else None
+    below = F.size(F.filter(arrays[F.col("score_name")], lambda e: e < F.col("score"))) if edges else F.lit(0)
+    return scored.withColumn("segment", F.greatest(below - 1, F.lit(0)).cast("int"))
 
 
 def score_segments(panel: DataFrame, min_valid: int = 100) -> DataFrame:
     """Each valid scored functional row with its quantile segment (up to 10 bins)."""
-    pop, plans, edges = _segmentation(panel, min_valid, 10)
-    return assign_segments(pop, plans, 10, edges)
+    counts = score_counts(panel)
+    plans = score_plans(counts, min_valid)
+    return assign_segments(_planned(score_population(panel), plans), segment_edges(counts, plans, 10)).select(
+        "score_name", KEY, MONTH, "score", "target", "segment")
 
 
-def coarse_segments(panel: DataFrame, min_valid: int = 100, max_bins: int = 5) -> DataFrame:
-    """As ``score_segments`` but with at most ``max_bins`` bins, for month-by-segment views."""
-    pop, plans, edges = _segmentation(panel, min_valid, max_bins)
-    return assign_segments(pop, plans, max_bins, edges)
+def segment_counts(panel: DataFrame, min_valid: int = 100, max_bins: int = 5) -> DataFrame:
+    """The valid counts with their segment, with at most ``max_bins`` of them."""
+    counts = score_counts(panel)
+    plans = score_plans(counts, min_valid)
+    return assign_segments(_planned(counts, plans), segment_edges(counts, plans, max_bins))
+
+
+def _rate() -> F.Column:
+    return ratio(F.sum(F.col("target") * F.col(COUNT)), F.sum(COUNT))
 
 
 def score_monotonicity(panel: DataFrame, tolerance: int = 1) -> DataFrame:
     """Default rate per segment and the count of reversals against the overall direction."""
-    seg = score_segments(panel)
-    rates = seg.groupBy("score_name", "segment").agg(F.count(F.lit(1)).alias("rows"), F.avg("target").alias("rate"))
+    rates = segment_counts(panel, max_bins=10).groupBy("score_name", "segment").agg(F.sum(COUNT).alias("rows"), _rate().alias("rate"))
     w = Window.partitionBy("score_name").orderBy("segment")
     w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     stepped = (rates.withColumn("_first", F.first("rate").over(w_all))
@@ -159,34 +141,29 @@ def score_monotonicity(panel: DataFrame, tolerance: int = 1) -> DataFrame:
                       (F.col("violations") > tolerance).alias("fired"))
 
 
-def _month_by_segment(seg: DataFrame, max_segments: int = 10) -> DataFrame:
-    """score_name, segment, month, rows, rate for every present segment x present month of a score."""
-    idx = list(range(max_segments))
-    wide = seg.groupBy("score_name", F.col(MONTH).alias("month")).agg(
-        *[F.count_if(F.col("segment") == j).alias(f"n{j}") for j in idx],
-        *[F.avg(F.when(F.col("segment") == j, F.col("target"))).alias(f"r{j}") for j in idx])
-    cells = wide.select("score_name", "month", F.explode(F.array(*[
-        F.struct(F.lit(j).alias("segment"), F.col(f"n{j}").alias("rows"), F.col(f"r{j}").alias("rate"))
-        for j in idx])).alias("c")).select("score_name", "month", "c.*")
-    present = Window.partitionBy("score_name", "segment")
-    return cells.withColumn("_seg_rows", F.sum("rows").over(present)).filter(F.col("_seg_rows") > 0).drop("_seg_rows")
+def _month_by_segment(segments: DataFrame) -> DataFrame:
+    """score_name, segment, month, rate for every present segment x present month of a score; empty cells have no rate."""
+    cells = segments.filter(F.col("month").isNotNull()).groupBy("score_name", "segment", "month").agg(_rate().alias("rate"))
+    grid = cells.groupBy("score_name").agg(F.collect_set("segment").alias("_s"), F.collect_set("month").alias("_m"))
+    grid = grid.select("score_name", "_m", F.explode("_s").alias("segment")).select("score_name", "segment", F.explode("_m").alias("month"))
+    return grid.join(cells, ["score_name", "segment", "month"], "left")
 
 
 def score_heatmap(panel: DataFrame, min_valid: int = 100) -> DataFrame:
     """Default rate by coarse segment and month; empty cells are 0."""
-    seg = coarse_segments(panel, min_valid + 1)
-    cells = _month_by_segment(seg.filter(F.col(MONTH).isNotNull()))
+    cells = _month_by_segment(segment_counts(panel, min_valid + 1))
     return cells.select("score_name", "segment", "month", F.coalesce("rate", F.lit(0.0)).alias("rate"))
 
 
 def score_extremes(panel: DataFrame) -> DataFrame:
     """Scores of exactly zero or above one thousand among valid rows."""
-    pop = score_population(panel)
-    plans = score_plans(pop)
-    valid = pop.filter(F.col("valid") & F.col("score_name").isin(list(plans) or [""]))
-    agg = valid.groupBy("score_name").agg(
-        F.count(F.lit(1)).alias("valid"), count_true(F.col("score") == 0).alias("zeros"),
-        count_true(F.col("score") > 1000).alias("over"))
+    counts = score_counts(panel)
+
+    def rows(condition: F.Column) -> F.Column:
+        return F.sum(F.when(condition, F.col(COUNT)).otherwise(0))
+
+    agg = _planned(counts, score_plans(counts)).groupBy("score_name").agg(
+        F.sum(COUNT).alias("valid"), rows(F.col("score") == 0).alias("zeros"), rows(F.col("score") > 1000).alias("over"))
     return agg.select("score_name", "valid", "zeros", ratio("zeros", "valid").alias("zero_rate"),
                       "over", ratio("over", "valid").alias("over_rate"),
                       ((F.col("zeros") > 0) | (F.col("over") > 0)).alias("fired"))
@@ -194,11 +171,9 @@ def score_extremes(panel: DataFrame) -> DataFrame:
 
 def score_missing(panel: DataFrame, threshold: float = 0.05) -> DataFrame:
     """Null score rate within each score's population, per month and overall (month null)."""
-    pop = score_population(panel)
-    plans = score_plans(pop)
-    rows = pop.filter(F.col("score_name").isin(list(plans) or [""])).withColumnRenamed(MONTH, "month")
-    agg = rows.rollup("score_name", "month").agg(
-        ratio(F.count_if(F.col("score").isNull()), F.count(F.lit(1))).alias("rate"),
+    counts = score_counts(panel)
+    agg = _planned(counts, score_plans(counts), valid=False).rollup("score_name", "month").agg(
+        ratio(F.coalesce(F.sum(F.when(F.col("score").isNull(), F.col(COUNT))), F.lit(0)), F.sum(COUNT)).alias("rate"),
         F.grouping("score_name").alias("_gs"), F.grouping("month").alias("_gm"))
     agg = agg.filter((F.col("_gs") == 0) & ((F.col("_gm") == 1) | F.col("month").isNotNull()))
     w = Window.partitionBy("score_name")
@@ -208,11 +183,9 @@ def score_missing(panel: DataFrame, threshold: float = 0.05) -> DataFrame:
 
 def score_drift(panel: DataFrame, z: float = 2.5, min_months: int = 4) -> DataFrame:
     """Monthly mean score with its z-score among the monthly means."""
-    pop = score_population(panel)
-    plans = score_plans(pop)
-    valid = pop.filter(F.col("valid") & F.col("score_name").isin(list(plans) or [""]))
-    monthly = valid.filter(F.col(MONTH).isNotNull()).groupBy("score_name", F.col(MONTH).alias("month")).agg(
-        F.avg("score").alias("mean"))
+    counts = score_counts(panel)
+    monthly = _planned(counts, score_plans(counts)).filter(F.col("month").isNotNull()).groupBy("score_name", "month").agg(
+        ratio(F.sum(F.col("score") * F.col(COUNT)), F.sum(COUNT)).alias("mean"))
     scored = series_zscores(monthly, "mean", by=["score_name"], min_points=min_months)
     return scored.select("score_name", "month", "mean", "z", truthy(F.abs("z") > z).alias("fired"))
 
@@ -220,29 +193,24 @@ def score_drift(panel: DataFrame, z: float = 2.5, min_months: int = 4) -> DataFr
 def segment_default_trend(panel: DataFrame, min_valid: int = 200, min_months: int = 3,
                           min_segments: int = 2) -> DataFrame:
     """Monthly default rate per coarse segment, labelled by the segment's observed score range."""
-    seg = coarse_segments(panel, min_valid + 1)
-    labels = seg.groupBy("score_name", "segment").agg(
+    segments = segment_counts(panel, min_valid + 1)
+    labels = segments.groupBy("score_name", "segment").agg(
         F.concat(F.floor(F.min("score")).cast("bigint").cast("string"), F.lit("-"),
                  F.floor(F.max("score")).cast("bigint").cast("string")).alias("label"))
-    cells = _month_by_segment(seg.filter(F.col(MONTH).isNotNull()))
     w = Window.partitionBy("score_name")
-    out = (cells.join(labels, ["score_name", "segment"])
+    out = (_month_by_segment(segments).join(labels, ["score_name", "segment"])
            .withColumn("_months", F.size(F.collect_set("month").over(w)))
            .withColumn("_segments", F.size(F.collect_set("segment").over(w))))
     out = out.filter((F.col("_months") >= min_months) & (F.col("_segments") >= min_segments))
-    return out.select("score_name", "segment", "label", "month", F.when(F.col("rows") > 0, F.col("rate")).alias("rate"))
+    return out.select("score_name", "segment", "label", "month", "rate")
 
 
-def segment_crossings(panel: DataFrame, max_segments: int = 5) -> DataFrame:
+def segment_crossings(panel: DataFrame) -> DataFrame:
     """How often each pair of coarse segments swaps order in monthly default rate."""
     trend = segment_default_trend(panel).filter(F.col("rate").isNotNull())
-    by_month = trend.groupBy("score_name", "month").agg(
-        *[F.max(F.when(F.col("segment") == j, F.col("rate"))).alias(f"r{j}") for j in range(max_segments)])
-    pairs = [(lo, hi) for lo in range(max_segments) for hi in range(lo + 1, max_segments)]
-    signs = by_month.select("score_name", "month", F.explode(F.array(*[
-        F.struct(F.lit(lo).alias("low"), F.lit(hi).alias("high"),
-                 F.signum(F.col(f"r{lo}") - F.col(f"r{hi}")).alias("sign"))
-        for lo, hi in pairs])).alias("p")).select("score_name", "month", "p.*").filter(F.col("sign").isNotNull())
+    low = trend.select("score_name", "month", F.col("segment").alias("low"), F.col("rate").alias("_low"))
+    high = trend.select("score_name", "month", F.col("segment").alias("high"), F.col("rate").alias("_high"))
+    signs = low.join(high, ["score_name", "month"]).filter("low < high").withColumn("sign", F.signum(F.col("_low") - F.col("_high")))
     w = Window.partitionBy("score_name", "low", "high").orderBy("month")
     flips = signs.withColumn("_flip", truthy(F.col("sign") != F.lag("sign").over(w)).cast("int"))
     per_pair = flips.groupBy("score_name", "low", "high").agg(
@@ -260,12 +228,11 @@ def score_discrimination(panel: DataFrame) -> DataFrame:
     Rows are counted per score value first; the area under the curve and the largest gap
     between the two distributions follow from running totals over those values.
     """
-    pop = score_population(panel)
-    valid = pop.filter(F.col("valid") & F.col("score_name").isin(list(score_plans(pop)) or [""]))
+    values = score_counts(panel)
     overall = F.lit(None).cast("date")
-    months = F.when(F.col(MONTH).isNull(), F.array(overall)).otherwise(F.array(F.col(MONTH), overall))
-    counts = valid.select("score_name", F.explode(months).alias("month"), "score", "target").groupBy("score_name", "month", "score").agg(
-        F.count_if(F.col("target") == 1).alias("bads"), F.count_if(F.col("target") == 0).alias("goods"))
+    months = F.when(F.col("month").isNull(), F.array(overall)).otherwise(F.array("month", overall))
+    counts = _planned(values, score_plans(values)).withColumn("month", F.explode(months)).groupBy("score_name", "month", "score").agg(
+        *[F.sum(F.when(F.col("target") == value, F.col(COUNT)).otherwise(0)).alias(name) for name, value in (("bads", 1), ("goods", 0))])
     running = running_totals(counts, ["score_name", "month"], "score", ["bads", "goods"])
     bad_share, good_share = ratio("bads", "bads_total"), ratio("goods", "goods_total")
     good_above = ratio(F.col("goods_total") - F.col("goods_so_far"), F.col("goods_total"))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelaudit.functions.columns import is_one, months_elapsed, not_one, ratio, truthy
+from panelaudit.functions.columns import months_elapsed, not_one, ratio, truthy
 from panelaudit.operators.profiles import attach_totals
-from panelaudit.operators.rules import RowRule, apply_rule, null_share
+from panelaudit.operators.rules import RowRule, apply_rule
 from panelaudit.operators.sequence import with_previous
+from panelaudit.operators.summaries import by_account
+from panelaudit.plans.consistency import null_share
 
 KEY = "eid"
 MONTH = "rpt_mth"
@@ -37,14 +39,9 @@ def matured_but_open(panel: DataFrame) -> DataFrame:
 
 def maturity_changes(panel: DataFrame) -> DataFrame:
     """Never-restructured accounts with more than one maturity date."""
-    per = panel.groupBy(KEY).agg(
-        F.min("dt_end").alias("first_maturity"),
-        F.max("dt_end").alias("last_maturity"),
-        F.count_distinct("dt_end").alias("maturities"),
-        F.max(is_one("fl_restr").cast("int")).alias("_restr"),
-    )
-    return (per.filter((F.col("first_maturity") != F.col("last_maturity")) & (F.col("_restr") == 0))
-            .select(KEY, "first_maturity", "last_maturity", "maturities"))
+    found = ["first_maturity", "last_maturity", "maturities"]
+    per = by_account(panel, [*found, "restructured"])
+    return per.filter((F.col("first_maturity") != F.col("last_maturity")) & (F.col("restructured") == 0)).select(KEY, *found)
 
 
 def term_bucket(term):

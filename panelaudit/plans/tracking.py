@@ -20,37 +20,25 @@ from panelaudit.functions.columns import DAYS_PER_MONTH, count_true, days_betwee
 from panelaudit.operators.profiles import attach_totals, by_month
 from panelaudit.operators.quantiles import exact_median
 from panelaudit.operators.sequence import previous_month
+from panelaudit.operators.summaries import ACCOUNT_ROWS, LAST_COLUMNS, account_months, by_account
 
 KEY = "eid"
 MONTH = "rpt_mth"
 TERMINAL_FLAGS = ("fl_close", "fl_wo", "fl_evt")
-LAST_STATE_COLUMNS = ("past_d", "cur_amt", "sc_orig", "sc_curr", "fl_close", "fl_wo", "fl_evt", "grp1")
 PROFILE_VARIABLES = ("past_d", "cur_amt", "sc_orig", "sc_curr")
 EXIT_CLASSES = ("Default", "Closed", "Exclusion", "Censored")
 
 
-def _dated(panel: DataFrame) -> DataFrame:
-    return panel.filter(F.col(MONTH).isNotNull())
-
-
-def latest_month(panel: DataFrame) -> DataFrame:
-    """One row: the panel's latest and earliest reported months."""
-    return panel.agg(F.max(MONTH).alias("latest"), F.min(MONTH).alias("first"))
-
-
-def last_state(panel: DataFrame, columns=LAST_STATE_COLUMNS) -> DataFrame:
+def last_state(panel: DataFrame, columns=LAST_COLUMNS) -> DataFrame:
     """One row per account: last known value of each column, terminal and censored status."""
-    dated = _dated(panel)
-    order = F.struct(MONTH, "load_ts") if "load_ts" in panel.columns else F.col(MONTH)
-    cols = [c for c in columns if c in panel.columns]
-    per = dated.groupBy(KEY).agg(
-        F.max(MONTH).alias("last_month"),
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in cols])
+    cols = [c for c in columns if c in panel.columns or f"last_{c}" in panel.columns]
+    accounts = by_account(panel, ["last_month"], cols)
+    per = accounts.filter(F.col("last_month").isNotNull()).select(KEY, "last_month", *[F.col(f"last_{c}").alias(c) for c in cols])
     flags = [c for c in TERMINAL_FLAGS if c in cols]
     terminal = F.lit(False)
     for c in flags:
         terminal = terminal | is_one(c)
-    out = attach_totals(per.withColumn("terminal", terminal), latest_month(dated).select("latest"))
+    out = attach_totals(per.withColumn("terminal", terminal), per.agg(F.max("last_month").alias("latest")))
     censored = (F.col("last_month") < F.add_months("latest", -1)) & ~F.col("terminal")
     return out.select(KEY, "last_month", *cols, "terminal", truthy(censored).alias("censored"))
 
@@ -64,12 +52,7 @@ def right_censoring(panel: DataFrame) -> DataFrame:
 
 def _account_months(panel: DataFrame) -> DataFrame:
     """One row per account and month with the number of non-terminal rows in it."""
-    terminal = F.lit(False)
-    for c in TERMINAL_FLAGS:
-        if c in panel.columns:
-            terminal = terminal | is_one(c)
-    return (_dated(panel).filter(F.col(KEY).isNotNull()).groupBy(KEY, MONTH)
-            .agg(F.count_if(~terminal).alias("open_rows")))
+    return account_months(panel, TERMINAL_FLAGS).filter(F.col(KEY).isNotNull() & F.col(MONTH).isNotNull())
 
 
 def attrition_trend(panel: DataFrame) -> DataFrame:
@@ -101,20 +84,24 @@ def attrition_spikes(panel: DataFrame, threshold: float = 0.04) -> DataFrame:
 
 def single_record_accounts(panel: DataFrame) -> DataFrame:
     """Accounts that appear in exactly one row."""
-    per = panel.filter(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
-    agg = per.agg(F.count_if(F.col("n") == 1).alias("single"), F.count(F.lit(1)).alias("accounts"))
+    per = by_account(panel).filter(F.col(KEY).isNotNull())
+    agg = per.agg(F.count_if(F.col(ACCOUNT_ROWS) == 1).alias("single"), F.count(F.lit(1)).alias("accounts"))
     return agg.select("single", "accounts", ratio("single", "accounts").alias("rate"), (F.col("single") > 0).alias("fired"))
 
 
-def record_gaps(panel: DataFrame, max_gap: float = 1.0) -> DataFrame:
-    """Rows more than ``max_gap`` + 0.5 months after the account's previous row.
+def gaps_by_account(panel: DataFrame, max_gap: float = 1.0) -> DataFrame:
+    """Each account's rows more than ``max_gap`` + 0.5 months after its previous row.
 
     Rows in the same month are 0 days apart, so only an account-month's first row
     can open a gap; the test runs on the per-account-month sequence.
     """
-    seq = previous_month(panel)
     gap = truthy(days_between("prev_month", MONTH) / DAYS_PER_MONTH > max_gap + 0.5)
-    per = seq.groupBy(KEY).agg(F.count_if(gap).alias("gaps"))
+    return previous_month(panel).groupBy(KEY).agg(F.count_if(gap).alias("gaps"))
+
+
+def record_gaps(panel: DataFrame) -> DataFrame:
+    """Gaps of more than a month in account histories, and the accounts that have them."""
+    per = gaps_by_account(panel)
     accounts = panel.agg(F.count_distinct(KEY).alias("accounts"))
     agg = per.agg(F.coalesce(F.sum("gaps"), F.lit(0)).cast("bigint").alias("gaps"),
                   F.count_if(F.col("gaps") > 0).alias("accounts_hit"))
@@ -167,11 +154,9 @@ def left_censoring(panel: DataFrame) -> DataFrame:
 
 def post_default_coverage(panel: DataFrame, months: float = 12.0) -> DataFrame:
     """Defaulted accounts tracked for fewer than ``months`` months after their first default."""
-    per = _dated(panel).groupBy(KEY).agg(
-        F.min(F.when(is_one("fl_evt"), F.col(MONTH))).alias("_first_default"),
-        F.max(MONTH).alias("_last"))
-    tracked = (per.filter(F.col("_first_default").isNotNull())
-               .select(KEY, (days_between("_first_default", "_last") / DAYS_PER_MONTH).alias("months")))
+    per = by_account(panel, ["first_default", "last_month"])
+    tracked = (per.filter(F.col("first_default").isNotNull())
+               .select(KEY, (days_between("first_default", "last_month") / DAYS_PER_MONTH).alias("months")))
     agg = tracked.agg(count_true(F.col("months") < months).alias("short"), F.count(F.lit(1)).alias("defaulted"))
     med = exact_median(tracked, [], "months", "median_months").select("median_months")
     med = med.unionByName(panel.sparkSession.createDataFrame([(None,)], "median_months double")).agg(
@@ -182,7 +167,8 @@ def post_default_coverage(panel: DataFrame, months: float = 12.0) -> DataFrame:
 
 def exit_classification(panel: DataFrame, exclusion_level: float = 3) -> DataFrame:
     """Accounts ending before the latest month, by how they ended (all four classes listed)."""
-    ls = attach_totals(last_state(panel), latest_month(_dated(panel)).select("latest"))
+    ls = last_state(panel)
+    ls = attach_totals(ls, ls.agg(F.max("last_month").alias("latest")))
     ended = ls.filter(F.col("last_month") < F.col("latest"))
     cls = (F.when(is_one("fl_evt"), F.lit("Default"))
            .when(is_one("fl_close"), F.lit("Closed"))

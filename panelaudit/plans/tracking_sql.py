@@ -149,7 +149,8 @@ FROM k"""
 WORKOUT_RECOVERY_SQL = _WORKOUT + ", wc AS (SELECT * FROM w)" + _recovery_summary("rcv_amt")
 
 WORKOUT_RECOVERY_IMPUTED_SQL = _WORKOUT + """
-, wp AS (SELECT *, lag(cur_amt) OVER (PARTITION BY eid ORDER BY month, dft_month, row_ts, ev_ts, dft_bal) AS prev
+, wp AS (SELECT *, lag(cur_amt) OVER (PARTITION BY eid ORDER BY month, dft_month, row_ts NULLS FIRST, cur_amt NULLS FIRST,
+                                          rcv_amt NULLS FIRST, ann_rate NULLS FIRST) AS prev
          FROM w),
 wc AS (SELECT *, CASE WHEN rcv_amt > 0 THEN rcv_amt ELSE coalesce(greatest(prev - cur_amt, 0), 0) END AS cash
        FROM wp)""" + _recovery_summary("cash")

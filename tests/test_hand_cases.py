@@ -194,6 +194,24 @@ def test_imputed_recovery_from_balance_reductions(spark):
     assert got.mean_rate == pytest.approx(0.25)
 
 
+def test_imputed_recovery_orders_restated_rows_by_load_time_then_balance(spark):
+    rows = [{"eid": 1, "rpt_mth": month(2022, 1), "cur_amt": 1000.0, "new_evt": 1.0, "fwd_amt": 1000.0, "ann_rate": 0.0},
+            *[{"eid": 1, "rpt_mth": month(2022, 2), "cur_amt": b, "ann_rate": 0.0, "load_ts": dt.datetime(2022, 3, d)}
+              for b, d in ((500.0, 9), (900.0, 9), (700.0, 2))]]
+    # 1000 -> 700, then the two rows loaded together: 500, 900.
+    assert _overall(workout.workout_recovery_imputed(make_panel(spark, rows))).mean_rate == pytest.approx(0.5)
+
+
+def test_recoveries_of_events_in_one_month_count_each_time(spark):
+    first = {"eid": 1, "rpt_mth": month(2022, 1), "cur_amt": 1000.0, "new_evt": 1.0, "fwd_amt": 1000.0, "ann_rate": 0.0}
+    rows = [first, {**first, "fwd_amt": 800.0}, {"eid": 1, "rpt_mth": month(2022, 2), "cur_amt": 900.0, "rcv_amt": 100.0, "ann_rate": 0.0},
+            {"eid": 1, "rpt_mth": month(2022, 3), "cur_amt": 700.0, "ann_rate": 0.0}]
+    panel = make_panel(spark, rows)
+    assert _overall(workout.workout_recovery(panel)).mean_rate == pytest.approx(0.2)
+    assert _overall(workout.workout_recovery_imputed(panel)).mean_rate == pytest.approx(0.4)  # 2 x 100, and 200 once
+    assert _overall(workout.recovery_pattern(panel)).positive == pytest.approx(0.25)
+
+
 def test_workout_window_months_and_discount(spark):
     rows = [{"eid": 1, "rpt_mth": month(2022, 1), "new_evt": 1.0, "fwd_amt": 500.0, "ann_rate": 0.24}] + \
            [{"eid": 1, "rpt_mth": month(2022 + (m // 12), m % 12 + 1), "ann_rate": 0.24} for m in range(1, 40)]
@@ -211,13 +229,14 @@ def test_issue_summary_keys_on_joined_tags(spark):
 
 
 def test_attestation_answers(spark):
-    products = spark.createDataFrame([("A",), ("B",), ("C",), ("D",)], "product_code string")
-    # Made-up sign-off answers typed the way people type them (one pasted with a non-breaking space).
+    products = spark.createDataFrame([("A",), ("B",), ("C",), ("D",), ("E",)], "product_code string")
+    # Made-up sign-off answers typed the way people type them (some pasted with tabs, line breaks or non-breaking spaces).
     answers = spark.createDataFrame([
         ("A", "default_definition", "  YES "), ("A", "data_quality", "Yes, confirmed"),
         ("B", "default_definition", ""), ("B", "data_quality", None), ("B", "data_quality", "y"),
         ("C", "default_definition", "yes"), ("C", "default_definition", "yes"), ("C", "data_quality", "yes"),
         ("D", "default_definition", "yes\u00a0"), ("D", "data_quality", "ye s"),
+        ("E", "default_definition", "yes\r\n"), ("E", "data_quality", "\u2028\t Yes\u3000\t"),
         ("Z", "default_definition", "no"),
     ], "product_code string, question string, answer string")
     got = {(r.product_code, r.check_id) for r in FN.attestation_findings(answers, products).collect()}

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from panelaudit.operators import quantiles
 from panelaudit.operators.quantiles import exact_percentiles
 from panelaudit.operators.sequence import with_previous
 from panelaudit.plans import scores as S
@@ -17,7 +18,9 @@ from tests.conftest import make_panel, month, normalized
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_exact_percentiles_match_numpy(spark, seed):
+@pytest.mark.parametrize("in_one_task", [0, 1_000_000])
+def test_exact_percentiles_match_numpy(spark, monkeypatch, seed, in_one_task):
+    monkeypatch.setattr(quantiles, "CELLS_IN_ONE_TASK", in_one_task)
     rng = random.Random(seed)
     rows = []
     for g in range(6):
@@ -95,12 +98,13 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
 
 
 def test_fused_rules_equal_rules_run_alone(spark, sf001):
-    from panelaudit.operators.rules import apply_rule, fused_rule_counts, rule_outcome
+    from panelaudit.operators.rules import apply_rule, counts_of_rules, rule_outcome
+    from panelaudit.operators.summaries import by_account
     from panelaudit.plans import registry
     from panelaudit.sources.panel import load_panel
     panel = load_panel(spark, sf001)
     rules = {s.check_id: s.rule for s in registry.CHECKS if s.rule is not None and s.section != "revolving"}
-    counts = fused_rule_counts(panel, rules)
+    counts = counts_of_rules(by_account(panel, rules=rules), list(rules))
     for cid, rule in rules.items():
         alone = apply_rule(panel, rule).first().asDict()
         assert rule_outcome(rule, counts[cid]) == pytest.approx(alone), cid
