@@ -1,9 +1,9 @@
 """Document likelihood under a subword unigram model that sums over all segmentations.
 
-The pieces are those of an existing subword vocabulary; their probabilities are learned
-from the distinct words of the training documents, by expected counts over all
-segmentations.  A word's probability is the sum over all ways to cut it into pieces, by
-a forward recursion in log space.  A word of the training documents is also one piece by
+The pieces are those of an existing subword vocabulary, weighted by its scores (see
+``piece_weights``).  A word's probability is the sum over all ways to cut it into pieces, by
+a forward recursion in log space.  No piece spans two stretches of ``STRETCH`` bytes of one
+word, so a word of any length takes bounded memory and time in proportion.  A word of the training documents is also one piece by
 itself, weighted by its count less ``DISCOUNT``; what the discounts free goes to the
 subword pieces.  A document's probability is the product over its words and one end, and
 the probabilities of all texts add up to at most one.
@@ -31,7 +31,9 @@ from panelaudit.sources.storage import written
 
 COMMON_WORDS = 250_000
 FOLDS, HELD_OUT_FOLD = 7, 2
-ROUNDS = 2  # of learning the piece probabilities
+END = 0.25  # chance that a word ends after a piece
+STRETCH = 256
+GROUP_BYTES = 100_000  # of stretches that are scored at once
 DISCOUNT = 0.75
 _BEGIN = "▁".encode()
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -64,31 +66,46 @@ def _count_words(df: DataFrame) -> DataFrame:
     return found.groupBy("key").agg(F.first("word").alias("word"), F.sum("count").alias("count"))
 
 
+def piece_weights(scores: np.ndarray) -> np.ndarray:
+    """Log probability of each piece from the scores of its vocabulary.
+
+    A unigram vocabulary's scores are log probabilities already.  Those of a byte-pair
+    vocabulary are whole numbers that fall with the order of the merges, which is about the
+    order of frequency; by Zipf's law a piece's probability falls with its rank.
+    """
+    log_p = scores
+    if (scores == np.floor(scores)).all():
+        rank = np.empty(len(scores))
+        rank[np.argsort(-scores, kind="stable")] = np.arange(1, len(scores) + 1)
+        log_p = -np.log(rank)
+    return log_p - np.logaddexp.reduce(log_p)
+
+
 class Lattice:
     """Piece probabilities and the recursion over all segmentations of a word."""
 
-    def __init__(self, pieces: list[bytes], ids: list[int]):
+    def __init__(self, pieces: list[bytes], log_p: np.ndarray):
         lengths = np.array([*map(len, pieces)])
         data = np.frombuffer(b"".join(pieces), np.uint8)
         ends = np.cumsum(lengths)
         keys = mix(range_hashes(_BYTES[data], ends - lengths, ends))
         self.longest = int(lengths.max())
         order = np.argsort(keys)
-        self.keys, self.piece = keys[order], np.array(ids)[order]
-        self.size = max(ids) + 1
-        self.log_p, self.log_end = np.full(self.size, -np.log(self.size)), -np.log(self.size)
+        self.keys, self.piece = keys[order], order
+        self.log_p, self.log_end = np.asarray(log_p) + np.log(1 - END), float(np.log(END))
 
     @classmethod
     def load(cls, path: str) -> Lattice:
         """The pieces of a sentencepiece vocabulary; its byte pieces make every text possible."""
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        pieces: dict[bytes, int] = {}
+        pieces: dict[bytes, float] = {}
+        lowest = min(map(model.get_score, range(model.get_piece_size())))
         for i in range(model.get_piece_size()):
             if model.is_byte(i):
-                pieces.setdefault(bytes([int(model.id_to_piece(i)[3:5], 16)]), i)
+                pieces.setdefault(bytes([int(model.id_to_piece(i)[3:5], 16)]), lowest - 1)  # only for what no other piece spells
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-                pieces[model.id_to_piece(i).encode()] = i
-        return cls([*pieces], [*pieces.values()])
+                pieces[model.id_to_piece(i).encode()] = model.get_score(i)
+        return cls([*pieces], piece_weights(np.array([*pieces.values()])))
 
     def _arcs(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Piece that ends before each byte position with each length, -1 if none; row p holds ends at p + 1."""
@@ -123,71 +140,32 @@ class Lattice:
                 reach[now] = most + np.log(np.exp(paths - most[:, None]).sum(1))
         return reach[:-1]
 
-    def _prepared(self, words: list[bytes] | pa.Array, limit: int = 100_000) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """Words behind the sign that begins a word, in groups of bounded size."""
-        for part in slices(words if isinstance(words, pa.Array) else pa.array(words, pa.binary()), limit):
+    def _stretches(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Log probability of each stretch of ``data`` over all its segmentations."""
+        log_p, out, first = np.append(self.log_p, -np.inf), np.zeros(len(bounds) - 1), 0
+        while first < len(out):
+            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + GROUP_BYTES, "right")) - 1)
+            offsets = bounds[first:last + 1] - bounds[first]
+            out[first:last] = self._forward(log_p[self._arcs(data[bounds[first]:bounds[last]], offsets)], offsets)[offsets[1:] - 1]
+            first = last
+        return out
+
+    def word_scores(self, words: pa.Array) -> np.ndarray:
+        """Natural log probability of each word, with its end, over all its segmentations."""
+        out = np.zeros(len(words))
+        for part in slices(words):
             lengths = np.diff(part.offsets)
             offsets = np.concatenate([[0], np.cumsum(lengths + len(_BEGIN))])
-            data = np.empty(offsets[-1], np.uint8)
+            data = np.empty(offsets[-1], np.uint8)  # each word behind the sign that begins a word
             for i, b in enumerate(_BEGIN):
                 data[offsets[:-1] + i] = b
             data[runs_of(lengths, offsets[:-1] + len(_BEGIN))] = part.data
-            yield part.first, part.last, data, offsets
-
-    def word_scores(self, words: pa.Array) -> np.ndarray:
-        """Natural log probability of each word, with its end, over all its segmentations."""
-        out = np.zeros(len(words))
-        log_p = np.append(self.log_p, -np.inf)
-        for first, last, data, offsets in self._prepared(words):
-            out[first:last] = self._forward(log_p[self._arcs(data, offsets)], offsets)[offsets[1:] - 1]
+            counts = -(-np.diff(offsets) // STRETCH)
+            begins = STRETCH * runs_of(counts, np.zeros(len(counts), np.int64)) + np.repeat(offsets[:-1], counts)
+            scores = self._stretches(data, np.append(begins, offsets[-1]))
+            out[part.first:part.last] = np.add.reduceat(scores, np.cumsum(counts) - counts)
         return out + self.log_end
 
-    def expected_counts(self, words: pa.Array) -> np.ndarray:
-        """How often each piece occurs on average over all segmentations of the words."""
-        total = np.zeros(self.size)
-        log_p = np.append(self.log_p, -np.inf)
-        for first, last, data, offsets in self._prepared(words):
-            arcs = self._arcs(data, offsets)
-            scores = log_p[arcs]
-            reach = self._forward(scores, offsets)
-            # the same recursion from the end: a piece of length n that starts at p ends at p + n - 1
-            n, begin = len(data), np.repeat(offsets[:-1], np.diff(offsets))
-            turned = np.full_like(scores, -np.inf)
-            for length in range(1, self.longest + 1):
-                turned[n - 1 - np.arange(length - 1, n) + length - 1, length - 1] = scores[length - 1:, length - 1]
-            rest = self._forward(turned, (n - offsets[::-1]))[::-1]
-            whole = np.repeat(reach[offsets[1:] - 1], np.diff(offsets))
-            row, column = np.nonzero(arcs >= 0)
-            start, word_end = row - column, np.repeat(offsets[1:], np.diff(offsets))[row]
-            before = np.where(start == begin[row], 0.0, reach[start - 1])
-            after = np.where(row + 1 == word_end, 0.0, rest[np.minimum(row + 1, n - 1)])
-            share = np.exp(before + scores[row, column] + after - whole[row])
-            total += np.bincount(arcs[row, column], share, self.size)
-        return total
-
-    def learn(self, totals: np.ndarray, ends: int) -> None:
-        """Set the probabilities from expected counts; every piece and the end keep a small share."""
-        mass = totals.sum() + ends + 0.01 * (self.size + 1)
-        self.log_p = np.log((totals + 0.01) / mass)
-        self.log_end = float(np.log((ends + 0.01) / mass))
-
-
-def _train(words: DataFrame, lattice: Lattice, distinct: int) -> Lattice:
-    """Learn the piece probabilities from all distinct training words; only one number per piece leaves the tasks."""
-    for _ in range(ROUNDS):
-        def expect(stream: Iterator[pa.RecordBatch], lattice: Lattice = lattice) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(lattice.size)
-            for batch in stream:
-                total += lattice.expected_counts(batch.column(0))
-            used = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["piece", "n"])
-
-        rows = words.filter("count > 0").select("word").mapInArrow(expect, "piece long, n double").groupBy("piece").agg(F.sum("n").alias("n")).toPandas()
-        totals = np.zeros(lattice.size)
-        totals[rows["piece"].to_numpy(int)] = rows["n"]
-        lattice.learn(totals, distinct)
-    return lattice
-
 
 def _score_words(words: DataFrame, lattice: Lattice, tokens: int, distinct: int) -> DataFrame:
     """``key``, ``count`` and ``log_p`` (log10) of each word."""
@@ -209,7 +187,6 @@ def score_documents(documents: DataFrame, lattice: Lattice, key: str = "doc_id")
     ends = docs.filter("not held_out").count()
     total, distinct = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.when(F.col("count") > 0, 1))).first()
     tokens, vocabulary = total + ends, distinct + (ends > 0)
-    lattice = _train(counted, lattice, distinct)
     words = written(_score_words(counted, lattice, tokens, distinct), "word-scores")
     common = words.orderBy(F.desc("count"), "key").limit(COMMON_WORDS).toPandas().sort_values("key")
     keys, counts, log_p = common["key"].to_numpy(np.int64), common["count"].to_numpy(np.int64), common["log_p"].to_numpy(float)

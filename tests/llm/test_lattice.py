@@ -18,24 +18,59 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TEXTS = ["the cat sat", "The CAT ran, ran and ran", None, "", "été à la mer", "x" * 500, "the the the", "the the the"] + [f"word{i} the house number {i % 3}" for i in range(40)]
 
 
-def test_sum_over_all_segmentations():
-    pieces = [b"\xe2\x96\x81", b"\xe2\x96\x81a", b"a", b"b", b"ab", b"bab", b"ba"]
-    model = lattice.Lattice(pieces, list(range(len(pieces))))
-    model.learn(np.array([3.0, 2, 5, 4, 1, 2, 6]), 4)
+PIECES = [b"\xe2\x96\x81", b"\xe2\x96\x81a", b"a", b"b", b"ab", b"bab", b"ba"]
+
+
+def small_model():
+    return lattice.Lattice(PIECES, lattice.piece_weights(np.log([0.3, 0.1, 0.15, 0.15, 0.1, 0.05, 0.15])))
+
 
-    def total(text, end):
-        if not text:
-            return math.exp(model.log_end)
-        return sum(math.exp(model.log_p[i]) * total(text[len(p):], end) for i, p in enumerate(pieces) if text.startswith(p))
+def every_way(model, text):
+    """Probability of a text, added up over each way to cut it into pieces."""
+    if not text:
+        return math.exp(model.log_end)
+    return sum(math.exp(model.log_p[i]) * every_way(model, text[len(p):]) for i, p in enumerate(PIECES) if text.startswith(p))
 
+
+def test_sum_over_all_segmentations():
+    model = small_model()
     words = [b"a", b"ab", b"babab", b"abba", b"c"]
-    got = model.word_scores(pa.array(words, pa.binary()))
-    for word, score in zip(words, got):
-        want = total(b"\xe2\x96\x81" + word, 0)
+    for word, score in zip(words, model.word_scores(pa.array(words, pa.binary()))):
+        want = every_way(model, b"\xe2\x96\x81" + word)
         assert score == pytest.approx(math.log(want)) if want else score == -math.inf
 
-    counts = model.expected_counts(pa.array([b"ab"], pa.binary()))  # each segmentation spells the same bytes
-    assert sum(n * len(p) for n, p in zip(counts, pieces)) == pytest.approx(5)
+
+def test_whole_documents_against_every_segmentation(spark):
+    model, texts = small_model(), ["ab BA", "abba abba a", "", "bab", "ba ab ab", "aab", "bbb ab", "baab", "a", "b ab"]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    held = [zlib.crc32(str(i).encode()) % 7 == 2 for i in range(len(texts))]
+    words = [t.lower().split() for t in texts]
+    counts = Counter(w for ws, out in zip(words, held) if not out for w in ws)
+    ends = len(held) - sum(held)
+    total = sum(counts.values()) + ends
+    got = {r.doc_id: r.score for r in lattice.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    for i, ws in enumerate(words):
+        free = lattice.DISCOUNT * len(counts)
+        each = [(max(counts[w] - lattice.DISCOUNT, 0) + free * every_way(model, b"\xe2\x96\x81" + w.encode())) / total for w in ws]
+        assert got[i] == pytest.approx(sum(map(math.log10, each)) + math.log10(ends / total))
+
+
+def test_weights_follow_the_vocabulary():
+    ranks = lattice.piece_weights(np.array([0.0, -2.0, -1.0]))
+    assert np.exp(ranks) == pytest.approx(np.array([6, 2, 3]) / 11)
+    assert lattice.piece_weights(np.log([0.5, 0.25, 0.25])) == pytest.approx(np.log([0.5, 0.25, 0.25]))
+
+
+def test_very_long_word_is_scored_in_stretches():
+    model = small_model()
+    long, short = b"ab" * 2_500_000, b"ab" * 100
+    scores = model.word_scores(pa.array([long, short, b"a"], pa.binary()))
+    assert np.isfinite(scores).all() and scores[0] < 1000 * scores[1]
+    assert scores[1:] == pytest.approx(model.word_scores(pa.array([short, b"a"], pa.binary())))
+
+
+def test_empty_table(spark):
+    assert lattice.score_documents(spark.createDataFrame([], "doc_id long, text string"), small_model()).count() == 0
 
 
 def test_documents(spark):
