@@ -12,9 +12,10 @@ differ in at most (a + b) / 7 shingles.
    that differ is at most the number of shingles that do.  Each size band has more parts
    than partners may differ in, hence linked documents agree in several parts: the parts are
    the keys of an equi-join, and each set leaves out its most frequent ones.
-4. Each set is first compared with one head, a set from the middle of its group.  Verified
-   links form components.  What may still link them is compared in blocks among the sets of
-   one head, and by shared keys among those of different heads.
+4. Each set is first compared with one head, a set from the middle of its group, and then
+   in blocks with the sets of the same head.  Verified links form components.  In a few
+   rounds each set meets the most central set of another component among those that share
+   its keys.  Only sets of components that are still apart are compared pair by pair.
 
 A null text or one without words has an empty set and no links.
 """
@@ -38,6 +39,7 @@ WORDS = 5
 COLUMNS = 4096  # shingles that are compared at once
 SPREAD_SHINGLES, SPREAD_BLOCKS = 1 << 14, 32  # a head's sets go to a block for so many shingles, up to so many blocks
 BLOCK_SHINGLES, BLOCK_SETS = 1 << 22, 1000  # beyond those, a block holds about so many at most
+ROUNDS = 3  # of comparing each set with one of another component
 BAND = 4 / 3  # ratio of a size band, the most that linked sets may differ in size
 
 
@@ -102,10 +104,9 @@ def _common_shingles(documents: DataFrame) -> np.ndarray:
     """A filter of the shingles that occur in two documents or more."""
     def tasks(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
-            found = [shingle_sets(part)[0] for part in slices(batch.column(0))]
-            hashes = np.concatenate(found or [np.zeros(0, np.uint64)])
-            hashes, counts = np.unique(hashes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.minimum(counts, 2).astype(np.int32))], ["hash", "n"])
+            for part in slices(batch.column(0)):
+                hashes, counts = np.unique(shingle_sets(part)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.minimum(counts, 2).astype(np.int32))], ["hash", "n"])
 
     return filters.build(documents.select("text").mapInArrow(tasks, "hash long, n int").groupBy("hash").agg(F.sum("n").alias("n")).filter("n > 1").select("hash"))
 
@@ -246,6 +247,17 @@ def _links_under_heads(placed: DataFrame, sets: DataFrame) -> DataFrame:
     return dealt.groupBy("head", "i", "j").applyInPandas(compare, "a long, b long")
 
 
+def _pairs_with_rivals(members: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each set (``a``) with one central set of another root (``b``), the one it shares most keys with."""
+    held = members.join(placed.select("signature", "root"), "signature")
+    top = held.groupBy("key").agg(F.max(F.struct("weight", "signature", "root")).alias("top"), F.min("root").alias("low"), F.max("root").alias("high"))
+    held = written(held.join(top.filter("low < high").select("key", "top"), "key"), "rivals")
+    second = held.filter("root != top.root").groupBy("key").agg(F.max(F.struct("weight", "signature")).alias("second"))
+    rival = F.when(F.col("root") != F.col("top.root"), F.col("top.signature")).otherwise(F.col("second.signature"))
+    return held.join(second, "key").groupBy(F.col("signature").alias("a"), rival.alias("b")).count().groupBy("a").agg(
+        F.max_by("b", F.struct("count", "b")).alias("b"))
+
+
 def _pairs_across_heads(members: DataFrame, placed: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) of sets that share a key but neither head nor root, and that their own shingles leave room to link."""
     held = members.select("key", "signature").join(placed, "signature")
@@ -266,12 +278,22 @@ def link_groups(documents: DataFrame) -> DataFrame:
     # each set first meets the head with which it shares most parts
     best = written(members.join(heads, "key").filter("signature != head").groupBy("signature", "head").count()
                    .groupBy("signature").agg(F.max_by("head", F.struct("count", "head")).alias("head")), "heads")
-    first = written(_linked(best.select(F.col("signature").alias("a"), F.col("head").alias("b")), sets), "links")
-    known = components(first).withColumnRenamed("node", "signature")
-    placed = written(sets.select("signature", "n", "excess").join(best, "signature", "left").join(known, "signature", "left").select(
-        "signature", "n", "excess", F.coalesce("head", "signature").alias("head"), F.coalesce("root", "signature").alias("root")), "placed")
-    across = written(_linked(_pairs_across_heads(members, placed), sets), "links")
-    return components(first.union(written(_links_under_heads(placed, sets), "links")).union(across))
+    links = written(_linked(best.select(F.col("signature").alias("a"), F.col("head").alias("b")), sets), "links")
+
+    def place(links: DataFrame) -> DataFrame:
+        known = components(links).withColumnRenamed("node", "signature")
+        return written(sets.select("signature", "n", "excess").join(best, "signature", "left").join(known, "signature", "left").select(
+            "signature", "n", "excess", F.coalesce("head", "signature").alias("head"), F.coalesce("root", "signature").alias("root")), "placed")
+
+    links = links.union(written(_links_under_heads(place(links), sets), "links"))
+    placed = place(links)
+    for _ in range(ROUNDS):
+        found = written(_linked(_pairs_with_rivals(members, placed), sets), "links")
+        if found.isEmpty():
+            break
+        links = links.union(found)
+        placed = place(links)
+    return components(links.union(written(_linked(_pairs_across_heads(members, placed), sets), "links")))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
