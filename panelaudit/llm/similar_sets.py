@@ -108,7 +108,9 @@ def _common_shingles(documents: DataFrame) -> np.ndarray:
                 hashes, counts = np.unique(shingle_sets(part)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.minimum(counts, 2).astype(np.int32))], ["hash", "n"])
 
-    return filters.build(documents.select("text").mapInArrow(tasks, "hash long, n int").groupBy("hash").agg(F.sum("n").alias("n")).filter("n > 1").select("hash"))
+    # Most shingles occur once, so counting them before the shuffle would only fill memory and disk.
+    counted = documents.select("text").mapInArrow(tasks, "hash long, n int").repartition("hash")
+    return filters.build(counted.groupBy("hash").agg(F.sum("n").alias("n")).filter("n > 1").select("hash"))
 
 
 def _candidates(documents: DataFrame, common: np.ndarray) -> DataFrame:
