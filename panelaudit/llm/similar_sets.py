@@ -5,8 +5,10 @@ when their sets share at least three quarters of their union, so sets of sizes a
 differ in at most (a + b) / 7 shingles.
 
 1. Documents with equal sets count as one from here on.
-2. Spark counts the shingles that occur in one document only.  Two sets differ by all such
-   shingles of both, which leaves most sets without a possible partner.
+2. Spark counts in how many documents shingles occur.  Two sets differ by all shingles of
+   both that occur in one document only, which leaves most sets without a possible partner.
+   Half of the shingles show that already, so only those with a hash below 2^63 are counted;
+   nothing is ruled out because of the others.
 3. Shingles are dealt to parts, and each part keeps the exclusive-or of its shingles'
    hashes.  Each shingle by which two sets differ changes one part, so the number of parts
    that differ is at most the number of shingles that do.  Each size band has more parts
@@ -100,12 +102,17 @@ def part_keys(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(keys), np.concatenate(spare)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int32))
 
 
+def _is_counted(hashes: np.ndarray) -> np.ndarray:
+    return hashes < np.uint64(1 << 63)
+
+
 def _common_shingles(documents: DataFrame) -> np.ndarray:
-    """A filter of the shingles that occur in two documents or more."""
+    """A filter of the counted shingles that occur in two documents or more."""
     def tasks(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
             for part in slices(batch.column(0)):
-                hashes, counts = np.unique(shingle_sets(part)[0], return_counts=True)
+                hashes = shingle_sets(part)[0]
+                hashes, counts = np.unique(hashes[_is_counted(hashes)], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.minimum(counts, 2).astype(np.int32))], ["hash", "n"])
 
     # Most shingles occur once, so counting them before the shuffle would only fill memory and disk.
@@ -119,7 +126,7 @@ def _candidates(documents: DataFrame, common: np.ndarray) -> DataFrame:
         for batch in stream:
             for part in slices(batch.column(0)):
                 hashes, offsets = shingle_sets(part)
-                alone = np.concatenate([[0], np.cumsum(~filters.holds(common, hashes))])
+                alone = np.concatenate([[0], np.cumsum(_is_counted(hashes) & ~filters.holds(common, hashes))])
                 n = np.diff(offsets)
                 signatures = _signatures(hashes, offsets)
                 alone = np.diff(alone[offsets])
