@@ -1,6 +1,6 @@
 """Exact search for the highest inner products, longest vectors first.
 
-Components become integers, ``floor(256 * x)``, so scores are exact.  Candidates are
+Components become integers, ``floor(256 * x)``, so scores up to 2^53 are exact.  Candidates are
 sorted by length and packed into blocks.  The block of the longest vectors gives each
 query a first lower bound of its k-th best score.  In every other block, a candidate is
 dropped as soon as Cauchy-Schwarz shows that it cannot reach the bound: first by its
@@ -65,7 +65,7 @@ def _blocks(vectors: DataFrame, width: int, size: int, name: str) -> DataFrame:
             for a in range(0, len(batch), size):
                 part = batch.iloc[a:a + size]
                 m = _matrix(part["v"], width)
-                yield pd.DataFrame({f"{name}_ids": [part["id"].to_numpy(np.int64).tobytes()], name: [m.astype(np.int32).tobytes()],
+                yield pd.DataFrame({f"{name}_ids": [part["id"].to_numpy(np.int64).tobytes()], name: [m.astype(float).tobytes()],
                                     f"{name}_longest": [float(np.sqrt((m * m).sum(1)).max())]})
 
     return vectors.mapInPandas(pack, f"{name}_ids binary, {name} binary, {name}_longest double")
@@ -83,7 +83,8 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, bounds: np.ndarray,
                  turn: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query row, candidate row and score of the k best candidates per query that reach its bound."""
     lengths, query_lengths = np.sqrt((vectors**2).sum(1)), np.sqrt((queries**2).sum(1))
-    close = lengths.max() * query_lengths >= bounds - 0.5  # the longest vector may still reach the bound
+    bounds = bounds - 0.5 - 1e-12 * lengths.max() * query_lengths  # leaves room for rounding
+    close = lengths.max() * query_lengths >= bounds  # the longest vector may still reach the bound
     rows = np.flatnonzero(close)
     leading, query_leading = vectors @ turn[:, :LEADING], queries[rows] @ turn[:, :LEADING]
     rest = np.sqrt(np.maximum(lengths**2 - (leading**2).sum(1), 0))
@@ -92,7 +93,7 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, bounds: np.ndarray,
     for a in range(0, len(rows), 128):
         part = slice(a, a + 128)
         most = query_leading[part] @ leading.T + np.outer(query_rest[part], rest)
-        i, j = np.nonzero(most >= bounds[rows[part], None] - 0.5)
+        i, j = np.nonzero(most >= bounds[rows[part], None])
         i = rows[part][i]
         other = query_ids[i] != ids[j]
         i, j = i[other], j[other]
@@ -117,7 +118,7 @@ def top_products(df: DataFrame, query: F.Column, k: int = 5, key: str = "vec_id"
     queries = _blocks(vectors.filter(query), width, QUERY_BLOCK, "q")
 
     def matrix(data: bytes) -> np.ndarray:
-        return np.frombuffer(data, np.int32).reshape(-1, width).astype(float)
+        return np.frombuffer(data).reshape(-1, width)
 
     def first_bounds(stream: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in stream:

@@ -60,3 +60,10 @@ def test_whole_texts_variants_and_versions(spark):
     rows = [(i, f"http://h/{i}/LICENSE", t) for i, (_, t) in enumerate(whole)] + [(100 + i, f"http://g/{i}/x.c", t) for i, (_, t) in enumerate(notices)] + [(50, "http://h/0/a.c", "int x;")]
     got = {r.page_id: r.licence for r in licences.scan(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: n for i, (n, _) in enumerate(whole)} | {100 + i: n for i, (n, _) in enumerate(notices)} | {50: "MIT"}
+
+
+def test_large_components_keep_their_order(spark):
+    rows = [(0, [9e6, 1.0]), (1, [1e7, 0.0]), (2, [1e3, 0.0]), (3, [-1e7, 2.0]), (4, [9.9e6, 0.0])]
+    got = inner_products.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") == 0, k=4).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [1, 4, 2, 3]
+    assert got[0].score == 256 * 256 * int(9e6) * int(1e7)
