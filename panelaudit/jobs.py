@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelaudit.operators import workout
-from panelaudit.plans import affected_accounts, consistency, data_quality, evidence, findings, model_panel, portfolio, revolving, runs, scores, term, tracking
+from panelaudit.plans import affected_accounts, consistency, credit_losses, data_quality, evidence, findings, model_panel, portfolio, revolving, runs, scores, term, tracking
 from panelaudit.sources import storage
 from panelaudit.sources.panel import load_panel, load_renamed, prepare_panel, rename_to_canonical, type_validation_report
 from panelaudit.sources.tables import read_dictionary, read_product, read_table
@@ -81,6 +81,14 @@ target_reconciliation = on_panel(model_panel.target_reconciliation)
 default_vintages = on_panel(model_panel.default_vintages)
 delinquency_migration = on_panel(model_panel.delinquency_migration)
 
+# Credit losses
+balance_rollforward = on_panel(credit_losses.balance_rollforward)
+lifetime_exit_rates = on_panel(credit_losses.lifetime_exit_rates)
+recovery_development = on_panel(credit_losses.recovery_development)
+credit_conversion_factors = on_panel(credit_losses.credit_conversion_factors, REVOLVING_PRODUCT)
+score_calibration = on_panel(scores.score_calibration)
+expected_credit_loss = on_panel(credit_losses.expected_credit_loss)
+
 # Accounts at fault
 account_impact = on_panel(affected_accounts.account_impact)
 example_histories = on_panel(affected_accounts.example_histories)

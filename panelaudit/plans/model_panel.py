@@ -20,7 +20,7 @@ KEPT = "kept"
 TARGET_MONTHS = 12
 
 
-def _month_number(column: str | Column) -> Column:
+def month_number(column: str | Column) -> Column:
     return F.year(column) * 12 + F.month(column)
 
 
@@ -70,7 +70,7 @@ def target_reconciliation(panel: DataFrame) -> DataFrame:
     A value is compared only where the history can decide it: the earlier month exists, or
     the next twelve months are known.  Forward targets are compared on rows not in default.
     """
-    rows = clean_rows(panel).withColumn("_m", _month_number("rpt_mth"))
+    rows = clean_rows(panel).withColumn("_m", month_number("rpt_mth"))
     account = Window.partitionBy("eid")
     ordered = account.orderBy("_m")
     earlier, ahead = ordered.rangeBetween(-1, -1), ordered.rangeBetween(1, TARGET_MONTHS)
@@ -114,7 +114,7 @@ def default_vintages(panel: DataFrame) -> DataFrame:
         F.trunc(F.max_by("dt_start", F.when(F.col("dt_start").isNotNull(), F.col("rpt_mth"))), "month").alias("cohort"),
         F.min(F.when(is_one("fl_evt"), F.col("rpt_mth"))).alias("_default"),
         F.min("rpt_mth").alias("_first"), F.max("rpt_mth").alias("_last"))
-    age = F.greatest(_month_number("_default") - _month_number("cohort"), F.lit(0))
+    age = F.greatest(month_number("_default") - month_number("cohort"), F.lit(0))
     # From here on there is one row per cohort and default age, so single windows stay small.
     counts = accounts.groupBy("cohort", F.when(F.col("_default").isNotNull(), age).alias("_age")).agg(
         F.count(F.lit(1)).alias("_accounts"), F.min("_first").alias("_first"), F.max("_last").alias("_last"))
@@ -123,7 +123,7 @@ def default_vintages(panel: DataFrame) -> DataFrame:
     cohorts = counts.filter(F.col("cohort").between(F.trunc("_first", "month"), F.col("_last"))).groupBy("cohort").agg(
         F.sum("_accounts").alias("accounts"), F.max("_last").alias("_last"),
         F.collect_list(F.struct("_age", "_accounts")).alias("_defaults"))
-    ages = cohorts.select("cohort", "accounts", "_defaults", F.explode(F.sequence(F.lit(0), _month_number("_last") - _month_number("cohort"))).alias("age"))
+    ages = cohorts.select("cohort", "accounts", "_defaults", F.explode(F.sequence(F.lit(0), month_number("_last") - month_number("cohort"))).alias("age"))
     so_far = F.aggregate("_defaults", F.lit(0).cast("bigint"), lambda total, d: total + F.when(d["_age"] <= F.col("age"), d["_accounts"]).otherwise(0))
     return ages.select("cohort", "age", "accounts", so_far.alias("defaulted")).withColumn("rate", ratio("defaulted", "accounts"))
 
@@ -133,7 +133,7 @@ def delinquency_migration(panel: DataFrame) -> DataFrame:
     state = (F.when(is_one("fl_wo"), "charged off").when(is_one("fl_close"), "closed").when(is_one("fl_evt"), "default")
              .when(F.col("past_d").isNull(), "unknown").when(F.col("past_d") <= 0, "current").when(F.col("past_d") <= 30, "cycle 1")
              .when(F.col("past_d") <= 60, "cycle 2").otherwise("cycle 3+"))
-    rows = clean_rows(panel).select("eid", F.col("rpt_mth").alias("month"), "cur_amt", state.alias("from_state"), _month_number("rpt_mth").alias("_m"))
+    rows = clean_rows(panel).select("eid", F.col("rpt_mth").alias("month"), "cur_amt", state.alias("from_state"), month_number("rpt_mth").alias("_m"))
     history = Window.partitionBy("eid").orderBy("_m")
     to_state = F.when(F.lead("_m").over(history) == F.col("_m") + 1, F.lead("from_state").over(history)).otherwise("absent")
     moves = rows.withColumn("to_state", to_state).groupBy("month", "_m", "from_state", "to_state").agg(

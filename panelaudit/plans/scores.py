@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from panelaudit.functions.columns import ratio, truthy
 from panelaudit.operators.profiles import series_zscores
 from panelaudit.operators.quantiles import percentiles_of_cells
 from panelaudit.operators.running import running_totals
+from panelaudit.sources.storage import written
 
 SCORES = ("sc_orig", "sc_curr")
 ORIGINATION_SCORE = "sc_orig"
@@ -241,3 +243,22 @@ def score_discrimination(panel: DataFrame) -> DataFrame:
         F.sum("bads").alias("bads"), F.sum("goods").alias("goods"),
         F.sum(bad_share * (good_above + good_share / 2)).alias("auc"), F.max(gap).alias("ks")).select(
         "score_name", "month", "bads", "goods", "auc", (2 * F.col("auc") - 1).alias("gini"), "ks")
+
+
+def score_calibration(panel: DataFrame) -> DataFrame:
+    """Default probability of each score value, never rising with the score.
+
+    An isotonic fit of the targets, weighted by rows: neighbouring scores whose default
+    rates rise are pooled.  Spark pools ranges of scores in parallel; only the pools meet.
+    """
+    counts = score_counts(panel)
+    valid = _planned(counts, score_plans(counts)).filter(F.col("target").isin(0.0, 1.0))
+    values = written(valid.groupBy("score_name", "score").agg(
+        F.sum(COUNT).alias("rows"), F.sum(F.when(F.col("target") == 1, F.col(COUNT)).otherwise(0)).alias("bads")), "score-values")
+    values = values.withColumn("rate", ratio("bads", "rows")).withColumn("weight", F.col("rows").cast("double"))
+    out = values.filter("false").withColumn("pd", F.lit(0.0))
+    fit = IsotonicRegression(isotonic=False, featuresCol="score", labelCol="rate", weightCol="weight", predictionCol="pd")
+    for row in values.select("score_name").distinct().collect():  # one per score column
+        own = values.filter(F.col("score_name") == row["score_name"])
+        out = out.unionByName(fit.fit(own).transform(own))
+    return out.select("score_name", "score", "rows", "bads", F.abs("pd").alias("pd"))  # a fit of zeros gives -0.0
