@@ -6,9 +6,10 @@ repeated window always holds a whole block of the other place.  So every rolling
 of block length probes the index of blocks, and only the windows around a hit can be
 repeated.  Those are counted exactly, which extends each hit to the maximal repeat.
 
-The index travels with the tasks as a filter of fixed size.  Counting happens once per
-slice of documents before anything is shuffled, so a passage that a third of all
-documents share costs a row for each slice, not for each document.
+The index travels with the tasks as a filter that grows with the number of blocks, up to
+a bound; a fuller filter lets more windows be counted and changes no result.  Counting
+happens once per slice of documents before anything is shuffled, so a passage that a
+third of all documents share costs a row for each slice, not for each document.
 
 A null text has no words.  Repeated rows remove each other's passages, as copies do.
 """
@@ -56,7 +57,7 @@ def block_filters(documents: DataFrame, block: int) -> tuple[np.ndarray, np.ndar
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["hash", "n"])
 
     counted = written(documents.select("text").mapInArrow(tasks, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")), "blocks")
-    return filters.build(counted.select("hash")), filters.build(counted.filter("n > 1").select("hash"))
+    return filters.fitted(counted.select("hash")), filters.fitted(counted.filter("n > 1").select("hash"))
 
 
 def _candidates(part: Slice, every: np.ndarray, repeated: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,7 +66,7 @@ def _candidates(part: Slice, every: np.ndarray, repeated: np.ndarray, window: in
     starts, ends, first = part.words()
     words = part.byte_hashes(starts, ends)
     at, hashes, into = _rolling(words, first, block)
-    hit = np.where(into % block == 0, filters.holds(repeated, hashes), filters.holds(every, hashes))
+    hit = np.where(into % block == 0, filters.lets_through(repeated, hashes), filters.lets_through(every, hashes))
     hits = np.zeros(len(words) + 1, np.int64)
     hits[at[hit] + 1] = 1
     hits = np.cumsum(hits)
