@@ -5,7 +5,7 @@ A byte goes if a string of ``WINDOW`` bytes that covers it starts anywhere else
 1. Each window of a text is anchored at the smallest hash of a short run of bytes inside
    it, so equal windows have equal anchors at the same distance.  Neighbouring windows with
    one anchor form a range of at most ``WIDTH``; the bytes they all share are its core.
-2. Spark counts the cores.  A filter of fixed size keeps the ranges whose core may repeat;
+2. Spark counts the cores.  A filter of repeated cores keeps the ranges that matter;
    only their bytes (a piece of at most ``WIDTH + WINDOW`` bytes) are gathered, by core.
 3. The pieces of a core are aligned.  Going through their columns from right to left, each
    round puts one symbol of every piece in front of its suffix: the symbols read in the
@@ -39,7 +39,7 @@ from panelaudit.llm.text_arrays import Slice, mix, range_hashes, runs_of, slices
 from panelaudit.sources.storage import written
 
 WINDOW = 200
-WIDTH = 64
+WIDTH = 128  # a power of two; wider ranges hold more windows for the bytes they carry, but share a shorter core
 ANCHOR = 32  # bytes hashed for an anchor
 LARGE_GROUP = 50_000
 _VALUES = np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -77,7 +77,8 @@ def _core_filter(documents: DataFrame) -> np.ndarray:
             cores, counts = np.unique(np.concatenate(cores or [np.zeros(0, np.uint64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cores.view(np.int64)), pa.array(np.minimum(counts, 2).astype(np.int32))], ["hash", "n"])
 
-    return filters.build(documents.select("text").mapInArrow(tasks, "hash long, n int").groupBy("hash").agg(F.sum("n").alias("n")).filter("n > 1").select("hash"))
+    counted = documents.select("text").mapInArrow(tasks, "hash long, n int").groupBy("hash").agg(F.sum("n").alias("n"))
+    return filters.fitted(written(counted.filter("n > 1").select("hash"), "cores"))
 
 
 def _pieces(documents: DataFrame, repeated: np.ndarray) -> DataFrame:
@@ -87,7 +88,7 @@ def _pieces(documents: DataFrame, repeated: np.ndarray) -> DataFrame:
             keys = batch.column(0).to_numpy()
             for part in slices(batch.column(1)):
                 found = _ranges(part)
-                may = filters.holds(repeated, found["core"])
+                may = filters.lets_through(repeated, found["core"])
                 start, n, first, core = (found[k][may] for k in ("start", "n", "first", "core"))
                 size = n + WINDOW - 1
                 same = mix(range_hashes(_VALUES[part.data], start, start + size) + first.astype(np.uint64))
