@@ -95,20 +95,25 @@ def best_notice(statement: Column) -> Column:
     weights, other = _weights()
     table = _map(weights)
     tokens = F.filter(F.transform(F.split(F.lower(statement), r"[^a-z0-9.]+"), lambda w: F.trim(w, F.lit("."))), lambda w: w != "")
-    words = F.array_distinct(tokens)
-    count = lambda w: F.size(F.filter(tokens, lambda t: t == w)).cast("double")
-    vector = F.transform(words, lambda w: F.struct(w.alias("w"), (count(w) * F.coalesce(table[w], F.lit(other))).alias("x")))
-    norm = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda s, v: s + v["x"] * v["x"]))
+
+    def squares(state: Column, word: Column) -> Column:
+        """In sorted words, the n-th one of a kind adds n * n - (n - 1) * (n - 1) times its squared weight."""
+        n = F.when(word == state["word"], state["n"] + 1).otherwise(1)
+        weight = F.coalesce(table[word], F.lit(other))
+        return F.struct(word.alias("word"), n.alias("n"), (state["sum"] + weight * weight * (2 * n - 1)).alias("sum"))
+
+    start = F.struct(F.lit("").alias("word"), F.lit(0).alias("n"), F.lit(0.0).alias("sum"))
+    norm = F.aggregate(F.array_sort(tokens), start, squares, lambda state: F.sqrt(state["sum"]))
 
     def product(values: Column) -> Column:
-        return F.aggregate(vector, F.lit(0.0), lambda s, v: s + v["x"] * F.coalesce(values[v["w"]], F.lit(0.0)))
+        return F.aggregate(tokens, F.lit(0.0), lambda s, w: s + F.coalesce(values[w], F.lit(0.0)))
 
     scores, names = [], _names(statement)
     for family, text in NOTICES:
         own = [w.strip(".") for w in _words(text)]
         template = {w: own.count(w) * weights[w] for w in dict.fromkeys(own)}
         length = math.sqrt(sum(x * x for x in template.values()))
-        values = _map({w: v / length for w, v in template.items()})
+        values = _map({w: v / length * weights[w] for w, v in template.items()})
         scores.append(F.when(names[family].isNotNull(), F.struct((product(values) / norm).alias("similarity"), names[family].alias("licence"))))
     return F.array_max(F.array(*scores))
 

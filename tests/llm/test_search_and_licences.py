@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -67,3 +68,17 @@ def test_large_components_keep_their_order(spark):
     got = inner_products.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") == 0, k=4).orderBy("rank").collect()
     assert [r.vec_id for r in got] == [1, 4, 2, 3]
     assert got[0].score == 256 * 256 * int(9e6) * int(1e7)
+
+
+def test_notice_similarity_against_counted_words(spark):
+    """Statements made up for the test, one of them very long."""
+    weights, other = licences._weights()
+    vector = lambda text: {w: n * weights.get(w, other) for w, n in Counter(x.strip(".") for x in licences._words(text)).items()}
+    length = lambda v: math.sqrt(sum(x * x for x in v.values()))
+    notices = [vector(t) for family, t in licences.NOTICES if family == "MIT"]
+    statements = ["Released under the MIT License", "this, this and THIS are under the MIT license. the the the", "MIT " + "license of word " * 15_000]
+    rows = spark.createDataFrame([(s,) for s in statements], "s string")
+    for r in rows.select("s", licences.best_notice(F.col("s")).alias("best")).collect():
+        own = vector(r.s)
+        want = max(sum(x * v.get(w, 0) for w, x in own.items()) / length(own) / length(v) for v in notices)
+        assert r.best.licence == "MIT" and math.isclose(r.best.similarity, want, rel_tol=1e-9)
