@@ -82,5 +82,38 @@ def test_many_edits_of_one_text(spark):
     assert sorted(tuple(r) for r in similar_sets.near_duplicates(df).collect()) == groups(texts)
 
 
+def test_variants_that_do_not_link_are_hardly_compared(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = []
+    for _ in range(3):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+        for _ in range(80):  # most of these share over half of their shingles, but not three quarters
+            words = list(base)
+            for at in rng.sample(range(300), 11):
+                words[at] = f"x{rng.randrange(40)}"
+            texts.append(" ".join(words))
+    compared, linked = [], similar_sets._linked
+
+    def counted(pairs, sets):
+        pairs = pairs.cache()
+        compared.append(pairs.count())
+        return linked(pairs, sets)
+
+    monkeypatch.setattr(similar_sets, "_linked", counted)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(tuple(r) for r in similar_sets.near_duplicates(df).collect()) == groups(texts)
+    assert max(compared) <= len(texts), compared
+
+
+def test_sketches_differ_in_no_more_bits_than_sets():
+    import numpy as np
+    rng = np.random.default_rng(6)
+    for size in (1, 5, 80, 700, 5000):
+        pool = rng.integers(1, 1 << 63, 2 * size, dtype=np.uint64)
+        x, y = pool[:size], pool[size // 5:size + size // 5]
+        a, b = similar_sets._sketches(np.concatenate([x, y]), np.array([len(x), len(y)]))
+        assert int(np.bitwise_count((a ^ b).view(np.uint64)).sum()) <= len(np.setxor1d(x, y))
+
+
 def test_empty_table(spark):
     assert similar_sets.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
