@@ -26,6 +26,13 @@ def test_top_products_equal_brute_force(spark):
     assert got == sorted(want)
 
 
+def test_vectors_are_not_broadcast(spark, capsys):
+    df = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(100)], "vec_id long, embedding array<float>")
+    inner_products.top_products(df, F.col("id") % 50 == 0).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_repeated_rows_count_once(spark):
     rows = [(i, [float(i), 1.0]) for i in range(9)]
     search = lambda rows: sorted(tuple(r) for r in inner_products.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") == 0).collect())
