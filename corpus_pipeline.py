@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelaudit.llm import jobs, quality, similar_sets, suffix_repeats
-from panelaudit.sources.storage import run_dir
+from panelaudit.sources.storage import run_dir, shuffles_removed
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,6 +42,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = run_dir(spark, "corpus")
     for name, stage in STAGES:
         path = f"{folder}/{name.replace(' ', '_')}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        rows = stage(spark, docs, sf_dir)
+        with shuffles_removed(spark):
+            rows.write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

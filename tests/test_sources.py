@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelaudit.sources.panel import load_panel, load_renamed
+from panelaudit.sources.storage import SHUFFLE_CLEANUP_SETTING, written
 from panelaudit.sources.tables import read_dictionary, read_table
 
 from .conftest import data_root
@@ -61,3 +62,15 @@ def test_csv_panel_with_inferred_types_keeps_values_and_parses_text_dates(spark,
 def test_unknown_format_is_refused(spark, sf0001):
     with pytest.raises(ValueError):
         load_panel(spark, sf0001, "TL01", source_format="json")
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    def shuffle_files() -> set[str]:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if os.path.basename(name).startswith("shuffle_")}
+
+    before, setting = shuffle_files(), spark.conf.get(SHUFFLE_CLEANUP_SETTING, None)
+    table = written(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).agg(F.count("*").alias("n")), "counts")
+    assert {r["k"]: r["n"] for r in table.collect()} == {k: 143 if k < 6 else 142 for k in range(7)}
+    assert not shuffle_files() - before
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) == setting
