@@ -66,7 +66,8 @@ def in_window(events: DataFrame, rows: DataFrame, months: int, rated: bool) -> D
     offsets = F.sequence(F.lit(-1), F.lit(months + 1))
     expanded = events.select("*", F.explode(offsets).alias("_k")).withColumn(
         "_month_start", F.add_months(F.trunc("dft_month", "month"), F.col("_k"))).drop("_k")
-    paired = expanded.join(rows.withColumn("_month_start", F.trunc("month", "month")), [KEY, "_month_start"])
+    # Spark sizes the expanded events as if they were not expanded and would broadcast them from the driver.
+    paired = expanded.hint("merge").join(rows.withColumn("_month_start", F.trunc("month", "month")), [KEY, "_month_start"])
     paired = paired.withColumn("t", months_elapsed("dft_month", "month").cast("int")).filter(
         (F.col("month") >= F.col("dft_month")) & (F.col("t") >= 0) & (F.col("t") <= months))
     growth = F.lit(1.0) + F.greatest(F.col("_rate"), F.lit(0.0)) / 12

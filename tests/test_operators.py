@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelaudit.operators import quantiles
 from panelaudit.operators.quantiles import exact_percentiles
 from panelaudit.operators.sequence import with_previous
+from panelaudit.operators.workout import workout_window
 from panelaudit.plans import scores as S
 from tests.conftest import make_panel, month, normalized
 
@@ -135,3 +136,16 @@ def test_previous_value_across_load_days_matches_account_window(spark):
     assert joined.count() == len(rows)
     bad = joined.filter(~F.col("adj").eqNullSafe(F.col("adj2")) | ~F.col("skip").eqNullSafe(F.col("skip2")))
     assert bad.count() == 0
+
+
+def _executed_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_default_events_are_merged_with_the_history_not_broadcast(spark):
+    panel = make_panel(spark, [{"eid": i % 9, "rpt_mth": month(2022, 1 + i // 9), "new_evt": float(i < 9), "fwd_amt": 100.0, "rcv_amt": 1.0} for i in range(90)])
+    window = workout_window(panel)
+    plan = _executed_plan(window)
+    assert window.count() == 90
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
