@@ -10,7 +10,8 @@ share of all rows would then stall the job.
 account, month and order, so even a single busy day of one account spreads over
 several ranges.  Each range finds previous values among its own rows, and the last
 value of every account is carried from range to range on a table with one row per
-account and range.
+account and range.  That table grows with the accounts, so it is merged with the rows
+and never broadcast.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def with_previous(df: DataFrame, columns: Sequence[str], key: str = "eid", month
     carried = ranges.select("_of", "_of_range", *[
         (F.last(c, ignorenulls=True).over(before.rowsBetween(Window.unboundedPreceding, -1)) if ignore_nulls else F.lag(c).over(before)).alias(f"_carried_{c}")
         for c in columns])
-    joined = rows.join(carried, F.col(key).eqNullSafe(F.col("_of")) & (F.col("_range") == F.col("_of_range")))
+    joined = rows.join(carried.hint("merge"), F.col(key).eqNullSafe(F.col("_of")) & (F.col("_range") == F.col("_of_range")))
     previous = {c: F.coalesce(f"_own_{c}", f"_carried_{c}") if ignore_nulls else F.when(F.col("_first"), F.col(f"_carried_{c}")).otherwise(F.col(f"_own_{c}"))
                 for c in columns}
     return joined.select(*df.columns, *[value.alias(f"{prefix}{c}") for c, value in previous.items()])

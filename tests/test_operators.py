@@ -149,3 +149,11 @@ def test_default_events_are_merged_with_the_history_not_broadcast(spark):
     plan = _executed_plan(window)
     assert window.count() == 90
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_carried_values_are_merged_not_broadcast(spark):
+    panel = make_panel(spark, [{"eid": i % 9, "rpt_mth": month(2022, 1 + i // 9), "cur_amt": float(i)} for i in range(90)])
+    found = with_previous(panel, ["cur_amt"], order=["cur_amt"])
+    plan = _executed_plan(found)
+    assert found.filter("prev_cur_amt = cur_amt - 9").count() == 81
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
