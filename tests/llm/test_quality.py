@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
 
-import numpy as np
-
 from panelaudit.llm import quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -75,11 +74,66 @@ def test_empty_table(spark):
     assert quality.judge(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
 
 
-def test_probabilities_sum_to_one():
-    rng = np.random.default_rng(1)
-    symbols = rng.choice(8, 4000, p=np.array([8, 7, 6, 5, 4, 3, 2, 1]) / 36)
-    codes = sum(symbols[i:len(symbols) - 3 + i].astype(np.int64) << 5 * (3 - i) for i in range(4))
-    model = quality.RunModel.estimate(*np.unique(codes, return_counts=True))
-    for history in (int(codes[0]) >> 5, int(codes[99]) >> 5, 31 << 10 | 31 << 5 | 1):
-        total = (10.0 ** model.score(np.arange(32, dtype=np.uint32) + np.uint32(history << 5))).sum()
-        assert abs(total - 1) < 1e-4
+def plain_model(words):
+    """Probability of a character after a history, by the formulas of modified Kneser-Ney smoothing."""
+    counts = [Counter((f"   {w} "[i - 3:i], f"   {w} "[i]) for w in words for i in range(3, len(w) + 4))]
+    for _ in range(3):
+        counts.append(Counter((h[1:], c) for h, c in counts[-1]))
+    discounts = []
+    for level in counts:
+        of = Counter(level.values())
+        y = of[1] / max(1, of[1] + 2 * of[2])
+        discounts.append([0] + [min(max(k - (k + 1) * y * of[k + 1] / of[k], 0.1), k - 0.1) if of[k] else 0.5 for k in (1, 2, 3)])
+
+    def p(history, c):
+        level = counts[3 - len(history)]
+        taken = discounts[3 - len(history)]
+        after = [n for (h, _), n in level.items() if h == history]
+        shorter = p(history[1:], c) if history else 1 / 0x110000
+        if not after:
+            return shorter
+        n = level[history, c]
+        return (n - taken[min(n, 3)] + sum(taken[min(k, 3)] for k in after) * shorter) / sum(after)
+
+    return p
+
+
+def test_perplexity_against_plain_model(spark, monkeypatch):
+    # words made up for the test; the last two documents differ in the order of their letters alone
+    rng = random.Random(4)
+    vocabulary = ["".join(rng.choice("abcdeйцукен漢字éß😀") for _ in range(rng.randint(1, 7))) for _ in range(60)]
+    rows = [(i, " ".join(rng.choice(vocabulary) for _ in range(rng.randint(1, 60))), "en") for i in range(40)]
+    rows += [(40, "кен кен 漢字", "en"), (41, "нке екн 字漢", "en"), (42, " ", "en"), (43, None, None)]
+    p = plain_model({w for _, t, _ in rows for w in WORD.findall(t or "")})
+    for common in (1000, 5):  # all words and runs travel with the tasks, or most are looked up
+        monkeypatch.setattr(quality, "COMMON_WORDS", common)
+        monkeypatch.setattr(quality, "COMMON_RUNS", common)
+        got = {r.doc_id: r.log_perplexity for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+        for i, text, _ in rows:
+            runs = [(f"   {w} "[k - 3:k], f"   {w} "[k]) for w in WORD.findall(text or "") for k in range(3, len(w) + 4)]
+            if not runs:
+                assert got[i] is None
+            else:
+                assert abs(got[i] + sum(math.log10(p(*r)) for r in runs) / len(runs)) < 1e-9
+        assert abs(got[40] - got[41]) > 1e-3
+
+
+def test_probabilities_sum_to_one(spark):
+    rng = random.Random(1)
+    words = ["".join(rng.choices("abcdefgh", range(8, 0, -1), k=rng.randint(1, 9))) for _ in range(600)]
+    runs = quality.count_runs(spark.createDataFrame([(w,) for w in words], "word string"))
+    levels = [{(r.history, r.symbol): (r.p, r.weight) for r in level.collect()} for level in quality.estimate(runs)]
+    weights = [{h: weight for (h, _), (_, weight) in level.items()} for level in levels]
+
+    def p(history, symbol, level=0):
+        if level == 4:
+            return 1 / quality.CHARACTERS
+        history &= (1 << 21 * (3 - level)) - 1
+        if (history, symbol) in levels[level]:
+            return levels[level][history, symbol][0]
+        return weights[level].get(history, 1) * p(history, symbol, level + 1)
+
+    seen = {symbol for _, symbol in levels[3]}
+    for history in (*list(weights[0])[:2], ord("z") << 42 | ord("z") << 21 | ord("a")):
+        total = sum(p(history, symbol) for symbol in seen) + (quality.CHARACTERS - len(seen)) * p(history, ord("z"))
+        assert abs(total - 1) < 1e-9
