@@ -37,6 +37,19 @@ def test_stages(spark):
     assert {r.doc_id for r in packed.collect()} == set(once)
 
 
+def test_exchanged_letters_go(spark):
+    # texts made up for the test: Russian words, and the same words spelt backwards under an id that a good text has too
+    rng = random.Random(3)
+    words = "дом река камень утро письмо тихо зелёный идёт медленно дождь дорога город вечер окно старый книга".split()
+    texts = [[rng.choice(words) for _ in range(200)] for _ in range(100)]
+    rows = [(i, " ".join(t), "ru", None, 1, 1) for i, t in enumerate(texts)]
+    backwards = " ".join(w[::-1] for w in texts[7])
+    rows += [(7, backwards, "ru", None, 1, 2), rows[8]]
+    good = corpus_pipeline.good_documents(spark, spark.createDataFrame(rows, COLUMNS), "").collect()
+    assert backwards not in {r.text for r in good}
+    assert len(good) >= 99 and sum(r.doc_id == 8 for r in good) == 2
+
+
 def test_empty_documents(spark):
     docs = spark.createDataFrame([], COLUMNS)
     for _, stage in corpus_pipeline.STAGES:
