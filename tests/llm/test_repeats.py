@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
+
 from panelaudit.llm import repeated_passages, suffix_repeats
+from panelaudit.llm.text_arrays import gathered, slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -73,3 +77,25 @@ def test_large_groups_are_split(spark):
 
 def test_no_bytes(spark):
     assert suffix_repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_memory_for_a_slice_of_texts():
+    text = " ".join(f"word{i * 7919 % 10007}" for i in range(2000))
+    part = next(slices(pa.array([text] * 100)))
+    starts, ends, _ = part.words()
+    for step in (lambda: suffix_repeats._ranges(part), lambda: part.byte_hashes(starts, ends, lower=True)):
+        step()  # tables that stay are made once
+        tracemalloc.start()
+        step()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 16 * len(part.data)
+
+
+def test_stretches_and_whole_slices_hash_alike():
+    texts = ["", "a" * 300_000 + " b", "", "x y " * 90_000, "end "]
+    part = next(slices(pa.array(texts)))
+    starts, ends, _ = part.words()
+    hashes = dict(zip(part.byte_hashes(starts, ends).tolist(), (part.text(a, b) for a, b in zip(starts, ends))))
+    assert sorted(hashes.values()) == sorted({w.encode() for t in texts for w in t.split()})
+    assert gathered(part.data, ends - starts, starts).tobytes() == b"".join(w.encode() for t in texts for w in t.split())
