portfolio_validation_run: summarize accounts by hash instead of sorting all rows

Symptom: validating a product sorts whole panel rows in every task to summarize accounts, and spills them to disk when a task's memory is full.
Evidence: Spark's event log of the term product's run (2.3 million rows, 73 MB of Parquet, 2 cores, 1 GB heap) shows 137 MB spilled, 108 MB of them by the summary by account; structs that order rows and sets of maturity dates rule out hash aggregation.
Fix: order an account's rows by one number, count distinct maturity dates in a small summary of their own, and rank example rows of each rule's first accounts only, not all its hits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3441 -> 3459 s, shuffle 9.22 -> 8.99 GB, spill 0.99 -> 0.00 GB, read 12.42 -> 12.53 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 504 -> 606 MB; at 6 GB of input CPU 12029 -> 12001 s, shuffle 57.09 -> 55.73 GB, spill 4.77 -> 1.04 GB, read 74.31 -> 74.80 GB, longest task 42 -> 31 s, peak JVM execution memory of a task 906 -> 1057 MB; with hot keys, at 1 GB of input CPU 4536 -> 4570 s, shuffle 19.31 -> 19.08 GB, spill 2.15 -> 1.00 GB, read 16.21 -> 16.29 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 1007 -> 906 MB.

@@ -44,7 +44,6 @@ SOME_ROWS = {
 # Variables with a monthly median, and which of their values count.
 MEDIANS = {"cur_amt": "cur_amt IS NOT NULL", "ann_rate": "ann_rate IS NOT NULL", "face_val": "face_val > 0", "mos_to_evt": "mos_to_evt >= 0"}
 
-_LATEST = "CASE WHEN `{0}` IS NOT NULL AND rpt_mth IS NOT NULL THEN struct(rpt_mth{1}) END"
 LAST_COLUMNS = ("past_d", "cur_amt", "sc_orig", "sc_curr", "fl_close", "fl_wo", "fl_evt", "grp1")
 # Measures of an account's history: name -> (columns read, SQL).
 ACCOUNT_MEASURES = {
@@ -61,10 +60,12 @@ ACCOUNT_MEASURES = {
     "hi_init_amt": (("init_amt",), "max(init_amt)"),
     "first_maturity": (("dt_end",), "min(dt_end)"),
     "last_maturity": (("dt_end",), "max(dt_end)"),
-    "maturities": (("dt_end",), "CAST(size(collect_set(dt_end)) AS BIGINT)"),
+    "maturities": (("dt_end",), "count(DISTINCT dt_end)"),
     "restructured": (("fl_restr",), "count_if(fl_restr = 1)"),
     "no_time_to_default": (("mos_to_evt",), "count_if(mos_to_evt IS NULL)"),
 }
+# Kept in a summary of their own: counting distinct dates moves all other measures of the same aggregate twice.
+MATURITY_MEASURES = ("first_maturity", "last_maturity", "maturities", "restructured")
 
 
 def is_monthly(panel: DataFrame) -> bool:
@@ -137,9 +138,19 @@ def monthly_median(panel: DataFrame, column: str) -> DataFrame:
     return exact_median(values, ["month"], column).select("month", "median")
 
 
-def latest(column: str, panel: DataFrame) -> str:
-    """SQL for an account's last known value of a column."""
-    return f"max_by(`{column}`, {_LATEST.format(column, ', load_ts' if 'load_ts' in panel.columns else '')})"
+def place(panel: DataFrame) -> F.Column:
+    """Orders an account's dated rows by month, then load time; rows without a load time come first.
+
+    A number is used where possible: Spark aggregates fixed-width values by hash, but sorts
+    (and spills) all rows of a task when one of the values is a struct.
+    """
+    loaded = dict(panel.dtypes).get("load_ts")
+    if loaded is None:
+        return F.col(MONTH)
+    if loaded != "timestamp":
+        return F.struct(MONTH, "load_ts")
+    # Microseconds have up to 19 digits, so 10^20 for each day keeps days apart.
+    return F.expr(f"unix_date({MONTH}) * 100000000000000000000 + coalesce(unix_micros(load_ts), -10000000000000000000)")
 
 
 def by_account(panel: DataFrame, measures: Iterable[str] = (), last: Iterable[str] = (), rules: Mapping[str, RowRule] | None = None) -> DataFrame:
@@ -150,7 +161,10 @@ def by_account(panel: DataFrame, measures: Iterable[str] = (), last: Iterable[st
     """
     if ACCOUNT_ROWS in panel.columns:
         return panel
-    wanted = [F.expr(f"{ACCOUNT_MEASURES[m][1]} AS {m}") for m in measures] + [F.expr(f"{latest(c, panel)} AS `last_{c}`") for c in last]
+    wanted = [F.expr(f"{ACCOUNT_MEASURES[m][1]} AS {m}") for m in measures]
+    if last := list(last):
+        panel = panel.withColumn("_place", place(panel))
+        wanted += [F.expr(f"max_by(`{c}`, CASE WHEN `{c}` IS NOT NULL AND {MONTH} IS NOT NULL THEN _place END) AS `last_{c}`") for c in last]
     for name, rule in (rules or {}).items():
         scope = truthy(rule.scope()) if rule.scope is not None else F.lit(True)
         wanted += [F.count_if(scope & truthy(rule.hit())).alias(f"hits_{name}"), F.count_if(scope).alias(f"scope_{name}")]
@@ -158,12 +172,18 @@ def by_account(panel: DataFrame, measures: Iterable[str] = (), last: Iterable[st
 
 
 def account_summary(panel: DataFrame, rules: Mapping[str, RowRule]) -> DataFrame:
-    """The summary by account with every measure that the panel's columns allow."""
+    """The summary by account with every measure that the panel's columns allow, but those of maturities."""
     columns = set(panel.columns)
-    return by_account(panel, [m for m, (needs, _) in ACCOUNT_MEASURES.items() if columns >= set(needs)],
+    return by_account(panel, [m for m, (needs, _) in ACCOUNT_MEASURES.items() if columns >= set(needs) and m not in MATURITY_MEASURES],
                       [c for c in LAST_COLUMNS if c in columns], rules)
 
 
+def account_maturities(panel: DataFrame) -> DataFrame:
+    """The summary by account of maturity dates and restructured rows."""
+    columns = set(panel.columns)
+    return by_account(panel, [m for m in MATURITY_MEASURES if columns >= set(ACCOUNT_MEASURES[m][0])])
+
+
 def account_months(panel: DataFrame, terminal_flags: Iterable[str] = ("fl_close", "fl_wo", "fl_evt")) -> DataFrame:
     """One row per account and month (missing ones too) with ``open_rows``, the rows without a terminal flag."""
     if OPEN_ROWS in panel.columns:

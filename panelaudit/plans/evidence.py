@@ -88,6 +88,11 @@ def case_rules(panel: DataFrame, dictionary: dict[str, Variable]) -> dict[str, R
     return rules | {f"DQ2_{c}": RowRule(lambda c=c, least=least: F.col(c) < least) for c, least in minima.items()}
 
 
+def account_cases(panel: DataFrame) -> dict[str, tuple[str, Callable[[DataFrame], DataFrame], tuple[str, ...]]]:
+    """The account-level checks with cases that the panel's columns allow."""
+    return {c: case for c, case in ACCOUNT_CASES.items() if {case[0], *case[2]} <= set(panel.columns)}
+
+
 def _labels(name: str) -> tuple[str, str, tuple[str, ...]]:
     """Check id, variable and case columns of a case rule."""
     check, _, variable = name.partition("_")
@@ -100,19 +105,31 @@ def outlier_rules(outliers: DataFrame) -> dict[str, RowRule]:
     return {f"DQ4_{v}": RowRule(lambda v=v, lo=lo, hi=hi: (F.col(v) < lo) | (F.col(v) > hi)) for v, lo, hi in limits}
 
 
-def example_rows(panel: DataFrame, dictionary: dict[str, Variable], n: int = 20, outliers: DataFrame | None = None) -> DataFrame:
+def last_example_accounts(accounts: DataFrame, names: list[str], n: int) -> dict[str, int | None]:
+    """Per rule, the last of the first ``n`` accounts that break it; its first ``n`` hit rows belong to these accounts."""
+    broken = F.filter(F.array(*[F.when(F.col(f"hits_{name}") > 0, F.lit(name)) for name in names]), lambda x: x.isNotNull())
+    first = accounts.select("eid", F.explode(broken).alias("rule")).withColumn("_rank", F.row_number().over(Window.partitionBy("rule").orderBy("eid")))
+    return dict(first.filter(F.col("_rank") <= n).groupBy("rule").agg(F.max("eid")).collect())  # at most one row per rule
+
+
+def example_rows(panel: DataFrame, dictionary: dict[str, Variable], n: int = 20, outliers: DataFrame | None = None,
+                 accounts: DataFrame | None = None) -> DataFrame:
     """First ``n`` hit rows in key order for each check and variable that gives examples.
 
     Extreme values have examples when ``outliers`` brings the result of ``outliers_iqr``.
+    ``accounts`` is a run's summary by account that counted the case rules; with it, only
+    rows of each rule's first accounts are ranked instead of all its hits.
     """
     rules = {c: r for c, r in case_rules(panel, dictionary).items() if _labels(c)[0] in (*EXAMPLE_CHECKS, "DQ2")}
+    last = last_example_accounts(accounts, list(rules), n) if accounts is not None and rules else {}
     rules |= outlier_rules(outliers) if outliers is not None else {}
 
-    def hit(rule: RowRule) -> F.Column:
-        return truthy(rule.hit()) & (truthy(rule.scope()) if rule.scope is not None else F.lit(True))
+    def hit(name: str, rule: RowRule) -> F.Column:
+        found = truthy(rule.hit()) & (truthy(rule.scope()) if rule.scope is not None else F.lit(True))
+        return F.coalesce(F.col("eid") <= last[name], F.lit(True)) & found if last.get(name) is not None else found
 
     tags = F.filter(F.array(*[
-        F.when(hit(rule), F.struct(F.lit(_labels(name)[0]).alias("check_id"), F.lit(_labels(name)[1]).alias("variable")))
+        F.when(hit(name, rule), F.struct(F.lit(_labels(name)[0]).alias("check_id"), F.lit(_labels(name)[1]).alias("variable")))
         for name, rule in rules.items()]), lambda x: x.isNotNull())
     hits = panel.select(F.explode(tags).alias("_rule"), *panel.columns).select("_rule.*", *panel.columns)
     order = [c for c in KEY_ORDER if c in panel.columns]
@@ -129,7 +146,7 @@ def case_histories(panel: DataFrame, dictionary: dict[str, Variable], summaries:
     rules by account; without them they are computed here.
     """
     spark, rules = panel.sparkSession, case_rules(panel, dictionary)
-    checks = {c: case for c, case in ACCOUNT_CASES.items() if {case[0], *case[2]} <= set(panel.columns)}
+    checks = account_cases(panel)
     if summaries is None:
         summaries = registry.shared_summaries(panel, dictionary, checks, rules)
     lowest = summaries["accounts"].agg(*[F.min(F.when(F.col(f"hits_{name}") > 0, F.col("eid"))).alias(name) for name in rules]).first()

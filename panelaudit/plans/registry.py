@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelaudit.operators import workout
 from panelaudit.operators.rules import RowRule
-from panelaudit.operators.summaries import account_months, account_summary, month_summary
+from panelaudit.operators.summaries import account_maturities, account_months, account_summary, month_summary
 from panelaudit.plans import consistency as C
 from panelaudit.plans import data_quality as D
 from panelaudit.plans import revolving as R
@@ -278,7 +278,8 @@ READS = {check: summary for summary, checks in {
     "months": ("DQ1", "DQ1_HEATMAP", "DQ2", "DQ3", "DQ3_TREND", "TS1", "DF1", "DF7", "PL3", "DO1", "DO3", "TE7", "TE8", "LG6", "LG8",
                "LG10", "LG11", "LG15", "MD3", "LV3", "RS1", "TM1", "RV1"),
     "levels": ("PL2",),
-    "accounts": ("DF6", "TE4", "MD1", "LV2", "BA1", "AT1", "AT3", "AT6", "AT8", "AT9", "TM4"),
+    "accounts": ("DF6", "TE4", "MD1", "LV2", "BA1", "AT1", "AT3", "AT6", "AT8", "AT9"),
+    "maturities": ("TM4",),
     "account_months": ("AT2", "AT4", "AT5", "AT10"),
     "histories": ("TE1", "TE2", "RS2"),
     "limits": ("RV5",),
@@ -296,6 +297,7 @@ def shared_summaries(panel: DataFrame, dictionary: dict[str, Variable], checks:
     wanted = {READS.get(check, "panel") for check in checks} | ({"accounts"} if rules else set())
     build = {
         "accounts": lambda: {"accounts": written(account_summary(panel, rules), "accounts")},
+        "maturities": lambda: {"maturities": written(account_maturities(panel), "maturities")},
         "account_months": lambda: {"account_months": written(account_months(panel), "account-months")},
         "histories": lambda: {"histories": written(C.histories(panel), "transitions")},
         "scores": lambda: {"scores": written(S.score_counts(panel), "scores")},

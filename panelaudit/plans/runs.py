@@ -57,7 +57,7 @@ def validate_with_results(panel: DataFrame, dictionary: dict[str, Variable], pro
     running the check again.  Lists of offending accounts stay distributed and are only
     counted.  ``impacts`` overrides the configured impact of the named checks; ``checks``,
     when given, keeps only the named checks.  ``with_cases`` also counts by account the
-    rules that only case histories need.
+    rules that only case histories need, and adds the maturities of accounts.
     """
     spark = panel.sparkSession
     run_date = run_date or dt.date.today()
@@ -69,7 +69,8 @@ def validate_with_results(panel: DataFrame, dictionary: dict[str, Variable], pro
     rules = {s.check_id: s for s in specs if s.rule is not None}
     others = [s for s in specs if s.rule is None]
     counted = {name: s.rule for name, s in rules.items()} | (evidence.case_rules(panel, dictionary) if with_cases else {})
-    summaries = registry.shared_summaries(panel, dictionary, [s.check_id for s in others], counted, parallelism)
+    read = {s.check_id for s in others} | ({"TM4"} & set(evidence.account_cases(panel)) if with_cases else set())
+    summaries = registry.shared_summaries(panel, dictionary, read, counted, parallelism)
     accounts = summaries["accounts"].agg(F.count("eid")).first()[0] if "accounts" in summaries else None
 
     def run_one(spec: findings.CheckSpec):
@@ -243,7 +244,7 @@ def validation_run(spark: SparkSession, data_dir: str, product: str, out_dir: st
         "issues": issues,
         "summary": findings.issue_summary(issues).withColumn("product", F.lit(product)),
         "metrics": evidence.metric_series(panel, dictionary, product, prod.product_type, own.results, own.summaries),
-        "examples": evidence.example_rows(panel, dictionary, outliers=own.results.get("DQ4")).withColumn("product", F.lit(product)),
+        "examples": evidence.example_rows(panel, dictionary, outliers=own.results.get("DQ4"), accounts=own.summaries["accounts"]).withColumn("product", F.lit(product)),
         "cases": evidence.case_histories(panel, dictionary, own.summaries).withColumn("product", F.lit(product)),
     }
     write_results(tables, out_dir, fmt, product)

@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from panelaudit.operators.summaries import by_account, month_summary, monthly
+from panelaudit.operators.summaries import account_maturities, account_summary, by_account, month_summary, monthly
 from panelaudit.plans import consistency as C
 from panelaudit.plans import data_quality as D
 from panelaudit.plans import evidence, registry
@@ -57,6 +57,45 @@ def test_empty_panel_has_summaries(spark):
     assert C.balance_trend(panel).count() == K.record_gaps(panel).first().gaps == 0
 
 
+def test_account_summary_is_aggregated_by_hash(spark):
+    panel = mixed_panel(spark)
+    rules = evidence.case_rules(panel, DICTIONARY)
+    for summary in (account_summary(panel, rules), account_maturities(panel)):
+        plan = summary._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" in plan
+        assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan  # both may sort all rows of a task
+
+
+def test_last_values_follow_month_and_load_time(spark):
+    at = dt.datetime(2022, 3, 5)
+    rows = [
+        {"eid": 1, "rpt_mth": month(2022, 2), "load_ts": at, "cur_amt": 1.0, "past_d": 5.0},
+        {"eid": 1, "rpt_mth": month(2022, 1), "load_ts": at + dt.timedelta(days=400), "cur_amt": 2.0},  # a late correction
+        {"eid": 2, "rpt_mth": month(2022, 1), "load_ts": None, "cur_amt": 3.0},
+        {"eid": 2, "rpt_mth": month(2022, 1), "load_ts": dt.datetime(1900, 1, 1), "cur_amt": 4.0},
+        {"eid": 2, "rpt_mth": None, "load_ts": at, "cur_amt": 5.0},
+        {"eid": 3, "rpt_mth": month(2022, 1), "load_ts": None, "cur_amt": 6.0},
+        {"eid": 3, "rpt_mth": month(2022, 2), "load_ts": at, "cur_amt": None},
+        {"eid": 4, "rpt_mth": month(2022, 1), "load_ts": at, "cur_amt": 7.0},
+        {"eid": 4, "rpt_mth": month(2022, 1), "load_ts": at + dt.timedelta(microseconds=1), "cur_amt": 8.0},
+        {"eid": None, "rpt_mth": month(2022, 1), "load_ts": at, "cur_amt": 9.0}]
+    panel = make_panel(spark, rows)
+    want = {1: 1.0, 2: 4.0, 3: 6.0, 4: 8.0, None: 9.0}
+    assert {r.eid: r.last_cur_amt for r in by_account(panel, last=["cur_amt"]).collect()} == want
+    as_text = panel.withColumn("load_ts", F.col("load_ts").cast("string"))
+    assert {r.eid: r.last_cur_amt for r in by_account(as_text, last=["cur_amt"]).collect()} == want
+
+
+def test_examples_come_from_the_first_accounts_at_fault(spark):
+    rows = [{"eid": eid, "rpt_mth": month(2022, m), "cur_amt": -1.0 if (eid or 0) % 3 == 0 else 5.0, "past_d": -2.0 if eid == 29 else 0.0}
+            for eid in [None, *range(30)] for m in (1, 2)]
+    panel = make_panel(spark, rows)
+    accounts = account_summary(panel, evidence.case_rules(panel, DICTIONARY))
+    assert evidence.last_example_accounts(accounts, ["LG1", "DQ2_past_d"], 5) == {"LG1": 9, "DQ2_past_d": 29}
+    every, bounded = (evidence.example_rows(panel, DICTIONARY, 5, accounts=a) for a in (None, accounts))
+    assert every.count() > 0 and normalized(map(tuple, every.collect())) == normalized(map(tuple, bounded.collect()))
+
+
 def test_extreme_values_have_examples(spark):
     rows = [{"eid": i, "rpt_mth": month(2022, 1), "cur_amt": 100.0 + i % 7} for i in range(300)] + [
         {"eid": 1000 + i, "rpt_mth": month(2022, 2), "cur_amt": 1e6 + i} for i in range(25)]
