account_impact: read the panel once per summary, not once per check

Symptom: nine checks of accounts each scan the panel, four of them after dealing out and writing all its rows anew.
Evidence: on 2.3 million panel rows (0.08 GB) it read 50.6 million rows and shuffled 473 MB through 35 exchanges.
Fix: the checks share two summaries with one row per account, one of its history's measures and one of the changes between adjacent rows; previous and last known values come from the same pass. Full runs keep the second summary in place of all rows with their previous values.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 914 -> 403 s, shuffle 4.58 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 1.70 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 439 -> 640 MB; at 6 GB of input CPU 4086 -> 1315 s, shuffle 28.38 -> 9.99 GB, spill 0.71 -> 0.27 GB, read 37.19 -> 10.13 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 802 -> 436 s, shuffle 4.52 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 1.66 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 475 -> 607 MB.

@@ -25,13 +25,15 @@ from panelaudit.sources.storage import written
 
 
 def with_previous(df: DataFrame, columns: Sequence[str], key: str = "eid", month: str = "rpt_mth",
-                  order: Sequence[str] = ("load_ts",), ignore_nulls: bool = False, prefix: str = "prev_") -> DataFrame:
+                  order: Sequence[str] = ("load_ts",), ignore_nulls: bool = False, prefix: str = "prev_",
+                  known: Sequence[str] = ()) -> DataFrame:
     """Add ``prev_<c>`` for each column: its value on the account's previous row.
 
     Rows are ordered by ``month`` then ``order`` within ``key``, nulls first; rows with
     a null month must be removed by the caller.  With ``ignore_nulls`` the previous
-    value is the last non-null value on any earlier row.  Rows equal in month and
-    order must be identical in the compared columns (exact copies).
+    value is the last non-null value on any earlier row.  ``known`` columns get that value
+    as ``known_<c>`` in the same pass.  Rows equal in month and order must be identical in
+    the compared columns (exact copies).
 
     The ranged rows are written once, because the bounds of ranges are sampled and could
     differ if a lost task were computed again.
@@ -41,21 +43,22 @@ def with_previous(df: DataFrame, columns: Sequence[str], key: str = "eid", month
     ranged = written(numbered.repartitionByRange(key, *places).withColumn("_range", F.spark_partition_id()), "histories")
     own = Window.partitionBy(key, "_range").orderBy(*places)
     earlier = own.rowsBetween(Window.unboundedPreceding, -1)
-    found = {f"_own_{c}": F.last(c, ignorenulls=True).over(earlier) if ignore_nulls else F.lag(c).over(own) for c in columns}
+    wanted = {f"{prefix}{c}": (c, ignore_nulls) for c in columns} | {f"known_{c}": (c, True) for c in known}  # name: column, whether nulls are skipped
+    found = {f"_own_{name}": F.last(c, ignorenulls=True).over(earlier) if skip else F.lag(c).over(own) for name, (c, skip) in wanted.items()}
     rows = ranged.withColumns({"_first": F.row_number().over(own) == 1, **found})
 
     # A struct as the ordering lets rows without a load time take part (max_by skips null orderings).
     place = F.struct(*places)
     ranges = ranged.groupBy(F.col(key).alias("_of"), F.col("_range").alias("_of_range")).agg(
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), place) if ignore_nulls else place).alias(c) for c in columns])
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), place) if skip else place).alias(name) for name, (c, skip) in wanted.items()])
     before = Window.partitionBy("_of").orderBy("_of_range")
     carried = ranges.select("_of", "_of_range", *[
-        (F.last(c, ignorenulls=True).over(before.rowsBetween(Window.unboundedPreceding, -1)) if ignore_nulls else F.lag(c).over(before)).alias(f"_carried_{c}")
-        for c in columns])
+        (F.last(name, ignorenulls=True).over(before.rowsBetween(Window.unboundedPreceding, -1)) if skip else F.lag(name).over(before)).alias(f"_carried_{name}")
+        for name, (_, skip) in wanted.items()])
     joined = rows.join(carried.hint("merge"), F.col(key).eqNullSafe(F.col("_of")) & (F.col("_range") == F.col("_of_range")))
-    previous = {c: F.coalesce(f"_own_{c}", f"_carried_{c}") if ignore_nulls else F.when(F.col("_first"), F.col(f"_carried_{c}")).otherwise(F.col(f"_own_{c}"))
-                for c in columns}
-    return joined.select(*df.columns, *[value.alias(f"{prefix}{c}") for c, value in previous.items()])
+    return joined.select(*df.columns, *[
+        (F.coalesce(f"_own_{name}", f"_carried_{name}") if skip else F.when(F.col("_first"), F.col(f"_carried_{name}")).otherwise(F.col(f"_own_{name}"))).alias(name)
+        for name, (_, skip) in wanted.items()])
 
 
 def previous_month(df: DataFrame, key: str = "eid", month: str = "rpt_mth") -> DataFrame:

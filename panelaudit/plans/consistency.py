@@ -8,10 +8,12 @@ value never counts as a hit.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelaudit.functions.columns import count_true, is_one, ratio, truthy
+from panelaudit.functions.columns import count_true, is_one, not_one, ratio, truthy
 from panelaudit.operators.profiles import attach_totals, by_month, series_zscores
 from panelaudit.operators.quantiles import exact_median
 from panelaudit.operators.rules import RowRule, apply_rule, rule_counts
@@ -20,6 +22,8 @@ from panelaudit.operators.summaries import ACCOUNT_ROWS, ROWS, by_account, dated
 
 KEY = "eid"
 MONTH = "rpt_mth"
+DATED_ROWS = "_dated_rows"
+FLAGS = ("fl_close", "fl_wo")
 
 
 def _dated(panel: DataFrame) -> DataFrame:
@@ -32,13 +36,35 @@ def null_share(panel: DataFrame, column: str, threshold: float) -> DataFrame:
     return nulls.select("nulls", ratio("nulls", ROWS).alias("rate"), truthy(ratio("nulls", ROWS) > threshold).alias("fired"))
 
 
-def histories(panel: DataFrame, columns: tuple[str, ...] = ("fl_close", "fl_wo", "tot_term")) -> DataFrame:
-    """Dated rows with the ``columns`` of the account's previous row, shared by the checks of transitions."""
-    if "_history" in panel.columns:
+def histories(panel: DataFrame, columns: Iterable[str], known: Iterable[str] = ()) -> DataFrame:
+    """Dated rows with the ``columns`` of the account's previous row, and its last ``known`` values."""
+    columns, known = list(columns), list(known)
+    kept = dict.fromkeys([KEY, MONTH, "load_ts", *columns, *known, *(["fl_restr"] if "fl_restr" in panel.columns else [])])
+    return with_previous(_dated(panel).select(*kept), columns, known=known)
+
+
+def transitions(panel: DataFrame, columns: Iterable[str] = ("fl_close", "fl_wo", "tot_term"), known: Iterable[str] = ()) -> DataFrame:
+    """One row per account with a dated row: what changes between adjacent rows of its history.
+
+    Flags have ``reversals_<flag>`` (1 on one row, 0 on the next) and ``first_reversal_<flag>``,
+    other columns ``changes_<column>``.  ``known`` columns have ``growths_<column>``, rises above the
+    last known value on rows not flagged restructured, and ``first_growth_<column>``.  A run
+    computes this once and hands it to the checks in place of the panel.
+    """
+    if DATED_ROWS in panel.columns:
         return panel
-    columns = [c for c in columns if c in panel.columns]
-    kept = dict.fromkeys([KEY, MONTH, "load_ts", *columns, *(["fl_restr"] if "fl_restr" in panel.columns else [])])
-    return with_previous(_dated(panel).select(*kept), columns).withColumn("_history", F.lit(True))
+    columns, known = [c for c in columns if c in panel.columns], list(known)
+    measures = [F.max("fl_restr").alias("restructured")] if "fl_restr" in panel.columns else []
+    for c in columns:
+        if c in FLAGS:
+            hit = truthy((F.col(c) == 0) & (F.col(f"prev_{c}") == 1))
+            measures += [F.count_if(hit).alias(f"reversals_{c}"), F.min(F.when(hit, F.col(MONTH))).alias(f"first_reversal_{c}")]
+        else:
+            measures.append(F.count_if(truthy(F.col(c) != F.col(f"prev_{c}"))).alias(f"changes_{c}"))
+    for c in known:
+        hit = truthy(F.col(c) > F.col(f"known_{c}")) & not_one("fl_restr")
+        measures += [F.count_if(hit).alias(f"growths_{c}"), F.min(F.when(hit, F.col(MONTH))).alias(f"first_growth_{c}")]
+    return histories(panel, columns, known).groupBy(KEY).agg(F.count(F.lit(1)).alias(DATED_ROWS), *measures)
 
 
 # --- default logic -----------------------------------------------------------------
@@ -130,10 +156,7 @@ def negative_age(panel: DataFrame) -> DataFrame:
 
 def flag_reversal(panel: DataFrame, flag: str) -> DataFrame:
     """Accounts whose ``flag`` goes from 1 on one row to 0 on the next (adjacent rows, gaps ignored)."""
-    seq = histories(panel, (flag,))
-    hit = truthy((F.col(flag) == 0) & (F.col(f"prev_{flag}") == 1))
-    per = seq.groupBy(KEY).agg(F.count_if(hit).alias("reversals"),
-                               F.min(F.when(hit, F.col(MONTH))).alias("first_reversal"))
+    per = transitions(panel, (flag,)).select(KEY, F.col(f"reversals_{flag}").alias("reversals"), F.col(f"first_reversal_{flag}").alias("first_reversal"))
     return per.filter(F.col("reversals") > 0)
 
 
@@ -405,11 +428,9 @@ def restructure_trend(panel: DataFrame) -> DataFrame:
 
 def unflagged_term_change(panel: DataFrame) -> DataFrame:
     """Never-restructured accounts whose term differs between adjacent rows."""
-    seq = histories(panel, ("tot_term",))
-    change = truthy(F.col("tot_term") != F.col("prev_tot_term"))
-    per = seq.groupBy(KEY).agg(F.count_if(change).alias("changes"), F.max("fl_restr").alias("_restr"))
+    per = transitions(panel, ("tot_term",)).select(KEY, F.col("changes_tot_term").alias("changes"), "restructured")
     accounts = panel.agg(F.count_distinct(KEY).alias("accounts"))
-    hits = per.filter((F.col("changes") > 0) & truthy(F.col("_restr") == 0))
+    hits = per.filter((F.col("changes") > 0) & truthy(F.col("restructured") == 0))
     return attach_totals(hits, accounts).select(KEY, "changes", "accounts")
 
 

@@ -281,7 +281,7 @@ READS = {check: summary for summary, checks in {
     "accounts": ("DF6", "TE4", "MD1", "LV2", "BA1", "AT1", "AT3", "AT6", "AT8", "AT9"),
     "maturities": ("TM4",),
     "account_months": ("AT2", "AT4", "AT5", "AT10"),
-    "histories": ("TE1", "TE2", "RS2"),
+    "transitions": ("TE1", "TE2", "RS2"),
     "limits": ("RV5",),
     "scores": ("SA1", "SA3", "SA4", "SA5", "SA6", "SA7", "SA8", "SA9"),
 }.items() for check in checks}
@@ -299,7 +299,7 @@ def shared_summaries(panel: DataFrame, dictionary: dict[str, Variable], checks:
         "accounts": lambda: {"accounts": written(account_summary(panel, rules), "accounts")},
         "maturities": lambda: {"maturities": written(account_maturities(panel), "maturities")},
         "account_months": lambda: {"account_months": written(account_months(panel), "account-months")},
-        "histories": lambda: {"histories": written(C.histories(panel), "transitions")},
+        "transitions": lambda: {"transitions": written(C.transitions(panel), "transitions")},
         "scores": lambda: {"scores": written(S.score_counts(panel), "scores")},
         "limits": lambda: {"limits": written(R.limit_changes(panel), "limits")},
         "months": lambda: dict(zip(("months", "levels"), month_summary(panel, D.declared_minima(panel, dictionary)))),

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelaudit.functions.columns import months_elapsed, not_one, ratio, truthy
+from panelaudit.functions.columns import months_elapsed, ratio
 from panelaudit.operators.profiles import attach_totals
 from panelaudit.operators.rules import RowRule, apply_rule
-from panelaudit.operators.sequence import with_previous
 from panelaudit.operators.summaries import by_account
-from panelaudit.plans.consistency import null_share
+from panelaudit.plans.consistency import null_share, transitions
 
 KEY = "eid"
 MONTH = "rpt_mth"
@@ -67,11 +66,8 @@ def term_distribution(panel: DataFrame) -> DataFrame:
 
 def term_growth(panel: DataFrame) -> DataFrame:
     """Accounts whose term rises above its previous known value on a row not flagged restructured."""
-    rows = panel.filter(F.col(MONTH).isNotNull()).select(KEY, MONTH, "load_ts", "tot_term", "fl_restr")
-    seq = with_previous(rows, ["tot_term"], ignore_nulls=True)
-    hit = truthy(F.col("tot_term") > F.col("prev_tot_term")) & not_one("fl_restr")
-    per = seq.groupBy(KEY).agg(F.count_if(hit).alias("growths"),
-                               F.min(F.when(hit, F.col(MONTH))).alias("first_growth"))
+    per = transitions(panel, (), known=("tot_term",)).select(
+        KEY, F.col("growths_tot_term").alias("growths"), F.col("first_growth_tot_term").alias("first_growth"))
     return per.filter(F.col("growths") > 0)
 
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter, defaultdict
 
 import pytest
 
 from panelaudit import jobs
+from panelaudit.operators import sequence
 from panelaudit.operators.running import running_totals
 from panelaudit.plans import affected_accounts, model_panel, scores
+from panelaudit.sources import storage
 from panelaudit.sources.panel import load_panel
 from tests.conftest import data_root, make_panel, month
 
@@ -175,6 +178,26 @@ def test_accounts_at_fault_and_their_histories(spark, folder, delivered):
     assert Counter(map(tuple, jobs.example_histories(spark, folder).collect())) == expected
 
 
+def test_checks_of_accounts_share_their_reads(spark, monkeypatch):
+    """Each summary is computed once, however many checks read it; odd rows count as in each check alone."""
+    day = dt.datetime(2023, 5, 1)
+    closing = [(None, 1.0), (1, 1.0), (2, None), (3, 0.0), (4, 0.0)]
+    rows = [{"eid": eid, "rpt_mth": month(2023, m) if m else None, "load_ts": day if copy else None, "fl_close": closed, "fl_wo": closed,
+             "fl_restr": 0.0 if eid != 3 else None, "tot_term": None if m == 2 else 12.0 + (m or 0) * (eid == 2), "new_evt": float(m in (1, 3) and eid == 2),
+             "face_val": 100.0 + (m or 0) * (eid == 3), "init_amt": 5.0, "dt_end": month(2030, 1 + (m or 0) % 2) if eid in (2, 4) else None}
+            for eid in (1, 2, 3, 4, None) for m, closed in closing for copy in (0, 0, 1)]
+    panel = make_panel(spark, rows)
+    alone = {c: {r.eid for r in check(panel).collect()} - {None} for c, check in affected_accounts.ACCOUNT_CHECKS.items()}
+    assert sum(map(bool, alone.values())) > 4
+    steps = []
+    monkeypatch.setattr(sequence, "written", lambda df, purpose: steps.append(purpose) or storage.written(df, purpose))
+    got = {r.check_id: r.affected_accounts for r in affected_accounts.account_impact(panel).collect()}
+    assert got == {c: len(e) for c, e in alone.items()} | {"ANY": len(set().union(*alone.values()))}
+    assert steps == ["histories"]
+    ranks = {(r.check_id, r.eid): r.account_rank for r in affected_accounts.example_histories(panel).collect()}
+    assert ranks == {(c, eid): i for c in affected_accounts.HISTORY_CHECKS for i, eid in enumerate(sorted(alone[c]), 1)}
+
+
 def test_unmatched_records_by_month(spark, folder):
     per = jobs.revolving_suspense_share(spark, folder).collect()
     stored = spark.read.parquet(f"{folder}/revolving_suspense.parquet").collect()
