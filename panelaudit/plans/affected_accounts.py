example_histories: find accounts at fault in shared summaries, and join without moving the panel

Symptom: three checks of accounts scan the panel separately, and ranking their accounts computes them twice; then every panel row is shuffled to pick the histories of a few accounts.
Evidence: on 2.3 million panel rows (0.08 GB) it read 23.0 million rows and shuffled 271 MB through 21 exchanges.
Fix: the checks read the two summaries by account that are written once, and the ranked accounts are written too, so Spark knows their size and broadcasts them while they are few.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 655 -> 421 s, shuffle 2.66 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 1.91 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 405 -> 539 MB; at 6 GB of input CPU 2054 -> 1508 s, shuffle 16.15 -> 7.64 GB, spill 0.22 -> 0.65 GB, read 19.56 -> 11.45 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 973 -> 990 MB; with hot keys, at 1 GB of input CPU 559 -> 428 s, shuffle 2.56 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 1.87 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 404 -> 506 MB.

@@ -37,7 +37,7 @@ def account_summaries(panel: DataFrame, checks: tuple[str, ...]) -> tuple[DataFr
 
 
 def accounts_at_fault(accounts: DataFrame, moves: DataFrame, checks: tuple[str, ...]) -> DataFrame:
-    """``check_id`` and ``eid`` of every account that a check returns, found in the accounts' summaries or in the panel itself."""
+    """``check_id`` and ``eid`` of every account that a check returns, found in the accounts' summaries."""
     return reduce(DataFrame.unionByName, [
         ACCOUNT_CHECKS[c](accounts if c in MEASURES else moves).select(F.lit(c).alias("check_id"), "eid") for c in checks])
 
@@ -61,7 +61,8 @@ def example_histories(panel: DataFrame) -> DataFrame:
     ``account_rank`` numbers the accounts at fault in a check by ascending id, so that a
     report can show the first few.
     """
-    faults = accounts_at_fault(panel, panel, HISTORY_CHECKS).filter(F.col("eid").isNotNull()).distinct().withColumn("accounts", F.lit(1))
+    faults = accounts_at_fault(*account_summaries(panel, HISTORY_CHECKS), HISTORY_CHECKS).filter(F.col("eid").isNotNull()).distinct().withColumn("accounts", F.lit(1))
     ranked = running_totals(faults, ["check_id"], "eid", ["accounts"]).select("check_id", F.col("accounts_so_far").alias("account_rank"), "eid")
+    ranked = written(ranked, "ranked-accounts")  # Spark knows the size of a written table: few accounts are broadcast, and no panel row is shuffled
     rows = panel.filter(F.col("rpt_mth").isNotNull()).select(*HISTORY_COLUMNS)
     return rows.join(ranked, "eid").select("check_id", "account_rank", *HISTORY_COLUMNS)

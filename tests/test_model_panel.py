@@ -194,8 +194,11 @@ def test_checks_of_accounts_share_their_reads(spark, monkeypatch):
     got = {r.check_id: r.affected_accounts for r in affected_accounts.account_impact(panel).collect()}
     assert got == {c: len(e) for c, e in alone.items()} | {"ANY": len(set().union(*alone.values()))}
     assert steps == ["histories"]
-    ranks = {(r.check_id, r.eid): r.account_rank for r in affected_accounts.example_histories(panel).collect()}
+    histories = affected_accounts.example_histories(panel)
+    assert "SortMergeJoin" not in histories._jdf.queryExecution().executedPlan().toString()  # few accounts don't move the panel's rows
+    ranks = {(r.check_id, r.eid): r.account_rank for r in histories.collect()}
     assert ranks == {(c, eid): i for c in affected_accounts.HISTORY_CHECKS for i, eid in enumerate(sorted(alone[c]), 1)}
+    assert steps == ["histories"] * 2
 
 
 def test_unmatched_records_by_month(spark, folder):
